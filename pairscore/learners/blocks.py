@@ -1,0 +1,53 @@
+"""Training examples cached as NumPy blocks, for learners that pass over them many times."""
+
+import math
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pairscore.functions import vectors
+from pairscore.tasks import SparseRows
+
+# With fewer examples than this, a task costs more to start than to run.
+MIN_TASK_ROWS = 4_096
+
+
+class Blocks:
+    """A cached table with one row per Arrow batch of examples, to be used in a ``with`` statement.
+
+    ``pack`` turns a batch's vectors, labels and ``more`` columns into a plain tuple of arrays. The
+    cache keeps its lineage, so the blocks of a lost executor are simply packed again.
+    """
+
+    def __init__(self, examples: DataFrame, pack: Callable[..., tuple], *more: Column):
+        def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for slots, values, *others in (batch.columns for batch in batches):
+                block = pack(SparseRows.from_arrow(slots, values), *(other.to_numpy() for other in others))
+                yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+        self.spark = examples.sparkSession
+        self.examples = examples.count()
+        self.partitions = max(1, min(examples.rdd.getNumPartitions(), math.ceil(self.examples / MIN_TASK_ROWS)))
+        features = F.col("features")
+        inputs = [vectors.slots(features), vectors.values(features), F.col("label").cast("double"), *more]
+        columns = examples.select(*(column.alias(f"input_{at}") for at, column in enumerate(inputs)))
+        self._table = columns.coalesce(self.partitions).mapInArrow(pack_batches, "block binary")
+
+    def __enter__(self) -> "Blocks":
+        self._table.persist()
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._table.unpersist()
+
+    def summarize(self, summary: Callable[[Iterator[Any]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that ``summary`` makes of each partition's blocks."""
+
+        def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from summary(pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["block"])
+
+        return self._table.mapInArrow(summarize_partition, schema)
