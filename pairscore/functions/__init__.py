@@ -1 +1,5 @@
-"""Column expressions. They are built from Spark's own functions and start no job."""
+"""Column expressions made of Spark's built-in functions.
+
+The longer ones take column names and are written in SQL. That reaches the JVM in one call, where
+the Column API needs a dozen calls for every operator.
+"""

@@ -4,37 +4,28 @@
 bag into a plain set, so that the work left for each of the many pairs is one hash intersection.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this length, scanning a list for an item's first copy is faster than bisecting it.
+_SHORT_LIST = 200
+_HALVING_STEPS = ", ".join(str(2**power) for power in reversed(range(30)))
 
-def to_bag(items: Column) -> Column:
-    """Number the repeats in an array of strings: ``[x, y, x]`` becomes ``[1:x, 2:x, 1:y]``."""
 
-    def number_repeats(ordered: Column) -> Column:
-        run_ends = F.array_compact(
-            F.transform(ordered, lambda item, at: F.when(~item.eqNullSafe(F.get(ordered, at + 1)), at + 1))
-        )
-        numbers = _once(run_ends, _count_within_runs)
-        return F.zip_with(numbers, ordered, lambda number, item: F.concat(number.cast("string"), F.lit(":"), item))
+def to_bag(items: str) -> Column:
+    """Number the repeats in an array of strings: ``["x", "y", "x"]`` becomes ``["x", "x, 1", "y"]``.
 
-    return _once(F.sort_array(items), number_repeats)
+    No item may contain a comma followed by a space. Tokens have no spaces and names no commas.
+    """
+    scanned = "at + 1 - array_position(ordered, item)"
+    bisected = f"""aggregate(array({_HALVING_STEPS}), 0,
+        (copies, step) -> if(get(ordered, at - copies - step) = item, copies + step, copies))"""
+    earlier_copies = f"if(size(ordered) <= {_SHORT_LIST}, {scanned}, {bisected})"
+    numbered = f"if(get(ordered, at - 1) = item, concat(item, ', ', string({earlier_copies})), item)"
+    # The outer transform binds the sorted array to a name, or it would be sorted again for every item.
+    return F.expr(f"transform(array(sort_array({items})), ordered -> transform(ordered, (item, at) -> {numbered}))[0]")
 
 
-def shared_items(left_bag: Column, right_bag: Column) -> Column:
+def shared_items(left_bag: str, right_bag: str) -> Column:
     """Sum, over distinct items, the smaller of the two counts; 0 if either bag is null."""
-    return F.coalesce(F.array_size(F.array_intersect(left_bag, right_bag)), F.lit(0))
-
-
-def _count_within_runs(run_ends: Column) -> Column:
-    """Runs that end after 2 and 3 items give ``[1, 2, 1]``."""
-    return F.flatten(
-        F.transform(run_ends, lambda end, at: F.sequence(F.lit(1), end - F.coalesce(F.get(run_ends, at - 1), F.lit(0))))
-    )
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind ``value`` to a variable. Named directly in a lambda, it is computed again for every element."""
-    return F.transform(F.array(value), use)[0]
+    return F.expr(f"coalesce(array_size(array_intersect({left_bag}, {right_bag})), 0)")

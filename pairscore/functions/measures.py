@@ -1,46 +1,34 @@
-"""Expressions for the confusion matrix and the measures that follow from it."""
+"""The confusion matrix and the measures that follow from it, as SQL over ``tp``, ``fp``, ``tn`` and ``fn``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONFUSION = ("tp", "fp", "tn", "fn")
+# Each cell's (prediction, label).
+CONFUSION = {"tp": (1, 1), "fp": (1, 0), "tn": (0, 0), "fn": (0, 1)}
 
 
-def ratio(part: Column, whole: Column) -> Column:
-    """``part / whole``, or 0 where ``whole`` is 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+def ratio(part: str, whole: str) -> str:
+    """SQL for ``part / whole``, or 0 where ``whole`` is 0 or null."""
+    return f"coalesce(try_divide({part}, {whole}), 0)"
 
 
-def decision(is_citation: Column) -> Column:
-    """A condition as the label 1.0 or 0.0."""
-    return is_citation.cast("double")
-
-
-def confusion_counts(prediction: Column, label: Column) -> list[Column]:
-    """Aggregates ``tp``, ``fp``, ``tn`` and ``fn`` over 0/1 predictions and labels."""
-    cells = {"tp": (1, 1), "fp": (1, 0), "tn": (0, 0), "fn": (0, 1)}
-    return [F.count_if((prediction == said) & (label == truth)).alias(name) for name, (said, truth) in cells.items()]
-
-
-def f1(hits: Column, false_alarms: Column, class_size: Column) -> Column:
-    """The harmonic mean of precision and recall, as one division so that equal fractions tie exactly."""
-    return ratio(2 * hits, hits + false_alarms + class_size)
-
+def confusion_counts(prediction: str) -> list[Column]:
+    """The four aggregates over a 0/1 prediction column and ``label``."""
+    return [
+        F.expr(f"count_if({prediction} = {said} AND label = {truth}) AS {cell}")
+        for cell, (said, truth) in CONFUSION.items()
+    ]
 
-def accuracy() -> Column:
-    """The share of right predictions, from the four confusion columns; null without any."""
-    tp, fp, tn, fn = map(F.col, CONFUSION)
-    return F.try_divide(tp + tn, tp + fp + tn + fn).alias("accuracy")
 
+# F1 is a single division, so that equal fractions tie exactly.
+MEASURES = (
+    f"{ratio('tp', 'tp + fp')} AS precision_pos",
+    f"{ratio('tp', 'tp + fn')} AS recall_pos",
+    f"{ratio('2 * tp', '2 * tp + fp + fn')} AS f1_pos",
+    f"{ratio('tn', 'tn + fn')} AS precision_neg",
+    f"{ratio('tn', 'tn + fp')} AS recall_neg",
+    f"{ratio('2 * tn', '2 * tn + fp + fn')} AS f1_neg",
+)
 
-def class_measures() -> list[Column]:
-    """Precision, recall and F1 of both classes, from the four confusion columns."""
-    tp, fp, tn, fn = map(F.col, CONFUSION)
-    return [
-        ratio(tp, tp + fp).alias("precision_pos"),
-        ratio(tp, tp + fn).alias("recall_pos"),
-        f1(tp, fp, tp + fn).alias("f1_pos"),
-        ratio(tn, tn + fn).alias("precision_neg"),
-        ratio(tn, tn + fp).alias("recall_neg"),
-        f1(tn, fn, tn + fp).alias("f1_neg"),
-    ]
+# Null without any rows.
+ACCURACY = "try_divide(tp + tn, tp + fp + tn + fn) AS accuracy"

@@ -1,28 +1,45 @@
 """Expressions that turn the text fields of a paper into names, tokens and years."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The ASCII white space characters, which are what \s matches in a Java pattern.
-WHITE_SPACE = " \t\n\x0b\f\r"
+# The ASCII white space besides the space: tab, line feed, vertical tab, form feed and carriage return.
+_OTHER_WHITE_SPACE = "\t\n\x0b\f\r"
 
 
-def author_names(authors: Column) -> Column:
+def author_names(authors: str) -> Column:
     """Split at every comma. Nothing is trimmed, and empty and repeated names stay."""
-    return F.split(authors, ",")
+    return F.expr(f"split({authors}, ',')")
 
 
-def tokens(text: Column) -> Column:
-    """Lower-case the text and split it at every single white space character.
+def tokens(text: str, stop_words: Sequence[str] = ()) -> Column:
+    """Lower-case the text, split it at every single ASCII white space character and drop the stop words.
 
     Empty tokens are dropped at the end only. The empty string gives one empty token, and text
     of nothing but white space gives none. Punctuation stays part of its token.
     """
-    body = F.rtrim(text, F.lit(WHITE_SPACE))
-    only_white_space = (body == "") & (text != "")
-    return F.when(only_white_space, F.array()).otherwise(F.split(F.lower(body), r"\s"))
+    # Replacing and then splitting at one character is several times faster than splitting at a pattern.
+    spaced = text
+    for character in _OTHER_WHITE_SPACE:
+        spaced = f"replace({spaced}, char({ord(character)}), ' ')"
+    pieces = rf"if({text} RLIKE r'\A\s++\z', array(), split(lower(rtrim({spaced})), ' '))"
+    if not stop_words:
+        return F.expr(pieces)
+    return F.expr(f"filter({pieces}, token -> token NOT IN ({sql_strings(stop_words)}))")
 
 
-def publication_year(year: Column) -> Column:
+def publication_year(year: str) -> Column:
     """The year as an integer, or null unless it is one to nine digits with an optional sign."""
-    return F.regexp_extract(year, r"\A\s*([+-]?[0-9]{1,9})\s*\z", 1).try_cast("int")
+    return F.expr(rf"try_cast(regexp_extract({year}, r'\A\s*([+-]?[0-9]{{1,9}})\s*\z') AS int)")
+
+
+def has_words(token_array: str) -> Column:
+    """Whether any token is not empty. An abstract without such a token counts as missing."""
+    return F.expr(f"exists({token_array}, token -> token != '')")
+
+
+def sql_strings(texts: Sequence[str]) -> str:
+    """A list of SQL string literals. Texts with other characters than letters and digits are spelled in hexadecimal."""
+    return ", ".join(f"'{text}'" if text.isalnum() else f"cast(X'{text.encode().hex()}' AS string)" for text in texts)

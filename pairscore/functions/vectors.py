@@ -1,23 +1,31 @@
-"""Expressions over Spark ML vectors that touch only the stored entries, never the full width."""
+"""Expressions over Spark ML vector columns that touch only the stored entries, never the full width."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SHORT_VECTOR = 100
 
-def slots(vector: Column) -> Column:
+
+def width(rows: DataFrame, vector: str) -> int:
+    """The number of slots in a vector column, from its metadata or else from its first row."""
+    declared = rows.schema[vector].metadata.get("ml_attr", {}).get("num_attrs")
+    return declared or rows.select(vector).first()[0].size
+
+
+def slots(vector: str) -> Column:
     """The positions of the stored entries, in rising order. A dense vector stores all of them."""
     parts = F.unwrap_udt(vector)
     return F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
 
 
-def values(vector: Column) -> Column:
+def values(vector: str) -> Column:
     """The stored entries, in the order of ``slots``."""
     return F.unwrap_udt(vector)["values"]
 
 
-def entries(vector: Column) -> Column:
+def entries(vector: str) -> Column:
     """The stored entries as an array of ``(slot, value)`` structs."""
     return F.arrays_zip(slots(vector).alias("slot"), values(vector).alias("value"))
 
@@ -32,22 +40,27 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def value_sum(vector: Column) -> Column:
+def value_sum(vector: str) -> Column:
     """The sum of all entries."""
     return array_sum(values(vector))
 
 
-def length(vector: Column) -> Column:
+def length(vector: str) -> Column:
     """The Euclidean length."""
     return F.sqrt(F.aggregate(values(vector), F.lit(0.0), lambda total, value: total + value * value))
 
 
-def as_map(vector: Column) -> Column:
+def as_map(vector: str) -> Column:
     """The stored entries as a map from slot to value."""
     return F.map_from_arrays(slots(vector), values(vector))
 
 
-def dot(left_map: Column, right_map: Column) -> Column:
-    """The dot product of two vectors in the form that ``as_map`` gives."""
-    products = F.map_zip_with(left_map, right_map, lambda _, left, right: F.coalesce(left * right, F.lit(0.0)))
-    return array_sum(F.map_values(products))
+def dot(left: str, right: str) -> Column:
+    """The dot product of two vectors in the form that ``as_map`` gives.
+
+    A map lookup is a scan. That is the fastest way for short vectors; long ones are zipped by hash.
+    """
+    looked_up = f"transform(array_intersect(map_keys({left}), map_keys({right})), at -> {left}[at] * {right}[at])"
+    zipped = f"map_values(map_zip_with({left}, {right}, (at, one, other) -> coalesce(one * other, 0)))"
+    products = f"if(least(size({left}), size({right})) <= {_SHORT_VECTOR}, {looked_up}, {zipped})"
+    return F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)")

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.functions import vectors
-from pairscore.functions.measures import decision
-from pairscore.tasks import SparseRows
+from pairscore.tasks import SparseRows, list_per_row
 
 
 class Model(Protocol):
@@ -36,23 +35,15 @@ class Learner(Protocol):
         """Learn from all rows of a table that has at least one."""
 
 
-def feature_width(examples: DataFrame) -> int:
-    """The number of slots in ``features``, from the column's metadata or else from its first row."""
-    declared = examples.schema["features"].metadata.get("ml_attr", {}).get("num_attrs")
-    return declared or examples.select("features").first()[0].size
-
-
 def with_prediction(examples: DataFrame, score: Column, above: float = 0.5) -> DataFrame:
     """Add ``score``, and a ``prediction`` of 1.0 where it exceeds ``above``."""
-    return examples.withColumn("score", score).withColumn("prediction", decision(F.col("score") > above))
+    return examples.withColumn("score", score).withColumn("prediction", F.expr(f"double(score > {above}D)"))
 
 
 def batch_scores(score: Callable[..., np.ndarray], *more: Column) -> Column:
     """An array of scores per example. ``score`` gets a batch of ``features`` and gives a matrix, a row for each."""
 
     def score_batch(slots: pa.Array, values: pa.Array, *others: pa.Array) -> pa.Array:
-        matrix = score(SparseRows.from_arrow(slots, values), *(other.to_numpy() for other in others))
-        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+        return list_per_row(score(SparseRows.from_arrow(slots, values), *(other.to_numpy() for other in others)))
 
-    features = F.col("features")
-    return F.arrow_udf(score_batch, "array<double>")(vectors.slots(features), vectors.values(features), *more)
+    return F.arrow_udf(score_batch, "array<double>")(vectors.slots("features"), vectors.values("features"), *more)

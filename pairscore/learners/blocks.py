@@ -32,8 +32,7 @@ class Blocks:
         self.spark = examples.sparkSession
         self.examples = examples.count()
         self.partitions = max(1, min(examples.rdd.getNumPartitions(), math.ceil(self.examples / MIN_TASK_ROWS)))
-        features = F.col("features")
-        inputs = [vectors.slots(features), vectors.values(features), F.col("label").cast("double"), *more]
+        inputs = [vectors.slots("features"), vectors.values("features"), F.col("label").cast("double"), *more]
         columns = examples.select(*(column.alias(f"input_{at}") for at, column in enumerate(inputs)))
         self._table = columns.coalesce(self.partitions).mapInArrow(pack_batches, "block binary")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.functions import vectors
-from pairscore.learners.base import feature_width, with_prediction
+from pairscore.learners.base import with_prediction
 
 # A smaller chance than this is reported as 0.
 SMALLEST_SCORE = 1e-300
@@ -26,8 +26,8 @@ class LinearModel:
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction``, with built-in expressions only."""
-        weights, features = vectors.double_array(self.weights), F.col("features")
-        terms = F.zip_with(vectors.slots(features), vectors.values(features), lambda slot, value: weights[slot] * value)
+        weights = vectors.double_array(self.weights)
+        terms = F.zip_with(vectors.slots("features"), vectors.values("features"), lambda at, value: weights[at] * value)
         margin = vectors.array_sum(terms) + self.bias
         if not self.gives_probability:
             return with_prediction(examples, margin, above=0.0)
@@ -101,7 +101,7 @@ class NaiveBayes:
         return train.sparkSession.createDataFrame(pa.table(table))
 
     def _log_parameters(self, train: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        counts, sums = np.zeros(2), np.zeros((2, feature_width(train)))
+        counts, sums = np.zeros(2), np.zeros((2, vectors.width(train, "features")))
         per_label = train.groupBy(F.col("label") == 1).agg(F.count("*"), Summarizer.sum(F.col("features")))
         for is_citation, count, slot_sums in per_label.collect():
             counts[int(is_citation)], sums[int(is_citation)] = count, slot_sums.toArray()

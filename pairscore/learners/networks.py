@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.learners.base import batch_scores, feature_width, with_prediction
+from pairscore.functions import vectors
+from pairscore.learners.base import batch_scores, with_prediction
 from pairscore.learners.blocks import Blocks
 from pairscore.learners.lbfgs import minimize
 from pairscore.operators.features import PAIR_FEATURES
-from pairscore.tasks import SparseRows, broadcast, run_starts
+from pairscore.tasks import SparseRows, add_product, broadcast, sparse_matrix
 
 # No task adds up, and no pass collects, more than this many partial gradients of a network.
 FAN_IN = 16
@@ -65,7 +66,7 @@ class Network:
 
     def fit_shapes(self, train: DataFrame, shapes: Sequence[tuple[int, ...]]) -> list[NetworkModel]:
         """Fit one network per list of hidden layer sizes. They share the passes over the data and nothing else."""
-        width = feature_width(train)
+        width = vectors.width(train, "features")
         sizes = [(width, *hidden, 2) for hidden in shapes]
         fits = [minimize(self._random_start(layers), self.max_iterations, self.tolerance) for layers in sizes]
         asked = {network: next(fit) for network, fit in enumerate(fits)}
@@ -109,11 +110,11 @@ def network_scores(models: Sequence[NetworkModel]) -> Column:
     """Every model's chance of label 1 for ``features``, as an array."""
 
     def score(rows: SparseRows) -> np.ndarray:
-        inputs = _sparse_matrix(rows.row_of_entry(), rows.slots, rows.values)
+        inputs = sparse_matrix(rows.row_of_entry(), rows.slots, rows.values)
         scores = np.empty((len(rows.lengths), len(models)))
         for column, model in enumerate(models):
             (first, bias), *upper = _layers(model.sizes, model.parameters.astype(float))
-            signal = _add_product(np.tile(bias, (len(scores), 1)), inputs, first)
+            signal = add_product(np.tile(bias, (len(scores), 1)), inputs, first)
             for weights, bias in upper:
                 # Not a matrix product, whose last digits depend on where in the batch a row stands.
                 signal = sum(unit[:, None] * row for unit, row in zip(_sigmoid(signal).T, weights)) + bias
@@ -167,8 +168,8 @@ def _pack(rows: SparseRows, labels: np.ndarray) -> tuple:
     _, first_example, text_of = np.unique(texts, return_index=True, return_inverse=True)
     once = first_example[text_of[row]] == row
     text, slot, values = text_of[row[once]], slot[once], values[once]
-    examples_by_text = _sparse_matrix(text_of, example, np.ones(len(labels), np.float32))
-    text_parts = text_of, examples_by_text, _sparse_matrix(text, slot, values), _sparse_matrix(slot, text, values)
+    examples_by_text = sparse_matrix(text_of, example, np.ones(len(labels), np.float32))
+    text_parts = text_of, examples_by_text, sparse_matrix(text, slot, values), sparse_matrix(slot, text, values)
     return labels.astype(np.float32), leading, *text_parts
 
 
@@ -185,13 +186,13 @@ def _partition_gradients(
 
     for labels, leading, text_of, examples_by_text, slots_by_text, texts_by_slot in blocks:
         per_text = (text_of.max() + 1, first.shape[1])
-        signal = _add_product(np.zeros(per_text, np.float32), slots_by_text, first)[text_of]
+        signal = add_product(np.zeros(per_text, np.float32), slots_by_text, first)[text_of]
         signal += leading @ first[: leading.shape[1]]
         for network, own in enumerate(units):
             loss, signal[:, own] = _backpropagate(signal[:, own], labels, layers[network], slopes[network])
             losses[network] += loss
         first_slope[: leading.shape[1]] += leading.T @ signal
-        _add_product(first_slope, texts_by_slot, _add_product(np.zeros(per_text, np.float32), examples_by_text, signal))
+        add_product(first_slope, texts_by_slot, add_product(np.zeros(per_text, np.float32), examples_by_text, signal))
 
     for network, loss, gradient, slope, own in zip(points, losses, gradients, slopes, units):
         slope[0][0][:] = first_slope[:, own]
@@ -224,17 +225,3 @@ def _layers(sizes: tuple[int, ...], parameters: np.ndarray) -> list[tuple[np.nda
 
 def _sigmoid(signal: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * signal)
-
-
-def _sparse_matrix(row: np.ndarray, column: np.ndarray, value: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Stack the rows of equal length into rectangles, each of which NumPy multiplies in one call."""
-    length = np.bincount(row)[row]
-    order = np.lexsort((row, length))
-    stacks = [part.reshape(-1, length[part[0]]) for part in np.split(order, run_starts(length[order]))[1:]]
-    return [(row[stack[:, 0]], column[stack].astype(np.int32), value[stack][:, None, :]) for stack in stacks]
-
-
-def _add_product(target: np.ndarray, sparse: list[tuple[np.ndarray, ...]], dense: np.ndarray) -> np.ndarray:
-    for rows, columns, values in sparse:
-        target[rows] += (values @ dense.take(columns, axis=0))[:, 0]
-    return target

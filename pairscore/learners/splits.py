@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairscore.functions import vectors
-from pairscore.learners.base import feature_width
 from pairscore.learners.blocks import Blocks
 from pairscore.tasks import SparseRows, broadcast, run_starts, uniform
 
@@ -172,7 +171,7 @@ class Grower(NamedTuple):
 
 def _find_cuts(train: DataFrame, max_bins: int) -> Cuts:
     """Zero is a bin of its own. A slot's other values get a bin each or, if too many, bins of about equal size."""
-    entries = train.select(F.inline(vectors.entries(F.col("features")))).where(F.col("value") != 0)
+    entries = train.select(F.inline(vectors.entries("features"))).where(F.col("value") != 0)
     # Values within 0.3% of each other count as one, which bounds the rows per slot in the windows below.
     levels = entries.groupBy("slot", F.ceil(F.log2("value") * 256)).agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("entries")
@@ -190,7 +189,7 @@ def _find_cuts(train: DataFrame, max_bins: int) -> Cuts:
         (F.col("bin") != F.lag("bin", 1, -1).over(in_slot)).alias("opens_bin"),
     )
     table = edges.where("opens_bin").toArrow().sort_by([("slot", "ascending"), ("threshold", "ascending")])
-    cuts = Cuts(table["slot"].to_numpy(), table["threshold"].to_numpy(), feature_width(train))
+    cuts = Cuts(table["slot"].to_numpy(), table["threshold"].to_numpy(), vectors.width(train, "features"))
     if not (np.isfinite(cuts.threshold) & (cuts.threshold >= 0)).all():
         raise ValueError("Trees need features that are finite and not negative.")
     return cuts

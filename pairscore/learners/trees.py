@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.functions.measures import class_measures, decision
+from pairscore.functions.measures import MEASURES
 from pairscore.learners.base import batch_scores, with_prediction
 from pairscore.learners.splits import LEAF, Descent, Grower, Lesson, Nodes, example_key, split_gain, tree_grower
 from pairscore.operators.reports import confusion_matrix
@@ -224,9 +224,9 @@ class DepthSearch:
         scored = train.select("label", batch_scores(fold_then_scores, example_key(train)).alias("outcome")).select(
             "label", outcome[0].alias("fold"), F.posexplode(F.slice(outcome, 2, len(depths))).alias("place", "score")
         )
-        counts = confusion_matrix(scored.withColumn("prediction", decision(F.col("score") > 0.5)), ["fold", "place"])
+        counts = confusion_matrix(scored.withColumn("prediction", F.expr("int(score > 0.5D)")), ["fold", "place"])
         sums = np.zeros(len(depths))
-        for row in sorted(counts.select("fold", "place", *class_measures()).collect()):
+        for row in sorted(counts.selectExpr("fold", "place", *MEASURES).collect()):
             if row.fold in folds:
                 sums[row.place] += (row.recall_pos + row.recall_neg) / 2
         return sums

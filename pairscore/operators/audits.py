@@ -27,7 +27,7 @@ def validate_delivery(
     papers = paper_lines.select(F.when(holds_paper(), paper_fields()).alias("paper")).select(
         F.lit("paper_lines").alias("table_name"),
         F.sha2(F.to_json(paper), 256).alias("content"),
-        (paper.isNotNull() & (paper["id"].isNull() | publication_year(paper["year"]).isNull())).alias("unusable"),
+        (paper.isNotNull() & (paper["id"].isNull() | publication_year("paper.year").isNull())).alias("unusable"),
     )
     pairs = _stack(
         lines.select(
@@ -60,7 +60,7 @@ def pair_losses(papers: DataFrame, pair_tables: Mapping[str, DataFrame]) -> Data
 
     The examples are counted from the papers' multiplicities, without being built.
     """
-    versions = papers.groupBy("id").agg(F.count(publication_year(F.col("year"))).alias("dated"))
+    versions = papers.groupBy("id").agg(F.count(publication_year("year")).alias("dated"))
     pairs = _stack(table.select(F.lit(name).alias("table_name"), *PAIR) for name, table in pair_tables.items())
     examples = F.col("dated_from") * F.col("dated_to")
     counts = {
@@ -98,7 +98,7 @@ def feature_profile(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     spread = histogram.groupBy("feature").agg(
         mean_under(1).alias("mean_pos"), mean_under(0).alias("mean_neg"), F.max("value").alias("max_value")
     )
-    summary = summarize(exact_curve(histogram, ["feature"], weight=F.col("count")), ["feature"])
+    summary = summarize(exact_curve(histogram, ["feature"], weight="count"), ["feature"])
     areas = summary.where((F.col("positives") > 0) & (F.col("negatives") > 0)).select("feature", "roc_area")
     every_feature = _names(examples.sparkSession, "feature", features)
     return every_feature.join(spread, "feature", "left").join(areas, "feature", "left")

@@ -11,10 +11,10 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.functions.measures import f1, ratio
+from pairscore.functions.measures import ratio
 from pairscore.functions.vectors import double_array
 from pairscore.operators.joins import lookup_join, shuffle_partitions
 
@@ -22,34 +22,34 @@ from pairscore.operators.joins import lookup_join, shuffle_partitions
 COARSE_CUTS = 499
 _QUANTILE_ACCURACY = 20_000
 
+POINT_MEASURES = {
+    "precision_pos": ratio("tp", "tp + fp"),
+    "recall_pos": ratio("tp", "positives"),
+    "false_positive_rate": ratio("fp", "negatives"),
+    "f1_pos": ratio("2 * tp", "tp + fp + positives"),
+}
 
-def exact_curve(scored: DataFrame, by: Sequence[str], weight: Column | None = None) -> DataFrame:
-    """A point at every distinct score. ``weight`` is the number of rows that a row stands for.
+
+def exact_curve(scored: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
+    """A point at every distinct score. ``weight`` names a column with the number of rows that a row stands for.
 
     No task sees a whole group. The scores are cut into ranges of about equal size, each range takes
     its own running sums, and the totals of the ranges above it are added.
     """
-    weight = F.lit(1) if weight is None else weight
-    ranged = _with_score_range(scored)
-    points = ranged.groupBy(*by, "_range", F.col("score").alias("threshold")).agg(*_label_counts(weight))
-
-    range_totals = ranged.groupBy(*by, "_range").agg(*_label_counts(weight))
-    above = _accumulate(range_totals, by, "_range").select(
-        *by,
-        "_range",
-        (F.col("tp") - F.col("pos")).alias("_tp_above"),
-        (F.col("fp") - F.col("neg")).alias("_fp_above"),
-        "positives",
-        "negatives",
+    ranged, in_range = _with_score_range(scored), [*by, "score_range"]
+    counts = _label_counts(weight)
+    points = ranged.groupBy(*in_range, "threshold").agg(*counts)
+    above = _accumulate(ranged.groupBy(*in_range).agg(*counts), by, "score_range").selectExpr(
+        *in_range, "tp - pos AS tp_above", "fp - neg AS fp_above", "positives", "negatives"
     )
-    so_far = _from_the_top([*by, "_range"], "threshold")
-    return points.join(above, [*by, "_range"]).select(
+    so_far = _window(in_range, "threshold")
+    return points.join(above, in_range).selectExpr(
         *by,
         "threshold",
         "pos",
         "neg",
-        (F.col("_tp_above") + F.sum("pos").over(so_far)).alias("tp"),
-        (F.col("_fp_above") + F.sum("neg").over(so_far)).alias("fp"),
+        f"tp_above + sum(pos) {so_far} AS tp",
+        f"fp_above + sum(neg) {so_far} AS fp",
         "positives",
         "negatives",
     )
@@ -63,27 +63,23 @@ def coarse_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     however the scores tie or crowd. The ROC area is off by at most half that share, and the best F1
     by at most twice that share.
     """
-    shares = double_array([step / (COARSE_CUTS - 1) for step in range(COARSE_CUTS)])
-    quantiles = F.percentile_approx("score", shares, _QUANTILE_ACCURACY)
-    cuts = scored.where(F.col("label") == 1).groupBy(*by).agg(F.array_distinct(quantiles).alias("_cuts"))
-
-    placed = _count_cuts_reached(lookup_join(scored.select(*by, "score", "label"), cuts, by, "left"))
-    on_cut = F.col("score").eqNullSafe(F.get("_cuts", F.col("_reached") - 1))
-    points = placed.groupBy(*by, "_reached", on_cut.alias("_on_cut")).agg(
-        F.min("score").alias("threshold"), *_label_counts(F.lit(1))
-    )
-    return _accumulate(points.drop("_reached", "_on_cut"), by, "threshold")
+    shares = double_array(step / (COARSE_CUTS - 1) for step in range(COARSE_CUTS))
+    quantiles = F.array_distinct(F.percentile_approx("score", shares, _QUANTILE_ACCURACY))
+    cuts = scored.where("label = 1").groupBy(*by).agg(quantiles.alias("cuts"))
+
+    # An unrolled binary search for the number of cuts that the score reaches.
+    placed = lookup_join(scored.selectExpr(*by, "score", "label", "0 AS reached"), cuts, by, "left")
+    for step in (2**power for power in reversed(range(COARSE_CUTS.bit_length()))):
+        placed = placed.withColumn("reached", F.expr(f"reached + if(get(cuts, reached + {step - 1}) <= score, {step}, 0)"))
+
+    points = placed.groupBy(*by, "reached", F.expr("score <=> get(cuts, reached - 1) AS on_cut"))
+    counted = points.agg(F.expr("min(score) AS threshold"), *_label_counts("1")).drop("reached", "on_cut")
+    return _accumulate(counted, by, "threshold")
 
 
-def point_measures() -> dict[str, Column]:
-    """The measures at one point of a curve."""
-    tp, fp, positives = F.col("tp"), F.col("fp"), F.col("positives")
-    return {
-        "precision_pos": ratio(tp, tp + fp),
-        "recall_pos": ratio(tp, positives),
-        "false_positive_rate": ratio(fp, F.col("negatives")),
-        "f1_pos": f1(tp, fp, positives),
-    }
+def with_point_measures(points: DataFrame) -> DataFrame:
+    """Add the ``POINT_MEASURES`` to points of a curve."""
+    return points.selectExpr("*", *(f"{formula} AS {name}" for name, formula in POINT_MEASURES.items()))
 
 
 def summarize(curve: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -92,68 +88,53 @@ def summarize(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     Of points with equal F1 the highest ``threshold`` wins. Both areas are 0 without positives and 1
     without negatives. A point less its own rows is the point before it, so the trapezoids need no order.
     """
-    pos, neg, tp, fp = (F.col(name).cast("double") for name in ("pos", "neg", "tp", "fp"))
-    precision = tp / (tp + fp)
-    precision_before = F.coalesce(F.try_divide(tp - pos, tp - pos + fp - neg), precision)
-    totals = curve.groupBy(*by, "positives", "negatives").agg(
-        F.sum(neg * (tp - pos / 2)).alias("ordered_pairs"),
-        F.sum(pos * (precision + precision_before) / 2).alias("precision_sum"),
-        F.max(F.struct(point_measures()["f1_pos"], "threshold", "tp", "fp")).alias("best"),
-    )
-    positives, negatives = F.col("positives").cast("double"), F.col("negatives").cast("double")
-    roc_area = F.when(negatives == 0, 1.0).otherwise(ratio(F.col("ordered_pairs"), positives * negatives))
-    return totals.select(
+    precision_before = "coalesce(try_divide(tp - pos, tp - pos + fp - neg), precision_pos)"
+    groups = with_point_measures(curve).groupBy(*by, "positives", "negatives")
+    return groups.agg(
+        F.expr("sum(neg * (tp - pos / 2)) AS ordered_pairs"),
+        F.expr(f"sum(pos * (precision_pos + {precision_before}) / 2) AS precision_sum"),
+        F.expr("max(struct(f1_pos, threshold, tp, fp)) AS best"),
+    ).selectExpr(
         *by,
         "positives",
         "negatives",
-        roc_area.alias("roc_area"),
-        ratio(F.col("precision_sum"), positives).alias("pr_area"),
+        f"if(negatives = 0, 1, {ratio('ordered_pairs', 'double(positives) * negatives')}) AS roc_area",
+        f"{ratio('precision_sum', 'positives')} AS pr_area",
         "best.threshold",
         "best.tp",
         "best.fp",
     )
 
 
-def _label_counts(weight: Column) -> list[Column]:
-    return [
-        F.sum(F.when(F.col("label") == label, weight).otherwise(0)).alias(name)
-        for name, label in (("pos", 1), ("neg", 0))
-    ]
+def _label_counts(weight: str) -> list[Column]:
+    return [F.expr(f"sum(if(label = 1, {weight}, 0)) AS pos"), F.expr(f"sum(if(label = 0, {weight}, 0)) AS neg")]
 
 
-def _from_the_top(group: Sequence[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _window(group: Sequence[str], falling: str | None = None) -> str:
+    """SQL for a window over a whole group or, given ``falling``, from its highest value down to the current row."""
+    partition = f"PARTITION BY {', '.join(group)}" if group else ""
+    frame = f"ORDER BY {falling} DESC ROWS UNBOUNDED PRECEDING" if falling else ""
+    return f"OVER ({partition} {frame})"
 
 
 def _accumulate(counts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Running and total sums of ``pos`` and ``neg``, for a table with a bounded number of rows per group."""
-    so_far, group = _from_the_top(by, order), Window.partitionBy(*by)
-    return counts.withColumns(
-        {
-            "tp": F.sum("pos").over(so_far),
-            "fp": F.sum("neg").over(so_far),
-            "positives": F.sum("pos").over(group),
-            "negatives": F.sum("neg").over(group),
-        }
+    so_far, whole = _window(by, order), _window(by)
+    return counts.selectExpr(
+        "*",
+        f"sum(pos) {so_far} AS tp",
+        f"sum(neg) {so_far} AS fp",
+        f"sum(pos) {whole} AS positives",
+        f"sum(neg) {whole} AS negatives",
     )
 
 
 def _with_score_range(scored: DataFrame) -> DataFrame:
-    """Add ``_range``. Its bounds are fixed now, so retried tasks agree; they affect balance, never results."""
-    ranges = 4 * shuffle_partitions(scored.sparkSession)
+    """Add ``threshold``, the score, and ``score_range``. The ranges are fixed now, so retried tasks agree on them."""
+    ranges = 2 * shuffle_partitions(scored.sparkSession)
     bounds = scored.approxQuantile("score", [step / ranges for step in range(1, ranges)], 0.25 / ranges)
-    splits = sorted({-math.inf, 0.0, *bounds, math.inf})
+    bucketizer = Bucketizer(
+        splits=sorted({-math.inf, 0.0, *bounds, math.inf}), inputCol="threshold", outputCol="score_range"
+    )
     # Adding zero turns -0.0 into 0.0, which would otherwise fall into another range than its equal.
-    scored = scored.withColumn("score", F.col("score") + 0.0)
-    return Bucketizer(splits=splits, inputCol="score", outputCol="_range").transform(scored)
-
-
-def _count_cuts_reached(rows: DataFrame) -> DataFrame:
-    """Add ``_reached``, how many of the sorted ``_cuts`` are at most ``score``, by an unrolled binary search."""
-    rows = rows.withColumn("_reached", F.lit(0))
-    for power in reversed(range(COARSE_CUTS.bit_length())):
-        further = F.col("_reached") + 2**power
-        rows = rows.withColumn(
-            "_reached", F.when(F.get("_cuts", further - 1) <= F.col("score"), further).otherwise(F.col("_reached"))
-        )
-    return rows
+    return bucketizer.transform(scored.withColumn("threshold", F.expr("score + 0D")))

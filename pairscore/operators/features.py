@@ -1,4 +1,7 @@
-"""What a learner sees of a pair: five comparisons of its papers, and the cited paper's text weights."""
+"""What a learner sees of a pair: five comparisons of its papers, and the cited paper's text weights.
+
+Work that concerns one paper is done once, in its profile, and not again for each of its pairs.
+"""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -10,17 +13,17 @@ from pyspark.sql import functions as F
 from pairscore.functions import vectors
 from pairscore.functions.bags import shared_items, to_bag
 from pairscore.functions.measures import ratio
-from pairscore.functions.text import publication_year
+from pairscore.functions.text import has_words, publication_year
 from pairscore.operators.pairs import attach_endpoints, binarize_label, label_candidates
 from pairscore.sources.tables import PAIR
 
 
 class PairFeature(NamedTuple):
-    """A column of a cleaned paper, what to make of it once per paper, and how to compare two of those."""
+    """A column of a cleaned paper, what its profile makes of that, and how two profiles are compared."""
 
     source: str
-    prepare: Callable[[Column], Column]
-    compare: Callable[[Column, Column], Column]
+    profile: Callable[[str], Column]
+    compare: Callable[[str, str], Column]
 
 
 # In the order of the first slots of the feature vector.
@@ -28,66 +31,58 @@ PAIR_FEATURES = {
     "common_title_words": PairFeature("title_tokens", to_bag, shared_items),
     "common_authors": PairFeature("author_names", to_bag, shared_items),
     "common_abstract_words": PairFeature("abstract_tokens", to_bag, shared_items),
-    "year_difference": PairFeature("year", publication_year, lambda left, right: F.abs(left - right)),
-    "same_journal": PairFeature("journal", lambda name: name, lambda left, right: left.eqNullSafe(right).cast("int")),
+    "year_difference": PairFeature("year", publication_year, lambda left, right: F.expr(f"abs({left} - {right})")),
+    "same_journal": PairFeature("journal", F.expr, lambda left, right: F.expr(f"int({left} <=> {right})")),
 }
 
 
-def compare_papers(
-    pairs: DataFrame,
-    cleaned: DataFrame,
-    features: Sequence[str] = tuple(PAIR_FEATURES),
-    of_cited: Sequence[str] = (),
+def profile_papers(
+    cleaned: DataFrame, features: Sequence[str] = tuple(PAIR_FEATURES), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the named ``PAIR_FEATURES`` to each pair, and the columns ``of_cited`` with the ending ``_to``.
+    """Each paper's ``id``, its side of each of the named ``PAIR_FEATURES``, and the columns to ``keep``."""
+    sides = {name: PAIR_FEATURES[name].profile(PAIR_FEATURES[name].source) for name in features}
+    return cleaned.withColumns(sides).selectExpr("id", *sides, *keep)
+
+
+def compare_papers(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the profiled features to each pair, and the cited profile's other columns with the ending ``_to``.
 
     The features are symmetric. ``year_difference`` is null where either year is invalid.
     """
-    prepared = [PAIR_FEATURES[name].prepare(F.col(PAIR_FEATURES[name].source)).alias(name) for name in features]
-    cited = cleaned.select("id", *prepared, *of_cited)
-    compared = [
-        PAIR_FEATURES[name].compare(F.col(f"{name}_from"), F.col(f"{name}_to")).alias(name) for name in features
-    ]
-    joined = attach_endpoints(pairs, cited.drop(*of_cited), cited)
-    return joined.select(*pairs.columns, *compared, *(f"{name}_to" for name in of_cited))
+    features = [name for name in PAIR_FEATURES if name in profiles.columns]
+    compared = {name: PAIR_FEATURES[name].compare(f"{name}_from", f"{name}_to") for name in features}
+    joined = attach_endpoints(pairs, profiles.selectExpr("id", *features), profiles)
+    return joined.withColumns(compared).drop(*(f"{name}_{end}" for name in features for end in ("from", "to")))
 
 
-def build_examples(pairs: DataFrame, cleaned: DataFrame, of_cited: Sequence[str] = ()) -> DataFrame:
+def build_examples(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The complete examples: all five features, and a 0/1 label if the pairs have a label.
 
     Only an invalid year or a null label can leave an example incomplete, so those rows are dropped
     before the joins instead of after them.
     """
     if "label" in pairs.columns:
-        pairs = binarize_label(pairs.where(F.col("label").isNotNull()))
-    return compare_papers(pairs, cleaned.where(publication_year(F.col("year")).isNotNull()), of_cited=of_cited)
+        pairs = binarize_label(pairs.where("label IS NOT NULL"))
+    return compare_papers(pairs, profiles.where("year_difference IS NOT NULL"))
 
 
-def assemble_features(pairs: DataFrame, prepared: DataFrame) -> DataFrame:
-    """``build_examples`` plus ``features``: the five features, then the cited paper's ``tf_idf``, unscaled."""
+def assemble_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``build_examples`` plus ``features``: the five features, then the cited profile's ``tf_idf``, unscaled."""
     assembler = VectorAssembler(inputCols=[*PAIR_FEATURES, "tf_idf_to"], outputCol="features")
-    examples = assembler.transform(build_examples(pairs, prepared, ["tf_idf"])).drop("tf_idf_to")
     # The assembler names every slot. Keeping only the width spares each task and each file those names.
-    width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
-    return examples.withMetadata("features", {"ml_attr": {"num_attrs": width}})
+    only_width = {"ml_attr": {"num_attrs": len(PAIR_FEATURES) + vectors.width(profiles, "tf_idf")}}
+    return assembler.transform(build_examples(pairs, profiles)).withMetadata("features", only_width).drop("tf_idf_to")
 
 
 def both_example_sets(train_pairs: DataFrame, test_pairs: DataFrame, citations: DataFrame) -> DataFrame:
     """Stack training pairs and labeled test pairs under ``example_set``, so that they share the paper joins."""
-    train = train_pairs.select(F.lit("train").alias("example_set"), *PAIR, "label")
-    test = label_candidates(test_pairs, citations).select(F.lit("test").alias("example_set"), *PAIR, "label")
-    return train.unionByName(test)
-
-
-def has_words(prepared_tokens: Column) -> Column:
-    """Whether any token is not empty. Abstracts without one resemble nothing, not even each other."""
-    return F.array_max(prepared_tokens) > ""
+    train = train_pairs.selectExpr("'train' AS example_set", *PAIR, "label")
+    return train.union(label_candidates(test_pairs, citations).selectExpr("'test'", *PAIR, "label"))
 
 
 def text_cosine(pairs: DataFrame, prepared: DataFrame) -> DataFrame:
     """Add ``cosine``, the similarity of the two abstracts' weights; 0 if either has no words or no weight."""
-    weights = F.col("tf_idf")
-    length = F.when(has_words(F.col("abstract_tokens")), vectors.length(weights))
-    papers = prepared.select("id", vectors.as_map(weights).alias("weights"), length.alias("length"))
-    cosine = ratio(vectors.dot(F.col("weights_from"), F.col("weights_to")), F.col("length_from") * F.col("length_to"))
-    return attach_endpoints(pairs, papers).select(*pairs.columns, cosine.alias("cosine"))
+    length = F.when(has_words("abstract_tokens"), vectors.length("tf_idf"))
+    papers = prepared.select("id", vectors.as_map("tf_idf").alias("weights"), length.alias("length"))
+    joined = attach_endpoints(pairs, papers).withColumn("dot", vectors.dot("weights_from", "weights_to"))
+    return joined.selectExpr(*pairs.columns, f"{ratio('dot', 'length_from * length_to')} AS cosine")

@@ -12,7 +12,7 @@ from pairscore.sources.scratch import materialize
 ROWS_PER_SLICE = 1_000
 # Bounds the broadcast list of sliced keys. A key that misses the list has under 1/20,000 of the rows.
 MAX_SLICED_KEYS = 20_000
-# What a lookup table may hold to be broadcast.
+# What a computed lookup table may hold to be broadcast.
 MAX_BROADCAST_ROWS = 10_000
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -22,33 +22,50 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size for the table is within the session's ``autoBroadcastJoinThreshold``.
+
+    Spark sizes every array as one element, so a table with arrays is never taken to fit.
+    """
+    if len(_plain_columns(table)) < len(table.columns):
+        return False
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys_of: DataFrame | None = None
 ) -> DataFrame:
     """Return ``rows.join(lookup, on, how)``, with the frequent keys of ``rows`` spread over many tasks.
 
     The rows of a frequent key are dealt into slices, and only that key's ``lookup`` rows are copied,
-    once per slice. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The keys are
-    counted in ``keys_of``, if given: a cheaper table with about the same keys as ``rows``.
+    once per slice. A ``lookup`` that fits a broadcast needs none of that. ``how`` is ``inner``,
+    ``left``, ``left_semi`` or ``left_anti``. The keys are counted in ``keys_of``, if given: a cheaper
+    table with about the same keys as ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows.")
-    key = F.xxhash64(*on)
-    sliced_keys = F.broadcast(_sliced_keys((rows if keys_of is None else keys_of).select(key.alias("_key"))))
-    is_sliced, slices = key == F.col("_key"), F.col("_slices")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    dealt, copied = _slice(rows, lookup, on, rows if keys_of is None else keys_of, "_slice")
+    return dealt.join(copied.hint("merge"), [*on, "_slice"], how).drop("_slice")
 
-    # The partition number parts identical rows. Unlike a random number, it is the same in a retried task.
-    plain_columns = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    own_slice = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *plain_columns), slices), F.lit(0))
-    every_slice = F.explode(F.sequence(F.lit(0), F.coalesce(slices - 1, F.lit(0))))
 
-    dealt = rows.join(sliced_keys, is_sliced, "left").select(*rows.columns, own_slice.alias("_slice"))
-    copied = lookup.join(sliced_keys, is_sliced, "left").select(*lookup.columns, every_slice.alias("_slice"))
-    return dealt.join(copied, [*on, "_slice"], how).drop("_slice")
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides, so that the result outgrows its input.
+
+    Both sides of a frequent key are sliced, and each pair of slices meets in a cell of its own. The
+    cells are spread explicitly, because Spark sizes tasks by their input and would lump them together.
+    """
+    dealt_left, copied_right = _slice(left, right, on, left, "_row")
+    cells_right, cells_left = _slice(copied_right, dealt_left, on, right, "_column")
+    cell, tasks = [*on, "_row", "_column"], shuffle_partitions(left.sparkSession)
+    joined = cells_left.repartition(tasks, *cell).join(cells_right.repartition(tasks, *cell).hint("merge"), cell)
+    return joined.drop("_row", "_column")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with a table that is usually tiny: broadcast it if it is, else salt the join.
+    """Join with a computed table that is usually tiny: broadcast it if it is, else salt the join.
 
     ``lookup`` is fixed here, so every task and every retry sees the same rows.
     """
@@ -58,15 +75,35 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return salted_join(rows, materialize(lookup, "lookup"), on, how)
 
 
+def _slice(
+    to_deal: DataFrame, to_copy: DataFrame, on: Sequence[str], keys_of: DataFrame, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``name``: one slice of its key for each row ``to_deal``, every slice for each row ``to_copy``."""
+    key = f"xxhash64({', '.join(on)})"
+    sliced_keys = F.broadcast(_sliced_keys(keys_of.selectExpr(f"{key} AS _key")))
+    is_sliced = F.expr(f"{key} = _key")
+
+    # The partition number parts identical rows. Unlike a random number, it is the same in a retried task.
+    own_slice = f"coalesce(pmod(hash(spark_partition_id(), {', '.join(_plain_columns(to_deal))}), _slices), 0)"
+    every_slice = "explode(sequence(0, coalesce(_slices - 1, 0)))"
+    return tuple(
+        side.join(sliced_keys, is_sliced, "left").selectExpr("* EXCEPT (_key, _slices)", f"{slices} AS {name}")
+        for side, slices in ((to_deal, own_slice), (to_copy, every_slice))
+    )
+
+
 def _sliced_keys(keys: DataFrame) -> DataFrame:
     """The most frequent key hashes, each with its number of slices."""
     most_slices = 8 * shuffle_partitions(keys.sparkSession)
-    slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(most_slices)).cast("int")
     return (
         keys.groupBy("_key")
         .count()
-        .where(F.col("count") > ROWS_PER_SLICE)
-        .orderBy(F.desc("count"), "_key")
+        .where(f"count > {ROWS_PER_SLICE}")
+        .orderBy(F.expr("-count"), "_key")
         .limit(MAX_SLICED_KEYS)
-        .select("_key", slices.alias("_slices"))
+        .selectExpr("_key", f"int(least(ceil(count / {ROWS_PER_SLICE}), {most_slices})) AS _slices")
     )
+
+
+def _plain_columns(table: DataFrame) -> list[str]:
+    return [f"`{field.name}`" for field in table.schema if isinstance(field.dataType, AtomicType)]

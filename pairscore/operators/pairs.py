@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.functions.measures import decision
 from pairscore.operators.joins import salted_join
 from pairscore.sources.tables import PAIR
 
@@ -22,35 +21,32 @@ def attach_endpoints(
     """
     sources = _endpoint(citing, "src_id", "from")
     destinations = _endpoint(citing if cited is None else cited, "dst_id", "to")
-    with_source = salted_join(pairs, sources, ["src_id"], how)
-    with_both = salted_join(with_source, destinations, ["dst_id"], how, keys_of=pairs)
-    return with_both.select(*pairs.columns, *sources.columns[1:], *destinations.columns[1:])
+    # Both joins slice the same ids, so Spark counts them once and can shuffle the papers once.
+    ids = pairs.selectExpr("explode(array(src_id, dst_id))")
+    with_source = salted_join(pairs, sources, ["src_id"], how, keys_of=ids.toDF("src_id"))
+    with_both = salted_join(with_source, destinations, ["dst_id"], how, keys_of=ids.toDF("dst_id"))
+    return with_both.selectExpr(*pairs.columns, *sources.columns[1:], *destinations.columns[1:])
 
 
 def papers_named_by(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     """At least the papers that the pairs name. A few pairs then cost a scan of all papers, not a shuffle."""
     if pairs.count() > MAX_BROADCAST_PAIRS:
         return papers
-    named = pairs.select(F.explode(F.array(*map(F.xxhash64, PAIR))).alias("_named"))
-    return papers.join(F.broadcast(named), F.xxhash64("id") == F.col("_named"), "left_semi")
-
-
-def mark_known(pairs: DataFrame, citations: DataFrame, name: str) -> DataFrame:
-    """Add a boolean column: whether ``citations`` has the pair, in that direction. No row is multiplied."""
-    known = citations.select(*PAIR).distinct().withColumn(name, F.lit(True))
-    return salted_join(pairs, known, PAIR, "left").fillna({name: False})
+    named = pairs.selectExpr("explode(array(xxhash64(src_id), xxhash64(dst_id))) AS named")
+    return papers.join(F.broadcast(named), F.expr("xxhash64(id) = named"), "left_semi")
 
 
 def label_candidates(candidates: DataFrame, citations: DataFrame) -> DataFrame:
-    """Add ``label``: 1 for a candidate that is a known citation, else 0."""
-    return mark_known(candidates, citations, "label").withColumn("label", F.col("label").cast("int"))
+    """Add ``label``: 1 if ``citations`` has the pair in that direction, however often, else 0."""
+    known = citations.selectExpr(*PAIR).distinct().selectExpr("*", "1 AS label")
+    return salted_join(candidates, known, PAIR, "left").withColumn("label", F.expr("coalesce(label, 0)"))
 
 
 def binarize_label(pairs: DataFrame) -> DataFrame:
     """Turn label 1 into 1.0 and any other number into 0.0. A null stays null."""
-    return pairs.withColumn("label", decision(F.col("label") == 1))
+    return pairs.withColumn("label", F.expr("double(label = 1)"))
 
 
 def _endpoint(papers: DataFrame, key: str, suffix: str) -> DataFrame:
-    attributes = [F.col(name).alias(f"{name}_{suffix}") for name in papers.columns if name != "id"]
-    return papers.where(F.col("id").isNotNull()).select(F.col("id").alias(key), *attributes)
+    attributes = [f"{name} AS {name}_{suffix}" for name in papers.columns if name != "id"]
+    return papers.where("id IS NOT NULL").selectExpr(f"id AS {key}", *attributes)

@@ -1,18 +1,22 @@
 """Judging classifiers from their scores or their decisions.
 
-``by`` names the columns that tell one classifier's rows from another's; a group without rows gives no row.
+``by`` names the columns that tell one classifier's rows from another's. They must not be null, and
+may be none at all. A group without rows gives no row.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.functions.measures import CONFUSION, accuracy, class_measures, confusion_counts, decision
-from pairscore.operators.curves import exact_curve, point_measures, summarize
+from pairscore.functions.measures import ACCURACY, CONFUSION, MEASURES, confusion_counts
+from pairscore.operators.curves import exact_curve, summarize, with_point_measures
 from pairscore.operators.joins import lookup_join
+from pairscore.operators.ranking import top_per_group
+
+_SIZES = ("tp + fp + tn + fn AS examples", "tp + fn AS positives")
 
 
 def with_score(predictions: DataFrame) -> DataFrame:
@@ -25,72 +29,62 @@ def with_score(predictions: DataFrame) -> DataFrame:
 
 def valid_scores(predictions: DataFrame) -> DataFrame:
     """``with_score``, for the rows whose score lies from 0 to 1, so is neither null nor NaN."""
-    return with_score(predictions).where(F.col("score").between(0, 1))
+    return with_score(predictions).where("score >= 0 AND score <= 1")
 
 
 def labeled_scores(predictions: DataFrame) -> DataFrame:
     """The rows of ``valid_scores`` that can be judged, because their label is 0 or 1."""
-    return valid_scores(predictions).where(F.col("label").isin(0, 1))
+    return valid_scores(predictions).where("label IN (0, 1)")
 
 
 def labeled_decisions(predictions: DataFrame) -> DataFrame:
     """The rows whose ``label`` and ``prediction`` are both 0 or 1."""
-    return predictions.where(F.col("label").isin(0, 1) & F.col("prediction").isin(0, 1))
+    return predictions.where("label IN (0, 1) AND prediction IN (0, 1)")
 
 
 def apply_threshold(scored: DataFrame, threshold: float) -> DataFrame:
     """Add ``decision``: 1.0 where the score is at least the threshold, else 0.0."""
-    return scored.withColumn("decision", decision(F.col("score") >= threshold))
+    return scored.withColumn("decision", (F.col("score") >= threshold).cast("double"))
 
 
 def confusion_matrix(decided: DataFrame, by: Sequence[str], prediction: str = "prediction") -> DataFrame:
     """``tp``, ``fp``, ``tn`` and ``fn`` per group, in one aggregation. Works on streams too."""
-    return decided.groupBy(*by).agg(*confusion_counts(F.col(prediction), F.col("label")))
+    return decided.groupBy(*by).agg(*confusion_counts(prediction)).where("tp + fp + tn + fn > 0")
 
 
 def metrics_at_threshold(scored: DataFrame, by: Sequence[str], threshold: float = 0.5) -> DataFrame:
     """The confusion matrix, both classes' measures and the accuracy at a given threshold."""
-    counts = confusion_matrix(apply_threshold(scored, threshold), by, "decision")
-    return counts.select("*", *class_measures(), accuracy())
+    return confusion_matrix(apply_threshold(scored, threshold), by, "decision").selectExpr("*", *MEASURES, ACCURACY)
 
 
 def hard_label_report(decided: DataFrame, by: Sequence[str]) -> DataFrame:
     """Judge 0/1 predictions. Their curve has two points, so both areas follow from the confusion matrix."""
-    tp, fp, tn, fn = map(F.col, CONFUSION)
-    sizes = [(tp + fp + tn + fn).alias("examples"), (tp + fn).alias("positives")]
-    measures = confusion_matrix(decided, by).select(*by, *sizes, *CONFUSION, *class_measures(), accuracy())
-    measures = measures.where(F.col("examples") > 0)
-    recall, base_rate = F.col("recall_pos"), F.col("positives") / F.col("examples")
-    first_precision = F.when(tp + fp > 0, F.col("precision_pos")).otherwise(base_rate)
-    one_label = (tp + fn == 0) | (tn + fp == 0)
-    return measures.withColumns(
-        {
-            "roc_area": F.when(one_label, base_rate).otherwise((recall + F.col("recall_neg")) / 2),
-            "pr_area": recall * first_precision + (1 - recall) * (first_precision + base_rate) / 2,
-        }
+    measures = confusion_matrix(decided, by).selectExpr(*by, *_SIZES, *CONFUSION, *MEASURES, ACCURACY)
+    base_rate = "positives / examples"
+    first_precision = f"if(tp + fp > 0, precision_pos, {base_rate})"
+    return measures.selectExpr(
+        "*",
+        "CASE positives WHEN 0 THEN 0 WHEN examples THEN 1 ELSE (recall_pos + recall_neg) / 2 END AS roc_area",
+        f"recall_pos * {first_precision} + (1 - recall_pos) * ({first_precision} + {base_rate}) / 2 AS pr_area",
     )
 
 
 def probabilistic_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Judge scores: the exact ROC area, the threshold with the best F1, and all measures at that threshold."""
-    positives, negatives = F.col("positives"), F.col("negatives")
-    best = summarize(exact_curve(scored, by), by).withColumns(
-        {"examples": positives + negatives, "tn": negatives - F.col("fp"), "fn": positives - F.col("tp")}
-    )
-    return best.select(*by, "examples", "positives", "roc_area", "threshold", *CONFUSION, *class_measures(), accuracy())
+    best = summarize(exact_curve(scored, by), by).selectExpr("*", "negatives - fp AS tn", "positives - tp AS fn")
+    return best.selectExpr(*by, *_SIZES, "roc_area", "threshold", *CONFUSION, *MEASURES, ACCURACY)
 
 
 def best_f1_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The threshold with the highest F1, the highest such threshold on ties, with its precision and recall."""
-    best = summarize(exact_curve(scored, by), by).withColumns(point_measures())
-    return best.select(*by, "threshold", "precision_pos", "recall_pos", "f1_pos")
+    best = with_point_measures(summarize(exact_curve(scored, by), by))
+    return best.selectExpr(*by, "threshold", "precision_pos", "recall_pos", "f1_pos")
 
 
 def apply_best_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``decision``: 1.0 where the score reaches its own group's ``best_f1_threshold``, else 0.0."""
     thresholds = best_f1_threshold(scored, by).select(*by, "threshold")
-    decided = decision(F.col("score") >= F.col("threshold"))
-    return lookup_join(scored, thresholds, by).select(*scored.columns, decided.alias("decision"))
+    return lookup_join(scored, thresholds, by).selectExpr(*scored.columns, "double(score >= threshold) AS decision")
 
 
 def mark_chosen(report: DataFrame, measure: str, key: str) -> DataFrame:
@@ -104,26 +98,15 @@ def errors_by_journal(decided: DataFrame, papers: DataFrame, by: Sequence[str])
 
     A paper with several rows counts under the first of its journals, so no decision is multiplied.
     """
-    journals = papers.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("dst_id"))
+    journals = papers.groupBy(F.expr("id AS dst_id")).agg(F.expr("min(journal) AS journal"))
     # Counting per cited paper first leaves one row per group for even the most cited one.
-    per_paper = confusion_matrix(decided, [*by, "dst_id"], "decision")
-    placed = per_paper.join(journals.agg(F.min("journal").alias("journal")), "dst_id", "left")
-    counts = placed.groupBy(*by, "journal").agg(*(F.sum(name).alias(name) for name in CONFUSION))
-    return counts.select("*", accuracy())
-
-
-def top_per_group(rows: DataFrame, group: Sequence[str], measure: str, key: str, keep: int) -> DataFrame:
-    """The ``keep`` rows of each group with the highest ``measure``, then the smallest ``key``, with their ``place``.
-
-    Spark cuts each group down before the shuffle as well, so a huge group does not end up in one task.
-    """
-    ranking = Window.partitionBy(*group).orderBy(F.desc(measure), key)
-    return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= keep)
+    placed = confusion_matrix(decided, [*by, "dst_id"], "decision").join(journals, "dst_id", "left")
+    counts = placed.groupBy(*by, "journal").agg(*(F.expr(f"sum({cell}) AS {cell}") for cell in CONFUSION))
+    return counts.selectExpr("*", ACCURACY)
 
 
 def top_citations(scored: DataFrame, by: Sequence[str], keep: int = 5) -> DataFrame:
     """Each citing paper's most likely citations of other papers. A pair counts once, with its highest score."""
-    others = scored.where(F.col("src_id") != F.col("dst_id"))
-    best = others.groupBy(*by, "src_id", "dst_id").agg(F.max("score").alias("score"))
+    best = scored.where("src_id != dst_id").groupBy(*by, "src_id", "dst_id").agg(F.expr("max(score) AS score"))
     top = top_per_group(best, [*by, "src_id"], "score", "dst_id", keep)
     return top.select(*by, "src_id", "place", "dst_id", "score")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.functions import text, vectors
@@ -29,29 +29,21 @@ def fill_missing_text(papers: DataFrame) -> DataFrame:
     return papers.fillna("", list(TEXT_FIELDS))
 
 
-def tokenize(papers: DataFrame) -> DataFrame:
+def clean(papers: DataFrame, stop_words: Sequence[str] = ()) -> DataFrame:
     """Fill missing text and add the arrays ``author_names``, ``title_tokens`` and ``abstract_tokens``.
 
-    Missing text gives one empty item, so two papers that both lack a field have that item in common.
+    Stop words are dropped; the other tokens keep their order and their repeats. Missing text gives
+    one empty item, so two papers that both lack a field have that item in common.
     """
     return fill_missing_text(papers).withColumns(
         {
-            "author_names": text.author_names(F.col("authors")),
-            "title_tokens": text.tokens(F.col("title")),
-            "abstract_tokens": text.tokens(F.col("abstract")),
+            "author_names": text.author_names("authors"),
+            "title_tokens": text.tokens("title", stop_words),
+            "abstract_tokens": text.tokens("abstract", stop_words),
         }
     )
 
 
-def clean(papers: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """``tokenize``, without the stop words. The other tokens keep their order and their repeats."""
-    raw_names = {"title_tokens": "_raw_title", "abstract_tokens": "_raw_abstract"}
-    remover = StopWordsRemover(
-        inputCols=list(raw_names.values()), outputCols=list(raw_names), stopWords=list(stop_words), caseSensitive=True
-    )
-    return remover.transform(tokenize(papers).withColumnsRenamed(raw_names)).drop(*raw_names.values())
-
-
 def count_buckets(cleaned: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Add ``tf``, the sparse vector that counts ``abstract_tokens`` by hash bucket."""
     return HashingTF(inputCol="abstract_tokens", outputCol="tf", numFeatures=buckets).transform(cleaned)
@@ -59,22 +51,24 @@ def count_buckets(cleaned: DataFrame, buckets: int = BUCKETS) -> DataFrame:
 
 def document_frequencies(counted: DataFrame) -> DataFrame:
     """``df``, the number of papers in each occupied ``bucket`` and in ``EVERY_PAPER``. Works on streams too."""
-    occupied = F.concat(F.array(F.lit(EVERY_PAPER)), vectors.slots(F.col("tf")))
+    occupied = F.concat(F.array(F.lit(EVERY_PAPER)), vectors.slots("tf"))
     return counted.select(F.explode(occupied).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("df"))
 
 
 def bucket_tokens(cleaned: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """What collides in each occupied bucket: ``occurrences``, ``distinct_tokens`` and the ``top_token``."""
-    vocabulary = cleaned.select(F.explode("abstract_tokens").alias("token")).groupBy("token").count()
+    # For a plain explode Spark would add a filter on the array's size, and tokenize every paper twice.
+    tokens = cleaned.selectExpr("explode_outer(abstract_tokens) AS token").where("token IS NOT NULL")
+    vocabulary = tokens.groupBy("token").count()
     hashed = count_buckets(vocabulary.withColumn("abstract_tokens", F.array("token")), buckets)
-    return hashed.groupBy(vectors.slots(F.col("tf"))[0].alias("bucket")).agg(
+    return hashed.groupBy(vectors.slots("tf")[0].alias("bucket")).agg(
         F.sum("count").alias("occurrences"),
         F.count("*").alias("distinct_tokens"),
         F.min(F.struct(-F.col("count"), "token"))["token"].alias("top_token"),
     )
 
 
-def bucket_rows(papers: DataFrame, vector: Column) -> DataFrame:
+def bucket_rows(papers: DataFrame, vector: str) -> DataFrame:
     """One row of ``id``, ``bucket`` and ``value`` per paper and stored entry of its vector."""
     return papers.select("id", F.inline(vectors.entries(vector))).toDF("id", "bucket", "value")
 
@@ -93,8 +87,12 @@ class TextWeights:
     @classmethod
     def fit(cls, papers: DataFrame, stop_words: Sequence[str], buckets: int = BUCKETS) -> "TextWeights":
         """Count the buckets of all the rows, repeated ones and those without an id included."""
-        frequencies = document_frequencies(count_buckets(clean(papers, stop_words), buckets))
-        return cls.from_frequencies(frequencies, stop_words, buckets)
+        return cls.fit_counted(count_buckets(clean(papers, stop_words), buckets), stop_words)
+
+    @classmethod
+    def fit_counted(cls, counted: DataFrame, stop_words: Sequence[str]) -> "TextWeights":
+        """``fit`` for papers that have their ``tf`` already."""
+        return cls.from_frequencies(document_frequencies(counted), stop_words, vectors.width(counted, "tf"))
 
     @classmethod
     def from_frequencies(cls, frequencies: DataFrame, stop_words: Sequence[str], buckets: int) -> "TextWeights":
@@ -130,9 +128,12 @@ class TextWeights:
 
     def transform(self, papers: DataFrame) -> DataFrame:
         """Prepare raw papers: ``clean`` them and add ``tf_idf``, the unnormalised weights of the abstract."""
-        counted = count_buckets(clean(papers, self.stop_words), self.buckets)
-        weigh = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="tf", outputCol="tf_idf")
-        return weigh.transform(counted).drop("tf")
+        return self.weigh(count_buckets(clean(papers, self.stop_words), self.buckets))
+
+    def weigh(self, counted: DataFrame) -> DataFrame:
+        """Replace ``tf`` by ``tf_idf``."""
+        product = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="tf", outputCol="tf_idf")
+        return product.transform(counted).drop("tf")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row of ``bucket``, ``df``, ``paper_rows`` and ``idf`` per bucket, unused ones included."""

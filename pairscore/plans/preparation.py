@@ -1,14 +1,16 @@
 """The front half of every job: prepared papers and examples, stored once for all learners."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pairscore.operators.features import assemble_features, both_example_sets
+from pairscore.concurrency import side_by_side
+from pairscore.operators.features import assemble_features, both_example_sets, profile_papers
 from pairscore.operators.sampling import SAMPLE_SEED, sample_rows
-from pairscore.operators.text import TextWeights, english_stop_words
+from pairscore.operators.text import BUCKETS, TextWeights, clean, count_buckets, english_stop_words
 from pairscore.sources.lines import CANDIDATE_PAIRS, LABELED_PAIRS, TRUTH_EDGES, read_pairs, read_papers
 from pairscore.sources.scratch import write_table
 from pairscore.sources.tables import use_all_cores
@@ -24,37 +26,51 @@ class DeliveryFiles(NamedTuple):
 
 
 class Examples(NamedTuple):
-    """A stored table of examples with ids, label, the five pair features and the full vector."""
+    """A stored table of examples with ids, label, pair features and full vector, and the text weights behind it."""
 
     both: DataFrame
+    weights: TextWeights
 
     @property
     def train(self) -> DataFrame:
         """The examples to learn from."""
-        return self._only("train")
+        return self.both.where("example_set = 'train'").drop("example_set")
 
     @property
     def test(self) -> DataFrame:
         """The examples to judge by."""
-        return self._only("test")
-
-    def _only(self, example_set: str) -> DataFrame:
-        return self.both.where(F.col("example_set") == example_set).drop("example_set")
+        return self.both.where("example_set = 'test'").drop("example_set")
 
 
 def store_prepared_papers(papers: DataFrame, stop_words: Sequence[str], output: str) -> DataFrame:
     """Fit the text weights, and write them and the prepared papers to ``weights`` and ``papers`` in ``output``."""
-    weights = TextWeights.fit(papers, stop_words)
-    weights.save(papers.sparkSession, f"{output}/weights")
-    return write_table(weights.transform(papers), f"{output}/papers")
+    spark, weights = papers.sparkSession, TextWeights.fit(papers, stop_words)
+    write_papers = partial(write_table, weights.transform(papers), f"{output}/papers")
+    return side_by_side(spark, [write_papers, partial(weights.save, spark, f"{output}/weights")])[0]
+
+
+@contextmanager
+def weighed_profiles(
+    papers: DataFrame, stop_words: Sequence[str], buckets: int = BUCKETS
+) -> Iterator[tuple[TextWeights, DataFrame]]:
+    """Text weights fitted on the papers, and their profiles with ``tf_idf``.
+
+    The fit and both ends of the pairs need the tokens, so they are cached until the ``with`` block ends.
+    """
+    counted = profile_papers(count_buckets(clean(papers, stop_words), buckets), keep=["tf"]).persist()
+    try:
+        weights = TextWeights.fit_counted(counted, stop_words)
+        yield weights, weights.weigh(counted)
+    finally:
+        counted.unpersist()
 
 
 def store_examples(
-    prepared: DataFrame, train_pairs: DataFrame, test_pairs: DataFrame, citations: DataFrame, path: str
+    papers: DataFrame, pairs: DataFrame, stop_words: Sequence[str], path: str, buckets: int = BUCKETS
 ) -> Examples:
-    """Build both example sets in one pass and write them, each in its own partition, to a new table."""
-    examples = assemble_features(both_example_sets(train_pairs, test_pairs, citations), prepared)
-    return Examples(write_table(examples, path, partition_by=["example_set"]))
+    """Turn ``both_example_sets`` into a new table of examples, with a partition for each set."""
+    with weighed_profiles(papers, stop_words, buckets) as (weights, profiles):
+        return Examples(write_table(assemble_features(pairs, profiles), path, partition_by=["example_set"]), weights)
 
 
 def examples_from_files(
@@ -75,12 +91,10 @@ def examples_from_files(
     papers = read_papers(spark, files.papers)
     if sample_fraction != 1:
         papers = sample_rows(papers, sample_fraction, sample_seed)
-    papers = use_all_cores(papers)
-    weights = TextWeights.fit(papers, english_stop_words() if stop_words is None else stop_words)
-    return store_examples(
-        weights.transform(papers),
-        read_pairs(spark, files.train, LABELED_PAIRS, f"{output}/quarantine/train", strict),
-        read_pairs(spark, files.test, CANDIDATE_PAIRS, f"{output}/quarantine/test", strict),
-        read_pairs(spark, files.truth, TRUTH_EDGES, f"{output}/quarantine/truth", strict),
-        f"{output}/examples",
-    )
+    readers = [
+        partial(read_pairs, spark, getattr(files, name), form, f"{output}/quarantine/{name}", strict)
+        for name, form in (("train", LABELED_PAIRS), ("test", CANDIDATE_PAIRS), ("truth", TRUTH_EDGES))
+    ]
+    pairs = both_example_sets(*side_by_side(spark, readers))
+    stop_words = english_stop_words() if stop_words is None else stop_words
+    return store_examples(use_all_cores(papers), pairs, stop_words, f"{output}/examples")

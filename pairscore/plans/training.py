@@ -5,7 +5,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.concurrency import side_by_side
@@ -18,6 +18,9 @@ from pairscore.sources.tables import PAIR
 
 PREDICTION_COLUMNS = (*PAIR, "label", "score", "prediction")
 
+_DEPTH_COLUMNS = {"max_depth": pa.int32(), "cv_score": pa.float64(), "chosen": pa.bool_()}
+_SHAPE_COLUMNS = {"hidden_layers": pa.string(), "search_order": pa.int32(), "chosen": pa.bool_()}
+
 
 class Outcome(NamedTuple):
     """The written predictions for the test examples, and the report on them."""
@@ -58,8 +61,7 @@ def evaluate_depths(search: DepthSearch, train: DataFrame, test: DataFrame, pred
         {"max_depth": depth, "cv_score": score, "chosen": depth == chosen, **(measures if depth == chosen else sizes)}
         for depth, score in cv_scores.items()
     ]
-    schema = pa.schema([("max_depth", pa.int32()), ("cv_score", pa.float64()), ("chosen", pa.bool_()), *judged.schema])
-    return Outcome(predictions, test.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema)))
+    return Outcome(predictions, _search_report(test.sparkSession, rows, _DEPTH_COLUMNS, judged.schema))
 
 
 def evaluate_shapes(
@@ -84,8 +86,7 @@ def evaluate_shapes(
         {"hidden_layers": "-".join(map(str, shape)), "search_order": at + 1, "chosen": at == winner, **measures}
         for at, (shape, measures) in enumerate(zip(shapes, judged.to_pylist()))
     ]
-    leading = [("hidden_layers", pa.string()), ("search_order", pa.int32()), ("chosen", pa.bool_())]
-    report = spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema([*leading, *judged.schema])))
+    report = _search_report(spark, rows, _SHAPE_COLUMNS, judged.schema)
     return Outcome(write_table(predictions.select(*PREDICTION_COLUMNS), predictions_path), report)
 
 
@@ -106,5 +107,10 @@ def compare_learners(learners: Mapping[str, Learner], train: DataFrame, test: Da
     return spark.createDataFrame(ranked.add_column(1, "place", pa.array(range(1, ranked.num_rows + 1), pa.int32())))
 
 
+def _search_report(spark: SparkSession, rows: list[dict], leading: dict, measures: pa.Schema) -> DataFrame:
+    schema = pa.schema({**leading, **dict(zip(measures.names, measures.types))})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1)
+
+
 def _no_predictions(test: DataFrame) -> DataFrame:
     return with_prediction(test.limit(0), F.lit(0.0)).select(*PREDICTION_COLUMNS)

@@ -29,9 +29,8 @@ def metrics_at_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall, false positive rate and F1 at every distinct score of every run."""
-    measures = curves.point_measures()
-    curve = curves.exact_curve(_judged(spark, folder), RUN)
-    return curve.withColumns(measures).select(*RUN, "threshold", "tp", "fp", *measures)
+    curve = curves.with_point_measures(curves.exact_curve(_judged(spark, folder), RUN))
+    return curve.select(*RUN, "threshold", "tp", "fp", *curves.POINT_MEASURES)
 
 
 def best_f1_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +51,7 @@ def approx_roc_area(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_best_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """A threshold whose F1 is within 0.005 of each run's best, with its exact counts."""
-    best = _coarse_summary(spark, folder).withColumns(curves.point_measures())
+    best = curves.with_point_measures(_coarse_summary(spark, folder))
     return best.select(*RUN, "positives", "threshold", "tp", "fp", "f1_pos")
 
 

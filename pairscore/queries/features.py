@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairscore.functions import vectors
 from pairscore.operators import audits, features, pairs
-from pairscore.operators.text import tokenize
+from pairscore.operators.text import clean
 from pairscore.plans.preparation import Examples, store_examples
 from pairscore.queries.text import cleaned_papers, prepared_papers
 from pairscore.sources.scratch import new_folder
@@ -18,11 +18,11 @@ def attach_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     papers = prepared_papers(tables).select(
         "id",
         "year",
-        F.array_join("title_tokens", " ").alias("title"),
+        F.concat_ws(" ", "title_tokens").alias("title"),
         "authors",
         "journal",
-        F.array_join("abstract_tokens", " ").alias("abstract"),
-        vectors.value_sum(F.col("tf_idf")).alias("weight_sum"),
+        F.concat_ws(" ", "abstract_tokens").alias("abstract"),
+        vectors.value_sum("tf_idf").alias("weight_sum"),
     )
     return pairs.attach_endpoints(tables.read("train_pairs"), papers.drop("weight_sum"), papers)
 
@@ -47,7 +47,7 @@ def common_title_words(spark: SparkSession, folder: str) -> DataFrame:
 def common_authors(spark: SparkSession, folder: str) -> DataFrame:
     """How many author names the two papers of each labeled pair share, compared as exact text."""
     tables = Tables(spark, folder)
-    return _compare(tables, tokenize(tables.read("papers")), "common_authors")
+    return _compare(tables, clean(tables.read("papers")), "common_authors")
 
 
 def common_abstract_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,23 +59,24 @@ def common_abstract_words(spark: SparkSession, folder: str) -> DataFrame:
 def year_gap_and_journal(spark: SparkSession, folder: str) -> DataFrame:
     """The years between the two papers of each labeled pair, null if unknown, and whether they share a journal."""
     tables = Tables(spark, folder)
-    return _compare(tables, tokenize(tables.read("papers")), "year_difference", "same_journal")
+    return _compare(tables, clean(tables.read("papers")), "year_difference", "same_journal")
 
 
 def training_examples(spark: SparkSession, folder: str) -> DataFrame:
     """A 0/1 label and the five pair features for each labeled pair whose papers have valid years."""
     tables = Tables(spark, folder)
-    return features.build_examples(tables.read("train_pairs"), cleaned_papers(tables))
+    return features.build_examples(tables.read("train_pairs"), features.profile_papers(cleaned_papers(tables)))
 
 
 def test_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The same features for the candidate pairs, labeled from the known citations."""
-    return features.build_examples(label_candidates(spark, folder), cleaned_papers(Tables(spark, folder)))
+    profiles = features.profile_papers(cleaned_papers(Tables(spark, folder)))
+    return features.build_examples(label_candidates(spark, folder), profiles)
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Store both example sets with their 10,005-slot vectors, and summarise each stored vector."""
-    vector = F.col("features")
+    vector = "features"
     by_position = F.zip_with(vectors.slots(vector), vectors.values(vector), lambda slot, value: (slot + 1) * value)
     return stored_examples(Tables(spark, folder)).both.select(
         "example_set",
@@ -100,14 +101,9 @@ def pair_text_cosine(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_examples(tables: Tables) -> Examples:
     """Write the examples of the stored graph to a new table."""
-    return store_examples(
-        prepared_papers(tables),
-        tables.read("train_pairs"),
-        tables.read("test_pairs"),
-        tables.read("citation_edges"),
-        new_folder(tables.spark, "examples"),
-    )
+    both = features.both_example_sets(*map(tables.read, ("train_pairs", "test_pairs", "citation_edges")))
+    return store_examples(tables.read_texts("papers"), both, tables.stop_words(), new_folder(tables.spark, "examples"))
 
 
 def _compare(tables: Tables, papers: DataFrame, *names: str) -> DataFrame:
-    return features.compare_papers(tables.read("train_pairs").select(*PAIR), papers, names)
+    return features.compare_papers(tables.read("train_pairs").select(*PAIR), features.profile_papers(papers, names))

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.learners import LEARNERS, NaiveBayes, RandomForest
-from pairscore.learners.base import feature_width
 from pairscore.operators import merges, text
 from pairscore.operators.features import PAIR_FEATURES, assemble_features
 from pairscore.plans import training
-from pairscore.plans.scoring import Scorer, fit_on, score_candidates
+from pairscore.plans.preparation import weighed_profiles
+from pairscore.plans.scoring import Scorer, score_candidates
 from pairscore.queries.features import stored_examples
-from pairscore.queries.text import prepared_papers
 from pairscore.sources.lines import CANDIDATE_PAIRS, parse_identified_papers
 from pairscore.sources.scratch import new_folder, write_table
 from pairscore.sources.tables import Tables
@@ -54,7 +53,8 @@ def mlp_scores(spark: SparkSession, folder: str) -> DataFrame:
 def naive_bayes_model(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted naive Bayes parameters: a log prior per label, and a log weight per label and slot."""
     tables = Tables(spark, folder)
-    return NaiveBayes().parameters(assemble_features(tables.read("train_pairs"), prepared_papers(tables)))
+    with weighed_profiles(tables.read_texts("papers"), tables.stop_words()) as (_, profiles):
+        return NaiveBayes().parameters(assemble_features(tables.read("train_pairs"), profiles))
 
 
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,14 +81,14 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     A slot is named by its pair feature or, with its most frequent token, as a bucket of the abstract.
     """
     tables = Tables(spark, folder)
-    prepared = prepared_papers(tables)
-    examples = assemble_features(tables.read("train_pairs"), prepared)
-    slots = spark.createDataFrame(fit_on(RandomForest(), examples).importances(feature_width(examples)))
+    papers, stop_words = tables.read_texts("papers"), tables.stop_words()
+    scorer = Scorer.fit(papers, tables.read("train_pairs"), stop_words, RandomForest())
+    slots = spark.createDataFrame(scorer.model.importances(len(PAIR_FEATURES) + scorer.weights.buckets))
 
     bucket = F.col("slot") - len(PAIR_FEATURES)
     feature = F.coalesce(F.get(F.lit(list(PAIR_FEATURES)), "slot"), F.format_string("abstract_bucket_%d", bucket))
     named = slots.withColumns({"feature": feature, "bucket": F.when(bucket >= 0, bucket)})
-    explained = named.join(text.bucket_tokens(prepared), "bucket", "left")
+    explained = named.join(text.bucket_tokens(text.clean(papers, stop_words)), "bucket", "left")
     return explained.select("slot", "feature", "bucket", "top_token", "splits", "importance")
 
 

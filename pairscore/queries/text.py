@@ -1,6 +1,6 @@
 """Queries that turn the stored papers into names, tokens and text weights."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.functions import vectors
@@ -11,6 +11,14 @@ from pairscore.sources.lines import parse_papers
 from pairscore.sources.scratch import new_folder
 from pairscore.sources.tables import PAPER_COLUMNS, Tables
 
+_SHOWN_TOKENS = (
+    "id",
+    "concat_ws(' ', title_tokens) AS title_tokens",
+    "size(title_tokens) AS title_count",
+    "concat_ws(' ', abstract_tokens) AS abstract_tokens",
+    "size(abstract_tokens) AS abstract_count",
+)
+
 
 def sample_papers(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random tenth of the paper rows, for a cheaper run."""
@@ -24,23 +32,23 @@ def fill_missing_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_authors(spark: SparkSession, folder: str) -> DataFrame:
     """One row per paper and comma-separated piece of its author field, numbered from 1."""
-    names = text.tokenize(Tables(spark, folder).read("papers")).select("id", F.posexplode("author_names"))
+    names = text.clean(Tables(spark, folder).read("papers")).select("id", F.posexplode_outer("author_names"))
     return names.select("id", (F.col("pos") + 1).alias("author_no"), F.col("col").alias("author"))
 
 
 def tokenize_text(spark: SparkSession, folder: str) -> DataFrame:
     """The lower-case tokens of each title and abstract, joined by spaces and counted."""
-    return text.tokenize(Tables(spark, folder).read_texts("papers")).select("id", *_shown_tokens())
+    return text.clean(Tables(spark, folder).read_texts("papers")).selectExpr(*_SHOWN_TOKENS)
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of each title and abstract without the stop words, joined by spaces and counted."""
-    return cleaned_papers(Tables(spark, folder)).select("id", *_shown_tokens())
+    return cleaned_papers(Tables(spark, folder)).selectExpr(*_SHOWN_TOKENS)
 
 
 def hashed_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each abstract's clean tokens fall into each of 10,000 hash buckets."""
-    counts = text.bucket_rows(text.count_buckets(cleaned_papers(Tables(spark, folder))), F.col("tf"))
+    counts = text.bucket_rows(text.count_buckets(cleaned_papers(Tables(spark, folder))), "tf")
     return counts.select("id", "bucket", F.col("value").cast("int").alias("tf"))
 
 
@@ -67,8 +75,8 @@ def prepare_papers(spark: SparkSession, folder: str) -> DataFrame:
         F.size("author_names").alias("author_count"),
         F.size("title_tokens").alias("title_count"),
         F.size("abstract_tokens").alias("abstract_count"),
-        F.size(vectors.values(F.col("tf_idf"))).alias("bucket_count"),
-        vectors.value_sum(F.col("tf_idf")).alias("weight_sum"),
+        F.size(vectors.values("tf_idf")).alias("bucket_count"),
+        vectors.value_sum("tf_idf").alias("weight_sum"),
     )
 
 
@@ -97,16 +105,5 @@ def prepared_papers(tables: Tables) -> DataFrame:
     return weights.transform(papers)
 
 
-def _shown_tokens() -> list[Column]:
-    return [
-        column
-        for field in ("title", "abstract")
-        for column in (
-            F.array_join(f"{field}_tokens", " ").alias(f"{field}_tokens"),
-            F.size(f"{field}_tokens").alias(f"{field}_count"),
-        )
-    ]
-
-
 def _weight_rows(prepared: DataFrame) -> DataFrame:
-    return text.bucket_rows(prepared, F.col("tf_idf")).withColumnRenamed("value", "weight")
+    return text.bucket_rows(prepared, "tf_idf").withColumnRenamed("value", "weight")

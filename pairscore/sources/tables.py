@@ -46,7 +46,7 @@ class Tables:
         """A table whose rows are costly to process, spread over all cores."""
         return use_all_cores(self.read(name))
 
-    def stream(self, name: str, max_bytes_per_batch: str = "256g") -> DataFrame:
+    def stream(self, name: str, max_bytes_per_batch: int = 256 << 30) -> DataFrame:
         """The table as a stream of its files, so that a backlog is worked off in bounded batches."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

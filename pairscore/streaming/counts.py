@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairscore.functions.measures import accuracy
+from pairscore.functions.measures import ACCURACY
 from pairscore.operators.reports import confusion_matrix, labeled_decisions
 from pairscore.operators.text import BUCKETS, TextWeights, clean, count_buckets, document_frequencies
 from pairscore.sources.versioned import VersionedTable
@@ -58,7 +58,7 @@ class DailyConfusion:
         counts = confusion_matrix(labeled_decisions(scores).withColumn("score_day", day), ["run_name", "score_day"])
 
         def publish(days: DataFrame, _: int) -> None:
-            self._table.replace(days.select("*", accuracy()))
+            self._table.replace(days.selectExpr("*", ACCURACY))
 
         return sinks.start(counts, publish, self._folder, every, output_mode="complete")
 

@@ -32,6 +32,26 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ordered, prepend=ordered[:1] - 1))
 
 
+def sparse_matrix(row: np.ndarray, column: np.ndarray, value: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Stack the rows of equal length into rectangles, each of which NumPy can multiply in one call."""
+    length = np.bincount(row)[row]
+    order = np.lexsort((row, length))
+    stacks = [part.reshape(-1, length[part[0]]) for part in np.split(order, run_starts(length[order]))[1:]]
+    return [(row[stack[:, 0]], column[stack].astype(np.int32), value[stack][:, None, :]) for stack in stacks]
+
+
+def add_product(target: np.ndarray, sparse: list[tuple[np.ndarray, ...]], dense: np.ndarray) -> np.ndarray:
+    """Add the product of a ``sparse_matrix`` and a dense one to ``target``, and return it."""
+    for rows, columns, values in sparse:
+        target[rows] += (values @ dense.take(columns, axis=0))[:, 0]
+    return target
+
+
+def list_per_row(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a list column."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def uniform(keys: np.ndarray, *seed: int) -> np.ndarray:
     """A number in [0, 1) per integer key that depends on nothing but the key and the seed.
 
