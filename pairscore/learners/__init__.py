@@ -2,9 +2,10 @@
 
 from pairscore.learners.base import Learner, Model
 from pairscore.learners.linear import LinearSvm, Logistic, NaiveBayes
-from pairscore.learners.networks import Network, ShapeSearch
+from pairscore.learners.networks import Network
 from pairscore.learners.storage import load_model, save_model
-from pairscore.learners.trees import BoostedTrees, DecisionTree, DepthSearch, RandomForest
+from pairscore.learners.trees import BoostedTrees, DecisionTree, RandomForest
+from pairscore.learners.tuning import DepthSearch, ShapeSearch
 
 LEARNERS: dict[str, Learner] = {
     "logistic": Logistic(),

@@ -1,26 +1,20 @@
 """What all learners have in common.
 
 Examples have a 0/1 ``label`` and an ML vector ``features``. A learner is a frozen set of settings
-whose ``fit`` returns a model, and a model's ``transform`` adds ``score`` and ``prediction``.
+whose ``fit`` returns a model, and a model's ``transform`` adds ``score`` and ``prediction``. Most
+learners read the examples several times, so give them a stored table.
 """
 
-from collections.abc import Callable
 from typing import Protocol
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.functions import vectors
-from pairscore.tasks import SparseRows, list_per_row
-
 
 class Model(Protocol):
     """A fitted classifier."""
 
-    gives_probability: bool
-
     def transform(self, examples: DataFrame) -> DataFrame:
         """Add ``score``, the chance of label 1 or else a margin, and the 0/1 ``prediction``."""
 
@@ -38,12 +32,3 @@ class Learner(Protocol):
 def with_prediction(examples: DataFrame, score: Column, above: float = 0.5) -> DataFrame:
     """Add ``score``, and a ``prediction`` of 1.0 where it exceeds ``above``."""
     return examples.withColumn("score", score).withColumn("prediction", F.expr(f"double(score > {above}D)"))
-
-
-def batch_scores(score: Callable[..., np.ndarray], *more: Column) -> Column:
-    """An array of scores per example. ``score`` gets a batch of ``features`` and gives a matrix, a row for each."""
-
-    def score_batch(slots: pa.Array, values: pa.Array, *others: pa.Array) -> pa.Array:
-        return list_per_row(score(SparseRows.from_arrow(slots, values), *(other.to_numpy() for other in others)))
-
-    return F.arrow_udf(score_batch, "array<double>")(vectors.slots("features"), vectors.values("features"), *more)

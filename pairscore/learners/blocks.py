@@ -1,39 +1,72 @@
-"""Training examples cached as NumPy blocks, for learners that pass over them many times."""
+"""Examples as compact NumPy blocks, for learners that pass over them many times."""
 
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from typing import Any
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.functions import vectors
-from pairscore.tasks import SparseRows
+from pairscore.operators.features import PAIR_FEATURES
+from pairscore.tasks import SparseRows, list_per_row
 
+FIRST_TEXT_SLOT = len(PAIR_FEATURES)
 # With fewer examples than this, a task costs more to start than to run.
 MIN_TASK_ROWS = 4_096
 
 
+class Block(NamedTuple):
+    """A batch of feature vectors, each the sum of two ``parts``: its pair features and its text weights.
+
+    Equal parts are stored once; ``part_of`` has a row of first parts and a row of second parts. All
+    examples that cite a paper carry its text weights and leave the join side by side, so most of the
+    work on a block is done per paper rather than per pair.
+    """
+
+    parts: SparseRows
+    part_of: np.ndarray
+
+    @classmethod
+    def from_arrow(cls, slots: pa.Array, values: pa.Array) -> "Block":
+        """Pack two list columns, as ``vectors.slots`` and ``vectors.values`` give them."""
+        rows = SparseRows.from_arrow(slots, values)
+        stored = rows.values != 0
+        half = (2 * rows.row_of_entry() + (rows.slots >= FIRST_TEXT_SLOT))[stored]
+        slot, value = rows.slots[stored], rows.values[stored]
+        bounds = np.searchsorted(half, np.arange(2 * len(rows.lengths) + 1))
+
+        seen: dict[bytes, int] = {}
+        contents = (slot[start:end].tobytes() + value[start:end].tobytes() for start, end in pairwise(bounds.tolist()))
+        first_equal = np.array([seen.setdefault(content, at) for at, content in enumerate(contents)])
+        is_first = first_equal == np.arange(len(first_equal))
+        parts = SparseRows(np.diff(bounds)[is_first], slot[is_first[half]], value[is_first[half]])
+        return cls(parts, (np.cumsum(is_first) - 1)[first_equal].reshape(-1, 2).T.copy())
+
+
 class Blocks:
     """A cached table with one row per Arrow batch of examples, to be used in a ``with`` statement.
 
-    ``pack`` turns a batch's vectors, labels and ``more`` columns into a plain tuple of arrays. The
+    ``pack`` turns a batch's ``Block``, labels and ``more`` columns into plain tuples of arrays. The
     cache keeps its lineage, so the blocks of a lost executor are simply packed again.
     """
 
     def __init__(self, examples: DataFrame, pack: Callable[..., tuple], *more: Column):
         def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for slots, values, *others in (batch.columns for batch in batches):
-                block = pack(SparseRows.from_arrow(slots, values), *(other.to_numpy() for other in others))
-                yield pa.record_batch({"block": [pickle.dumps(block)]})
+                packed = pack(Block.from_arrow(slots, values), *(other.to_numpy() for other in others))
+                yield pa.record_batch({"block": [pickle.dumps(packed)]})
 
         self.spark = examples.sparkSession
         self.examples = examples.count()
+        self.width = vectors.width(examples, "features")
         self.partitions = max(1, min(examples.rdd.getNumPartitions(), math.ceil(self.examples / MIN_TASK_ROWS)))
-        inputs = [vectors.slots("features"), vectors.values("features"), F.col("label").cast("double"), *more]
-        columns = examples.select(*(column.alias(f"input_{at}") for at, column in enumerate(inputs)))
+        columns = examples.select(*_vector_columns(), F.expr("double(label)"), *more)
+        columns = columns.toDF(*(f"input_{at}" for at in range(len(more) + 3)))
         self._table = columns.coalesce(self.partitions).mapInArrow(pack_batches, "block binary")
 
     def __enter__(self) -> "Blocks":
@@ -43,10 +76,23 @@ class Blocks:
     def __exit__(self, *exception: object) -> None:
         self._table.unpersist()
 
-    def summarize(self, summary: Callable[[Iterator[Any]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-        """The rows that ``summary`` makes of each partition's blocks."""
+    def summarize(self, summary: Callable[[Iterator[tuple]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that ``summary`` makes of each partition's packed blocks."""
 
         def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from summary(pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["block"])
 
         return self._table.mapInArrow(summarize_partition, schema)
+
+
+def block_scores(score: Callable[[Block], np.ndarray]) -> Column:
+    """An array of scores per example. ``score`` gets a block of ``features`` and gives a matrix, a row for each."""
+
+    def score_batch(slots: pa.Array, values: pa.Array) -> pa.Array:
+        return list_per_row(score(Block.from_arrow(slots, values)))
+
+    return F.arrow_udf(score_batch, "array<double>")(*_vector_columns())
+
+
+def _vector_columns() -> tuple[Column, Column]:
+    return vectors.slots("features"), vectors.values("features")

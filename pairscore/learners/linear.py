@@ -1,5 +1,6 @@
 """The learners whose model is a weighted sum of the slots: logistic regression, linear SVM and naive Bayes."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ from pairscore.learners.base import with_prediction
 
 # A smaller chance than this is reported as 0.
 SMALLEST_SCORE = 1e-300
+# The solvers start a job per iteration. With fewer examples than this, a task costs more to start than to run.
+MIN_TASK_ROWS = 32_768
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,7 +66,7 @@ class Logistic:
     def fit(self, train: DataFrame) -> LinearModel:
         """Learn from all the examples."""
         solver = LogisticRegression(maxIter=self.max_iterations, tol=self.tolerance, regParam=self.regularization)
-        fitted = solver.fit(_two_classes(train))
+        fitted = solver.fit(_solver_input(train))
         return LinearModel(fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -78,7 +81,7 @@ class LinearSvm:
     def fit(self, train: DataFrame) -> LinearModel:
         """Learn from all the examples."""
         solver = LinearSVC(maxIter=self.max_iterations, tol=self.tolerance, regParam=self.regularization)
-        fitted = solver.fit(_two_classes(train))
+        fitted = solver.fit(_solver_input(train))
         return LinearModel(fitted.coefficients.toArray(), fitted.intercept, gives_probability=False)
 
 
@@ -109,7 +112,7 @@ class NaiveBayes:
         return np.log(counts / counts.sum()), np.log(sums / sums.sum(axis=1, keepdims=True))
 
 
-def _two_classes(train: DataFrame) -> DataFrame:
-    """Declare both labels, or Spark ML takes examples that are all 0 for a problem with one class."""
-    two_values = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return train.select(F.col("label").alias("label", metadata=two_values), "features")
+def _solver_input(train: DataFrame) -> DataFrame:
+    # Unless both labels are declared, Spark ML takes examples that are all 0 for a problem with one class.
+    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return train.select(label, "features").coalesce(max(1, math.ceil(train.count() / MIN_TASK_ROWS)))

@@ -1,4 +1,4 @@
-"""Fully connected networks with sigmoid hidden layers and two softmax outputs, and a search over their shapes.
+"""Fully connected networks with sigmoid hidden layers and two softmax outputs.
 
 Spark ML's perceptron expands every example to 80 kB of mostly zeros and fits one shape at a time.
 Here the first layer touches only the entries that are not zero, and each pass over the examples
@@ -9,33 +9,36 @@ alone, whatever the number of examples.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, pairwise
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.functions import vectors
-from pairscore.learners.base import batch_scores, with_prediction
-from pairscore.learners.blocks import Blocks
+from pairscore.learners.base import with_prediction
+from pairscore.learners.blocks import Block, Blocks, block_scores
 from pairscore.learners.lbfgs import minimize
-from pairscore.operators.features import PAIR_FEATURES
-from pairscore.tasks import SparseRows, add_product, broadcast, sparse_matrix
+from pairscore.tasks import add_product, broadcast, sparse_matrix
 
-# No task adds up, and no pass collects, more than this many partial gradients of a network.
+# About how many partial gradients of a network one task adds up, and the most that a pass collects.
 FAN_IN = 16
 
 _GRADIENT_SCHEMA = "network long, loss double, gradient binary"
 
 
+class _Layer(NamedTuple):
+    weights: np.ndarray
+    bias: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class NetworkModel:
     """The sizes of all layers, and their weights and biases, layer after layer, in one flat array."""
 
     sizes: tuple[int, ...]
     parameters: np.ndarray
-    gives_probability = True
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction``."""
@@ -66,12 +69,10 @@ class Network:
 
     def fit_shapes(self, train: DataFrame, shapes: Sequence[tuple[int, ...]]) -> list[NetworkModel]:
         """Fit one network per list of hidden layer sizes. They share the passes over the data and nothing else."""
-        width = vectors.width(train, "features")
-        sizes = [(width, *hidden, 2) for hidden in shapes]
-        fits = [minimize(self._random_start(layers), self.max_iterations, self.tolerance) for layers in sizes]
-        asked = {network: next(fit) for network, fit in enumerate(fits)}
-        fitted = {}
         with Blocks(train, _pack) as blocks:
+            sizes = [(blocks.width, *hidden, 2) for hidden in shapes]
+            fits = [minimize(self._random_start(layers), self.max_iterations, self.tolerance) for layers in sizes]
+            asked, fitted = {network: next(fit) for network, fit in enumerate(fits)}, {}
             while asked:
                 for network, answer in _losses_and_gradients(blocks, sizes, asked).items():
                     try:
@@ -82,46 +83,28 @@ class Network:
         return [NetworkModel(layers, fitted[network]) for network, layers in enumerate(sizes)]
 
     def _random_start(self, sizes: tuple[int, ...]) -> np.ndarray:
-        draw = np.random.default_rng(self.seed)
-        layers = [draw.uniform(-2.4, 2.4, (inputs + 1) * units) / math.sqrt(inputs) for inputs, units in pairwise(sizes)]
+        draw = np.random.default_rng(self.seed).uniform
+        layers = [draw(-2.4, 2.4, (inputs + 1) * units) / math.sqrt(inputs) for inputs, units in pairwise(sizes)]
         return np.concatenate(layers).astype(np.float32)
 
 
-@dataclass(frozen=True)
-class ShapeSearch:
-    """Try every non-decreasing list of up to ``max_layers`` hidden layer sizes: 34 shapes by default."""
-
-    learner: Network = Network()
-    layer_sizes: Sequence[int] = (4, 8, 12, 16)
-    max_layers: int = 3
-
-    def shapes(self) -> list[tuple[int, ...]]:
-        """The shapes, by number of layers and then by their sizes."""
-        sizes = sorted(set(self.layer_sizes))
-        layer_counts = range(1, self.max_layers + 1)
-        return [shape for layers in layer_counts for shape in combinations_with_replacement(sizes, layers)]
-
-    def fit_all(self, train: DataFrame) -> list[NetworkModel]:
-        """A fitted network per shape, in the order of ``shapes``."""
-        return self.learner.fit_shapes(train, self.shapes())
-
-
 def network_scores(models: Sequence[NetworkModel]) -> Column:
     """Every model's chance of label 1 for ``features``, as an array."""
 
-    def score(rows: SparseRows) -> np.ndarray:
-        inputs = sparse_matrix(rows.row_of_entry(), rows.slots, rows.values)
-        scores = np.empty((len(rows.lengths), len(models)))
+    def score(block: Block) -> np.ndarray:
+        parts, part_of = block
+        slots_by_part = sparse_matrix(parts.row_of_entry(), parts.slots, parts.values)
+        scores = np.empty((part_of.shape[1], len(models)))
         for column, model in enumerate(models):
-            (first, bias), *upper = _layers(model.sizes, model.parameters.astype(float))
-            signal = add_product(np.tile(bias, (len(scores), 1)), inputs, first)
+            first, *upper = _layers(model.sizes, model.parameters.astype(float))
+            signal = _weighted_inputs(slots_by_part, part_of, first.weights) + first.bias
             for weights, bias in upper:
                 # Not a matrix product, whose last digits depend on where in the batch a row stands.
                 signal = sum(unit[:, None] * row for unit, row in zip(_sigmoid(signal).T, weights)) + bias
             scores[:, column] = np.exp(-np.logaddexp(0, signal[:, 0] - signal[:, 1]))
         return scores
 
-    return batch_scores(score)
+    return block_scores(score)
 
 
 def _losses_and_gradients(
@@ -129,98 +112,96 @@ def _losses_and_gradients(
 ) -> dict[int, tuple[float, np.ndarray]]:
     """One pass over all examples: each network's mean loss and gradient at its point."""
     with broadcast(blocks.spark, points) as shared:
-        partial = blocks.summarize(lambda part: _partition_gradients(part, sizes, shared.value), _GRADIENT_SCHEMA)
-        parts = blocks.partitions
-        while parts > FAN_IN:
-            parts = math.ceil(parts / FAN_IN)
-            teams = partial.withColumn("team", F.pmod(F.hash("loss", F.spark_partition_id()), F.lit(parts)))
-            partial = teams.groupBy("network", "team").applyInArrow(_add_gradients, _GRADIENT_SCHEMA)
+        partial = blocks.summarize(lambda packed: _partition_gradients(packed, sizes, shared.value), _GRADIENT_SCHEMA)
+        teams = blocks.partitions
+        while teams > FAN_IN:
+            teams = math.ceil(teams / FAN_IN)
+            dealt = partial.withColumn("team", F.expr(f"pmod(hash(loss), {teams})"))
+            partial = dealt.groupBy("network", "team").applyInArrow(_add_gradients, _GRADIENT_SCHEMA)
         table = partial.toArrow()
-    losses = dict.fromkeys(points, 0.0)
-    gradients = {network: np.zeros_like(point) for network, point in points.items()}
-    for network, loss, gradient in zip(table["network"].to_pylist(), table["loss"].to_pylist(), table["gradient"]):
-        losses[network] += loss
-        gradients[network] += np.frombuffer(gradient.as_buffer(), np.float32)
-    return {network: (losses[network] / blocks.examples, gradients[network] / blocks.examples) for network in points}
+    sums = {network: _sum(table, np.flatnonzero(table["network"].to_numpy() == network)) for network in points}
+    return {network: (loss / blocks.examples, slope / blocks.examples) for network, (loss, slope) in sums.items()}
 
 
-def _add_gradients(partial: pa.Table) -> pa.Table:
-    gradient = sum(np.frombuffer(cell.as_buffer(), np.float32) for cell in partial["gradient"])
-    loss = math.fsum(partial["loss"].to_pylist())
-    return pa.table({"network": partial["network"][:1], "loss": [loss], "gradient": [gradient.tobytes()]})
+def _sum(partial: pa.Table, rows: np.ndarray) -> tuple[float, np.ndarray]:
+    """Add up rows in the order of their losses, so that the sum does not depend on which task finished first."""
+    losses, gradients = partial["loss"].to_numpy(), partial["gradient"]
+    rows = rows[np.argsort(losses[rows])]
+    return float(losses[rows].sum()), sum(np.frombuffer(gradients[row].as_buffer(), np.float32) for row in rows)
 
 
-def _pack(rows: SparseRows, labels: np.ndarray) -> tuple:
-    """Split vectors into dense pair features and sparse text, storing each distinct text once.
+def _add_gradients(partial: pa.Table) -> pa.Table:
+    loss, gradient = _sum(partial, np.arange(partial.num_rows))
+    return pa.table({"network": partial["network"][:1], "loss": [loss], "gradient": [gradient.tobytes()]})
 
-    All examples that cite a paper carry its text weights and come out of the join side by side, so
-    the first layer is computed per paper rather than per pair.
-    """
-    row, values = rows.row_of_entry(), rows.values.astype(np.float32)
-    in_text = rows.slots >= len(PAIR_FEATURES)
-    leading = np.zeros((len(labels), rows.slots[~in_text].max(initial=-1) + 1), np.float32)
-    leading[row[~in_text], rows.slots[~in_text]] = values[~in_text]
 
-    row, slot, values = row[in_text], rows.slots[in_text], values[in_text]
-    example = np.arange(len(labels))
-    spans = pairwise(np.searchsorted(row, np.arange(len(labels) + 1)))
-    texts = np.array([slot[start:end].tobytes() + values[start:end].tobytes() for start, end in spans], dtype=object)
-    _, first_example, text_of = np.unique(texts, return_index=True, return_inverse=True)
-    once = first_example[text_of[row]] == row
-    text, slot, values = text_of[row[once]], slot[once], values[once]
-    examples_by_text = sparse_matrix(text_of, example, np.ones(len(labels), np.float32))
-    text_parts = text_of, examples_by_text, sparse_matrix(text, slot, values), sparse_matrix(slot, text, values)
-    return labels.astype(np.float32), leading, *text_parts
+def _pack(block: Block, labels: np.ndarray) -> tuple:
+    """The block as the three sparse matrices that lead into the first layer and back out of it."""
+    parts, part_of = block
+    part, values = parts.row_of_entry(), parts.values.astype(np.float32)
+    examples = np.tile(np.arange(len(labels)), 2)
+    return (
+        labels.astype(np.float32),
+        part_of,
+        sparse_matrix(part, parts.slots, values),
+        sparse_matrix(part_of.ravel(), examples, np.ones(len(examples), np.float32)),
+        sparse_matrix(parts.slots, part, values),
+    )
 
 
 def _partition_gradients(
-    blocks: Iterator[tuple], sizes: list[tuple[int, ...]], points: dict[int, np.ndarray]
+    packed: Iterator[tuple], sizes: list[tuple[int, ...]], points: dict[int, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     """Each network's summed loss and gradient over a partition. Their first layers are handled as one matrix."""
     gradients = [np.zeros_like(point) for point in points.values()]
     layers = [_layers(sizes[network], point) for network, point in points.items()]
     slopes = [_layers(sizes[network], gradient) for network, gradient in zip(points, gradients)]
     units = [slice(*span) for span in pairwise(np.cumsum([0, *(sizes[network][1] for network in points)]))]
-    first = np.hstack([network[0][0] for network in layers])
+    first = np.hstack([network[0].weights for network in layers])
     first_slope, losses = np.zeros_like(first), np.zeros(len(points))
 
-    for labels, leading, text_of, examples_by_text, slots_by_text, texts_by_slot in blocks:
-        per_text = (text_of.max() + 1, first.shape[1])
-        signal = add_product(np.zeros(per_text, np.float32), slots_by_text, first)[text_of]
-        signal += leading @ first[: leading.shape[1]]
+    for labels, part_of, slots_by_part, examples_by_part, parts_by_slot in packed:
+        signal = _weighted_inputs(slots_by_part, part_of, first)
         for network, own in enumerate(units):
             loss, signal[:, own] = _backpropagate(signal[:, own], labels, layers[network], slopes[network])
             losses[network] += loss
-        first_slope[: leading.shape[1]] += leading.T @ signal
-        add_product(first_slope, texts_by_slot, add_product(np.zeros(per_text, np.float32), examples_by_text, signal))
+        part_error = add_product(np.zeros((part_of.max() + 1, first.shape[1]), first.dtype), examples_by_part, signal)
+        add_product(first_slope, parts_by_slot, part_error)
 
     for network, loss, gradient, slope, own in zip(points, losses, gradients, slopes, units):
-        slope[0][0][:] = first_slope[:, own]
+        slope[0].weights[:] = first_slope[:, own]
         yield pa.record_batch({"network": [network], "loss": [loss], "gradient": [gradient.tobytes()]})
 
 
-def _backpropagate(weighted: np.ndarray, labels: np.ndarray, layers: list, slopes: list) -> tuple[float, np.ndarray]:
+def _weighted_inputs(slots_by_part: list, part_of: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    per_part = add_product(np.zeros((part_of.max() + 1, weights.shape[1]), weights.dtype), slots_by_part, weights)
+    return per_part.take(part_of[0], axis=0) + per_part.take(part_of[1], axis=0)
+
+
+def _backpropagate(
+    weighted: np.ndarray, labels: np.ndarray, layers: list[_Layer], slopes: list[_Layer]
+) -> tuple[float, np.ndarray]:
     """From the first layer's weighted inputs to the loss and back to their error, adding to ``slopes`` on the way."""
-    signal, outputs = weighted + layers[0][1], []
+    signal, outputs = weighted + layers[0].bias, []
     for weights, bias in layers[1:]:
         outputs.append(_sigmoid(signal))
         signal = outputs[-1] @ weights + bias
     log_odds = signal[:, 1] - signal[:, 0]
     miss = _sigmoid(log_odds) - labels
     error, ones = np.column_stack([-miss, miss]), np.ones_like(labels)
-    for output, (weights, _), (weight_slope, bias_slope) in zip(outputs[::-1], layers[:0:-1], slopes[:0:-1]):
-        weight_slope += output.T @ error
-        bias_slope += ones @ error
-        error = error @ weights.T * output * (1 - output)
-    slopes[0][1][:] += ones @ error
+    for output, layer, slope in zip(reversed(outputs), reversed(layers), reversed(slopes)):
+        slope.weights[:] += output.T @ error
+        slope.bias[:] += ones @ error
+        error = error @ layer.weights.T * output * (1 - output)
+    slopes[0].bias[:] += ones @ error
     return np.logaddexp(0, (1 - 2 * labels) * log_odds).sum(dtype=float), error
 
 
-def _layers(sizes: tuple[int, ...], parameters: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Views of each layer's weight matrix and bias row."""
+def _layers(sizes: tuple[int, ...], parameters: np.ndarray) -> list[_Layer]:
+    """Views into the flat array."""
     ends = np.cumsum([(inputs + 1) * units for inputs, units in pairwise(sizes)])
     matrices = [part.reshape(-1, units) for part, units in zip(np.split(parameters, ends[:-1]), sizes[1:])]
-    return [(matrix[:-1], matrix[-1]) for matrix in matrices]
+    return [_Layer(matrix[:-1], matrix[-1]) for matrix in matrices]
 
 
 def _sigmoid(signal: np.ndarray) -> np.ndarray:

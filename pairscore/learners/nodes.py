@@ -1,0 +1,119 @@
+"""Decision trees as flat arrays, and walking a block of examples down them."""
+
+from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
+
+import numpy as np
+
+from pairscore.learners.blocks import FIRST_TEXT_SLOT, Block
+from pairscore.tasks import SparseRows
+
+LEAF = -1
+# A value's bin is kept in one byte.
+MAX_BINS = 256
+
+
+class Cuts(NamedTuple):
+    """The thresholds that a split may use, ordered by slot and then by value. None is negative."""
+
+    slot: np.ndarray
+    threshold: np.ndarray
+
+    def first_of(self, slots: np.ndarray) -> np.ndarray:
+        """The index of each slot's lowest cut."""
+        return np.searchsorted(self.slot, np.arange(slots.max(initial=0) + 1))[slots]
+
+    def bins(self, rows: SparseRows) -> np.ndarray:
+        """How many of its slot's thresholds each entry exceeds."""
+        first, end = self.first_of(rows.slots), self.first_of(rows.slots + 1)
+        cut, rising = first.copy(), np.flatnonzero(first < end)
+        while len(rising := rising[rows.values[rising] > self.threshold[cut[rising]]]):
+            cut[rising] += 1
+            rising = rising[cut[rising] < end[rising]]
+        return cut - first
+
+
+class Nodes(NamedTuple):
+    """The nodes of one or more trees.
+
+    An example goes to the child ``left + 1`` if its value exceeds the threshold of ``cut``, else to
+    ``left``. ``weight`` and ``total`` sum the weights and the weighted targets that reached the node.
+    """
+
+    cut: np.ndarray
+    left: np.ndarray
+    weight: np.ndarray
+    total: np.ndarray
+
+    @classmethod
+    def leaves(cls, weight: np.ndarray, total: np.ndarray) -> "Nodes":
+        """Nodes that are not split yet."""
+        return cls(np.full(len(weight), LEAF, np.int32), np.full(len(weight), LEAF, np.int32), weight, total)
+
+    def followed_by(self, others: "Nodes") -> "Nodes":
+        """These nodes and then the others, whose indices shift accordingly."""
+        shifted = others._replace(left=np.where(others.cut == LEAF, LEAF, others.left + len(self.cut)))
+        return Nodes(*map(np.concatenate, zip(self, shifted)))
+
+    def mean(self, node: np.ndarray) -> np.ndarray:
+        """The mean target of the given nodes; 0 for a root that no example was drawn for."""
+        return self.total[node] / np.maximum(self.weight[node], 1)
+
+    def levels(self, roots: np.ndarray) -> Iterator[np.ndarray]:
+        """The roots, then their children, and so on."""
+        level = roots
+        while len(level):
+            yield level
+            level = (self.left[level[self.cut[level] != LEAF], None] + [0, 1]).ravel()
+
+    def top(self, roots: np.ndarray, depth: int) -> "Nodes":
+        """Only the trees of these roots, which come first, and only down to ``depth``."""
+        kept = np.concatenate(list(islice(self.levels(roots), depth + 1)))
+        renumbered = np.full(len(self.cut), LEAF, np.int32)
+        renumbered[kept] = np.arange(len(kept))
+        left = np.where(self.cut[kept] == LEAF, LEAF, renumbered[self.left[kept]])
+        return Nodes(np.where(left == LEAF, LEAF, self.cut[kept]), left, self.weight[kept], self.total[kept])
+
+
+def split_gain(left: np.ndarray, left_total: np.ndarray, right: np.ndarray, right_total: np.ndarray) -> np.ndarray:
+    """The fall in summed squared error when a node is split into sides of these weights and totals."""
+    gap = right_total / right - left_total / np.maximum(left, 1)
+    return left * right / (left + right) * gap**2
+
+
+class Descent:
+    """Walks the examples of one block after another down the trees, one step for all of them at a time."""
+
+    def __init__(self, nodes: Nodes, cuts: Cuts):
+        inner = np.flatnonzero(nodes.cut != LEAF)
+        slot = np.zeros(len(nodes.cut), np.int64)
+        slot[inner] = cuts.slot[nodes.cut[inner]]
+        self._cuts = cuts
+        self._side = (slot >= FIRST_TEXT_SLOT).astype(np.int64)
+        self._used_slots, self._column = np.unique(slot, return_inverse=True)
+        # A leaf is its own left child and has a limit that no bin exceeds, so examples simply stay there.
+        self._left = np.where(nodes.cut == LEAF, np.arange(len(slot)), nodes.left)
+        self._limit = np.full(len(slot), MAX_BINS - 1, np.uint8)
+        self._limit[inner] = nodes.cut[inner] - cuts.first_of(slot[inner])
+
+    def load(self, block: Block) -> np.ndarray:
+        """Lay out the block's bins for direct lookup, a row per part and a column per slot in use, and return them."""
+        bins, columns = self._cuts.bins(block.parts), len(self._used_slots)
+        row_size = np.full(len(block.parts.lengths), min(columns, FIRST_TEXT_SLOT))
+        row_size[block.part_of[1]] = columns
+        row_start = np.cumsum(row_size) - row_size
+        used = np.flatnonzero(np.isin(block.parts.slots, self._used_slots))
+        column = np.searchsorted(self._used_slots, block.parts.slots[used])
+        self._bins = np.zeros(row_size.sum(), np.uint8)
+        self._bins[row_start[block.parts.row_of_entry()[used]] + column] = bins[used]
+        self._row_start = row_start[block.part_of.T].ravel()
+        return bins
+
+    def reach(self, start: np.ndarray | int, examples: np.ndarray, steps: int) -> np.ndarray:
+        """The nodes that these examples of the loaded block reach from ``start`` in at most ``steps``."""
+        node, halves = np.broadcast_to(start, examples.shape), 2 * examples
+        for _ in range(steps):
+            place = self._row_start[halves + self._side[node]] + self._column[node]
+            node = self._left[node] + (self._bins[place] > self._limit[node])
+        return node

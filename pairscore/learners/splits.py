@@ -14,88 +14,32 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.functions import vectors
-from pairscore.learners.blocks import Blocks
+from pairscore.learners.blocks import Block, Blocks
+from pairscore.learners.nodes import MAX_BINS, Cuts, Descent, Nodes, split_gain
 from pairscore.tasks import SparseRows, broadcast, run_starts, uniform
 
-LEAF = -1
 # A smaller fall in the summed squared error is floating-point noise, not a split.
 MIN_GAIN = 1e-12
 
+# One cell of a histogram. Its key holds the node in the upper and the cut in the lower 32 bits.
 _CELL = np.dtype([("key", np.int64), ("weight", np.float64), ("total", np.float64)])
 _MAX_CELLS_HELD = 4_000_000
 _SPLIT_SCHEMA = "node long, cut long, gain double, weight double, total double"
 
 
-class Nodes(NamedTuple):
-    """The nodes of several trees in flat arrays. Tree ``t`` has its root at index ``t``.
-
-    An example goes to the child ``left + 1`` if its value in ``slot`` exceeds ``threshold``, else to
-    ``left``. ``weight`` and ``total`` sum the weights and the weighted targets that reached the node.
-    """
-
-    slot: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    weight: np.ndarray
-    total: np.ndarray
-
-    @classmethod
-    def leaves(cls, weight: np.ndarray, total: np.ndarray) -> "Nodes":
-        """Nodes that are not split yet."""
-        size = len(weight)
-        return cls(np.full(size, LEAF, np.int32), np.zeros(size), np.full(size, LEAF, np.int32), weight, total)
-
-    def mean(self, node: np.ndarray) -> np.ndarray:
-        """The mean target of the given nodes; 0 for a root that no example was drawn for."""
-        return self.total[node] / np.maximum(self.weight[node], 1)
-
-
-class Descent:
-    """Walks a batch of examples down trees."""
-
-    def __init__(self, nodes: Nodes, rows: SparseRows):
-        self._nodes = nodes
-        self._size = len(rows.lengths)
-        self._keys = np.append(rows.row_of_entry() << 32 | rows.slots, np.iinfo(np.int64).max)
-        self._values = np.append(rows.values, 0.0)
-
-    def reach(self, start: np.ndarray | int, rows: np.ndarray | None = None, steps: int = -1) -> np.ndarray:
-        """The nodes that the ``rows`` (by default all) reach from ``start`` in ``steps`` (by default their leaves)."""
-        rows = np.arange(self._size) if rows is None else rows
-        node = np.broadcast_to(start, rows.shape).astype(np.int64)
-        moving = np.flatnonzero(self._nodes.slot[node] != LEAF)
-        while steps and len(moving):
-            here = node[moving]
-            wanted = rows[moving] << 32 | self._nodes.slot[here]
-            entry = np.searchsorted(self._keys, wanted)
-            goes_right = (self._keys[entry] == wanted) & (self._values[entry] > self._nodes.threshold[here])
-            node[moving] = child = self._nodes.left[here] + goes_right
-            moving, steps = moving[self._nodes.slot[child] != LEAF], steps - 1
-        return node
-
-
-class Cuts(NamedTuple):
-    """The thresholds that a split may use, ordered by slot and then by value."""
-
-    slot: np.ndarray
-    threshold: np.ndarray
-    width: int
-
-
 class Lesson(NamedTuple):
     """What a set of trees learns from.
 
-    ``weights`` gives, for a tree and the examples' keys, how often each example counts. ``targets``
-    gives what to predict from a batch's vectors and labels.
+    ``weights`` gives, for a tree and the examples' keys, how many times each example counts.
+    ``targets`` gives what to predict from a block and its labels.
     """
 
     trees: int
     weights: Callable[[int, np.ndarray], np.ndarray]
-    targets: Callable[[SparseRows, np.ndarray], np.ndarray]
+    targets: Callable[[Block, np.ndarray], np.ndarray]
     slots_per_split: int | None = None
     seed: int = 0
 
@@ -105,153 +49,154 @@ def example_key(examples: DataFrame) -> Column:
     return F.xxhash64(*examples.columns)
 
 
-@contextmanager
-def tree_grower(train: DataFrame, max_bins: int) -> Iterator["Grower"]:
-    """Bin and cache the examples once, for any number of calls to ``Grower.grow``."""
-    cuts = _find_cuts(train, max_bins)
+def unpack(packed: Iterator[tuple]) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
+    """Each of a grower's cached blocks with its labels and its examples' keys."""
+    for parts, part_of, labels, keys in packed:
+        yield Block(SparseRows(*parts), part_of), labels, keys
 
-    def pack(rows: SparseRows, labels: np.ndarray, keys: np.ndarray) -> tuple:
-        # Complex numbers sort by real part, then by imaginary part: here by slot, then by value.
-        cut_below = np.searchsorted(cuts.slot + 1j * cuts.threshold, rows.slots + 1j * rows.values) - 1
-        return tuple(rows), np.where(rows.values > 0, cut_below, -1).astype(np.int32), labels, keys
 
-    with Blocks(train, pack, example_key(train)) as blocks:
-        yield Grower(blocks, cuts)
+@contextmanager
+def tree_grower(train: DataFrame, max_bins: int) -> Iterator["Grower"]:
+    """Cache and bin the examples once, for any number of calls to ``Grower.grow``."""
+    if not 2 <= max_bins <= MAX_BINS:
+        raise ValueError(f"max_bins must lie from 2 to {MAX_BINS}, not {max_bins}.")
+    with Blocks(train, lambda block, *others: (tuple(block.parts), block.part_of, *others), example_key(train)) as blocks:
+        yield Grower(blocks, _find_cuts(blocks, max_bins))
 
 
 class Grower(NamedTuple):
-    """Binned examples that trees can be grown from."""
+    """Cached examples, and the cuts that trees may split them at."""
 
     blocks: Blocks
     cuts: Cuts
 
     def grow(self, lesson: Lesson, max_depth: int) -> Nodes:
-        """Grow the lesson's trees until no split gains anything or ``max_depth`` is reached."""
+        """Grow the lesson's trees until no split gains anything or ``max_depth`` is reached. The roots come first."""
         nodes, first_open = self._roots(lesson), 0
-        for _ in range(max_depth):
-            splits = self._best_splits(lesson, nodes, first_open)
+        for depth in range(max_depth):
+            splits = self._best_splits(lesson, nodes, first_open, depth)
             if not splits.num_rows:
                 break
-            first_open = len(nodes.slot)
-            nodes = _apply_splits(nodes, splits, self.cuts)
+            first_open = len(nodes.cut)
+            nodes = _apply_splits(nodes, splits)
         return nodes
 
     def _roots(self, lesson: Lesson) -> Nodes:
-        def root_sums(blocks: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-            for rows, _, labels, keys in blocks:
+        def root_sums(packed: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+            for block, labels, keys in unpack(packed):
                 weights = np.array([lesson.weights(tree, keys) for tree in range(lesson.trees)], dtype=float)
-                total = weights @ lesson.targets(SparseRows(*rows), labels)
+                total = weights @ lesson.targets(block, labels)
                 yield pa.record_batch({"tree": np.arange(lesson.trees), "weight": weights.sum(axis=1), "total": total})
 
-        sums = self.blocks.summarize(root_sums, "tree long, weight double, total double").groupBy("tree")
-        roots = sums.agg(F.sum("weight").alias("weight"), F.sum("total").alias("total")).toArrow().sort_by("tree")
-        return Nodes.leaves(roots["weight"].to_numpy(), roots["total"].to_numpy())
+        per_tree = self.blocks.summarize(root_sums, "tree long, weight double, total double").groupBy("tree")
+        _, weight, total = per_tree.sum("weight", "total").toArrow().sort_by("tree").columns
+        return Nodes.leaves(weight.to_numpy(), total.to_numpy())
 
-    def _best_splits(self, lesson: Lesson, nodes: Nodes, first_open: int) -> pa.Table:
+    def _best_splits(self, lesson: Lesson, nodes: Nodes, first_open: int, depth: int) -> pa.Table:
         """The best cut of each node from ``first_open`` on that has one, with the sums to its right."""
-        cuts, shards = self.cuts, 4 * self.blocks.partitions
-        with broadcast(self.blocks.spark, (tuple(nodes), cuts.slot)) as shared:
+        width, shards = self.blocks.width, 2 * self.blocks.partitions
+        with broadcast(self.blocks.spark, (tuple(nodes), tuple(self.cuts))) as shared:
 
-            def count(blocks: Iterator[tuple], width: int = cuts.width) -> Iterator[pa.RecordBatch]:
-                grown, cut_slot = shared.value
-                level = _Level(lesson, Nodes(*grown), first_open, len(cut_slot), width)
-                for cells in _merged(cells for block in blocks for cells in level.cells(*block)):
-                    yield _by_shard(cells, cut_slot, shards)
+            def count(packed: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+                grown, cuts = Nodes(*shared.value[0]), Cuts(*shared.value[1])
+                level = _Level(lesson, Descent(grown, cuts), cuts, first_open, depth, width)
+                for cells in _merged(cells for block in unpack(packed) for cells in level.cells(*block)):
+                    yield _by_shard(cells, cuts, shards)
 
             def choose(shard: pa.Table) -> pa.Table:
-                grown, cut_slot = shared.value
                 cells = _merge([np.frombuffer(cell.as_buffer(), _CELL) for cell in shard["cells"]])
-                return _best_cuts(cells, Nodes(*grown), cut_slot)
+                return _best_cuts(cells, Nodes(*shared.value[0]), Cuts(*shared.value[1]))
 
             histograms = self.blocks.summarize(count, "shard long, cells binary")
             candidates = histograms.groupBy("shard").applyInArrow(choose, _SPLIT_SCHEMA)
             best = candidates.groupBy("node").agg(F.expr("min(struct(-gain, cut, weight, total)) AS best"))
-            return best.select("node", "best.cut", "best.weight", "best.total").toArrow().sort_by("node")
+            return best.selectExpr("node", "best.cut", "best.weight", "best.total").toArrow().sort_by("node")
 
 
-def _find_cuts(train: DataFrame, max_bins: int) -> Cuts:
+def _find_cuts(blocks: Blocks, max_bins: int) -> Cuts:
     """Zero is a bin of its own. A slot's other values get a bin each or, if too many, bins of about equal size."""
-    entries = train.select(F.inline(vectors.entries("features"))).where(F.col("value") != 0)
+
+    def entries(packed: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        for (parts, part_of), _, _ in unpack(packed):
+            if not (np.isfinite(parts.values) & (parts.values > 0)).all():
+                raise ValueError("Trees need features that are finite and not negative.")
+            uses = np.repeat(np.bincount(part_of.ravel()), parts.lengths)
+            yield pa.record_batch({"slot": parts.slots, "value": parts.values, "uses": uses})
+
     # Values within 0.3% of each other count as one, which bounds the rows per slot in the windows below.
-    levels = entries.groupBy("slot", F.ceil(F.log2("value") * 256)).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("entries")
-    )
-    in_slot = Window.partitionBy("slot").orderBy("low")
-    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share_below = (F.sum("entries").over(in_slot) - F.col("entries")) / F.sum("entries").over(whole_slot)
-    few_levels = F.count("*").over(whole_slot) < max_bins
-    binned = levels.withColumn(
-        "bin", F.when(few_levels, F.row_number().over(in_slot)).otherwise(F.floor(share_below * (max_bins - 1)))
-    )
-    edges = binned.select(
-        "slot",
-        ((F.lag("high", 1, 0.0).over(in_slot) + F.col("low")) / 2).alias("threshold"),
-        (F.col("bin") != F.lag("bin", 1, -1).over(in_slot)).alias("opens_bin"),
+    alike = blocks.summarize(entries, "slot int, value double, uses long").groupBy("slot", F.expr("ceil(log2(value) * 256)"))
+    levels = alike.agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("sum(uses) AS uses"))
+    rising, whole = "OVER (PARTITION BY slot ORDER BY low)", "OVER (PARTITION BY slot)"
+    equal_share = f"floor((sum(uses) {rising} - uses) / sum(uses) {whole} * {max_bins - 1})"
+    binned = levels.selectExpr("*", f"if(count(*) {whole} < {max_bins}, row_number() {rising}, {equal_share}) AS bin")
+    edges = binned.selectExpr(
+        "slot", f"(lag(high, 1, 0D) {rising} + low) / 2 AS threshold", f"bin != lag(bin, 1, -1) {rising} AS opens_bin"
     )
     table = edges.where("opens_bin").toArrow().sort_by([("slot", "ascending"), ("threshold", "ascending")])
-    cuts = Cuts(table["slot"].to_numpy(), table["threshold"].to_numpy(), vectors.width(train, "features"))
-    if not (np.isfinite(cuts.threshold) & (cuts.threshold >= 0)).all():
-        raise ValueError("Trees need features that are finite and not negative.")
-    return cuts
+    return Cuts(table["slot"].to_numpy(), table["threshold"].to_numpy())
 
 
-class _Level:
+class _Level(NamedTuple):
     """Counts blocks into the histograms of the nodes that are still open."""
 
-    def __init__(self, lesson: Lesson, nodes: Nodes, first_open: int, cuts: int, width: int):
-        self._lesson, self._nodes, self._first_open, self._cuts, self._width = lesson, nodes, first_open, cuts, width
-        self._unsigned = np.min_scalar_type(width * (width + 1))
-        self._strides = np.flatnonzero(np.gcd(np.arange(width), width) == 1).astype(self._unsigned)
-
-    def cells(self, packed: tuple, cut: np.ndarray, labels: np.ndarray, keys: np.ndarray) -> Iterator[np.ndarray]:
-        """For each tree, a cell for every entry of the block that may take part in a split."""
-        rows = SparseRows(*packed)
-        descent, row_of_entry = Descent(self._nodes, rows), rows.row_of_entry()
-        targets = self._lesson.targets(rows, labels)
-        for tree in range(self._lesson.trees):
-            weights = self._lesson.weights(tree, keys)
-            drawn = np.flatnonzero(weights)
-            node = np.full(len(keys), LEAF)
-            node[drawn] = descent.reach(tree, drawn)
-            entries = np.flatnonzero(self._on_offer(node, rows) & (cut >= 0))
-            row = row_of_entry[entries]
-            cells = np.empty(len(entries), _CELL)
-            cells["key"] = node[row] * self._cuts + cut[entries]
-            cells["weight"], cells["total"] = weights[row], (weights * targets)[row]
-            yield cells
-
-    def _on_offer(self, node: np.ndarray, rows: SparseRows) -> np.ndarray:
-        """Which entries lie in an open node and in one of the slots that this node may split on.
-
-        Each node shuffles the slots by a random stride and offset and takes the first few, so that
-        membership is arithmetic and no list of slots has to be kept per node.
-        """
-        is_open = np.repeat(node >= self._first_open, rows.lengths)
-        if self._lesson.slots_per_split is None:
-            return is_open
-        stride = self._strides[(uniform(node, self._lesson.seed, 0) * len(self._strides)).astype(int)]
-        offset = (uniform(node, self._lesson.seed, 1) * self._width).astype(self._unsigned)
-        place = np.repeat(stride, rows.lengths) * rows.slots.astype(self._unsigned) + np.repeat(offset, rows.lengths)
-        return is_open & (place - place // self._width * self._width < self._lesson.slots_per_split)
-
-
-def _merge(parts: list[np.ndarray]) -> np.ndarray:
+    lesson: Lesson
+    descent: Descent
+    cuts: Cuts
+    first_open: int
+    depth: int
+    width: int
+
+    def cells(self, block: Block, labels: np.ndarray, keys: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, a cell per open node and entry that reaches it, in a slot that the node may split on."""
+        parts, targets = block.parts, self.lesson.targets(block, labels)
+        highest_cut_passed = self.cuts.first_of(parts.slots) + self.descent.load(block) - 1
+        strides = np.flatnonzero(np.gcd(np.arange(self.width), self.width) == 1)
+        for tree in range(self.lesson.trees):
+            node, part, weight, total = self._arrivals(block, tree, self.lesson.weights(tree, keys), targets)
+            arrival, entry = parts.entries_of(part)
+            if self.lesson.slots_per_split:
+                # A node shuffles the slots by a random stride and offset and takes the first few.
+                stride = strides[(uniform(node, self.lesson.seed, 0) * len(strides)).astype(int)]
+                offset = (uniform(node, self.lesson.seed, 1) * self.width).astype(int)
+                place = stride[arrival] * parts.slots[entry] + offset[arrival]
+                on_offer = np.flatnonzero(place - place // self.width * self.width < self.lesson.slots_per_split)
+                arrival, entry = arrival[on_offer], entry[on_offer]
+            yield _cells(node[arrival] << 32 | highest_cut_passed[entry], weight[arrival], total[arrival])
+
+    def _arrivals(self, block: Block, tree: int, weights: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each open node and part that meet, with the summed weights and weighted targets of their examples."""
+        drawn = np.flatnonzero(weights)
+        node = self.descent.reach(tree, drawn, self.depth)
+        drawn, node = drawn[node >= self.first_open], node[node >= self.first_open]
+        amounts = (np.tile(amount[drawn], 2) for amount in (weights, weights * targets))
+        met = _merge([_cells((node << 32 | block.part_of[:, drawn]).ravel(), *amounts)])
+        return *_key_halves(met), met["weight"], met["total"]
+
+
+def _cells(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    cells = np.empty(len(keys), _CELL)
+    cells["key"], cells["weight"], cells["total"] = keys, weights, totals
+    return cells
+
+
+def _key_halves(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return cells["key"] >> 32, cells["key"] & 0xFFFFFFFF
+
+
+def _merge(pieces: list[np.ndarray]) -> np.ndarray:
     """Add up cells with equal keys; the result is ordered by key."""
-    keys, weights, totals = (np.concatenate([part[field] for part in parts]) for field in _CELL.names)
+    keys, weights, totals = (np.concatenate([piece[field] for piece in pieces]) for field in _CELL.names)
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    merged = np.empty(len(starts), _CELL)
-    merged["key"] = keys[order[starts]]
-    merged["weight"], merged["total"] = np.add.reduceat(weights[order], starts), np.add.reduceat(totals[order], starts)
-    return merged
+    return _cells(keys[order[starts]], np.add.reduceat(weights[order], starts), np.add.reduceat(totals[order], starts))
 
 
-def _merged(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+def _merged(pieces: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     """Merge a task's cells before the shuffle, as far as a fixed amount of memory allows."""
     held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part)
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece)
         if size > _MAX_CELLS_HELD:
             held = [_merge(held)]
             if len(held[0]) > _MAX_CELLS_HELD // 2:
@@ -261,20 +206,20 @@ def _merged(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield _merge(held)
 
 
-def _by_shard(cells: np.ndarray, cut_slot: np.ndarray, shards: int) -> pa.RecordBatch:
+def _by_shard(cells: np.ndarray, cuts: Cuts, shards: int) -> pa.RecordBatch:
     """One row per shard. All cuts of one node and slot go to the same shard."""
-    node, cut = np.divmod(cells["key"], len(cut_slot))
-    shard = (node + cut_slot[cut]) % shards
+    node, cut = _key_halves(cells)
+    shard = (node + cuts.slot[cut]) % shards
     order = np.argsort(shard)
     starts = run_starts(shard[order])
     pieces = [piece.tobytes() for piece in np.split(cells.take(order), starts[1:])]
     return pa.record_batch({"shard": shard[order[starts]], "cells": pieces})
 
 
-def _best_cuts(cells: np.ndarray, nodes: Nodes, cut_slot: np.ndarray) -> pa.Table:
+def _best_cuts(cells: np.ndarray, nodes: Nodes, cuts: Cuts) -> pa.Table:
     """The best cut per node among merged cells. Zeros were never counted: they are what the node has left."""
-    node, cut = np.divmod(cells["key"], len(cut_slot))
-    slot_bounds = np.append(run_starts(node << 32 | cut_slot[cut]), len(cells))
+    node, cut = _key_halves(cells)
+    slot_bounds = np.append(run_starts(node << 32 | cuts.slot[cut]), len(cells))
     slot_end = np.repeat(slot_bounds[1:], np.diff(slot_bounds))
 
     def from_here_up(amounts: np.ndarray) -> np.ndarray:
@@ -290,19 +235,12 @@ def _best_cuts(cells: np.ndarray, nodes: Nodes, cut_slot: np.ndarray) -> pa.Tabl
     return pa.table({"node": node, "cut": cut, "gain": gain, "weight": weight, "total": total}).take(best)
 
 
-def split_gain(left: np.ndarray, left_total: np.ndarray, right: np.ndarray, right_total: np.ndarray) -> np.ndarray:
-    """The fall in summed squared error when a node is split into sides of these weights and totals."""
-    gap = right_total / right - left_total / np.maximum(left, 1)
-    return left * right / (left + right) * gap**2
-
-
-def _apply_splits(nodes: Nodes, splits: pa.Table, cuts: Cuts) -> Nodes:
-    parent, cut, weight, total = (splits[name].to_numpy() for name in ("node", "cut", "weight", "total"))
+def _apply_splits(nodes: Nodes, splits: pa.Table) -> Nodes:
+    parent, cut, weight, total = (column.to_numpy() for column in splits.columns)
     children = Nodes.leaves(
         np.column_stack([nodes.weight[parent] - weight, weight]).ravel(),
         np.column_stack([nodes.total[parent] - total, total]).ravel(),
     )
-    grown = Nodes(*map(np.concatenate, zip(nodes, children)))
-    grown.slot[parent], grown.threshold[parent] = cuts.slot[cut], cuts.threshold[cut]
-    grown.left[parent] = len(nodes.slot) + 2 * np.arange(len(parent))
+    grown = nodes.followed_by(children)
+    grown.cut[parent], grown.left[parent] = cut, len(nodes.cut) + 2 * np.arange(len(parent))
     return grown

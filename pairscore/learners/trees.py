@@ -1,87 +1,87 @@
-"""Decision trees, random forests and boosted trees, and the cross-validation of their depth."""
+"""Decision trees, random forests and boosted trees."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.functions.measures import MEASURES
-from pairscore.learners.base import batch_scores, with_prediction
-from pairscore.learners.splits import LEAF, Descent, Grower, Lesson, Nodes, example_key, split_gain, tree_grower
-from pairscore.operators.reports import confusion_matrix
-from pairscore.tasks import SparseRows, uniform
+from pairscore.learners.base import with_prediction
+from pairscore.learners.blocks import Block, block_scores
+from pairscore.learners.nodes import LEAF, Cuts, Descent, Nodes, split_gain
+from pairscore.learners.splits import Lesson, tree_grower
+from pairscore.tasks import uniform
 
 # The chance that a bootstrap sample draws an example at most 0, 1, 2, ... times.
 _BOOTSTRAP_DRAWS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
-# Folds are grown in the same passes only while their trees cannot have more nodes than this together.
-MAX_NODES_AT_ONCE = 10_000_000
 
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:
-    """A weighted sum of the leaves that an example reaches: its score or, if ``boosted``, half its log odds."""
+    """Trees whose leaves are averaged into a score or, if ``boosted``, add up to half the log odds."""
 
+    cuts: Cuts
     nodes: Nodes
-    tree_weights: np.ndarray
     roots: np.ndarray
+    tree_weights: np.ndarray
     boosted: bool = False
-    gives_probability = True
 
-    def leaf_sum(self, rows: SparseRows) -> np.ndarray:
-        """The weighted sum for a batch of vectors."""
-        descent = Descent(self.nodes, rows)
-        leaves = (self.nodes.mean(descent.reach(root)) for root in self.roots)
-        return sum(weight * leaf for weight, leaf in zip(self.tree_weights, leaves))
+    def leaf_sum(self, block: Block) -> np.ndarray:
+        """For each example, the weighted sum of the mean targets in the leaves that it reaches."""
+        descent, examples = Descent(self.nodes, self.cuts), np.arange(block.part_of.shape[1])
+        descent.load(block)
+        depth = len(list(self.nodes.levels(self.roots))) - 1
+        leaves = (descent.reach(root, examples, depth) for root in self.roots)
+        return sum(weight * self.nodes.mean(leaf) for weight, leaf in zip(self.tree_weights, leaves))
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction``."""
-        leaf_sum = batch_scores(lambda rows: self.leaf_sum(rows)[:, None])[0]
+        leaf_sum = block_scores(lambda block: self.leaf_sum(block)[:, None])[0]
         score = 1 / (1 + F.exp(-2 * leaf_sum)) if self.boosted else leaf_sum / float(self.tree_weights.sum())
         return with_prediction(examples, score)
 
     def importances(self, width: int) -> pa.Table:
         """Per ``slot``: the ``splits`` on it and its ``importance``, its mean share of each tree's total gain."""
-        nodes = self.nodes
+        cut, left, weight, total = self.nodes
         importance, splits = np.zeros(width), np.zeros(width, dtype=np.int64)
         for root in self.roots:
-            inner, level = [], np.array([root])
-            while len(level := level[nodes.slot[level] != LEAF]):
-                inner.append(level)
-                level = np.concatenate([nodes.left[level], nodes.left[level] + 1])
-            if inner:
-                slot, left = nodes.slot[np.concatenate(inner)], nodes.left[np.concatenate(inner)]
-                gain = split_gain(nodes.weight[left], nodes.total[left], nodes.weight[left + 1], nodes.total[left + 1])
-                importance += np.bincount(slot, gain / gain.sum(), width)
-                splits += np.bincount(slot, minlength=width)
+            tree = np.concatenate(list(self.nodes.levels(root[None])))
+            inner = tree[cut[tree] != LEAF]
+            slot, low, high = self.cuts.slot[cut[inner]], left[inner], left[inner] + 1
+            gain = split_gain(weight[low], total[low], weight[high], total[high])
+            importance += np.bincount(slot, gain / (gain.sum() or 1), width)
+            splits += np.bincount(slot, minlength=width)
         importance /= importance.sum() or 1
         return pa.table({"slot": np.arange(width, dtype=np.int32), "splits": splits, "importance": importance})
 
     def to_table(self) -> pa.Table:
-        """One row per node. Only roots have a ``tree_weight``."""
-        tree_weight = np.full(len(self.nodes.slot), np.nan)
+        """One row per node. Leaves have slot -1, and only roots have a ``tree_weight``."""
+        cut, left, weight, total = self.nodes
+        tree_weight = np.full(len(cut), np.nan)
         tree_weight[self.roots] = self.tree_weights
-        boosted = np.full(len(tree_weight), self.boosted)
-        return pa.table({**self.nodes._asdict(), "tree_weight": tree_weight, "boosted": boosted})
+        return pa.table(
+            {
+                "slot": np.append(self.cuts.slot, LEAF)[cut],
+                "threshold": np.append(self.cuts.threshold, 0)[cut],
+                "left": left,
+                "weight": weight,
+                "total": total,
+                "tree_weight": tree_weight,
+                "boosted": np.full(len(cut), self.boosted),
+            }
+        )
 
     @classmethod
     def from_table(cls, table: pa.Table) -> "TreeModel":
         """The reverse of ``to_table``."""
-        tree_weight = table["tree_weight"].to_numpy()
-        roots = np.flatnonzero(~np.isnan(tree_weight))
-        nodes = Nodes(*(table[field].to_numpy() for field in Nodes._fields))
-        return cls(nodes, tree_weight[roots], roots, table["boosted"][0].as_py())
-
-    def plus(self, tree: Nodes, weight: float) -> "TreeModel":
-        """This model with one more tree."""
-        root = len(self.nodes.slot)
-        moved = tree._replace(left=np.where(tree.slot == LEAF, LEAF, tree.left + root))
-        nodes = Nodes(*map(np.concatenate, zip(self.nodes, moved)))
-        return TreeModel(nodes, np.append(self.tree_weights, weight), np.append(self.roots, root), self.boosted)
+        names = ("slot", "threshold", "left", "weight", "total", "tree_weight")
+        slot, threshold, left, weight, total, tree_weight = (table[name].to_numpy() for name in names)
+        cut, roots = np.full(len(slot), LEAF, np.int32), np.flatnonzero(~np.isnan(tree_weight))
+        used, cut[slot != LEAF] = np.unique(np.rec.fromarrays([slot, threshold])[slot != LEAF], return_inverse=True)
+        cuts, nodes = Cuts(used["f0"], used["f1"]), Nodes(cut, left, weight, total)
+        return cls(cuts, nodes, roots, tree_weight[roots], table["boosted"][0].as_py())
 
 
 @dataclass(frozen=True)
@@ -100,12 +100,7 @@ class RandomForest:
     def fit(self, train: DataFrame) -> TreeModel:
         """Learn from all the examples."""
         with tree_grower(train, self.max_bins) as grower:
-            return self.grow(grower, self.max_depth)
-
-    def grow(self, grower: Grower, max_depth: int) -> TreeModel:
-        """Learn from examples that are binned already."""
-        nodes = grower.grow(self.lesson(grower.cuts.width), max_depth)
-        return TreeModel(nodes, np.ones(self.trees), np.arange(self.trees))
+            return self.model(grower.cuts, grower.grow(self.lesson(grower.blocks.width), self.max_depth))
 
     def lesson(self, width: int) -> Lesson:
         """What the trees learn from."""
@@ -113,9 +108,14 @@ class RandomForest:
             return Lesson(1, lambda _, keys: np.ones(len(keys)), _labels)
 
         def bootstrap(tree: int, keys: np.ndarray) -> np.ndarray:
-            return np.searchsorted(_BOOTSTRAP_DRAWS, uniform(keys, self.seed, tree))
+            return np.searchsorted(_BOOTSTRAP_DRAWS, uniform(keys, seed, tree))
 
-        return Lesson(self.trees, bootstrap, _labels, math.ceil(math.sqrt(width)), self.seed)
+        seed = self.seed
+        return Lesson(self.trees, bootstrap, _labels, math.ceil(math.sqrt(width)), seed)
+
+    def model(self, cuts: Cuts, nodes: Nodes) -> TreeModel:
+        """The model of the trees grown from ``lesson``."""
+        return TreeModel(cuts, nodes, np.arange(self.trees), np.ones(self.trees))
 
 
 @dataclass(frozen=True)
@@ -129,7 +129,7 @@ class DecisionTree(RandomForest):
 class BoostedTrees:
     """Gradient boosting for logistic loss, each tree on its own random share of the examples.
 
-    The first tree fits the labels as -1 and 1 at full weight; each later one fits what is left.
+    The first tree fits the labels as -1 and 1, at full weight. Each later one fits the slope of the loss.
     """
 
     trees: int = 2
@@ -142,95 +142,24 @@ class BoostedTrees:
     def fit(self, train: DataFrame) -> TreeModel:
         """Learn from all the examples."""
         with tree_grower(train, self.max_bins) as grower:
-            first = grower.grow(self._lesson(None), self.max_depth)
-            model = TreeModel(first, np.ones(1), np.arange(1), boosted=True)
+            nodes, roots, weights = grower.grow(self._lesson(None), self.max_depth), [0], [1.0]
+            model = TreeModel(grower.cuts, nodes, np.array(roots), np.array(weights), boosted=True)
             for _ in range(1, self.trees):
-                model = model.plus(grower.grow(self._lesson(model), self.max_depth), self.step_size)
+                roots.append(len(nodes.cut))
+                weights.append(self.step_size)
+                nodes = nodes.followed_by(grower.grow(self._lesson(model), self.max_depth))
+                model = TreeModel(grower.cuts, nodes, np.array(roots), np.array(weights), boosted=True)
         return model
 
     def _lesson(self, so_far: TreeModel | None) -> Lesson:
-        def subsample(_: int, keys: np.ndarray) -> np.ndarray:
-            return uniform(keys, self.seed, len(so_far.roots) if so_far else 0) < self.subsample
+        seed, share = (self.seed, len(so_far.roots) if so_far else 0), self.subsample
 
-        def targets(rows: SparseRows, labels: np.ndarray) -> np.ndarray:
+        def targets(block: Block, labels: np.ndarray) -> np.ndarray:
             sign = 2 * labels - 1
-            return 2 * (sign - np.tanh(so_far.leaf_sum(rows))) if so_far else sign
-
-        return Lesson(1, subsample, targets)
-
-
-class DepthChoice(NamedTuple):
-    """The score of every depth tried, the best depth, and the model of that depth from all examples."""
+            return 2 * (sign - np.tanh(so_far.leaf_sum(block))) if so_far else sign
 
-    cv_scores: dict[int, float]
-    max_depth: int
-    model: TreeModel
-
-
-@dataclass(frozen=True)
-class DepthSearch:
-    """Choose the depth of a tree or forest by cross-validation, then refit on all examples.
-
-    A depth's score is the mean, over the folds, of the two held-out recalls of its 0/1 predictions;
-    the smallest depth wins ties. A greedy tree contains all shallower ones, so each fold is grown
-    only once, to the greatest depth, and is read off at the others. Copies of an example share a fold.
-    """
-
-    learner: RandomForest
-    depths: Sequence[int] = (5, 10, 15, 20)
-    folds: int = 5
-    seed: int = 4321
-
-    def fit(self, train: DataFrame) -> TreeModel:
-        """The model of the best depth."""
-        return self.search(train).model
-
-    def search(self, train: DataFrame) -> DepthChoice:
-        """Score every depth and refit the best."""
-        depths = sorted(set(self.depths))
-        with tree_grower(train, self.learner.max_bins) as grower:
-            most_nodes = self.learner.trees * 2 * min(2 ** depths[-1], grower.blocks.examples)
-            at_once = max(1, MAX_NODES_AT_ONCE // most_nodes)
-            groups = [range(first, min(first + at_once, self.folds)) for first in range(0, self.folds, at_once)]
-            scores = sum(self._score_folds(train, grower, folds, depths) for folds in groups) / self.folds
-            best = depths[int(np.argmax(scores))]
-            return DepthChoice(dict(zip(depths, scores.tolist())), best, self.learner.grow(grower, best))
-
-    def fold_of(self, keys: np.ndarray) -> np.ndarray:
-        """The fold that holds out each example, by its ``example_key``."""
-        return (uniform(keys, self.seed, -1) * self.folds).astype(np.int64)
-
-    def _score_folds(self, train: DataFrame, grower: Grower, folds: range, depths: list[int]) -> np.ndarray:
-        """For each depth, the sum of these folds' scores."""
-        whole, trees = self.learner.lesson(grower.cuts.width), self.learner.trees
-
-        def outside_fold(tree: int, keys: np.ndarray) -> np.ndarray:
-            return whole.weights(tree % trees, keys) * (self.fold_of(keys) != folds[tree // trees])
-
-        nodes = grower.grow(whole._replace(trees=len(folds) * trees, weights=outside_fold), depths[-1])
-
-        def fold_then_scores(rows: SparseRows, keys: np.ndarray) -> np.ndarray:
-            fold, descent = self.fold_of(keys), Descent(nodes, rows)
-            held_out = np.flatnonzero(np.isin(fold, folds))
-            scores = np.zeros((len(keys), len(depths)))
-            for tree in range(trees):
-                node = (fold[held_out] - folds.start) * trees + tree
-                for place, steps in enumerate(np.diff(depths, prepend=0)):
-                    node = descent.reach(node, held_out, steps)
-                    scores[held_out, place] += nodes.mean(node)
-            return np.column_stack([fold, scores / trees])
-
-        outcome = F.col("outcome")
-        scored = train.select("label", batch_scores(fold_then_scores, example_key(train)).alias("outcome")).select(
-            "label", outcome[0].alias("fold"), F.posexplode(F.slice(outcome, 2, len(depths))).alias("place", "score")
-        )
-        counts = confusion_matrix(scored.withColumn("prediction", F.expr("int(score > 0.5D)")), ["fold", "place"])
-        sums = np.zeros(len(depths))
-        for row in sorted(counts.selectExpr("fold", "place", *MEASURES).collect()):
-            if row.fold in folds:
-                sums[row.place] += (row.recall_pos + row.recall_neg) / 2
-        return sums
+        return Lesson(1, lambda _, keys: uniform(keys, *seed) < share, targets)
 
 
-def _labels(_: SparseRows, labels: np.ndarray) -> np.ndarray:
+def _labels(_: Block, labels: np.ndarray) -> np.ndarray:
     return labels
