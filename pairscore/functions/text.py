@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The ASCII white space besides the space: tab, line feed, vertical tab, form feed and carriage return.
-_OTHER_WHITE_SPACE = "\t\n\x0b\f\r"
+# The ASCII white space characters, which are what \s matches in a Java pattern.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def author_names(authors: str) -> Column:
@@ -20,14 +20,11 @@ def tokens(text: str, stop_words: Sequence[str] = ()) -> Column:
     Empty tokens are dropped at the end only. The empty string gives one empty token, and text
     of nothing but white space gives none. Punctuation stays part of its token.
     """
-    # Replacing and then splitting at one character is several times faster than splitting at a pattern.
-    spaced = text
-    for character in _OTHER_WHITE_SPACE:
-        spaced = f"replace({spaced}, char({ord(character)}), ' ')"
-    pieces = rf"if({text} RLIKE r'\A\s++\z', array(), split(lower(rtrim({spaced})), ' '))"
+    body = f"trim(TRAILING {sql_string(WHITE_SPACE)} FROM {text})"
+    pieces = rf"if({body} = '' AND {text} != '', array(), split(lower({body}), r'\s'))"
     if not stop_words:
         return F.expr(pieces)
-    return F.expr(f"filter({pieces}, token -> token NOT IN ({sql_strings(stop_words)}))")
+    return F.expr(f"filter({pieces}, token -> token NOT IN ({', '.join(map(sql_string, stop_words))}))")
 
 
 def publication_year(year: str) -> Column:
@@ -40,6 +37,6 @@ def has_words(token_array: str) -> Column:
     return F.expr(f"exists({token_array}, token -> token != '')")
 
 
-def sql_strings(texts: Sequence[str]) -> str:
-    """A list of SQL string literals. Texts with other characters than letters and digits are spelled in hexadecimal."""
-    return ", ".join(f"'{text}'" if text.isalnum() else f"cast(X'{text.encode().hex()}' AS string)" for text in texts)
+def sql_string(text: str) -> str:
+    """SQL for a constant text. One that might need escaping is spelled in hexadecimal instead."""
+    return f"'{text}'" if text.isalnum() else f"cast(X'{text.encode().hex()}' AS string)"

@@ -3,6 +3,7 @@
 from pairscore.learners.base import Learner, Model
 from pairscore.learners.linear import LinearSvm, Logistic, NaiveBayes
 from pairscore.learners.networks import Network
+from pairscore.learners.spark_ml import SparkMl
 from pairscore.learners.storage import load_model, save_model
 from pairscore.learners.trees import BoostedTrees, DecisionTree, RandomForest
 from pairscore.learners.tuning import DepthSearch, ShapeSearch
@@ -37,6 +38,7 @@ __all__ = [
     "Network",
     "RandomForest",
     "ShapeSearch",
+    "SparkMl",
     "load_model",
     "save_model",
 ]

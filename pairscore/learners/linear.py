@@ -81,7 +81,9 @@ class LinearSvm:
     def fit(self, train: DataFrame) -> LinearModel:
         """Learn from all the examples."""
         solver = LinearSVC(maxIter=self.max_iterations, tol=self.tolerance, regParam=self.regularization)
-        fitted = solver.fit(_solver_input(train))
+        # Unless both labels are declared, this solver refuses examples that are all 0.
+        two_labels = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        fitted = solver.fit(_solver_input(train).withMetadata("label", two_labels))
         return LinearModel(fitted.coefficients.toArray(), fitted.intercept, gives_probability=False)
 
 
@@ -113,6 +115,4 @@ class NaiveBayes:
 
 
 def _solver_input(train: DataFrame) -> DataFrame:
-    # Unless both labels are declared, Spark ML takes examples that are all 0 for a problem with one class.
-    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    return train.select(label, "features").coalesce(max(1, math.ceil(train.count() / MIN_TASK_ROWS)))
+    return train.select("label", "features").coalesce(max(1, math.ceil(train.count() / MIN_TASK_ROWS)))

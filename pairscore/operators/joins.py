@@ -67,9 +67,13 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join with a computed table that is usually tiny: broadcast it if it is, else salt the join.
 
-    ``lookup`` is fixed here, so every task and every retry sees the same rows.
+    ``lookup`` is fixed here, so every task and every retry sees the same rows. Without any
+    columns to join ``on`` it is a single row, whose values are added to all the rows.
     """
     head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if not on:
+        only = (head.to_pylist() or [{}])[0]
+        return rows.withColumns({field.name: F.lit(only.get(field.name)).cast(field.dataType) for field in lookup.schema})
     if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(on), how)
     return salted_join(rows, materialize(lookup, "lookup"), on, how)
@@ -84,7 +88,8 @@ def _slice(
     is_sliced = F.expr(f"{key} = _key")
 
     # The partition number parts identical rows. Unlike a random number, it is the same in a retried task.
-    own_slice = f"coalesce(pmod(hash(spark_partition_id(), {', '.join(_plain_columns(to_deal))}), _slices), 0)"
+    content = ", ".join(_plain_columns(to_deal))
+    own_slice = f"coalesce(pmod(bigint(hash({content})) + spark_partition_id(), _slices), 0)"
     every_slice = "explode(sequence(0, coalesce(_slices - 1, 0)))"
     return tuple(
         side.join(sliced_keys, is_sliced, "left").selectExpr("* EXCEPT (_key, _slices)", f"{slices} AS {name}")

@@ -9,6 +9,7 @@ rows is the highest between any two of their rows.
 import math
 import warnings
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairscore.concurrency import side_by_side
 from pairscore.functions import vectors
-from pairscore.functions.text import has_words, sql_strings
-from pairscore.operators.joins import grid_join, shuffle_partitions
-from pairscore.operators.pairs import attach_endpoints
+from pairscore.functions.text import has_words, sql_string
+from pairscore.operators.joins import grid_join, salted_join, shuffle_partitions
+from pairscore.operators.pairs import attach_endpoints, papers_named_by
 from pairscore.operators.ranking import top_per_group
 from pairscore.sources.scratch import Scratch, materialize
 from pairscore.sources.tables import PAIR
@@ -32,7 +34,9 @@ _LARGEST_BLOCK = 2_048
 _MAX_PASSES = 12
 # The papers whose true neighbours are computed, to measure how good the search is.
 _PROBES = 128
-_NEIGHBOUR_SCHEMA = "id string, neighbour_id string, cosine double"
+# Without its last, noisy digits a cosine is the same for all copies of an abstract, so that they tie.
+_DIGITS = 12
+_COSINE_SCHEMA = "src_id string, dst_id string, cosine double"
 
 
 def similar_pairs(prepared: DataFrame, threshold: float = 0.97, recall: float = 0.97) -> DataFrame:
@@ -44,29 +48,28 @@ def similar_pairs(prepared: DataFrame, threshold: float = 0.97, recall: float =
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1).")
     with Scratch(prepared.sparkSession, "similar") as scratch:
-        digest = F.sha1(F.to_json(F.struct("slots", "values")))
-        abstracts = scratch.materialize(_unit_vectors(prepared).withColumn("text", digest))
-        texts = scratch.materialize(abstracts.drop("id").dropDuplicates(["text"]))
-
-        bands = scratch.materialize(_band_keys(texts, threshold, recall))
-        keyed = bands.select(F.explode("bands").alias("band"), "text")
-        collisions = grid_join(keyed.toDF("band", "src_id"), keyed.toDF("band", "dst_id"), ["band"])
-        candidates = scratch.materialize(collisions.where(F.col("src_id") < F.col("dst_id")).select(*PAIR).distinct())
-
-        weights = texts.select(F.col("text").alias("id"), F.map_from_arrays("slots", "values").alias("weights"))
-        cosine = vectors.dot("weights_from", "weights_to")
-        measured = scratch.materialize(attach_endpoints(candidates, weights).select(*PAIR, cosine.alias("cosine")))
-        alike = measured.where(F.col("cosine") >= threshold).union(texts.select("text", "text", F.lit(1.0)))
-
-        owners = scratch.materialize(abstracts.select("text", "id").distinct())
+        digest = "sha1(to_json(struct(slots, transform(values, value -> xxhash64(value)))))"
+        abstracts = scratch.materialize(_unit_vectors(prepared).selectExpr("*", f"{digest} AS text"))
+        distinct = abstracts.selectExpr("text AS id", "slots", "values").dropDuplicates(["id"])
+        texts = scratch.materialize(_with_bands(distinct, abstracts.count(), threshold, recall))
+
+        keyed = texts.selectExpr("explode(bands) AS band", "id")
+        crowded = scratch.materialize(keyed.groupBy("band").count().where("count > 1").select("band"))
+        sharing = scratch.materialize(salted_join(keyed, crowded, ["band"], "left_semi"))
+        collisions = grid_join(sharing.toDF("band", "src_id"), sharing.toDF("band", "dst_id"), ["band"])
+        candidates = scratch.materialize(collisions.where("src_id < dst_id").select(*PAIR).distinct())
+
+        copied = abstracts.groupBy("text").count().where("count > 1").selectExpr("text", "text", "1D")
+        alike = scratch.materialize(_cosines(candidates, texts).where(F.col("cosine") >= threshold).union(copied))
+        owners = scratch.materialize(papers_named_by(alike, abstracts.selectExpr("text AS id", "id AS owner")).distinct())
         one_end = scratch.materialize(grid_join(alike, owners.toDF("src_id", "one"), ["src_id"]).drop("src_id"))
         both_ends = grid_join(one_end, owners.toDF("dst_id", "other"), ["dst_id"]).where("one != other")
-        pairs = both_ends.groupBy(F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b"))
-        return materialize(pairs.agg(F.max("cosine").alias("cosine")), "similar-pairs")
+        pairs = both_ends.groupBy(F.expr("least(one, other) AS id_a"), F.expr("greatest(one, other) AS id_b"))
+        return materialize(pairs.agg(F.expr("max(cosine) AS cosine")), "similar-pairs")
 
 
 def nearest_neighbours(prepared: DataFrame, keep: int = 10, quality: float = 0.95, block: int = 256) -> DataFrame:
-    """For each id, up to ``keep`` other ids with a high ``cosine`` above 0, ranked by ``place``.
+    """For each ``id``, up to ``keep`` other ids with a high ``cosine`` above 0, ranked by ``place``.
 
     Sorting by a few picks brings similar abstracts together. The sorted table is cut into blocks of
     ``block`` rows, so no bucket or group of copies is ever too large, and each block is compared
@@ -75,30 +78,51 @@ def nearest_neighbours(prepared: DataFrame, keep: int = 10, quality: float = 0.9
     """
     with Scratch(prepared.sparkSession, "neighbours") as scratch:
         abstracts = scratch.materialize(_unit_vectors(prepared))
-        probes = abstracts.orderBy(F.xxhash64("id", "values")).limit(_PROBES).toArrow()
-        best_possible = _cosine_sum(_best(_compare_with_probes(abstracts, probes, keep), keep))
-        is_probe = f"array_contains(array({sql_strings(probes['id'].to_pylist())}), id)"
-
-        found = None
-        for seed in range(_MAX_PASSES):
-            offers = _compare_in_blocks(abstracts, keep, min(block << seed, _LARGEST_BLOCK), seed)
-            found = scratch.materialize(_best(offers if found is None else offers.union(found.drop("place")), keep))
-            reached = _cosine_sum(found.where(is_probe))
-            if reached >= quality * best_possible:
-                break
-        else:
-            warnings.warn(f"The neighbours reach only {reached / best_possible:.1%} of the best.", stacklevel=2)
-        return materialize(found.select("id", "neighbour_id", "place", "cosine"), "neighbours")
+        repeated_ids = abstracts.groupBy("id").count().where("count > 1")
+        repeated, found = side_by_side(
+            prepared.sparkSession,
+            [partial(scratch.materialize, repeated_ids), partial(_search, abstracts, keep, quality, block, scratch)],
+        )
+        # A block may have held only some rows of an id that has several, so such pairs are measured again.
+        marked = attach_endpoints(found.select(*PAIR), repeated, how="left")
+        unsure = scratch.materialize(marked.where("coalesce(count_from, count_to) IS NOT NULL").select(*PAIR))
+        exact = _best(found.drop("place").union(_cosines(unsure, abstracts)), keep)
+        return materialize(exact.selectExpr("src_id AS id", "dst_id AS neighbour_id", "place", "cosine"), "neighbours")
+
+
+def _search(abstracts: DataFrame, keep: int, quality: float, block: int, scratch: Scratch) -> DataFrame:
+    probes = abstracts.orderBy(F.xxhash64("id", "values")).limit(_PROBES).toArrow()
+    is_probe = f"src_id IN ({', '.join(['NULL', *map(sql_string, probes['id'].to_pylist())])})"
+
+    def search_once(seed: int, known: DataFrame | None = None) -> DataFrame:
+        offers = _compare_in_blocks(abstracts, keep, min(block << seed, _LARGEST_BLOCK), seed)
+        return scratch.materialize(_best(offers if known is None else offers.union(known.drop("place")), keep))
+
+    true_sum = partial(_cosine_sum, _best(_compare_with_probes(abstracts, probes, keep), keep))
+    best_possible, found = side_by_side(abstracts.sparkSession, [true_sum, partial(search_once, 0)])
+    passes = 1
+    while (reached := _cosine_sum(found.where(is_probe))) < quality * best_possible:
+        if passes == _MAX_PASSES:
+            warnings.warn(f"The neighbours reach only {reached / best_possible:.1%} of the best.", stacklevel=1)
+            break
+        found, passes = search_once(passes, found), passes + 1
+    return found
 
 
 def _unit_vectors(prepared: DataFrame) -> DataFrame:
     """``id``, ``slots`` and ``values`` of every abstract that has words and weight, scaled to length 1."""
-    weights = "tf_idf"
-    usable = F.when(has_words("abstract_tokens"), vectors.length(weights))
+    length = F.when(has_words("abstract_tokens"), vectors.length("tf_idf"))
     # A generator keeps the filter from being pushed below it, where it would prepare every paper again.
-    measured = prepared.where(F.col("id").isNotNull()).select("id", weights, F.explode(F.array(usable)).alias("length"))
-    scaled = F.transform(vectors.values(weights), lambda value: value / F.col("length"))
-    return measured.where("length > 0").select("id", vectors.slots(weights).alias("slots"), scaled.alias("values"))
+    measured = prepared.where("id IS NOT NULL").select("id", "tf_idf", F.explode(F.array(length)).alias("length"))
+    unpacked = measured.withColumns({"slots": vectors.slots("tf_idf"), "values": vectors.values("tf_idf")})
+    return unpacked.where("length > 0").selectExpr("id", "slots", "transform(values, value -> value / length) AS values")
+
+
+def _cosines(pairs: DataFrame, unit_vectors: DataFrame) -> DataFrame:
+    """For stored pairs, the ``cosine`` of each distinct vector of one id with each of the other."""
+    needed = papers_named_by(pairs, unit_vectors).selectExpr("id", "slots", "values").distinct()
+    joined = attach_endpoints(pairs, needed.selectExpr("id", "map_from_arrays(slots, values) AS weights"))
+    return joined.select(*PAIR, F.round(vectors.dot("weights_from", "weights_to"), _DIGITS).alias("cosine"))
 
 
 def _min_hashes(picks: int, power: int, seed: int) -> Column:
@@ -119,19 +143,19 @@ def _min_hashes(picks: int, power: int, seed: int) -> Column:
     return F.arrow_udf(pick, "array<int>")("slots", "values")
 
 
-def _band_keys(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Keys of which two texts at the threshold share one with a chance of at least ``recall``.
+def _with_bands(texts: DataFrame, about_as_many: int, threshold: float, recall: float) -> DataFrame:
+    """Add ``bands``: keys of which two texts at the threshold share one with a chance of at least ``recall``.
 
     Their squared weights are distributions at most ``distance`` apart, which bounds the chance of an
     equal pick from below. Keys grow longer with the number of texts, to keep chance matches rare.
     """
     distance = math.sqrt(1 - threshold**2)
-    picks = max(3, round(math.log10(texts.count() + 1)))
+    picks = max(3, round(math.log10(about_as_many + 1)))
     shared_key = ((1 - distance) / (1 + distance)) ** picks
     bands = math.ceil(math.log1p(-recall) / math.log1p(-shared_key)) if distance else 1
-    picked = texts.withColumn("picked", _min_hashes(bands * picks, power=2, seed=0))
-    key = f"xxhash64(band, slice(picked, band * {picks} + 1, {picks}))"
-    return picked.selectExpr("text", f"transform(sequence(0, {bands - 1}), band -> {key}) AS bands")
+    keys = f"transform(sequence(0, {bands - 1}), band -> xxhash64(band, slice(picks, band * {picks} + 1, {picks})))"
+    picked = texts.withColumn("picks", _min_hashes(bands * picks, power=2, seed=0))
+    return picked.selectExpr(*texts.columns, f"{keys} AS bands")
 
 
 def _compare_in_blocks(abstracts: DataFrame, keep: int, block: int, seed: int) -> DataFrame:
@@ -147,11 +171,14 @@ def _compare_in_blocks(abstracts: DataFrame, keep: int, block: int, seed: int) -
             yield _best_partners(part["id"], part["id"], dense @ dense.T, keep)
 
     picked = abstracts.withColumn("picks", _min_hashes(_ORDERINGS * _PICKS_PER_ORDERING, power=3, seed=seed))
-    copies = picked.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(_ORDERINGS - 1))))
-    own_picks = [F.col("picks")[F.col("ordering") * _PICKS_PER_ORDERING + at] for at in range(_PICKS_PER_ORDERING)]
-    order = [own_picks[0] * _ORDERINGS + F.col("ordering"), *own_picks[1:], F.xxhash64("ordering", "id", "values")]
+    keys = [f"picks[ordering * {_PICKS_PER_ORDERING} + {at}]" for at in range(_PICKS_PER_ORDERING)]
+    keys = [f"{keys[0]} * {_ORDERINGS} + ordering", *keys[1:], f"xxhash64({seed}, ordering, id, values)"]
+    order = [f"key_{at}" for at in range(len(keys))]
+    copies = picked.selectExpr("*", f"explode(sequence(0, {_ORDERINGS - 1})) AS ordering").selectExpr(
+        *abstracts.columns, *(f"{key} AS {name}" for key, name in zip(keys, order))
+    )
     ordered = copies.repartitionByRange(shuffle_partitions(abstracts.sparkSession), *order).sortWithinPartitions(*order)
-    return ordered.select(*abstracts.columns).mapInArrow(compare, _NEIGHBOUR_SCHEMA)
+    return ordered.drop(*order).mapInArrow(compare, _COSINE_SCHEMA)
 
 
 def _compare_with_probes(abstracts: DataFrame, probes: pa.Table, keep: int) -> DataFrame:
@@ -167,7 +194,7 @@ def _compare_with_probes(abstracts: DataFrame, probes: pa.Table, keep: int) -> D
             sparse = sparse_matrix(rows.row_of_entry(), rows.slots, rows.values)
             yield _best_partners(ids, batch["id"], add_product(np.zeros((len(batch), len(ids))), sparse, dense).T, keep)
 
-    return abstracts.mapInArrow(compare, _NEIGHBOUR_SCHEMA)
+    return abstracts.mapInArrow(compare, _COSINE_SCHEMA)
 
 
 def _best_partners(ids: pa.Array, partners: pa.Array, cosines: np.ndarray, keep: int) -> pa.RecordBatch:
@@ -180,16 +207,14 @@ def _best_partners(ids: pa.Array, partners: pa.Array, cosines: np.ndarray, keep:
     own = pc.index_in(ids, partners).fill_null(-1).to_numpy()
     cosines[own >= 0, own[own >= 0]] = 0
     best = np.argpartition(-cosines, min(keep, len(partners)) - 1, axis=1)[:, :keep]
-    row, rank = np.nonzero(np.take_along_axis(cosines, best, axis=1) > 0)
-    column = best[row, rank]
-    # Without its last, noisy digits, the cosine is the same for copies of an abstract, so that they tie.
-    cosine = cosines[row, column].round(12)
-    return pa.record_batch({"id": ids.take(row), "neighbour_id": partners.take(column), "cosine": cosine})
+    best_cosines = np.take_along_axis(cosines, best, axis=1).round(_DIGITS)
+    kept = np.nonzero(best_cosines > 0)
+    return pa.record_batch([ids.take(kept[0]), partners.take(best[kept]), best_cosines[kept]], [*PAIR, "cosine"])
 
 
 def _best(offers: DataFrame, keep: int) -> DataFrame:
-    distinct = offers.groupBy("id", "neighbour_id").agg(F.max("cosine").alias("cosine"))
-    return top_per_group(distinct, ["id"], "cosine", "neighbour_id", keep)
+    distinct = offers.groupBy(*PAIR).agg(F.expr("max(cosine) AS cosine"))
+    return top_per_group(distinct, ["src_id"], "cosine", "dst_id", keep)
 
 
 def _cosine_sum(neighbours: DataFrame) -> float:

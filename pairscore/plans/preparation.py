@@ -13,7 +13,6 @@ from pairscore.operators.sampling import SAMPLE_SEED, sample_rows
 from pairscore.operators.text import BUCKETS, TextWeights, clean, count_buckets, english_stop_words
 from pairscore.sources.lines import CANDIDATE_PAIRS, LABELED_PAIRS, TRUTH_EDGES, read_pairs, read_papers
 from pairscore.sources.scratch import write_table
-from pairscore.sources.tables import use_all_cores
 
 
 class DeliveryFiles(NamedTuple):
@@ -97,4 +96,4 @@ def examples_from_files(
     ]
     pairs = both_example_sets(*side_by_side(spark, readers))
     stop_words = english_stop_words() if stop_words is None else stop_words
-    return store_examples(use_all_cores(papers), pairs, stop_words, f"{output}/examples")
+    return store_examples(papers, pairs, stop_words, f"{output}/examples")

@@ -1,16 +1,20 @@
 """The four headerless text formats of a delivery, read from files or from a ``line`` column."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairscore.sources.tables import PAPER_SCHEMA
+from pairscore.functions.text import sql_string
+from pairscore.sources.tables import PAPER_COLUMNS, use_all_cores
 
-# The paper file's dialect: commas, double quotes, and a backslash before an inner quote.
-PAPER_CSV = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
+# For each way to escape a quote inside a quoted field: the pattern of such a field up to its closing quote, and
+# the pattern of an escaped character.
+_QUOTED_FIELDS = {
+    "\\": (r'"(?:[^"\\]++|\\.?)*+', r'\\(["\\])'),
+    '"': (r'"(?:[^"]++|"")*+', r'"(")'),
+}
 
 
 class Sorted(NamedTuple):
@@ -34,11 +38,12 @@ class PairFormat:
 
     def fields(self) -> dict[str, Column]:
         """The parsed columns of ``line``. They mean something only where it is ``readable``."""
-        pieces = self._pieces()
-        fields = {"src_id": F.get(pieces, 0), "dst_id": F.get(pieces, 1)}
+        pattern = self.separator if self.separator.isspace() else rf"\Q{self.separator}\E"
+        pieces = f"split(trim(TRAILING {sql_string(self.separator)} FROM line), {sql_string(pattern)})"
+        fields = {"src_id": f"get({pieces}, 0)", "dst_id": f"get({pieces}, 1)"}
         if self.labeled:
-            fields["label"] = F.regexp_extract(F.get(pieces, 2), r"\A[+-]?[0-9]+\z", 0).try_cast("int")
-        return fields
+            fields["label"] = rf"try_cast(regexp_extract(get({pieces}, 2), r'\A([+-]?[0-9]+)\z') AS int)"
+        return {name: F.expr(sql) for name, sql in fields.items()}
 
     def readable(self) -> Column:
         """Whether ``line`` has all the fields."""
@@ -54,10 +59,6 @@ class PairFormat:
             accepted = F.when(readable, True).otherwise(complaint)
         return Sorted(lines.where(accepted).withColumns(self.fields()).drop("line"), lines.where(~readable))
 
-    def _pieces(self) -> Column:
-        pattern = self.separator if self.separator.isspace() else rf"\Q{self.separator}\E"
-        return F.split(F.rtrim("line", F.lit(self.separator)), pattern)
-
 
 LABELED_PAIRS = PairFormat(" ", labeled=True)
 CANDIDATE_PAIRS = PairFormat(" ")
@@ -79,29 +80,36 @@ def read_pairs(
     return pairs.drop("file")
 
 
-def read_papers(spark: SparkSession, path: str, csv_options: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a paper file into six text columns, untrimmed.
-
-    Blank lines are skipped, empty and missing fields are null and further fields are ignored.
-    ``csv_options`` adjusts the dialect: ``{"escape": '"'}`` reads files that double their quotes.
-    """
-    return spark.read.schema(PAPER_SCHEMA).options(**{**PAPER_CSV, **(csv_options or {})}).csv(path)
+def read_papers(spark: SparkSession, path: str, escape: str = "\\") -> DataFrame:
+    """Read a comma-separated paper file into six text columns, as ``paper_fields`` describes."""
+    return parse_papers(use_all_cores(spark.read.text(path)).toDF("line"), escape).drop("line")
 
 
 def holds_paper() -> Column:
     """Whether ``line`` is more than spaces and tabs. Every such line gives a paper."""
-    return F.col("line").rlike(r"[^ \t]")
+    return F.expr(r"line RLIKE r'[^ \t]'")
+
 
+def paper_fields(escape: str = "\\") -> Column:
+    """The first six fields of ``line`` as a struct of untrimmed text. Empty and missing fields are null.
 
-def paper_fields() -> Column:
-    """The six fields of ``line`` as a struct."""
-    return F.from_csv("line", PAPER_SCHEMA, PAPER_CSV)
+    A field that starts with a double quote runs to its closing quote or to the end of the line. Its
+    inner quotes follow ``escape``: a backslash or another quote. Spark's CSV reader is not used because
+    it garbles lines that are cut off after a quote or a backslash, and fails on one with too many commas.
+    """
+    quoted, escaped = _QUOTED_FIELDS[escape]
+    raw = rf"regexp_extract_all(concat(',', line), r'(?s)\G,({quoted}|[^,]*+)[^,]*+')"
+    text = f"""CASE WHEN field IN ('', '"') THEN NULL
+        WHEN startswith(field, '"') THEN regexp_replace(substr(field, 2), r'{escaped}', '$1') ELSE field END"""
+    fields = f"transform(slice({raw}, 1, {len(PAPER_COLUMNS)}), field -> {text})"
+    named = ", ".join(f"get(fields, {at}) AS {name}" for at, name in enumerate(PAPER_COLUMNS))
+    return F.expr(f"transform(array({fields}), fields -> struct({named}))[0]")
 
 
-def parse_papers(lines: DataFrame) -> DataFrame:
-    """Add the six paper columns to a table of lines, as ``read_papers`` would read them."""
+def parse_papers(lines: DataFrame, escape: str = "\\") -> DataFrame:
+    """Add the six paper columns to a table of lines, and drop the blank lines."""
     # A generator keeps later filters from being pushed below it, which would parse each line again.
-    return lines.where(holds_paper()).select("*", F.inline(F.array(paper_fields())))
+    return lines.where(holds_paper()).select("*", F.inline(F.array(paper_fields(escape))))
 
 
 def parse_identified_papers(lines: DataFrame) -> Sorted:

@@ -53,10 +53,15 @@ class Tables:
 
     def stop_words(self) -> tuple[str, ...]:
         """The words that the text steps ignore."""
-        words = self.read("stop_words").limit(MAX_STOP_WORDS + 1).toArrow()["word"].to_pylist()
-        if len(words) > MAX_STOP_WORDS:
-            raise ValueError(f"stop_words has more than {MAX_STOP_WORDS} rows.")
-        return tuple(sorted(words))
+        return word_list(self.read("stop_words"))
+
+
+def word_list(table: DataFrame) -> tuple[str, ...]:
+    """The non-empty words of a table with one column."""
+    words = table.limit(MAX_STOP_WORDS + 1).toArrow().column(0).to_pylist()
+    if len(words) > MAX_STOP_WORDS:
+        raise ValueError(f"A list of stop words may have at most {MAX_STOP_WORDS} rows.")
+    return tuple(sorted(filter(None, words)))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
