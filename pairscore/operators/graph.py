@@ -1,13 +1,14 @@
 """What the citation graph itself says about papers and pairs. Repeated edges and self-citations are ignored."""
 
 import math
-from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.functions.measures import ratio
-from pairscore.operators.joins import grid_join, salted_join, shuffle_partitions
+from pairscore.operators.joins import grid_join, salted_join
 from pairscore.operators.pairs import attach_endpoints
 from pairscore.sources.scratch import Scratch, materialize
 from pairscore.sources.tables import PAIR
@@ -20,7 +21,7 @@ _STEPS_PER_TABLE = 8
 
 def distinct_links(edges: DataFrame) -> DataFrame:
     """Each directed edge between two different papers, once."""
-    return edges.select(*PAIR).where(F.col("src_id") != F.col("dst_id")).distinct()
+    return edges.select(*PAIR).where("src_id != dst_id").distinct()
 
 
 def neighbour_features(pairs: DataFrame, citations: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def two_hop_candidates(citations: DataFrame) -> DataFrame:
     """The pairs joined by ``paths`` of two citations but not by a direct one."""
     links = materialize(distinct_links(citations), "links")
     paths = grid_join(links.toDF("src_id", "via"), links.toDF("via", "dst_id"), ["via"])
-    reached = paths.where(F.col("src_id") != F.col("dst_id")).groupBy(*PAIR).agg(F.count("*").alias("paths"))
+    reached = paths.where("src_id != dst_id").groupBy(*PAIR).agg(F.count("*").alias("paths"))
     return reached.join(links, list(PAIR), "left_anti")
 
 
@@ -67,49 +68,43 @@ def citation_rank(citations: DataFrame, damping: float = 0.85, tolerance: float
     """
     if not 0 < damping < 1:
         raise ValueError(f"The damping must lie between 0 and 1, not {damping}.")
-    spark = citations.sparkSession
-    with Scratch(spark, "rank") as scratch:
+    with Scratch(citations.sparkSession, "rank") as scratch:
         links = scratch.materialize(distinct_links(citations))
-        ends = links.select(F.posexplode(F.array(*PAIR)).alias("end", "id")).groupBy("id")
-        degrees = scratch.materialize(
-            ends.agg(F.count_if(F.col("end") == 1).alias("cited_by"), F.count_if(F.col("end") == 0).alias("cites"))
-        )
-        # Cached in the partitioning that each step's sums come in, so that a step shuffles only those sums.
-        flows = _flows(links, degrees, damping).repartition(shuffle_partitions(spark), "id", "relay").persist()
-        try:
-            masses, change, total = degrees.selectExpr("id", "0 AS relay", "1D AS mass"), math.inf, None
-            while change is not None and change > tolerance:
-                for _ in range(_STEPS_PER_TABLE):
-                    masses = _pass_on(masses, flows)
-                masses = scratch.materialize(masses)
-                change, total = masses.selectExpr("max(change)", "sum(mass) FILTER (WHERE relay = 0)").first()
-        finally:
-            flows.unpersist()
-        influence = masses.where(F.col("relay") == 0).select("id", (F.col("mass") / total).alias("influence"))
+        ends = links.selectExpr("posexplode(array(src_id, dst_id)) AS (side, id)").groupBy("id")
+        degrees = scratch.materialize(ends.agg(F.expr("sum(side) AS cited_by"), F.expr("sum(1 - side) AS cites")))
+        flows = scratch.materialize(_flows(links, degrees, damping))
+
+        masses, change, total = degrees.selectExpr("id", "0 AS relay", "1D AS mass"), math.inf, None
+        while change is not None and change > tolerance:
+            # The steps of one plan share a single shuffle of the flows.
+            for _ in range(_STEPS_PER_TABLE):
+                masses = _pass_on(masses, flows)
+            masses = scratch.materialize(masses)
+            change, total = masses.selectExpr("max(change)", "sum(mass) FILTER (WHERE relay = 0)").first()
+        influence = masses.where("relay = 0").select("id", (F.col("mass") / total).alias("influence"))
         return materialize(degrees.join(influence, "id"), "ranks")
 
 
 def connected_components(citations: DataFrame) -> DataFrame:
     """Each linked paper's ``component``, named by its smallest id, and ``component_size``. Direction is ignored.
 
-    Each pass merges every node into a nearby one and goes on with the links between merged nodes.
-    Nodes rank by a hash that changes with the pass, so the graph is expected to shrink by a constant
-    factor whatever its shape: a chain takes a number of passes that is logarithmic in its length.
+    Each pass merges every node into the lowest-ranking node that some batch of links joins it to, and
+    goes on with the links between merged nodes. Ranks are hashes that change with the pass, so even if
+    no batch holds two adjacent links, the graph is expected to shrink by a constant factor per pass.
     """
     with Scratch(citations.sparkSession, "components") as scratch:
-        links, levels = scratch.materialize(_undirected(citations)), []
-        for seed in count():
-            levels.append(scratch.materialize(_merge_targets(links, seed, scratch)))
-            merged = attach_endpoints(links, levels[-1]).select("root_from", "root_to")
-            links = scratch.materialize(_undirected(merged.toDF(*PAIR)))
-            if links.isEmpty():
-                break
+        links, levels = citations.select(*PAIR).where("src_id != dst_id"), []
+        while not (levels and links.isEmpty()):
+            levels.append(scratch.materialize(_merge_targets(links, seed=len(levels))))
+            merged = attach_endpoints(links, levels[-1])
+            ordered = merged.selectExpr("least(root_from, root_to) AS src_id", "greatest(root_from, root_to) AS dst_id")
+            links = scratch.materialize(distinct_links(ordered))
 
         roots = levels.pop()
         for level in reversed(levels):
             followed = salted_join(level, roots.toDF("root", "final"), ["root"], "left")
-            roots = scratch.materialize(followed.select("id", F.coalesce("final", "root").alias("root")))
-        components = roots.groupBy("root").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
+            roots = scratch.materialize(followed.selectExpr("id", "coalesce(final, root) AS root"))
+        components = roots.groupBy("root").agg(F.expr("min(id) AS component"), F.expr("count(*) AS component_size"))
         return materialize(salted_join(roots, components, ["root"]).drop("root"), "components")
 
 
@@ -117,16 +112,27 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src_id, dst_id, dst_id, src_id) AS (src_id, dst_id)")
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return distinct_links(edges.select(F.least(*PAIR).alias("src_id"), F.greatest(*PAIR).alias("dst_id")))
-
-
-def _merge_targets(links: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
-    """For each linked ``id`` its ``root``: two steps to the lowest-ranking of a node and its neighbours."""
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in PAIR))
-    lowest = _both_ways(links).groupBy(F.col("src_id").alias("id")).agg(F.min(lower_end)["id"].alias("step"))
-    steps = scratch.materialize(lowest)
-    return salted_join(steps, steps.toDF("step", "root"), ["step"]).select("id", "root")
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """For each linked ``id`` the ``root`` that it merges into."""
+    ranked = links.selectExpr(*PAIR, *(f"xxhash64({seed}, {end}) AS {end}_rank" for end in PAIR))
+    offers = ranked.mapInArrow(lambda batches: map(_lowest_within_batch, batches), "id string, root string, rank long")
+    return offers.groupBy("id").agg(F.expr("min(struct(rank, root)).root AS root"))
+
+
+def _lowest_within_batch(links: pa.RecordBatch) -> pa.RecordBatch:
+    """For each node of the batch, the lowest-ranking node that the batch's own links connect it to."""
+    ends = pa.concat_arrays(links.columns[:2]).dictionary_encode()
+    rank = np.empty(len(ends.dictionary), np.int64)
+    rank[ends.indices] = np.concatenate(links.columns[2:])
+    by_rank = np.argsort(rank)
+    joined, lowest = np.argsort(by_rank)[ends.indices].reshape(2, -1), np.arange(len(rank))
+    while (joined[0] != joined[1]).any():
+        np.minimum.at(lowest, joined.max(axis=0), joined.min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        joined = lowest[joined]
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch({"id": nodes, "root": nodes.take(lowest), "rank": rank[by_rank[lowest]]})
 
 
 def _flows(links: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:

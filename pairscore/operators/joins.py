@@ -83,13 +83,15 @@ def _slice(
     to_deal: DataFrame, to_copy: DataFrame, on: Sequence[str], keys_of: DataFrame, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add the column ``name``: one slice of its key for each row ``to_deal``, every slice for each row ``to_copy``."""
+    if any(to_deal.schema[column].dataType != to_copy.schema[column].dataType for column in on):
+        raise TypeError(f"{', '.join(on)} must have the same types on both sides, or equal keys would hash apart.")
     key = f"xxhash64({', '.join(on)})"
     sliced_keys = F.broadcast(_sliced_keys(keys_of.selectExpr(f"{key} AS _key")))
     is_sliced = F.expr(f"{key} = _key")
 
     # The partition number parts identical rows. Unlike a random number, it is the same in a retried task.
     content = ", ".join(_plain_columns(to_deal))
-    own_slice = f"coalesce(pmod(bigint(hash({content})) + spark_partition_id(), _slices), 0)"
+    own_slice = f"coalesce((pmod(hash({content}), _slices) + spark_partition_id()) % _slices, 0)"
     every_slice = "explode(sequence(0, coalesce(_slices - 1, 0)))"
     return tuple(
         side.join(sliced_keys, is_sliced, "left").selectExpr("* EXCEPT (_key, _slices)", f"{slices} AS {name}")

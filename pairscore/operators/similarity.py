@@ -48,7 +48,7 @@ def similar_pairs(prepared: DataFrame, threshold: float = 0.97, recall: float =
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1).")
     with Scratch(prepared.sparkSession, "similar") as scratch:
-        digest = "sha1(to_json(struct(slots, transform(values, value -> xxhash64(value)))))"
+        digest = "concat_ws('-', hex(xxhash64(slots, values)), hex(xxhash64(values, slots)))"
         abstracts = scratch.materialize(_unit_vectors(prepared).selectExpr("*", f"{digest} AS text"))
         distinct = abstracts.selectExpr("text AS id", "slots", "values").dropDuplicates(["id"])
         texts = scratch.materialize(_with_bands(distinct, abstracts.count(), threshold, recall))
@@ -61,8 +61,9 @@ def similar_pairs(prepared: DataFrame, threshold: float = 0.97, recall: float =
 
         copied = abstracts.groupBy("text").count().where("count > 1").selectExpr("text", "text", "1D")
         alike = scratch.materialize(_cosines(candidates, texts).where(F.col("cosine") >= threshold).union(copied))
-        owners = scratch.materialize(papers_named_by(alike, abstracts.selectExpr("text AS id", "id AS owner")).distinct())
-        one_end = scratch.materialize(grid_join(alike, owners.toDF("src_id", "one"), ["src_id"]).drop("src_id"))
+        owners = abstracts.selectExpr("text AS id", "id AS owner")
+        owners = scratch.materialize(papers_named_by(alike, owners).distinct())
+        one_end = salted_join(owners.toDF("src_id", "one"), alike, ["src_id"]).drop("src_id")
         both_ends = grid_join(one_end, owners.toDF("dst_id", "other"), ["dst_id"]).where("one != other")
         pairs = both_ends.groupBy(F.expr("least(one, other) AS id_a"), F.expr("greatest(one, other) AS id_b"))
         return materialize(pairs.agg(F.expr("max(cosine) AS cosine")), "similar-pairs")

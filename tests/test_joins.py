@@ -42,6 +42,11 @@ def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(rows, lookup):
         salted_join(rows, lookup, ["key"], "full")
 
 
+def test_keys_of_different_types_are_refused_rather_than_lost(spark, without_broadcasts):
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(spark.range(5), spark.range(5).selectExpr("int(id) AS id"), ["id"])
+
+
 @pytest.mark.parametrize("content", ["id", "0"], ids=["distinct rows", "identical rows"])
 def test_one_key_with_all_rows_is_spread(spark, without_broadcasts, without_coalescing, lookup, content):
     one_key = spark.range(0, 64_000, numPartitions=32).selectExpr("if(id < 0, '', 'hot') AS key", f"{content} AS content")
