@@ -21,7 +21,9 @@ def tokens(text: str, stop_words: Sequence[str] = ()) -> Column:
     of nothing but white space gives none. Punctuation stays part of its token.
     """
     body = f"trim(TRAILING {sql_string(WHITE_SPACE)} FROM {text})"
-    pieces = rf"if({body} = '' AND {text} != '', array(), split(lower({body}), r'\s'))"
+    # Under the default collation, lower follows the JVM's locale.
+    lowered = f"lower({body} COLLATE UNICODE) COLLATE UTF8_BINARY"
+    pieces = rf"if({body} = '' AND {text} != '', array(), split({lowered}, r'\s'))"
     if not stop_words:
         return F.expr(pieces)
     return F.expr(f"filter({pieces}, token -> token NOT IN ({', '.join(map(sql_string, stop_words))}))")

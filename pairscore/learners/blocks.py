@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pairscore.functions import vectors
 from pairscore.operators.features import PAIR_FEATURES
+from pairscore.operators.joins import shuffle_partitions
 from pairscore.tasks import SparseRows, list_per_row
 
 FIRST_TEXT_SLOT = len(PAIR_FEATURES)
@@ -64,7 +65,9 @@ class Blocks:
         self.spark = examples.sparkSession
         self.examples = examples.count()
         self.width = vectors.width(examples, "features")
-        self.partitions = max(1, min(examples.rdd.getNumPartitions(), math.ceil(self.examples / MIN_TASK_ROWS)))
+        # Every partition sends a summary of the model's size in every pass, so there are no more than is useful.
+        useful = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
+        self.partitions = max(1, min(useful, examples.rdd.getNumPartitions(), math.ceil(self.examples / MIN_TASK_ROWS)))
         columns = examples.select(*_vector_columns(), F.expr("double(label)"), *more)
         columns = columns.toDF(*(f"input_{at}" for at in range(len(more) + 3)))
         self._table = columns.coalesce(self.partitions).mapInArrow(pack_batches, "block binary")

@@ -49,6 +49,10 @@ def example_key(examples: DataFrame) -> Column:
     return F.xxhash64(*examples.columns)
 
 
+def _pack(block: Block, labels: np.ndarray, keys: np.ndarray) -> tuple:
+    return tuple(block.parts), block.part_of, labels, keys
+
+
 def unpack(packed: Iterator[tuple]) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
     """Each of a grower's cached blocks with its labels and its examples' keys."""
     for parts, part_of, labels, keys in packed:
@@ -60,7 +64,7 @@ def tree_grower(train: DataFrame, max_bins: int) -> Iterator["Grower"]:
     """Cache and bin the examples once, for any number of calls to ``Grower.grow``."""
     if not 2 <= max_bins <= MAX_BINS:
         raise ValueError(f"max_bins must lie from 2 to {MAX_BINS}, not {max_bins}.")
-    with Blocks(train, lambda block, *others: (tuple(block.parts), block.part_of, *others), example_key(train)) as blocks:
+    with Blocks(train, _pack, example_key(train)) as blocks:
         yield Grower(blocks, _find_cuts(blocks, max_bins))
 
 
@@ -89,8 +93,10 @@ class Grower(NamedTuple):
                 yield pa.record_batch({"tree": np.arange(lesson.trees), "weight": weights.sum(axis=1), "total": total})
 
         per_tree = self.blocks.summarize(root_sums, "tree long, weight double, total double").groupBy("tree")
-        _, weight, total = per_tree.sum("weight", "total").toArrow().sort_by("tree").columns
-        return Nodes.leaves(weight.to_numpy(), total.to_numpy())
+        roots = Nodes.leaves(np.zeros(lesson.trees), np.zeros(lesson.trees))
+        for tree, weight, total in per_tree.sum("weight", "total").collect():
+            roots.weight[tree], roots.total[tree] = weight, total
+        return roots
 
     def _best_splits(self, lesson: Lesson, nodes: Nodes, first_open: int, depth: int) -> pa.Table:
         """The best cut of each node from ``first_open`` on that has one, with the sums to its right."""
@@ -123,8 +129,9 @@ def _find_cuts(blocks: Blocks, max_bins: int) -> Cuts:
             uses = np.repeat(np.bincount(part_of.ravel()), parts.lengths)
             yield pa.record_batch({"slot": parts.slots, "value": parts.values, "uses": uses})
 
+    values = blocks.summarize(entries, "slot int, value double, uses long")
     # Values within 0.3% of each other count as one, which bounds the rows per slot in the windows below.
-    alike = blocks.summarize(entries, "slot int, value double, uses long").groupBy("slot", F.expr("ceil(log2(value) * 256)"))
+    alike = values.groupBy("slot", F.expr("ceil(log2(value) * 256)"))
     levels = alike.agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("sum(uses) AS uses"))
     rising, whole = "OVER (PARTITION BY slot ORDER BY low)", "OVER (PARTITION BY slot)"
     equal_share = f"floor((sum(uses) {rising} - uses) / sum(uses) {whole} * {max_bins - 1})"

@@ -70,7 +70,8 @@ def coarse_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     # An unrolled binary search for the number of cuts that the score reaches.
     placed = lookup_join(scored.selectExpr(*by, "score", "label", "0 AS reached"), cuts, by, "left")
     for step in (2**power for power in reversed(range(COARSE_CUTS.bit_length()))):
-        placed = placed.withColumn("reached", F.expr(f"reached + if(get(cuts, reached + {step - 1}) <= score, {step}, 0)"))
+        further = f"reached + {step}"
+        placed = placed.withColumn("reached", F.expr(f"if(get(cuts, {further} - 1) <= score, {further}, reached)"))
 
     points = placed.groupBy(*by, "reached", F.expr("score <=> get(cuts, reached - 1) AS on_cut"))
     counted = points.agg(F.expr("min(score) AS threshold"), *_label_counts("1")).drop("reached", "on_cut")

@@ -36,10 +36,9 @@ def neighbour_features(pairs: DataFrame, citations: DataFrame) -> DataFrame:
     sized = attach_endpoints(distinct_links(pairs), degrees, how="left").fillna(0)
     sized = materialize(sized.toDF(*PAIR, "src_degree", "dst_degree"), "pair-degrees")
 
-    from_source = F.col("src_degree") <= F.col("dst_degree")
-    near, far = (F.when(from_source, F.col(this)).otherwise(F.col(other)) for this, other in (PAIR, PAIR[::-1]))
-    ends = sized.select(*PAIR, near.alias("id"), far.alias("far"))
-    wedges = salted_join(ends, neighbours, ["id"]).where(F.col("via") != F.col("far"))
+    fewer = "src_degree <= dst_degree"
+    ends = sized.selectExpr(*PAIR, f"if({fewer}, src_id, dst_id) AS id", f"if({fewer}, dst_id, src_id) AS far")
+    wedges = grid_join(ends, neighbours, ["id"]).where("via != far")
     closed = wedges.join(neighbours.toDF("far", "via"), ["far", "via"], "left_semi").select(*PAIR, "via")
     weighed = salted_join(closed, degrees.toDF("via", "degree"), ["via"], keys_of=neighbours)
     shared = weighed.groupBy(*PAIR).agg(

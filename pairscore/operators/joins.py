@@ -42,6 +42,9 @@ def salted_join(
     once per slice. A ``lookup`` that fits a broadcast needs none of that. ``how`` is ``inner``,
     ``left``, ``left_semi`` or ``left_anti``. The keys are counted in ``keys_of``, if given: a cheaper
     table with about the same keys as ``rows``.
+
+    Both sides come straight from a shuffle, so adaptive execution can still split a key that is frequent
+    in ``lookup``. Where such keys are the rule, use ``grid_join``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows.")
@@ -73,7 +76,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if not on:
         only = (head.to_pylist() or [{}])[0]
-        return rows.withColumns({field.name: F.lit(only.get(field.name)).cast(field.dataType) for field in lookup.schema})
+        return rows.withColumns({name: F.lit(only.get(name)).cast(kind) for name, kind in lookup.dtypes})
     if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(on), how)
     return salted_join(rows, materialize(lookup, "lookup"), on, how)

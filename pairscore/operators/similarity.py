@@ -116,7 +116,8 @@ def _unit_vectors(prepared: DataFrame) -> DataFrame:
     # A generator keeps the filter from being pushed below it, where it would prepare every paper again.
     measured = prepared.where("id IS NOT NULL").select("id", "tf_idf", F.explode(F.array(length)).alias("length"))
     unpacked = measured.withColumns({"slots": vectors.slots("tf_idf"), "values": vectors.values("tf_idf")})
-    return unpacked.where("length > 0").selectExpr("id", "slots", "transform(values, value -> value / length) AS values")
+    scaled = "transform(values, value -> value / length) AS values"
+    return unpacked.where("length > 0").selectExpr("id", "slots", scaled)
 
 
 def _cosines(pairs: DataFrame, unit_vectors: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from pairscore.operators.text import BUCKETS, TextWeights, clean, count_buckets,
 from pairscore.sources.lines import CANDIDATE_PAIRS, LABELED_PAIRS, TRUTH_EDGES, read_pairs, read_papers
 from pairscore.sources.scratch import write_table
 
+# Neighbouring examples repeat whole vectors, which compress better and faster without a dictionary.
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+
 
 class DeliveryFiles(NamedTuple):
     """The paths of the four headerless text files. Each may be a file, a folder or a glob."""
@@ -37,7 +40,7 @@ class Examples(NamedTuple):
 
     @property
     def test(self) -> DataFrame:
-        """The examples to judge by."""
+        """The examples to evaluate on."""
         return self.both.where("example_set = 'test'").drop("example_set")
 
 
@@ -69,7 +72,8 @@ def store_examples(
 ) -> Examples:
     """Turn ``both_example_sets`` into a new table of examples, with a partition for each set."""
     with weighed_profiles(papers, stop_words, buckets) as (weights, profiles):
-        return Examples(write_table(assemble_features(pairs, profiles), path, partition_by=["example_set"]), weights)
+        examples = assemble_features(pairs, profiles)
+        return Examples(write_table(examples, path, ["example_set"], **_PLAIN_ENCODING), weights)
 
 
 def examples_from_files(

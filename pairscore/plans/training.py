@@ -23,7 +23,7 @@ _SHAPE_COLUMNS = {"hidden_layers": pa.string(), "search_order": pa.int32(), "cho
 
 
 class Outcome(NamedTuple):
-    """The written predictions for the test examples, and the report on them."""
+    """The written test predictions, with the kind of ``model`` that made them, and the report on them."""
 
     predictions: DataFrame
     report: DataFrame
@@ -39,11 +39,11 @@ def predict(learner: Learner, train: DataFrame, test: DataFrame) -> DataFrame:
 def evaluate(learner: Learner, train: DataFrame, test: DataFrame, predictions_path: str) -> Outcome:
     """Fit once. The report has one row, or none without training or test examples.
 
-    Margins are not chances, so a support vector machine is judged by its decisions.
+    Margins are not chances, so a support vector machine is measured by its decisions.
     """
-    predictions = write_table(predict(learner, train, test), predictions_path)
-    judge = hard_label_report if isinstance(learner, LinearSvm) else probabilistic_report
-    return Outcome(predictions, judge(predictions, []))
+    predictions = _store(predict(learner, train, test), learner, predictions_path)
+    report = hard_label_report if isinstance(learner, LinearSvm) else probabilistic_report
+    return Outcome(predictions, report(predictions, ["model"]).drop("model"))
 
 
 def evaluate_depths(search: DepthSearch, train: DataFrame, test: DataFrame, predictions_path: str) -> Outcome:
@@ -51,17 +51,17 @@ def evaluate_depths(search: DepthSearch, train: DataFrame, test: DataFrame, pred
     cv_scores, chosen, predictions = {}, None, _no_predictions(test)
     if not train.isEmpty():
         cv_scores, chosen, model = search.search(train)
-        predictions = model.transform(test).select(*PREDICTION_COLUMNS)
-    predictions = write_table(predictions, predictions_path)
+        predictions = model.transform(test)
+    predictions = _store(predictions, search.learner, predictions_path)
 
-    judged = probabilistic_report(predictions, []).toArrow()
-    measures = (judged.to_pylist() or [{"examples": 0, "positives": 0}])[0]
+    measured = probabilistic_report(predictions, ["model"]).drop("model").toArrow()
+    measures = (measured.to_pylist() or [{"examples": 0, "positives": 0}])[0]
     sizes = {name: measures[name] for name in ("examples", "positives")}
     rows = [
         {"max_depth": depth, "cv_score": score, "chosen": depth == chosen, **(measures if depth == chosen else sizes)}
         for depth, score in cv_scores.items()
     ]
-    return Outcome(predictions, _search_report(test.sparkSession, rows, _DEPTH_COLUMNS, judged.schema))
+    return Outcome(predictions, _search_report(test.sparkSession, rows, _DEPTH_COLUMNS, measured.schema))
 
 
 def evaluate_shapes(
@@ -77,17 +77,17 @@ def evaluate_shapes(
     with Scratch(spark, "shape-scores") as scratch:
         every_score = F.posexplode(network_scores(models)).alias("shape", "score")
         scored = scratch.materialize((test if validation is None else validation).select("label", every_score))
-        judged = probabilistic_report(scored, ["shape"]).toArrow().sort_by("shape").drop_columns("shape")
+        measured = probabilistic_report(scored, ["shape"]).toArrow().sort_by("shape").drop_columns("shape")
 
-    accuracies = judged["accuracy"].to_pylist()
+    accuracies = measured["accuracy"].to_pylist()
     winner = accuracies.index(max(accuracies)) if accuracies else None
     predictions = _no_predictions(test) if winner is None else models[winner].transform(test)
     rows = [
         {"hidden_layers": "-".join(map(str, shape)), "search_order": at + 1, "chosen": at == winner, **measures}
-        for at, (shape, measures) in enumerate(zip(shapes, judged.to_pylist()))
+        for at, (shape, measures) in enumerate(zip(shapes, measured.to_pylist()))
     ]
-    report = _search_report(spark, rows, _SHAPE_COLUMNS, judged.schema)
-    return Outcome(write_table(predictions.select(*PREDICTION_COLUMNS), predictions_path), report)
+    report = _search_report(spark, rows, _SHAPE_COLUMNS, measured.schema)
+    return Outcome(_store(predictions, search.learner, predictions_path), report)
 
 
 def compare_learners(learners: Mapping[str, Learner], train: DataFrame, test: DataFrame, output: str) -> DataFrame:
@@ -97,16 +97,21 @@ def compare_learners(learners: Mapping[str, Learner], train: DataFrame, test: Da
     """
     measures = ("examples", "positives", "tp", "fp", "tn", "fn", "f1_pos", "accuracy", "roc_area")
 
-    def judged(name: str) -> pa.Table:
+    def measured(name: str) -> pa.Table:
         report = evaluate(learners[name], train, test, f"{output}/{name}").report
         return report.select(F.lit(name).alias("learner"), *measures).toArrow()
 
     spark = test.sparkSession
-    reports = pa.concat_tables(side_by_side(spark, (partial(judged, name) for name in learners)), promote_options="default")
-    ranked = reports.sort_by([("f1_pos", "descending"), ("learner", "ascending")])
+    reports = side_by_side(spark, [partial(measured, name) for name in learners])
+    best_first = [("f1_pos", "descending"), ("learner", "ascending")]
+    ranked = pa.concat_tables(reports, promote_options="default").sort_by(best_first)
     return spark.createDataFrame(ranked.add_column(1, "place", pa.array(range(1, ranked.num_rows + 1), pa.int32())))
 
 
+def _store(predictions: DataFrame, learner: Learner, path: str) -> DataFrame:
+    return write_table(predictions.select(F.lit(type(learner).__name__).alias("model"), *PREDICTION_COLUMNS), path)
+
+
 def _search_report(spark: SparkSession, rows: list[dict], leading: dict, measures: pa.Schema) -> DataFrame:
     schema = pa.schema({**leading, **dict(zip(measures.names, measures.types))})
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1)

@@ -56,18 +56,19 @@ running AS (
     JOIN areas USING (run_name)
 )"""
 
+# Parquet statistics leave out NaN, so DuckDB may skip a range test that only NaN would fail.
 _SCORED = """
 scored AS (
     SELECT run_name, src_id, dst_id, label, probability[2] AS score FROM model_scores
+), valid AS (
+    SELECT * FROM scored WHERE score BETWEEN 0 AND 1 AND NOT isnan(score)
 ), judged AS (
-    SELECT * FROM scored WHERE score BETWEEN 0 AND 1 AND label IN (0, 1)
+    SELECT * FROM valid WHERE label IN (0, 1)
 )"""
 
 POSITIVE_CLASS_SCORE_SQL = f"WITH {_SCORED} SELECT * FROM scored"
 
-APPLY_THRESHOLD_SQL = f"""
-WITH {_SCORED} SELECT *, (score >= 0.5)::DOUBLE AS decision FROM scored WHERE score BETWEEN 0 AND 1
-"""
+APPLY_THRESHOLD_SQL = f"WITH {_SCORED} SELECT *, (score >= 0.5)::DOUBLE AS decision FROM valid"
 
 METRICS_AT_THRESHOLD_SQL = f"""
 WITH {_SCORED}
@@ -116,13 +117,10 @@ SELECT run_name, journal, {confusion("predicted")}, {ACCURACY} FROM decided GROU
 
 TOP_CITATIONS_PER_PAPER_SQL = f"""
 WITH {_SCORED}, distinct_pairs AS (
-    SELECT run_name, src_id, dst_id, max(score) AS score
-    FROM scored
-    WHERE score BETWEEN 0 AND 1 AND src_id <> dst_id
-    GROUP BY ALL
+    SELECT run_name, src_id, dst_id, max(score) AS score FROM valid WHERE src_id <> dst_id GROUP BY ALL
 )
-SELECT run_name, src_id, row_number() OVER (PARTITION BY run_name, src_id ORDER BY score DESC, dst_id)::INTEGER AS place,
-       dst_id, score
+SELECT run_name, src_id,
+       row_number() OVER (PARTITION BY run_name, src_id ORDER BY score DESC, dst_id)::INTEGER AS place, dst_id, score
 FROM distinct_pairs
 QUALIFY place <= 5
 """

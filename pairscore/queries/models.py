@@ -11,7 +11,7 @@ from pairscore.plans.preparation import weighed_profiles
 from pairscore.plans.scoring import Scorer, score_candidates
 from pairscore.queries.features import stored_examples
 from pairscore.sources.lines import CANDIDATE_PAIRS, parse_identified_papers
-from pairscore.sources.scratch import new_folder, write_table
+from pairscore.sources.scratch import Scratch, new_folder, write_table
 from pairscore.sources.tables import Tables
 
 
@@ -82,8 +82,9 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Tables(spark, folder)
     papers, stop_words = tables.read_texts("papers"), tables.stop_words()
-    scorer = Scorer.fit(papers, tables.read("train_pairs"), stop_words, RandomForest())
-    slots = spark.createDataFrame(scorer.model.importances(len(PAIR_FEATURES) + scorer.weights.buckets))
+    with weighed_profiles(papers, stop_words) as (weights, profiles), Scratch(spark, "examples") as scratch:
+        forest = RandomForest().fit(scratch.materialize(assemble_features(tables.read("train_pairs"), profiles)))
+    slots = spark.createDataFrame(forest.importances(len(PAIR_FEATURES) + weights.buckets))
 
     bucket = F.col("slot") - len(PAIR_FEATURES)
     feature = F.coalesce(F.get(F.lit(list(PAIR_FEATURES)), "slot"), F.format_string("abstract_bucket_%d", bucket))

@@ -35,7 +35,7 @@ def hard_runs(spark):
         "rare": (chance, (abs(signal - 3.2) < 0.15) * 1.0),
         "no_positives": (chance, 0 * label),
     }
-    tables = [pa.table({"run": [run] * len(signal), "score": score, "label": label}) for run, (score, label) in runs.items()]
+    tables = [pa.table([[run] * len(signal), *columns], ["run", "score", "label"]) for run, columns in runs.items()]
     return spark.createDataFrame(pa.concat_tables(tables))
 
 
@@ -53,8 +53,8 @@ def test_of_thresholds_with_equal_f1_the_highest_wins(spark):
 
 def test_hard_labels_by_hand(spark):
     decided = scores(spark, [(1, 1)] * 3 + [(1, 0)] + [(0, 1)] * 2 + [(0, 0)] * 4).toDF("prediction", "label")
-    report = hard_label_report(decided, []).select("precision_pos", "precision_neg", "recall_neg", "roc_area", "pr_area")
-    assert_rows(report, [(0.75, 2 / 3, 0.8, 0.7, 0.7)])
+    measures = ["precision_pos", "precision_neg", "recall_neg", "roc_area", "pr_area"]
+    assert_rows(hard_label_report(decided, []).select(*measures), [(0.75, 2 / 3, 0.8, 0.7, 0.7)])
     assert hard_label_report(decided.limit(0), []).isEmpty()
 
 

@@ -85,7 +85,12 @@ def test_the_trial_run_keeps_about_a_hundredth_of_the_pairs(spark, medium_graph,
 
 @pytest.mark.parametrize(
     "query",
-    [jobs.citation_job_linear_svm, jobs.citation_job_tuned_tree, jobs.citation_job_mlp_search, models.compare_classifiers],
+    [
+        jobs.citation_job_linear_svm,
+        jobs.citation_job_tuned_tree,
+        jobs.citation_job_mlp_search,
+        models.compare_classifiers,
+    ],
 )
 def test_nothing_to_learn_from_gives_an_empty_report(spark, empty_graph, query):
     assert query(spark, empty_graph).isEmpty()
@@ -141,6 +146,11 @@ def test_pair_features_matter_more_to_a_forest_than_single_buckets(spark, medium
     assert max(rows, key=lambda row: row.importance).slot < 5
 
 
+def test_a_forest_without_examples_splits_on_nothing(spark, empty_graph):
+    slots = models.forest_feature_importance(spark, empty_graph)
+    assert_rows(slots.groupBy("splits", "importance").count(), [(0, 0.0, 10_005)])
+
+
 def test_the_command_line_predicts_trains_and_scores(spark, files, tmp_path, capsys):
     papers, train, test = ["--papers", files.papers], ["--train", files.train], ["--test", files.test]
     learner = ["--learner", "decision_tree"]
@@ -148,7 +158,7 @@ def test_the_command_line_predicts_trains_and_scores(spark, files, tmp_path, cap
     assert "roc_area" in capsys.readouterr().out
     cli.main(["train", *papers, *train, *learner, "--output", f"{tmp_path}/saved"])
     cli.main(["score", *papers, *test, "--model", f"{tmp_path}/saved", "--output", f"{tmp_path}/later"])
-    in_one_go = spark.read.parquet(f"{tmp_path}/job/predictions").drop("label")
+    in_one_go = spark.read.parquet(f"{tmp_path}/job/predictions").drop("model", "label")
     assert_same_table(spark.read.parquet(f"{tmp_path}/later/scores"), in_one_go)
 
 

@@ -21,7 +21,8 @@ def lookup(spark):
 
 def largest_share(table):
     """The share of the rows that the busiest task gets."""
-    sizes = [row["count"] for row in table.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    per_task = table.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [row["count"] for row in per_task.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -49,7 +50,8 @@ def test_keys_of_different_types_are_refused_rather_than_lost(spark, without_bro
 
 @pytest.mark.parametrize("content", ["id", "0"], ids=["distinct rows", "identical rows"])
 def test_one_key_with_all_rows_is_spread(spark, without_broadcasts, without_coalescing, lookup, content):
-    one_key = spark.range(0, 64_000, numPartitions=32).selectExpr("if(id < 0, '', 'hot') AS key", f"{content} AS content")
+    numbers = spark.range(0, 64_000, numPartitions=32)
+    one_key = numbers.selectExpr("if(id < 0, '', 'hot') AS key", f"{content} AS content")
     assert largest_share(one_key.join(lookup, "key")) == 1
     assert largest_share(salted_join(one_key, lookup, ["key"])) < 0.5
 

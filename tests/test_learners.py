@@ -231,7 +231,8 @@ def test_network_gradients_equal_finite_differences(monkeypatch, train, data, fa
         assert cached.partitions > 2
         answers = networks._losses_and_gradients(cached, sizes, points)
     for layers, point, (mean_loss, gradient) in zip(sizes, points.values(), answers.values()):
-        slopes = [(loss(layers, point + step) - loss(layers, point - step)) / 2e-6 for step in 1e-6 * np.eye(len(point))]
+        steps = 1e-6 * np.eye(len(point))
+        slopes = [(loss(layers, point + step) - loss(layers, point - step)) / 2e-6 for step in steps]
         assert mean_loss == pytest.approx(loss(layers, point), rel=1e-5)
         np.testing.assert_allclose(gradient, slopes, atol=1e-6)
         np.testing.assert_allclose(scores_of(networks.NetworkModel(layers, point), train), chances(layers, point))
