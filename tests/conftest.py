@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,11 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On tiny tables, building plans and compiling them is most of the work.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         # Far from UTC, so that a result which wrongly follows the session's zone shows.
         .config("spark.sql.session.timeZone", "Asia/Tokyo")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -35,6 +40,35 @@ def without_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture(scope="session")
+def run_together(spark):
+    """Run queries on a folder, a few at a time, and give each one's result as a finished future."""
+
+    def run(queries, folder):
+        with ThreadPoolExecutor(4) as pool:
+            return {query: pool.submit(lambda query: query(spark, folder).toArrow(), query) for query in queries}
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def results_by_test():
+    return {}
+
+
+@pytest.fixture
+def result_on(request, query, run_together, results_by_test):
+    """The result of the test's ``query`` on a folder. Its first case runs the queries of all selected cases."""
+
+    def result(folder):
+        if request.function not in results_by_test:
+            cases = [case for case in request.session.items if case.function is request.function]
+            results_by_test[request.function] = run_together([case.callspec.params["query"] for case in cases], folder)
+        return results_by_test[request.function][query].result()
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def small_graph():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

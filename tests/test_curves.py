@@ -8,6 +8,7 @@ from pairscore.operators import joins
 from pairscore.operators.curves import coarse_curve, exact_curve, summarize, with_point_measures
 from pairscore.operators.reports import apply_best_threshold, hard_label_report, probabilistic_report, with_score
 from pairscore.queries import evaluation
+from pairscore.sources.scratch import materialize
 from tests.comparing import assert_rows
 
 RUN = ["run"]
@@ -36,7 +37,7 @@ def hard_runs(spark):
         "no_positives": (chance, 0 * label),
     }
     tables = [pa.table([[run] * len(signal), *columns], ["run", "score", "label"]) for run, columns in runs.items()]
-    return spark.createDataFrame(pa.concat_tables(tables))
+    return materialize(spark.createDataFrame(pa.concat_tables(tables)), "test-scores")
 
 
 def test_tied_scores_form_one_point(spark):

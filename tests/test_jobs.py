@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Row
 
 from pairscore import cli
 from pairscore.learners import LEARNERS, Network, ShapeSearch
@@ -28,6 +29,24 @@ def sizes(medium_graph):
     return report.select(["train_examples", "examples", "positives"]).to_pylist()[0]
 
 
+@pytest.fixture(scope="module")
+def rows_from(run_together, medium_graph):
+    """The rows of a query on the medium graph, where there are enough examples to learn from."""
+    queries = [
+        jobs.citation_job_mlp_search,
+        models.compare_classifiers,
+        jobs.citation_job_tuned_forest,
+        jobs.citation_job_tuned_tree,
+        jobs.citation_job_logistic,
+        jobs.citation_job_linear_svm,
+        jobs.citation_job_boosted_trees,
+        jobs.citation_job_sampled,
+        models.forest_feature_importance,
+    ]
+    results = run_together(queries, medium_graph)
+    return lambda query: [Row(**fields) for fields in results[query].result().to_pylist()]
+
+
 def assert_consistent(row):
     assert row.tp + row.fn == row.positives
     assert row.tp + row.fp + row.tn + row.fn == row.examples
@@ -38,16 +57,16 @@ def assert_consistent(row):
     ("job", "roc_area"),
     [(jobs.citation_job_logistic, 0.75), (jobs.citation_job_linear_svm, 0.6), (jobs.citation_job_boosted_trees, 0.75)],
 )
-def test_a_single_fit_predicts_the_held_out_citations(spark, medium_graph, sizes, job, roc_area):
-    (row,) = job(spark, medium_graph).collect()
+def test_a_single_fit_predicts_the_held_out_citations(rows_from, sizes, job, roc_area):
+    (row,) = rows_from(job)
     assert row.asDict().items() >= sizes.items()
     assert_consistent(row)
     assert row.roc_area > roc_area
 
 
 @pytest.mark.parametrize("job", [jobs.citation_job_tuned_tree, jobs.citation_job_tuned_forest])
-def test_a_depth_search_reports_every_depth_and_judges_the_best(spark, medium_graph, sizes, job):
-    rows = sorted(job(spark, medium_graph).collect())
+def test_a_depth_search_reports_every_depth_and_judges_the_best(rows_from, sizes, job):
+    rows = sorted(rows_from(job))
     best = max(rows, key=lambda row: row.cv_score)
     assert [row.max_depth for row in rows] == [5, 10, 15, 20]
     for row in rows:
@@ -57,8 +76,8 @@ def test_a_depth_search_reports_every_depth_and_judges_the_best(spark, medium_gr
     assert best.roc_area > 0.75
 
 
-def test_the_shape_search_judges_every_shape_and_picks_the_most_accurate(spark, medium_graph, sizes):
-    rows = jobs.citation_job_mlp_search(spark, medium_graph).orderBy("search_order").collect()
+def test_the_shape_search_judges_every_shape_and_picks_the_most_accurate(rows_from, sizes):
+    rows = sorted(rows_from(jobs.citation_job_mlp_search), key=lambda row: row.search_order)
     best = max(rows, key=lambda row: row.accuracy)
     assert [row.search_order for row in rows] == list(range(1, 35))
     assert [rows[at].hidden_layers for at in (0, 3, 4, 33)] == ["4", "16", "4-4", "16-16-16"]
@@ -77,8 +96,8 @@ def test_shapes_can_be_chosen_on_a_table_of_their_own(spark, files, tmp_path):
     assert outcome.predictions.count() == examples.test.count()
 
 
-def test_the_trial_run_keeps_about_a_hundredth_of_the_pairs(spark, medium_graph, sizes):
-    rows = jobs.citation_job_sampled(spark, medium_graph).collect()
+def test_the_trial_run_keeps_about_a_hundredth_of_the_pairs(rows_from, sizes):
+    rows = rows_from(jobs.citation_job_sampled)
     assert sorted(row.chosen for row in rows) == [False, False, False, True]
     assert 0.002 < rows[0].train_examples / sizes["train_examples"] < 0.04
 
@@ -92,8 +111,8 @@ def test_the_trial_run_keeps_about_a_hundredth_of_the_pairs(spark, medium_graph,
         models.compare_classifiers,
     ],
 )
-def test_nothing_to_learn_from_gives_an_empty_report(spark, empty_graph, query):
-    assert query(spark, empty_graph).isEmpty()
+def test_nothing_to_learn_from_gives_an_empty_report(result_on, empty_graph):
+    assert result_on(empty_graph).num_rows == 0
 
 
 def test_the_report_describes_the_written_predictions_and_the_truth_changes_only_labels(spark, files, tmp_path):
@@ -115,8 +134,8 @@ def test_a_job_refuses_an_unknown_learner_and_an_output_in_use(spark, files, tmp
         run_citation_job(spark, files, str(tmp_path), "naive_bayes")
 
 
-def test_all_learners_beat_chance_and_are_ranked_by_f1(spark, medium_graph):
-    rows = models.compare_classifiers(spark, medium_graph).orderBy("place").collect()
+def test_all_learners_beat_chance_and_are_ranked_by_f1(rows_from):
+    rows = sorted(rows_from(models.compare_classifiers), key=lambda row: row.place)
     assert [row.place for row in rows] == list(range(1, 8))
     assert {row.learner for row in rows} == set(LEARNERS)
     assert rows == sorted(rows, key=lambda row: (-row.f1_pos, row.learner))
@@ -125,19 +144,18 @@ def test_all_learners_beat_chance_and_are_ranked_by_f1(spark, medium_graph):
         assert row.roc_area > 0.7
 
 
-@pytest.mark.parametrize("learner", sorted(set(LEARNERS) - {"naive_bayes"}))
-def test_every_awkward_test_example_gets_one_score(spark, awkward_graph, learner):
-    scored = getattr(models, f"{learner}_scores")(spark, awkward_graph)
-    expected = run_sql(TEST_EXAMPLES_SQL, awkward_graph).select([*PAIR, "label"])
-    assert_same_table(scored.select(*PAIR, "label"), expected)
-    valid = "NOT isnan(score) AND (score > 0) = (prediction = 1)"
-    if learner != "linear_svm":
-        valid = "score BETWEEN 0 AND 1 AND (score > 0.5) = (prediction = 1)"
-    assert scored.where(valid).count() == expected.num_rows
+@pytest.mark.parametrize("query", [getattr(models, f"{learner}_scores") for learner in LEARNERS])
+def test_every_awkward_test_example_gets_one_score(result_on, awkward_graph, query):
+    scored = result_on(awkward_graph)
+    expected = run_sql(TEST_EXAMPLES_SQL, awkward_graph)
+    assert_same_table(scored.select([*PAIR, "label"]), expected.select([*PAIR, "label"]))
+    lowest, middle, highest = (-1e300, 0, 1e300) if query is models.linear_svm_scores else (0, 0.5, 1)
+    for score, prediction in rows_of(scored.select(["score", "prediction"])):
+        assert lowest <= score <= highest and prediction == (score > middle)
 
 
-def test_pair_features_matter_more_to_a_forest_than_single_buckets(spark, medium_graph):
-    rows = models.forest_feature_importance(spark, medium_graph).orderBy("slot").collect()
+def test_pair_features_matter_more_to_a_forest_than_single_buckets(rows_from):
+    rows = sorted(rows_from(models.forest_feature_importance))
     assert [row.slot for row in rows] == list(range(10_005))
     assert [rows[at].feature for at in (0, 4, 5)] == ["common_title_words", "same_journal", "abstract_bucket_0"]
     assert sum(row.importance for row in rows) == pytest.approx(1)

@@ -170,9 +170,7 @@ def test_the_trees_of_a_forest_differ_and_together_find_the_slots_that_matter(tr
     assert set(np.argsort(importance)[-3:]) == {0, 3, 9}
 
 
-@pytest.mark.parametrize("nodes_at_once", [tuning.MAX_NODES_AT_ONCE, 1], ids=["together", "fold by fold"])
-def test_the_depth_search_equals_separate_fits_per_fold_and_depth(monkeypatch, train, data, nodes_at_once):
-    monkeypatch.setattr(tuning, "MAX_NODES_AT_ONCE", nodes_at_once)
+def test_the_depth_search_equals_separate_fits_per_fold_and_depth(monkeypatch, train, data):
     search = DepthSearch(DecisionTree(), depths=(3, 1), folds=2)
     keys = np.array([key for _, key in sorted(train.select("number", splits.example_key(train)).collect())])
     fold_of, labels = tuning.fold_of(keys, search.folds, search.seed), data[1]
@@ -183,12 +181,15 @@ def test_the_depth_search_equals_separate_fits_per_fold_and_depth(monkeypatch, t
         return np.mean([right[(fold_of == fold) & (labels == label)].mean() for label in (0, 1)])
 
     expected = {depth: np.mean([held_out_score(depth, fold) for fold in range(2)]) for depth in (1, 3)}
-    choice = search.search(train)
-    assert choice.cv_scores == pytest.approx(expected)
-    assert choice.max_depth == max(expected, key=expected.get)
-    assert choice.model.to_table().drop_columns("tree_weight") == (
-        DecisionTree(max_depth=choice.max_depth).fit(train).to_table().drop_columns("tree_weight")
-    )
+    best = max(expected, key=expected.get)
+    refitted = DecisionTree(max_depth=best).fit(train).to_table().drop_columns("tree_weight")
+    together, fold_by_fold = tuning.MAX_NODES_AT_ONCE, 1
+    for nodes_at_once in (together, fold_by_fold):
+        monkeypatch.setattr(tuning, "MAX_NODES_AT_ONCE", nodes_at_once)
+        choice = search.search(train)
+        assert choice.cv_scores == pytest.approx(expected)
+        assert choice.max_depth == best
+        assert choice.model.to_table().drop_columns("tree_weight") == refitted
 
 
 def test_the_smallest_depth_wins_ties_and_the_model_is_cut_back_to_it(spark):
