@@ -71,11 +71,11 @@ def citation_rank(citations: DataFrame, damping: float = 0.85, tolerance: float
         links = scratch.materialize(distinct_links(citations))
         ends = links.selectExpr("posexplode(array(src_id, dst_id)) AS (side, id)").groupBy("id")
         degrees = scratch.materialize(ends.agg(F.expr("sum(side) AS cited_by"), F.expr("sum(1 - side) AS cites")))
-        flows = scratch.materialize(_flows(links, degrees, damping))
+        # Spark infers this filter for some steps only. With it spelled out, all share one shuffle of the flows.
+        flows = scratch.materialize(_flows(links, degrees, damping)).where("isnotnull(to_id) AND isnotnull(to_relay)")
 
         masses, change, total = degrees.selectExpr("id", "0 AS relay", "1D AS mass"), math.inf, None
         while change is not None and change > tolerance:
-            # The steps of one plan share a single shuffle of the flows.
             for _ in range(_STEPS_PER_TABLE):
                 masses = _pass_on(masses, flows)
             masses = scratch.materialize(masses)

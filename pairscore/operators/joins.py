@@ -1,4 +1,7 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+They read their input more than once, so it must give the same rows every time.
+"""
 
 from collections.abc import Sequence
 

@@ -120,11 +120,12 @@ unit_vectors AS MATERIALIZED (
 )"""
 
 PAIR_TEXT_COSINE_SQL = f"""
-WITH {TRAINING_STEPS}, {UNIT_VECTORS}, products AS (
+WITH {TRAINING_STEPS}, {UNIT_VECTORS}, citing AS MATERIALIZED (
+    SELECT row_from, row_to, bucket, unit
+    FROM (SELECT DISTINCT row_from, row_to FROM train_pairs_compared) JOIN unit_vectors ON row_no = row_from
+), products AS (
     SELECT row_from, row_to, sum(citing.unit * cited.unit) AS cosine
-    FROM (SELECT DISTINCT row_from, row_to FROM train_pairs_compared)
-    JOIN unit_vectors citing ON citing.row_no = row_from
-    JOIN unit_vectors cited ON cited.row_no = row_to AND cited.bucket = citing.bucket
+    FROM citing JOIN unit_vectors cited ON cited.row_no = row_to AND cited.bucket = citing.bucket
     GROUP BY ALL
 )
 SELECT src_id, dst_id, label, coalesce(cosine, 0) AS cosine

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pairscore.plans.scoring import Scorer
 from pairscore.queries import streams_sql
 from pairscore.sources.tables import Tables
-from pairscore.streaming import sinks
+from pairscore.streaming import counts, sinks
 from pairscore.streaming.counts import CurrentWeights, DailyConfusion
 from pairscore.streaming.deliveries import CandidateLabels, LatestPapers
 from pairscore.streaming.scoring import CandidateScores
@@ -93,6 +93,14 @@ def test_daily_confusion(spark, tmp_path):
     follow(spark, tmp_path, ["model_scores"], DailyConfusion, inputs, streams_sql.STREAM_DAILY_CONFUSION_SQL)
 
 
+def test_small_counts_get_few_state_stores_and_the_session_keeps_its_setting(spark, tmp_path, small_graph, monkeypatch):
+    monkeypatch.setattr(counts, "MAX_STATE_PARTITIONS", 2)
+    running = DailyConfusion(spark, str(tmp_path)).start(Tables(spark, small_graph).stream("model_scores"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    running.awaitTermination()
+    assert running.lastProgress.stateOperators[0].numShufflePartitions == 2
+
+
 def test_candidate_scores(spark, tmp_path):
     def inputs(tables):
         scorer = Scorer.fit(tables.read("papers"), tables.read("train_pairs"), graphs.STOP_WORDS)
