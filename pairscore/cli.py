@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 
 from pairscore.learners import ShapeSearch
 from pairscore.operators.sampling import SAMPLE_SEED
-from pairscore.operators.text import english_stop_words
+from pairscore.operators.text import BUCKETS, english_stop_words
 from pairscore.plans.citation_job import DEFAULT_LEARNER, JOB_LEARNERS, run_citation_job
-from pairscore.plans.preparation import DeliveryFiles
+from pairscore.plans.preparation import DeliveryFiles, InputOptions
 from pairscore.plans.scoring import Scorer, score_candidates
 from pairscore.sources.lines import CANDIDATE_PAIRS, LABELED_PAIRS, read_pairs, read_papers
 from pairscore.sources.tables import word_list
@@ -24,27 +24,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     files = DeliveryFiles(options.papers, options.train, options.test, options.truth)
-    outcome = run_citation_job(
-        spark,
-        files,
-        options.output,
-        options.learner,
-        _stop_words(spark, options),
-        options.sample_fraction,
-        options.sample_seed,
-        options.strict,
+    inputs = InputOptions(
+        stop_words=_stop_words(spark, options),
+        buckets=options.buckets,
+        sample_fraction=options.sample_fraction,
+        sample_seed=options.sample_seed,
+        strict=options.strict,
+        escape=options.escape,
     )
+    outcome = run_citation_job(spark, files, options.output, options.learner, inputs)
     outcome.report.show(100, truncate=False, vertical=True)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    papers = read_papers(spark, options.papers)
+    papers = read_papers(spark, options.papers, options.escape)
     pairs = read_pairs(spark, options.train, LABELED_PAIRS, f"{options.output}/quarantine", options.strict)
-    Scorer.fit(papers, pairs, _stop_words(spark, options), JOB_LEARNERS[options.learner]).save(spark, options.output)
+    scorer = Scorer.fit(papers, pairs, _stop_words(spark, options), JOB_LEARNERS[options.learner], options.buckets)
+    scorer.save(spark, options.output)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    papers = read_papers(spark, options.papers)
+    papers = read_papers(spark, options.papers, options.escape)
     pairs = read_pairs(spark, options.test, CANDIDATE_PAIRS, f"{options.output}/quarantine", options.strict)
     score_candidates(pairs, papers, options.model, f"{options.output}/scores")
 
@@ -67,6 +67,8 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--papers", required=True, help="CSV of id, year, title, authors, journal, abstract")
     files.add_argument("--output", required=True, help="a folder that does not exist yet")
     files.add_argument("--strict", action="store_true", help="fail on an unreadable line instead of setting it aside")
+    files.add_argument("--escape", choices=["\\", '"'], default="\\", help="what precedes a quote in a quoted field")
+    learning.add_argument("--buckets", type=int, default=BUCKETS, help="the width of the hashed text weights")
     learning.add_argument("--train", required=True, help="lines of: citing id, space, cited id, space, label")
     learning.add_argument("--stop-words", help="one lower-case word per line (default: Spark's English list)")
     candidates.add_argument("--test", required=True, help="lines of: citing id, space, cited id")

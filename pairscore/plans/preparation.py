@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -27,6 +28,24 @@ class DeliveryFiles(NamedTuple):
     truth: str
 
 
+@dataclass(frozen=True)
+class InputOptions:
+    """How the files of a delivery become examples.
+
+    ``stop_words`` default to Spark's English list, and ``buckets`` is the width of the text weights.
+    Papers are sampled before those weights are fitted. A pair needs both its papers, so a
+    ``sample_fraction`` of a tenth keeps about a hundredth of the pairs. With ``strict`` an unreadable
+    pair line fails the job. ``escape`` stands before a quote inside a quoted field of the paper file.
+    """
+
+    stop_words: Sequence[str] | None = None
+    buckets: int = BUCKETS
+    sample_fraction: float = 1.0
+    sample_seed: int = SAMPLE_SEED
+    strict: bool = False
+    escape: str = "\\"
+
+
 class Examples(NamedTuple):
     """A stored table of examples with ids, label, pair features and full vector, and the text weights behind it."""
 
@@ -77,27 +96,16 @@ def store_examples(
 
 
 def examples_from_files(
-    spark: SparkSession,
-    files: DeliveryFiles,
-    output: str,
-    stop_words: Sequence[str] | None = None,
-    sample_fraction: float = 1.0,
-    sample_seed: int = SAMPLE_SEED,
-    strict: bool = False,
+    spark: SparkSession, files: DeliveryFiles, output: str, options: InputOptions = InputOptions()
 ) -> Examples:
-    """Turn the four files into the table ``examples`` in ``output``.
-
-    Unreadable pair lines go to the tables under ``quarantine``, or fail the job if it is ``strict``.
-    Papers are sampled before the text weights are fitted. A pair needs both its papers, so a
-    ``sample_fraction`` of a tenth keeps about a hundredth of the pairs.
-    """
-    papers = read_papers(spark, files.papers)
-    if sample_fraction != 1:
-        papers = sample_rows(papers, sample_fraction, sample_seed)
+    """Turn the four files into the table ``examples`` in ``output``. Unreadable lines go to ``quarantine/*``."""
+    papers = read_papers(spark, files.papers, options.escape)
+    if options.sample_fraction != 1:
+        papers = sample_rows(papers, options.sample_fraction, options.sample_seed)
     readers = [
-        partial(read_pairs, spark, getattr(files, name), form, f"{output}/quarantine/{name}", strict)
+        partial(read_pairs, spark, getattr(files, name), form, f"{output}/quarantine/{name}", options.strict)
         for name, form in (("train", LABELED_PAIRS), ("test", CANDIDATE_PAIRS), ("truth", TRUTH_EDGES))
     ]
     pairs = both_example_sets(*side_by_side(spark, readers))
-    stop_words = english_stop_words() if stop_words is None else stop_words
-    return store_examples(papers, pairs, stop_words, f"{output}/examples")
+    stop_words = english_stop_words() if options.stop_words is None else options.stop_words
+    return store_examples(papers, pairs, stop_words, f"{output}/examples", options.buckets)

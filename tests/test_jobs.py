@@ -171,9 +171,10 @@ def test_a_forest_without_examples_splits_on_nothing(spark, empty_graph):
 
 def test_the_command_line_predicts_trains_and_scores(spark, files, tmp_path, capsys):
     papers, train, test = ["--papers", files.papers], ["--train", files.train], ["--test", files.test]
-    learner = ["--learner", "decision_tree"]
+    learner = ["--learner", "decision_tree", "--buckets", "500"]
     cli.main(["predict", *papers, *train, *test, *learner, "--truth", files.truth, "--output", f"{tmp_path}/job"])
     assert "roc_area" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/job/examples").first().features.size == 505
     cli.main(["train", *papers, *train, *learner, "--output", f"{tmp_path}/saved"])
     cli.main(["score", *papers, *test, "--model", f"{tmp_path}/saved", "--output", f"{tmp_path}/later"])
     in_one_go = spark.read.parquet(f"{tmp_path}/job/predictions").drop("model", "label")
