@@ -87,7 +87,8 @@ def nearest_neighbours(prepared: DataFrame, keep: int = 10, quality: float = 0.9
         # A block may have held only some rows of an id that has several, so such pairs are measured again.
         marked = attach_endpoints(found.select(*PAIR), repeated, how="left")
         unsure = scratch.materialize(marked.where("coalesce(count_from, count_to) IS NOT NULL").select(*PAIR))
-        exact = _best(found.drop("place").union(_cosines(unsure, abstracts)), keep)
+        measured = _cosines(unsure, abstracts).groupBy(*PAIR).max("cosine")
+        exact = _best(found.drop("place").union(measured).repartition("src_id"), keep)
         return materialize(exact.selectExpr("src_id AS id", "dst_id AS neighbour_id", "place", "cosine"), "neighbours")
 
 
