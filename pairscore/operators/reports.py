@@ -1,4 +1,4 @@
-"""Judging classifiers from their scores or their decisions.
+"""Rating classifiers from their scores or their decisions.
 
 ``by`` names the columns that tell one classifier's rows from another's. They must not be null, and
 may be none at all. A group without rows gives no row.
@@ -33,7 +33,7 @@ def valid_scores(predictions: DataFrame) -> DataFrame:
 
 
 def labeled_scores(predictions: DataFrame) -> DataFrame:
-    """The rows of ``valid_scores`` that can be judged, because their label is 0 or 1."""
+    """The rows of ``valid_scores`` that can be rated, because their label is 0 or 1."""
     return valid_scores(predictions).where("label IN (0, 1)")
 
 
@@ -58,7 +58,7 @@ def metrics_at_threshold(scored: DataFrame, by: Sequence[str], threshold: float
 
 
 def hard_label_report(decided: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Judge 0/1 predictions. Their curve has two points, so both areas follow from the confusion matrix."""
+    """Rate 0/1 predictions. Their curve has two points, so both areas follow from the confusion matrix."""
     measures = confusion_matrix(decided, by).selectExpr(*by, *_SIZES, *CONFUSION, *MEASURES, ACCURACY)
     base_rate = "positives / examples"
     first_precision = f"if(tp + fp > 0, precision_pos, {base_rate})"
@@ -70,7 +70,7 @@ def hard_label_report(decided: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def probabilistic_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Judge scores: the exact ROC area, the threshold with the best F1, and all measures at that threshold."""
+    """Rate scores: the exact ROC area, the threshold with the best F1, and all measures at that threshold."""
     best = summarize(exact_curve(scored, by), by).selectExpr("*", "negatives - fp AS tn", "positives - tp AS fn")
     return best.selectExpr(*by, *_SIZES, "roc_area", "threshold", *CONFUSION, *MEASURES, ACCURACY)
 

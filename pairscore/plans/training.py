@@ -1,4 +1,4 @@
-"""Fitting on stored training examples, scoring the test examples and judging the result."""
+"""Fitting on stored training examples, scoring the test examples and rating the result."""
 
 from collections.abc import Mapping
 from functools import partial

@@ -1,4 +1,4 @@
-"""Queries that judge the classifier runs in the log of scored pairs."""
+"""Queries that rate the classifier runs in the log of scored pairs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,23 +24,23 @@ def apply_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_at_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's confusion matrix, both classes' measures and accuracy at a threshold of 0.5."""
-    return reports.metrics_at_threshold(_judged(spark, folder), RUN, DEFAULT_THRESHOLD)
+    return reports.metrics_at_threshold(_labeled(spark, folder), RUN, DEFAULT_THRESHOLD)
 
 
 def threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall, false positive rate and F1 at every distinct score of every run."""
-    curve = curves.with_point_measures(curves.exact_curve(_judged(spark, folder), RUN))
+    curve = curves.with_point_measures(curves.exact_curve(_labeled(spark, folder), RUN))
     return curve.select(*RUN, "threshold", "tp", "fp", *curves.POINT_MEASURES)
 
 
 def best_f1_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The decision threshold with the highest F1 for each run."""
-    return reports.best_f1_threshold(_judged(spark, folder), RUN)
+    return reports.best_f1_threshold(_labeled(spark, folder), RUN)
 
 
 def curve_areas(spark: SparkSession, folder: str) -> DataFrame:
     """The exact areas under each run's ROC curve and precision-recall curve."""
-    return curves.summarize(curves.exact_curve(_judged(spark, folder), RUN), RUN).select(*RUN, "roc_area", "pr_area")
+    return curves.summarize(curves.exact_curve(_labeled(spark, folder), RUN), RUN).select(*RUN, "roc_area", "pr_area")
 
 
 def approx_roc_area(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def approx_best_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def probabilistic_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's ROC area and best threshold, and both classes' measures at that threshold."""
-    return reports.probabilistic_report(_judged(spark, folder), RUN)
+    return reports.probabilistic_report(_labeled(spark, folder), RUN)
 
 
 def hard_label_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def hard_label_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_best_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Every labeled, validly scored pair with its decision at its run's best threshold."""
-    return reports.apply_best_threshold(_judged(spark, folder), RUN)
+    return reports.apply_best_threshold(_labeled(spark, folder), RUN)
 
 
 def select_best_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,9 +91,9 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).read("model_scores")
 
 
-def _judged(spark: SparkSession, folder: str) -> DataFrame:
+def _labeled(spark: SparkSession, folder: str) -> DataFrame:
     return reports.labeled_scores(_log(spark, folder)).select(*RUN, *PAIR, "label", "score")
 
 
 def _coarse_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return curves.summarize(curves.coarse_curve(_judged(spark, folder), RUN), RUN)
+    return curves.summarize(curves.coarse_curve(_labeled(spark, folder), RUN), RUN)

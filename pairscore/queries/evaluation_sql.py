@@ -22,14 +22,14 @@ _MEASURES = f"""
     {_ratio("2 * precision_neg * recall_neg", "precision_neg + recall_neg")} AS f1_neg,
     {ACCURACY}"""
 
-# Steps from a table ``judged`` of run_name, score and label to its curve, areas and report.
+# Steps from a table ``rated`` of run_name, score and label to its curve, areas and report.
 REPORT_STEPS = f"""
 running AS (
     SELECT DISTINCT run_name, score AS threshold,
            count(*) FILTER (label = 1) OVER at_or_above AS tp, count(*) FILTER (label = 0) OVER at_or_above AS fp,
            count(*) FILTER (label = 1) OVER whole_run AS positives,
            count(*) FILTER (label = 0) OVER whole_run AS negatives
-    FROM judged
+    FROM rated
     WINDOW whole_run AS (PARTITION BY run_name), at_or_above AS (PARTITION BY run_name ORDER BY score DESC)
 ), curve AS MATERIALIZED (
     SELECT *, tp / (tp + fp) AS precision_pos, {_ratio("tp", "positives")} AS recall_pos,
@@ -62,7 +62,7 @@ scored AS (
     SELECT run_name, src_id, dst_id, label, probability[2] AS score FROM model_scores
 ), valid AS (
     SELECT * FROM scored WHERE score BETWEEN 0 AND 1 AND NOT isnan(score)
-), judged AS (
+), rated AS (
     SELECT * FROM valid WHERE label IN (0, 1)
 )"""
 
@@ -72,7 +72,7 @@ APPLY_THRESHOLD_SQL = f"WITH {_SCORED} SELECT *, (score >= 0.5)::DOUBLE AS decis
 
 METRICS_AT_THRESHOLD_SQL = f"""
 WITH {_SCORED}
-SELECT run_name, {_MEASURES} FROM (SELECT run_name, {confusion("score >= 0.5")} FROM judged GROUP BY run_name)
+SELECT run_name, {_MEASURES} FROM (SELECT run_name, {confusion("score >= 0.5")} FROM rated GROUP BY run_name)
 """
 
 THRESHOLD_CURVE_SQL = f"WITH {_SCORED}, {REPORT_STEPS} SELECT * EXCLUDE (positives, negatives) FROM curve"
@@ -86,16 +86,16 @@ CURVE_AREAS_SQL = f"WITH {_SCORED}, {REPORT_STEPS} SELECT * FROM areas"
 PROBABILISTIC_REPORT_SQL = f"WITH {_SCORED}, {REPORT_STEPS} SELECT * FROM report"
 
 HARD_LABEL_REPORT_SQL = f"""
-WITH judged AS (
+WITH rated AS (
     SELECT run_name, label, prediction AS score FROM model_scores WHERE label IN (0, 1) AND prediction IN (0, 1)
 ), {REPORT_STEPS}
 SELECT run_name, tp + fp + tn + fn AS examples, tp + fn AS positives, {_MEASURES}, roc_area, pr_area
-FROM (SELECT run_name, {confusion("score = 1")} FROM judged GROUP BY run_name) JOIN areas USING (run_name)
+FROM (SELECT run_name, {confusion("score = 1")} FROM rated GROUP BY run_name) JOIN areas USING (run_name)
 """
 
 APPLY_BEST_THRESHOLD_SQL = f"""
 WITH {_SCORED}, {REPORT_STEPS}
-SELECT judged.*, (score >= threshold)::DOUBLE AS decision FROM judged JOIN best USING (run_name)
+SELECT rated.*, (score >= threshold)::DOUBLE AS decision FROM rated JOIN best USING (run_name)
 """
 
 SELECT_BEST_RUN_SQL = f"""
@@ -110,7 +110,7 @@ WITH {_SCORED}, {REPORT_STEPS}, journals AS (
     SELECT id AS dst_id, min(journal) AS journal FROM papers GROUP BY id
 ), decided AS (
     SELECT run_name, journal, label, score >= threshold AS predicted
-    FROM judged JOIN best USING (run_name) LEFT JOIN journals USING (dst_id)
+    FROM rated JOIN best USING (run_name) LEFT JOIN journals USING (dst_id)
 )
 SELECT run_name, journal, {confusion("predicted")}, {ACCURACY} FROM decided GROUP BY run_name, journal
 """

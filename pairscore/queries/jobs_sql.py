@@ -21,7 +21,7 @@ JOIN (SELECT example_no, sum(value) AS value_sum FROM both_pairs_entries GROUP B
 """
 
 CITATION_JOB_NAIVE_BAYES_SQL = f"""
-WITH {_DELIVERY_AS_GRAPH}, {BAYES_STEPS}, {LABELED_PAIRS}, {bayes_scores("labeled_candidates")}, judged AS (
+WITH {_DELIVERY_AS_GRAPH}, {BAYES_STEPS}, {LABELED_PAIRS}, {bayes_scores("labeled_candidates")}, rated AS (
     SELECT 'naive_bayes' AS run_name, score, label FROM bayes_scores WHERE EXISTS (FROM train_pairs_examples)
 ), {REPORT_STEPS}
 SELECT (SELECT count(*) FROM train_pairs_examples) AS train_examples, * EXCLUDE (run_name) FROM report

@@ -65,7 +65,7 @@ def test_a_single_fit_predicts_the_held_out_citations(rows_from, sizes, job, roc
 
 
 @pytest.mark.parametrize("job", [jobs.citation_job_tuned_tree, jobs.citation_job_tuned_forest])
-def test_a_depth_search_reports_every_depth_and_judges_the_best(rows_from, sizes, job):
+def test_a_depth_search_reports_every_depth_and_rates_the_best(rows_from, sizes, job):
     rows = sorted(rows_from(job))
     best = max(rows, key=lambda row: row.cv_score)
     assert [row.max_depth for row in rows] == [5, 10, 15, 20]
@@ -76,7 +76,7 @@ def test_a_depth_search_reports_every_depth_and_judges_the_best(rows_from, sizes
     assert best.roc_area > 0.75
 
 
-def test_the_shape_search_judges_every_shape_and_picks_the_most_accurate(rows_from, sizes):
+def test_the_shape_search_rates_every_shape_and_picks_the_most_accurate(rows_from, sizes):
     rows = sorted(rows_from(jobs.citation_job_mlp_search), key=lambda row: row.search_order)
     best = max(rows, key=lambda row: row.accuracy)
     assert [row.search_order for row in rows] == list(range(1, 35))
