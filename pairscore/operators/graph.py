@@ -12,6 +12,7 @@ from pairscore.operators.joins import grid_join, salted_join
 from pairscore.operators.pairs import attach_endpoints
 from pairscore.sources.scratch import Scratch, materialize
 from pairscore.sources.tables import PAIR
+from pairscore.tasks import lowest_connected
 
 # A paper that cites more papers than this passes its influence on through relays, each in another task.
 LINKS_PER_RELAY = 10_000
@@ -114,7 +115,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     """For each linked ``id`` the ``root`` that it merges into."""
     ranked = links.selectExpr(*PAIR, *(f"xxhash64({seed}, {end}) AS {end}_rank" for end in PAIR))
-    offers = ranked.mapInArrow(lambda batches: map(_lowest_within_batch, batches), "id string, root string, rank long")
+    kind = links.schema["src_id"].dataType.simpleString()
+    offers = ranked.mapInArrow(lambda batches: map(_lowest_within_batch, batches), f"id {kind}, root {kind}, rank long")
     return offers.groupBy("id").agg(F.expr("min(struct(rank, root)).root AS root"))
 
 
@@ -124,12 +126,7 @@ def _lowest_within_batch(links: pa.RecordBatch) -> pa.RecordBatch:
     rank = np.empty(len(ends.dictionary), np.int64)
     rank[ends.indices] = np.concatenate(links.columns[2:])
     by_rank = np.argsort(rank)
-    joined, lowest = np.argsort(by_rank)[ends.indices].reshape(2, -1), np.arange(len(rank))
-    while (joined[0] != joined[1]).any():
-        np.minimum.at(lowest, joined.max(axis=0), joined.min(axis=0))
-        while (lowest[lowest] != lowest).any():
-            lowest = lowest[lowest]
-        joined = lowest[joined]
+    lowest = lowest_connected(np.argsort(by_rank)[ends.indices].reshape(2, -1), len(rank))
     nodes = ends.dictionary.take(by_rank)
     return pa.record_batch({"id": nodes, "root": nodes.take(lowest), "rank": rank[by_rank[lowest]]})
 

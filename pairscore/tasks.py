@@ -38,6 +38,17 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ordered, prepend=ordered[:1] - 1))
 
 
+def lowest_connected(links: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes, the lowest one that the links, given as two rows of ends, connect it to."""
+    lowest = np.arange(nodes)
+    while (links[0] != links[1]).any():
+        np.minimum.at(lowest, links.max(axis=0), links.min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        links = lowest[links]
+    return lowest
+
+
 def sparse_matrix(row: np.ndarray, column: np.ndarray, value: np.ndarray) -> list[tuple[np.ndarray, ...]]:
     """Stack the rows of equal length into rectangles, each of which NumPy can multiply in one call."""
     length = np.bincount(row)[row]
