@@ -75,7 +75,9 @@ class MinHasher:
         np.minimum.at(minima.ravel(), cells, hashes.astype(np.uint32) >> 1)
         minima[counts == 0] = 0
 
-        low_bits = (densify(minima) & np.uint32(2**self.bits - 1)).astype(np.uint64)
+        # Bins that borrowed the same shingle are hashed apart, or their chance agreements would come all at once.
+        low_bits = scramble(densify(minima) + np.arange(self.bins, dtype=np.uint64) * GOLDEN) & (2**self.bits - 1)
+        low_bits[counts == 0] = 0
         places = np.arange(0, 64, self.bits, dtype=np.uint64)
         return (low_bits.reshape(len(texts), -1, len(places)) << places).sum(axis=2).view(np.int64)
 
