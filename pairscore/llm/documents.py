@@ -24,13 +24,9 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return chosen.select("row.*")
 
 
-def join_numbers(
-    rows: DataFrame, numbers: DataFrame, key: str, how: str = "inner", keys_of: DataFrame | None = None
-) -> DataFrame:
-    """Join with a stored table of numbers: by a broadcast if it is small enough, else by ``salted_join``."""
-    if _fits_broadcast(numbers):
-        return rows.join(F.broadcast(numbers), key, how)
-    return salted_join(rows, numbers, [key], how, keys_of)
+def join_numbers(rows: DataFrame, numbers: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join, on a key without frequent values, with a stored table of numbers, which is broadcast if it is small."""
+    return rows.join(F.broadcast(numbers) if _fits_broadcast(numbers) else numbers, key, how)
 
 
 def join_sparse(
@@ -38,12 +34,17 @@ def join_sparse(
 ) -> DataFrame:
     """An inner or left join of wide rows with a stored table that has ``notes`` on only some of them.
 
-    If the keys of the notes fit a broadcast, the rows without a note stay out of the shuffle.
+    If the keys of the notes fit a broadcast, the rows without a note stay out of the shuffle. Where rows
+    may share a key, give ``keys_of`` as for ``salted_join``.
     """
-    keys, keys_of = notes.select(key), notes if keys_of is None else keys_of
+
+    def join(left: DataFrame, how: str) -> DataFrame:
+        return left.join(notes, key, how) if keys_of is None else salted_join(left, notes, [key], how, keys_of)
+
+    keys = notes.select(key)
     if not _fits_broadcast(keys):
-        return salted_join(rows, notes, [key], how, keys_of)
-    noted = salted_join(rows.join(F.broadcast(keys), key, "left_semi"), notes, [key], keys_of=keys_of)
+        return join(rows, how)
+    noted = join(rows.join(F.broadcast(keys), key, "left_semi"), "inner")
     if how == "inner":
         return noted
     return noted.unionByName(rows.join(F.broadcast(keys), key, "left_anti"), allowMissingColumns=True)

@@ -6,9 +6,15 @@ from itertools import cycle, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairscore.llm.html_extraction import extract_main_text
+from pairscore.llm.jaccard_join import link_documents
 from pairscore.llm.mixing import plan_mix
 from pairscore.llm.packing import pack_documents
+from pairscore.llm.quality_classifier import QualityClassifier
 from pairscore.llm.quality_rules import apply_quality_rules
+from pairscore.llm.secret_scan import SecretScanner
+from pairscore.llm.substring_dedup import remove_repeated_passages
+from pairscore.llm.words import words_of
 from pairscore.sources.tables import use_all_cores
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -36,9 +42,19 @@ def standard_sequences(documents: DataFrame) -> DataFrame:
     A sequence holds one piece of one document, so each piece's ``offset`` in its sequence is 0.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(documents, tokenizer, END_OF_DOCUMENT_ID, max_length=2048).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "0L AS offset", "batch", "ids"
-    )
+    sequences = pack_documents(documents, tokenizer, END_OF_DOCUMENT_ID, max_length=2048)
+    piece = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return sequences.selectExpr(*piece, "sequence_id", "0L AS offset", "batch", "ids")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component and number of links, where a link means 85% of four-word shingles in common."""
+    return link_documents(read_texts(spark, folder), shingle_words=4, min_percent=85)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without the boilerplate of its host."""
+    return extract_main_text(read_table(spark, folder, "pages"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +63,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier ones, with a digest of the words it keeps."""
+    remaining = remove_repeated_passages(read_texts(spark, folder), min_words=50)
+    digest = F.sha2(F.array_join(words_of("text"), " "), 256)
+    return remaining.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def redacted_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its credentials redacted, where they stood, and how many candidates it had."""
+    documents = read_texts(spark, folder).select("doc_id", "text", "source")
+    redacted = SecretScanner.for_corpus(documents).redact(documents, path="source")
+    return redacted.selectExpr("doc_id", "n_candidates", "bigint(size(secrets)) AS n_secrets", "secrets", "text")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main counts, whether it is too short or too repetitive, and the verdict of all rules."""
     judged = apply_quality_rules(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -55,6 +85,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed, "kept", "failed_rules")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of good quality, learned without the labels of a held-out fifth, and a verdict at 0.3."""
+    documents = read_texts(spark, folder).select("doc_id", "text")
+    held_out = "crc32(string(doc_id)) % 5 = 0"
+    labels = read_table(spark, folder, "labels").where(f"NOT {held_out}").selectExpr("doc_id", "quality AS label")
+    scored = QualityClassifier.fit(documents, labels).transform(documents)
+    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.3D) AS predicted")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the standard sequences, with a checksum of its ids."""
     return standard_sequences(read_texts(spark, folder)).drop("ids")

@@ -40,6 +40,7 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     counts: np.ndarray
+    text_bounds: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
@@ -48,7 +49,7 @@ class Words(NamedTuple):
         data, text_bounds = bytes_of(pc.binary_join_element_wise(texts.fill_null(nothing), nothing, space))
         is_space = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
         starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T.copy()
-        return cls(data, starts, ends, np.diff(np.searchsorted(starts, text_bounds)))
+        return cls(data, starts, ends, np.diff(np.searchsorted(starts, text_bounds)), text_bounds)
 
     def firsts(self) -> np.ndarray:
         """The index of each text's first word."""
@@ -59,6 +60,21 @@ class Words(NamedTuple):
         bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         return binary_column(self.data, bounds).take(2 * np.arange(len(self.starts)))
 
+    def excerpts(self, firsts: np.ndarray, lengths: np.ndarray | int) -> pa.Array:
+        """The text of each run of words."""
+        data, spans = self.data.tobytes(), zip(self.starts[firsts].tolist(), self.ends[firsts + lengths - 1].tolist())
+        return pa.array([data[start:end] for start, end in spans], pa.binary()).view(pa.string())
+
+    def without(self, is_removed: np.ndarray) -> pa.Array:
+        """The texts, less the marked words and the white space after those."""
+        text_ends = self.text_bounds[1:] - 1
+        reach = np.minimum(np.append(self.starts[1:], len(self.data)), np.repeat(text_ends, self.counts))
+        edges = np.column_stack([self.starts[is_removed], reach[is_removed]]).ravel()
+        is_kept = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(self.data)))
+        is_kept[text_ends] = False
+        sizes = np.diff(self.text_bounds) - 1 - run_sums((reach - self.starts) * is_removed, self.counts)
+        return binary_column(self.data[is_kept], bounds_of(sizes)).cast(pa.string())
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken eight bytes at a time."""
         padded = np.append(self.data, np.zeros(8, np.uint8))
@@ -102,8 +118,8 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``shingles``, with each text's hashes sorted and distinct."""
-    hashes, counts = shingles(texts, width)
+    """Like ``shingles``, with A-Z lowered first and each text's hashes sorted and distinct."""
+    hashes, counts = shingles(pc.ascii_lower(texts), width)
     sort_runs(hashes, counts)
     is_new = np.ones(len(hashes), bool)
     is_new[1:] = hashes[1:] != hashes[:-1]
