@@ -51,7 +51,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     most_labels, most_segments = deepest.first()
 
     # What lies deeper than any pattern cannot matter, so many captures ask the same question.
-    host = F.split(F.substring_index(host_of("url"), ".", most_labels), r"\.")
+    host = F.split(F.substring_index(host_of("url"), ".", -most_labels), r"\.")
     address = _address(host, F.slice(path_segments("url"), 1, most_segments))
     seconds = F.unix_seconds(F.col("fetched_at").try_cast("timestamp"))
     day = F.date_from_unix_date(F.floor(seconds / _SECONDS_PER_DAY).cast("int"))
