@@ -18,9 +18,11 @@ _TEMPERATURES = np.geomspace(0.25, 16, 121)
 _BATCH = 256
 _STEPS = 1500
 _LEARNING_RATE = 0.005
-_WEIGHT_DECAY = 0.003
+_WEIGHT_DECAY = 0.001
 # Standardised inputs are cut off here, so that one unusual feature cannot decide a score.
 _INPUT_LIMIT = 8
+# Inputs that vary less than this are not stretched to full size, or their noise would drown the others.
+_LEAST_SCALE = 0.05
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,7 +44,7 @@ class Network:
         if len(np.unique(labels)) < 2:
             return cls(np.zeros(width), np.ones(width), hidden, output)
 
-        network = cls(features.mean(axis=0), features.std(axis=0) + 1e-3, hidden, output)
+        network = cls(features.mean(axis=0), np.hypot(features.std(axis=0), _LEAST_SCALE), hidden, output)
         inputs = network._inputs(features)
         moments = [np.zeros((2, *weights.shape)) for weights in (hidden, output)]
         for step in range(1, _STEPS + 1):

@@ -48,13 +48,13 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark):
 def test_the_network_learns_what_no_line_separates_and_temperature_undoes_overconfidence():
     draw = np.random.default_rng(13)
     features = draw.normal(size=(12_000, 2))
-    chance = np.where(features[:, 0] * features[:, 1] > 0, 0.9, 0.1)
+    chance = 1 / (1 + np.exp(-4 * features[:, 0] * features[:, 1]))
     labels = (draw.random(len(chance)) < chance) * 1.0
     network = Network.fit(features[:4000], labels[:4000], units=16, seed=0)
-    calibrated = replace(network, output=5 * network.output).calibrated(features[4000:8000], labels[4000:8000])
-    scores, truth = calibrated.probabilities(features[8000:]), labels[8000:]
-    assert np.mean((scores > 0.5) == truth) > 0.85 and calibrated.temperature > 3
-    assert np.maximum(scores, 1 - scores).mean() == pytest.approx(np.mean((scores > 0.5) == truth), abs=0.08)
+    overconfident = replace(network, output=5 * network.output)
+    calibrated = overconfident.calibrated(features[4000:8000], labels[4000:8000])
+    assert np.abs(overconfident.probabilities(features) - chance)[8000:].mean() > 0.1
+    assert np.abs(calibrated.probabilities(features) - chance)[8000:].mean() < 0.04
 
 
 def test_odd_rows_and_labels_give_every_row_a_score_of_its_text(spark):
