@@ -1,4 +1,4 @@
-"""The seven classifiers and the three searches over their settings."""
+"""The seven classifiers and the searches over their settings."""
 
 from pairscore.learners.base import Learner, Model
 from pairscore.learners.linear import LinearSvm, Logistic, NaiveBayes
@@ -6,7 +6,7 @@ from pairscore.learners.networks import Network
 from pairscore.learners.spark_ml import SparkMl
 from pairscore.learners.storage import load_model, save_model
 from pairscore.learners.trees import BoostedTrees, DecisionTree, RandomForest
-from pairscore.learners.tuning import DepthSearch, ShapeSearch
+from pairscore.learners.tuning import DepthSearch, ShapeSearch, ValidatedShapeSearch
 
 LEARNERS: dict[str, Learner] = {
     "logistic": Logistic(),
@@ -22,6 +22,7 @@ SEARCHES: dict[str, DepthSearch | ShapeSearch] = {
     "tuned_tree": DepthSearch(DecisionTree()),
     "tuned_forest": DepthSearch(RandomForest()),
     "mlp_search": ShapeSearch(),
+    "mlp_validated": ValidatedShapeSearch(),
 }
 
 __all__ = [
@@ -39,6 +40,7 @@ __all__ = [
     "RandomForest",
     "ShapeSearch",
     "SparkMl",
+    "ValidatedShapeSearch",
     "load_model",
     "save_model",
 ]

@@ -7,10 +7,12 @@ learners read the examples several times, so give them a stored table.
 
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Metadata for ``label``. Without it Spark ML takes examples that are all 0 for a problem with one class.
+TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 class Model(Protocol):
     """A fitted classifier."""
@@ -18,9 +20,6 @@ class Model(Protocol):
     def transform(self, examples: DataFrame) -> DataFrame:
         """Add ``score``, the chance of label 1 or else a margin, and the 0/1 ``prediction``."""
 
-    def to_table(self) -> pa.Table:
-        """The fitted parameters, in the form that the class's ``from_table`` reads."""
-
 
 class Learner(Protocol):
     """A way to fit a classifier."""

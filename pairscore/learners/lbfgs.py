@@ -12,14 +12,14 @@ _MAX_TRIALS = 20
 _ENOUGH_FALL = 1e-4
 _ENOUGH_FLATTENING = 0.9
 
-Minimization = Generator[np.ndarray, tuple[float, np.ndarray], np.ndarray]
+Minimization = Generator[np.ndarray, tuple[float, np.ndarray], tuple[np.ndarray, bool]]
 
 
 def minimize(point: np.ndarray, max_iterations: int, tolerance: float) -> Minimization:
-    """Yield points, be sent each one's loss and gradient, and return the best point.
+    """Yield points, be sent each one's loss and gradient, and return the best point and whether it stalled there.
 
-    It stops early when the gradient's length, or the relative fall of the loss over the remembered
-    steps, is within ``tolerance``.
+    It has converged when the gradient's length, or the relative fall of the loss over the remembered
+    steps, is within ``tolerance``. It has stalled when a line search finds no acceptable step.
     """
     loss, gradient = yield point
     steps, losses = deque(maxlen=_MEMORY), deque([math.inf], maxlen=_MEMORY)
@@ -40,13 +40,13 @@ def minimize(point: np.ndarray, max_iterations: int, tolerance: float) -> Minimi
                 break
             size = min(2 * size, (too_short + too_long) / 2)
         else:
-            break
+            return point, True
         move, change = trial - point, trial_gradient - gradient
         if (curvature := float(move @ change)) > 0:
             steps.append((move, change, curvature))
         losses.append(loss)
         point, loss, gradient = trial, trial_loss, trial_gradient
-    return point
+    return point, False
 
 
 def _direction(gradient: np.ndarray, steps: deque) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.functions import vectors
-from pairscore.learners.base import with_prediction
+from pairscore.learners.base import TWO_LABELS, with_prediction
 
 # A smaller chance than this is reported as 0.
 SMALLEST_SCORE = 1e-300
@@ -28,15 +28,13 @@ class LinearModel:
     gives_probability: bool = True
 
     def transform(self, examples: DataFrame) -> DataFrame:
-        """Add ``score`` and ``prediction``, with built-in expressions only."""
+        """Add ``margin``, ``score`` and ``prediction``. Margins still differ where scores round to 0 or 1."""
         weights = vectors.double_array(self.weights)
         terms = F.zip_with(vectors.slots("features"), vectors.values("features"), lambda at, value: weights[at] * value)
-        margin = vectors.array_sum(terms) + self.bias
-        if not self.gives_probability:
-            return with_prediction(examples, margin, above=0.0)
-        chance = F.col("score")
-        scored = examples.withColumn("score", 1 / (1 + F.exp(-margin)))
-        return with_prediction(scored, F.when(chance < SMALLEST_SCORE, 0.0).otherwise(chance))
+        with_margin = examples.withColumn("margin", vectors.array_sum(terms) + self.bias)
+        if self.gives_probability:
+            return with_chance(with_margin)
+        return with_prediction(with_margin, F.col("margin"), above=0.0)
 
     def to_table(self) -> pa.Table:
         """One row per slot."""
@@ -81,9 +79,7 @@ class LinearSvm:
     def fit(self, train: DataFrame) -> LinearModel:
         """Learn from all the examples."""
         solver = LinearSVC(maxIter=self.max_iterations, tol=self.tolerance, regParam=self.regularization)
-        # Unless both labels are declared, this solver refuses examples that are all 0.
-        two_labels = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        fitted = solver.fit(_solver_input(train).withMetadata("label", two_labels))
+        fitted = solver.fit(_solver_input(train).withMetadata("label", TWO_LABELS))
         return LinearModel(fitted.coefficients.toArray(), fitted.intercept, gives_probability=False)
 
 
@@ -95,24 +91,38 @@ class NaiveBayes:
 
     def fit(self, train: DataFrame) -> LinearModel:
         """Learn from all the examples."""
-        log_prior, log_weight = self._log_parameters(train)
+        return self.from_sums(*_label_sums(train))
+
+    def from_sums(self, counts: np.ndarray, sums: np.ndarray) -> LinearModel:
+        """The model for each label's number of examples and sum of vectors."""
+        log_prior, log_weight = self._log_parameters(counts, sums)
         return LinearModel(log_weight[1] - log_weight[0], float(log_prior[1] - log_prior[0]))
 
     def parameters(self, train: DataFrame) -> DataFrame:
         """Fit, and return ``log_prior`` and ``log_weight`` for every ``label`` and ``slot``."""
-        log_prior, log_weight = self._log_parameters(train)
+        log_prior, log_weight = self._log_parameters(*_label_sums(train))
         label, slot = np.indices(log_weight.shape, dtype=np.int32).reshape(2, -1)
         table = {"label": label * 1.0, "slot": slot, "log_prior": log_prior[label], "log_weight": log_weight.ravel()}
         return train.sparkSession.createDataFrame(pa.table(table))
 
-    def _log_parameters(self, train: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        counts, sums = np.zeros(2), np.zeros((2, vectors.width(train, "features")))
-        per_label = train.groupBy(F.col("label") == 1).agg(F.count("*"), Summarizer.sum(F.col("features")))
-        for is_citation, count, slot_sums in per_label.collect():
-            counts[int(is_citation)], sums[int(is_citation)] = count, slot_sums.toArray()
+    def _log_parameters(self, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts, sums = counts + self.smoothing, sums + self.smoothing
         return np.log(counts / counts.sum()), np.log(sums / sums.sum(axis=1, keepdims=True))
 
 
+def with_chance(examples: DataFrame) -> DataFrame:
+    """Add the ``score`` and ``prediction`` that follow from ``margin``, the log odds of label 1."""
+    scored, chance = examples.withColumn("score", 1 / (1 + F.exp(-F.col("margin")))), F.col("score")
+    return with_prediction(scored, F.when(chance < SMALLEST_SCORE, 0.0).otherwise(chance))
+
+
+def _label_sums(train: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    counts, sums = np.zeros(2), np.zeros((2, vectors.width(train, "features")))
+    per_label = train.groupBy(F.col("label") == 1).agg(F.count("*"), Summarizer.sum(F.col("features")))
+    for is_citation, count, slot_sums in per_label.collect():
+        counts[int(is_citation)], sums[int(is_citation)] = count, slot_sums.toArray()
+    return counts, sums
+
+
 def _solver_input(train: DataFrame) -> DataFrame:
     return train.select("label", "features").coalesce(max(1, math.ceil(train.count() / MIN_TASK_ROWS)))

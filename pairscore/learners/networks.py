@@ -1,31 +1,38 @@
 """Fully connected networks with sigmoid hidden layers and two softmax outputs.
 
-Spark ML's perceptron expands every example to 80 kB of mostly zeros and fits one shape at a time.
-Here the first layer touches only the entries that are not zero, and each pass over the examples
-computes the gradients of all shapes. What is broadcast and collected per pass is set by the shapes
-alone, whatever the number of examples.
+One network is fitted by Spark ML's perceptron. That expands every example to 80 kB of mostly zeros and takes
+one shape at a time, which is too slow for a search over dozens. There the first layer touches only the
+entries that are not zero, and each pass over the examples computes the gradients of all shapes. What is
+broadcast and collected per pass is set by the shapes alone, whatever the number of examples.
 """
 
 import math
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairscore.functions import vectors
 from pairscore.learners.base import with_prediction
-from pairscore.learners.blocks import Block, Blocks, block_scores
 from pairscore.learners.lbfgs import minimize
-from pairscore.tasks import add_product, broadcast, sparse_matrix
+from pairscore.learners.spark_ml import SparkMl, SparkMlModel
+from pairscore.operators.features import PAIR_FEATURES
+from pairscore.operators.joins import ROWS_PER_SLICE, lookup_join
+from pairscore.operators.sampling import in_fixed_order
+from pairscore.tasks import SparseRows, add_product, broadcast, list_per_row, sparse_matrix
 
-# About how many partial gradients of a network one task adds up, and the most that a pass collects.
-FAN_IN = 16
+# A task returns the gradients of all networks in every pass, so it is worth starting only for this many examples.
+MIN_TASK_ROWS = 12_000
 
-_GRADIENT_SCHEMA = "network long, loss double, gradient binary"
+_FIRST_TEXT_SLOT = len(PAIR_FEATURES)
 
 
 class _Layer(NamedTuple):
@@ -63,23 +70,33 @@ class Network:
     tolerance: float = 1e-6
     seed: int = 1234
 
-    def fit(self, train: DataFrame) -> NetworkModel:
+    def fit(self, train: DataFrame) -> SparkMlModel:
         """Learn from all the examples."""
-        return self.fit_shapes(train, [self.hidden_layers])[0]
+        layers = [vectors.width(train, "features"), *self.hidden_layers, 2]
+        settings = {"maxIter": self.max_iterations, "tol": self.tolerance, "seed": self.seed}
+        return SparkMl(MultilayerPerceptronClassifier(layers=layers, **settings)).fit(train)
 
     def fit_shapes(self, train: DataFrame, shapes: Sequence[tuple[int, ...]]) -> list[NetworkModel]:
-        """Fit one network per list of hidden layer sizes. They share the passes over the data and nothing else."""
-        with Blocks(train, _pack) as blocks:
-            sizes = [(blocks.width, *hidden, 2) for hidden in shapes]
-            fits = [minimize(self._random_start(layers), self.max_iterations, self.tolerance) for layers in sizes]
-            asked, fitted = {network: next(fit) for network, fit in enumerate(fits)}, {}
+        """Fit one network per list of hidden layer sizes. They share the passes over the data and nothing else.
+
+        A network whose line search fails keeps its best weights so far, and is named in a warning.
+        """
+        sizes = [(vectors.width(train, "features"), *hidden, 2) for hidden in shapes]
+        fits = [minimize(self._random_start(layers), self.max_iterations, self.tolerance) for layers in sizes]
+        asked, fitted = {network: next(fit) for network, fit in enumerate(fits)}, {}
+        examples = _by_text(train).persist()
+        try:
             while asked:
-                for network, answer in _losses_and_gradients(blocks, sizes, asked).items():
+                for network, answer in _losses_and_gradients(examples, sizes, asked).items():
                     try:
                         asked[network] = fits[network].send(answer)
                     except StopIteration as finished:
-                        fitted[network] = finished.value
+                        fitted[network], stalled = finished.value
                         del asked[network]
+                        if stalled:
+                            warnings.warn(f"The fit of shape {shapes[network]} stalled early.", stacklevel=2)
+        finally:
+            examples.unpersist()
         return [NetworkModel(layers, fitted[network]) for network, layers in enumerate(sizes)]
 
     def _random_start(self, sizes: tuple[int, ...]) -> np.ndarray:
@@ -91,91 +108,93 @@ class Network:
 def network_scores(models: Sequence[NetworkModel]) -> Column:
     """Every model's chance of label 1 for ``features``, as an array."""
 
-    def score(block: Block) -> np.ndarray:
-        parts, part_of = block
-        slots_by_part = sparse_matrix(parts.row_of_entry(), parts.slots, parts.values)
-        scores = np.empty((part_of.shape[1], len(models)))
+    @F.arrow_udf("array<double>")
+    def scores(slots: pa.Array, values: pa.Array) -> pa.Array:
+        rows = SparseRows.from_arrow(slots, values)
+        inputs = sparse_matrix(rows.row_of_entry(), rows.slots, rows.values)
+        chances = np.empty((len(slots), len(models)))
         for column, model in enumerate(models):
             first, *upper = _layers(model.sizes, model.parameters.astype(float))
-            signal = _weighted_inputs(slots_by_part, part_of, first.weights) + first.bias
+            signal = add_product(np.tile(first.bias, (len(slots), 1)), inputs, first.weights)
             for weights, bias in upper:
                 # Not a matrix product, whose last digits depend on where in the batch a row stands.
                 signal = sum(unit[:, None] * row for unit, row in zip(_sigmoid(signal).T, weights)) + bias
-            scores[:, column] = np.exp(-np.logaddexp(0, signal[:, 0] - signal[:, 1]))
-        return scores
-
-    return block_scores(score)
+            chances[:, column] = np.exp(-np.logaddexp(0, signal[:, 0] - signal[:, 1]))
+        return list_per_row(chances)
+
+    return scores(vectors.slots("features"), vectors.values("features"))
+
+
+def _by_text(train: DataFrame) -> DataFrame:
+    """Each example's label, pair features and text weights, in a fixed order and in at most a task per core.
+
+    All examples that cite a paper carry its text weights. They come side by side, with the same ``text`` hash,
+    so that most of a pass is work per paper rather than per pair.
+    """
+    entries = train.select("label", vectors.entries("features").alias("entries"))
+    pair = ", ".join(f"ifnull(map_from_entries(head)[{slot}], 0)" for slot in range(_FIRST_TEXT_SLOT))
+    split = entries.selectExpr(
+        "float(label)",
+        f"filter(entries, entry -> entry.slot < {_FIRST_TEXT_SLOT}) AS head",
+        f"filter(entries, entry -> entry.slot >= {_FIRST_TEXT_SLOT} AND entry.value != 0) AS tail",
+    ).selectExpr(
+        "label",
+        f"cast(array({pair}) AS array<float>) AS pair",
+        "xxhash64(tail) AS text",
+        "tail.slot AS slots",
+        "cast(tail.value AS array<float>) AS values",
+    )
+    frequent = split.groupBy("text").count().where(f"count > {ROWS_PER_SLICE}")
+    lot = F.expr(f"xxhash64(text, pmod(xxhash64(label, pair), count DIV {ROWS_PER_SLICE} + 1))")
+    dealt = lookup_join(split, frequent, ["text"], "left").withColumn("lot", lot).drop("count")
+    tasks = min(train.sparkSession.sparkContext.defaultParallelism, max(1, train.count() // MIN_TASK_ROWS))
+    return in_fixed_order(dealt, tasks, together="lot").drop("lot")
 
 
 def _losses_and_gradients(
-    blocks: Blocks, sizes: list[tuple[int, ...]], points: dict[int, np.ndarray]
+    examples: DataFrame, sizes: list[tuple[int, ...]], points: dict[int, np.ndarray]
 ) -> dict[int, tuple[float, np.ndarray]]:
     """One pass over all examples: each network's mean loss and gradient at its point."""
-    with broadcast(blocks.spark, points) as shared:
-        partial = blocks.summarize(lambda packed: _partition_gradients(packed, sizes, shared.value), _GRADIENT_SCHEMA)
-        teams = blocks.partitions
-        while teams > FAN_IN:
-            teams = math.ceil(teams / FAN_IN)
-            dealt = partial.withColumn("team", F.expr(f"pmod(hash(loss), {teams})"))
-            partial = dealt.groupBy("network", "team").applyInArrow(_add_gradients, _GRADIENT_SCHEMA)
-        table = partial.toArrow()
-    sums = {network: _sum(table, np.flatnonzero(table["network"].to_numpy() == network)) for network in points}
-    return {network: (loss / blocks.examples, slope / blocks.examples) for network, (loss, slope) in sums.items()}
-
-
-def _sum(partial: pa.Table, rows: np.ndarray) -> tuple[float, np.ndarray]:
-    """Add up rows in the order of their losses, so that the sum does not depend on which task finished first."""
-    losses, gradients = partial["loss"].to_numpy(), partial["gradient"]
-    rows = rows[np.argsort(losses[rows])]
-    return float(losses[rows].sum()), sum(np.frombuffer(gradients[row].as_buffer(), np.float32) for row in rows)
-
-
-def _add_gradients(partial: pa.Table) -> pa.Table:
-    loss, gradient = _sum(partial, np.arange(partial.num_rows))
-    return pa.table({"network": partial["network"][:1], "loss": [loss], "gradient": [gradient.tobytes()]})
-
-
-def _pack(block: Block, labels: np.ndarray) -> tuple:
-    """The block as the three sparse matrices that lead into the first layer and back out of it."""
-    parts, part_of = block
-    part, values = parts.row_of_entry(), parts.values.astype(np.float32)
-    examples = np.tile(np.arange(len(labels)), 2)
-    return (
-        labels.astype(np.float32),
-        part_of,
-        sparse_matrix(part, parts.slots, values),
-        sparse_matrix(part_of.ravel(), examples, np.ones(len(examples), np.float32)),
-        sparse_matrix(parts.slots, part, values),
-    )
-
-
-def _partition_gradients(
-    packed: Iterator[tuple], sizes: list[tuple[int, ...]], points: dict[int, np.ndarray]
+    with broadcast(examples.sparkSession, points) as shared:
+        by_task = examples.mapInArrow(lambda batches: _task_sums(batches, sizes, shared.value), "sums binary").rdd
+        sums = by_task.map(lambda row: np.frombuffer(row.sums, np.float32))
+        # Single-precision numbers added in double precision give the same total in any order.
+        total = sums.treeReduce(partial(np.add, dtype=float), depth=math.ceil(math.log(sums.getNumPartitions() + 1, 8)))
+    means = (total[1:] / total[0]).astype(np.float32)
+    losses, *gradients = np.split(means, np.cumsum([len(points), *map(len, points.values())])[:-1])
+    return dict(zip(points, zip(losses.tolist(), gradients)))
+
+
+def _task_sums(
+    batches: Iterator[pa.RecordBatch], sizes: list[tuple[int, ...]], points: dict[int, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """Each network's summed loss and gradient over a partition. Their first layers are handled as one matrix."""
+    """The number of examples, each network's loss, and each one's gradient. The first layers act as one matrix."""
     gradients = [np.zeros_like(point) for point in points.values()]
     layers = [_layers(sizes[network], point) for network, point in points.items()]
     slopes = [_layers(sizes[network], gradient) for network, gradient in zip(points, gradients)]
     units = [slice(*span) for span in pairwise(np.cumsum([0, *(sizes[network][1] for network in points)]))]
     first = np.hstack([network[0].weights for network in layers])
-    first_slope, losses = np.zeros_like(first), np.zeros(len(points))
-
-    for labels, part_of, slots_by_part, examples_by_part, parts_by_slot in packed:
-        signal = _weighted_inputs(slots_by_part, part_of, first)
+    first_slope, losses, examples = np.zeros_like(first), np.zeros(len(points)), 0
+
+    for batch in batches:
+        labels, pair = batch["label"].to_numpy(), batch["pair"].flatten().to_numpy().reshape(len(batch), -1)
+        _, distinct, text_of = np.unique(batch["text"], return_index=True, return_inverse=True)
+        texts = SparseRows.from_arrow(batch["slots"].take(distinct), batch["values"].take(distinct))
+        per_text = np.zeros((len(distinct), first.shape[1]), np.float32)
+        add_product(per_text, sparse_matrix(texts.row_of_entry(), texts.slots, texts.values), first)
+        signal = per_text[text_of] + pair @ first[:_FIRST_TEXT_SLOT]
         for network, own in enumerate(units):
             loss, signal[:, own] = _backpropagate(signal[:, own], labels, layers[network], slopes[network])
             losses[network] += loss
-        part_error = add_product(np.zeros((part_of.max() + 1, first.shape[1]), first.dtype), examples_by_part, signal)
-        add_product(first_slope, parts_by_slot, part_error)
+        per_text[:] = 0
+        add_product(per_text, sparse_matrix(text_of, np.arange(len(batch)), np.ones_like(labels)), signal)
+        add_product(first_slope, sparse_matrix(texts.slots, texts.row_of_entry(), texts.values), per_text)
+        first_slope[:_FIRST_TEXT_SLOT] += pair.T @ signal
+        examples += len(batch)
 
-    for network, loss, gradient, slope, own in zip(points, losses, gradients, slopes, units):
+    for slope, own in zip(slopes, units):
         slope[0].weights[:] = first_slope[:, own]
-        yield pa.record_batch({"network": [network], "loss": [loss], "gradient": [gradient.tobytes()]})
-
-
-def _weighted_inputs(slots_by_part: list, part_of: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    per_part = add_product(np.zeros((part_of.max() + 1, weights.shape[1]), weights.dtype), slots_by_part, weights)
-    return per_part.take(part_of[0], axis=0) + per_part.take(part_of[1], axis=0)
+    yield pa.record_batch({"sums": [np.concatenate([[examples], losses, *gradients], dtype=np.float32).tobytes()]})
 
 
 def _backpropagate(

@@ -1,12 +1,20 @@
-"""Using any Spark ML classifier as a learner."""
+"""Using Spark ML classifiers as learners."""
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pairscore.learners.base import TWO_LABELS, with_prediction
 from pairscore.operators.reports import with_score
+from pairscore.operators.sampling import in_fixed_order
+
+# Spark ML's trees and perceptron expand an example to 40 and 80 kB, which sets the size of a task.
+EXAMPLES_PER_TASK = 4_096
 
 
 @dataclass(frozen=True)
@@ -16,20 +24,33 @@ class SparkMlModel:
     fitted: Transformer
 
     def transform(self, examples: DataFrame) -> DataFrame:
-        """Add ``score`` and the model's own ``prediction``."""
-        return with_score(self.fitted.transform(examples)).select(*examples.columns, "score", "prediction")
-
-    def to_table(self) -> pa.Table:
-        """Not available: such a model has a format of its own."""
-        raise TypeError("Save a Spark ML model with its own writer: model.fitted.save(path).")
+        """Add ``score`` and ``prediction``."""
+        scored = with_score(self.fitted.transform(examples)).select(*examples.columns, "score")
+        return with_prediction(scored, F.col("score"))
 
 
 @dataclass(frozen=True)
 class SparkMl:
-    """A probabilistic classifier, pipeline or cross-validator of Spark ML, with its default column names."""
+    """A probabilistic classifier, pipeline or cross-validator of Spark ML that reads ``label`` and ``features``."""
 
     estimator: Estimator
 
     def fit(self, train: DataFrame) -> SparkMlModel:
         """Learn from all the examples."""
-        return SparkMlModel(self.estimator.fit(train))
+        with solver_input(train) as examples:
+            return SparkMlModel(self.estimator.fit(examples))
+
+
+@contextmanager
+def solver_input(train: DataFrame) -> Iterator[DataFrame]:
+    """Label and features, cached for a ``with`` block.
+
+    Spark ML draws its samples row by row, in the order of each partition. That order is fixed here, so the
+    same examples and seed give the same model however they were stored.
+    """
+    tasks = max(1, math.ceil(train.count() / EXAMPLES_PER_TASK))
+    examples = in_fixed_order(train.select("label", "features"), tasks).persist()
+    try:
+        yield examples.withMetadata("label", TWO_LABELS)
+    finally:
+        examples.unpersist()

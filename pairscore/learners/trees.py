@@ -1,165 +1,82 @@
-"""Decision trees, random forests and boosted trees."""
+"""Decision trees, random forests and boosted trees, fitted by Spark ML."""
 
-import math
+import re
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Estimator
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from pairscore.learners.base import with_prediction
-from pairscore.learners.blocks import Block, block_scores
-from pairscore.learners.nodes import LEAF, Cuts, Descent, Nodes, split_gain
-from pairscore.learners.splits import Lesson, tree_grower
-from pairscore.tasks import uniform
-
-# The chance that a bootstrap sample draws an example at most 0, 1, 2, ... times.
-_BOOTSTRAP_DRAWS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
-
-
-@dataclass(frozen=True, eq=False)
-class TreeModel:
-    """Trees whose leaves are averaged into a score or, if ``boosted``, add up to half the log odds."""
-
-    cuts: Cuts
-    nodes: Nodes
-    roots: np.ndarray
-    tree_weights: np.ndarray
-    boosted: bool = False
-
-    def leaf_sum(self, block: Block) -> np.ndarray:
-        """For each example, the weighted sum of the mean targets in the leaves that it reaches."""
-        descent, examples = Descent(self.nodes, self.cuts), np.arange(block.part_of.shape[1])
-        descent.load(block)
-        depth = len(list(self.nodes.levels(self.roots))) - 1
-        leaves = (descent.reach(root, examples, depth) for root in self.roots)
-        return sum(weight * self.nodes.mean(leaf) for weight, leaf in zip(self.tree_weights, leaves))
-
-    def transform(self, examples: DataFrame) -> DataFrame:
-        """Add ``score`` and ``prediction``."""
-        leaf_sum = block_scores(lambda block: self.leaf_sum(block)[:, None])[0]
-        score = 1 / (1 + F.exp(-2 * leaf_sum)) if self.boosted else leaf_sum / float(self.tree_weights.sum())
-        return with_prediction(examples, score)
-
-    def importances(self, width: int) -> pa.Table:
-        """Per ``slot``: the ``splits`` on it and its ``importance``, its mean share of each tree's total gain."""
-        cut, left, weight, total = self.nodes
-        importance, splits = np.zeros(width), np.zeros(width, dtype=np.int64)
-        for root in self.roots:
-            tree = np.concatenate(list(self.nodes.levels(root[None])))
-            inner = tree[cut[tree] != LEAF]
-            slot, low, high = self.cuts.slot[cut[inner]], left[inner], left[inner] + 1
-            gain = split_gain(weight[low], total[low], weight[high], total[high])
-            importance += np.bincount(slot, gain / (gain.sum() or 1), width)
-            splits += np.bincount(slot, minlength=width)
-        importance /= importance.sum() or 1
-        return pa.table({"slot": np.arange(width, dtype=np.int32), "splits": splits, "importance": importance})
 
-    def to_table(self) -> pa.Table:
-        """One row per node. Leaves have slot -1, and only roots have a ``tree_weight``."""
-        cut, left, weight, total = self.nodes
-        tree_weight = np.full(len(cut), np.nan)
-        tree_weight[self.roots] = self.tree_weights
-        return pa.table(
-            {
-                "slot": np.append(self.cuts.slot, LEAF)[cut],
-                "threshold": np.append(self.cuts.threshold, 0)[cut],
-                "left": left,
-                "weight": weight,
-                "total": total,
-                "tree_weight": tree_weight,
-                "boosted": np.full(len(cut), self.boosted),
-            }
-        )
-
-    @classmethod
-    def from_table(cls, table: pa.Table) -> "TreeModel":
-        """The reverse of ``to_table``."""
-        names = ("slot", "threshold", "left", "weight", "total", "tree_weight")
-        slot, threshold, left, weight, total, tree_weight = (table[name].to_numpy() for name in names)
-        cut, roots = np.full(len(slot), LEAF, np.int32), np.flatnonzero(~np.isnan(tree_weight))
-        used, cut[slot != LEAF] = np.unique(np.rec.fromarrays([slot, threshold])[slot != LEAF], return_inverse=True)
-        cuts, nodes = Cuts(used["f0"], used["f1"]), Nodes(cut, left, weight, total)
-        return cls(cuts, nodes, roots, tree_weight[roots], table["boosted"][0].as_py())
+from pairscore.functions import vectors
+from pairscore.learners.spark_ml import SparkMl, SparkMlModel
 
 
 @dataclass(frozen=True)
-class RandomForest:
-    """Gini trees whose leaves' shares of label 1 are averaged.
-
-    Each tree learns from its own bootstrap sample and picks each split among a random square root
-    of the slots. A forest of one tree uses all examples and all slots: it is a plain decision tree.
-    """
+class TreeLearner(ABC):
+    """The settings that all trees have."""
 
-    trees: int = 20
     max_depth: int = 5
     max_bins: int = 32
     seed: int = 1234
 
-    def fit(self, train: DataFrame) -> TreeModel:
-        """Learn from all the examples."""
-        with tree_grower(train, self.max_bins) as grower:
-            return self.model(grower.cuts, grower.grow(self.lesson(grower.blocks.width), self.max_depth))
-
-    def lesson(self, width: int) -> Lesson:
-        """What the trees learn from."""
-        if self.trees == 1:
-            return Lesson(1, lambda _, keys: np.ones(len(keys)), _labels)
+    @abstractmethod
+    def estimator(self) -> Estimator:
+        """The Spark ML classifier with these settings."""
 
-        def bootstrap(tree: int, keys: np.ndarray) -> np.ndarray:
-            return np.searchsorted(_BOOTSTRAP_DRAWS, uniform(keys, seed, tree))
-
-        seed = self.seed
-        return Lesson(self.trees, bootstrap, _labels, math.ceil(math.sqrt(width)), seed)
+    def fit(self, train: DataFrame) -> SparkMlModel:
+        """Learn from all the examples."""
+        return SparkMl(self.estimator()).fit(train)
+
+    def importances(self, train: DataFrame) -> pa.Table:
+        """Fit, and give per ``slot`` the ``splits`` on it and its ``importance``, its share of the trees' gain."""
+        width = vectors.width(train, "features")
+        splits, importance = np.zeros(width, np.int64), np.zeros(width)
+        if not train.isEmpty():
+            fitted = self.fit(train).fitted
+            np.add.at(splits, np.array(re.findall(r"If \(feature (\d+)", fitted.toDebugString), np.int64), 1)
+            importance = fitted.featureImportances.toArray()
+        return pa.table({"slot": np.arange(width, dtype=np.int32), "splits": splits, "importance": importance})
 
-    def model(self, cuts: Cuts, nodes: Nodes) -> TreeModel:
-        """The model of the trees grown from ``lesson``."""
-        return TreeModel(cuts, nodes, np.arange(self.trees), np.ones(self.trees))
+    def _shared(self) -> dict[str, int]:
+        return {"maxDepth": self.max_depth, "maxBins": self.max_bins, "seed": self.seed}
 
 
 @dataclass(frozen=True)
-class DecisionTree(RandomForest):
+class DecisionTree(TreeLearner):
     """One Gini tree, which scores an example by the share of label 1 in its leaf."""
 
-    trees: int = 1
+    def estimator(self) -> Estimator:
+        """A ``DecisionTreeClassifier``."""
+        return DecisionTreeClassifier(**self._shared())
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
-    """Gradient boosting for logistic loss, each tree on its own random share of the examples.
+class RandomForest(TreeLearner):
+    """Gini trees whose leaves' shares of label 1 are averaged.
 
-    The first tree fits the labels as -1 and 1, at full weight. Each later one fits the slope of the loss.
+    Each tree learns from its own bootstrap sample and picks each split among a random square root of the slots.
     """
 
-    trees: int = 2
-    max_depth: int = 2
-    step_size: float = 0.1
-    subsample: float = 0.8
-    max_bins: int = 32
-    seed: int = 1234
-
-    def fit(self, train: DataFrame) -> TreeModel:
-        """Learn from all the examples."""
-        with tree_grower(train, self.max_bins) as grower:
-            nodes, roots, weights = grower.grow(self._lesson(None), self.max_depth), [0], [1.0]
-            model = TreeModel(grower.cuts, nodes, np.array(roots), np.array(weights), boosted=True)
-            for _ in range(1, self.trees):
-                roots.append(len(nodes.cut))
-                weights.append(self.step_size)
-                nodes = nodes.followed_by(grower.grow(self._lesson(model), self.max_depth))
-                model = TreeModel(grower.cuts, nodes, np.array(roots), np.array(weights), boosted=True)
-        return model
+    trees: int = 20
 
-    def _lesson(self, so_far: TreeModel | None) -> Lesson:
-        seed, share = (self.seed, len(so_far.roots) if so_far else 0), self.subsample
+    def estimator(self) -> Estimator:
+        """A ``RandomForestClassifier``."""
+        return RandomForestClassifier(numTrees=self.trees, **self._shared())
 
-        def targets(block: Block, labels: np.ndarray) -> np.ndarray:
-            sign = 2 * labels - 1
-            return 2 * (sign - np.tanh(so_far.leaf_sum(block))) if so_far else sign
 
-        return Lesson(1, lambda _, keys: uniform(keys, *seed) < share, targets)
+@dataclass(frozen=True)
+class BoostedTrees(TreeLearner):
+    """Gradient boosting for logistic loss, each tree on its own random share of the examples."""
 
+    max_depth: int = 2
+    trees: int = 2
+    step_size: float = 0.1
+    subsample: float = 0.8
 
-def _labels(_: Block, labels: np.ndarray) -> np.ndarray:
-    return labels
+    def estimator(self) -> Estimator:
+        """A ``GBTClassifier``."""
+        boosting = {"maxIter": self.trees, "stepSize": self.step_size, "subsamplingRate": self.subsample}
+        return GBTClassifier(**boosting, **self._shared())

@@ -55,6 +55,22 @@ def exact_curve(scored: DataFrame, by: Sequence[str], weight: str = "1") -> Data
     )
 
 
+def with_places(scored: DataFrame, by: Sequence[str], tie: str) -> DataFrame:
+    """Add each row's ``place`` in its group, by falling score and then by ``tie``, and ``tp``, the positives so far.
+
+    As in ``exact_curve``, each range of scores is numbered on its own.
+    """
+    ranged, in_range = _with_score_range(scored), [*by, "score_range"]
+    above = _accumulate(ranged.groupBy(*in_range).agg(*_label_counts("1")), by, "score_range")
+    so_far = f"OVER (PARTITION BY {', '.join(in_range)} ORDER BY threshold DESC, {tie} ROWS UNBOUNDED PRECEDING)"
+    placed = ranged.join(above.selectExpr(*in_range, "tp - pos AS tp_above", "fp - neg AS fp_above"), in_range)
+    return placed.selectExpr(
+        *scored.columns,
+        f"tp_above + fp_above + count(*) {so_far} AS place",
+        f"tp_above + count_if(label = 1) {so_far} AS tp",
+    )
+
+
 def coarse_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Under a thousand exact points of the curve, found in two scans that shuffle only summaries.
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,34 +45,41 @@ def profile_papers(
     return cleaned.withColumns(sides).selectExpr("id", *sides, *keep)
 
 
-def compare_papers(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+def compare_papers(pairs: DataFrame, profiles: DataFrame, of_both: Sequence[str] = ()) -> DataFrame:
     """Add the profiled features to each pair, and the cited profile's other columns with the ending ``_to``.
 
-    The features are symmetric. ``year_difference`` is null where either year is invalid.
+    The columns ``of_both`` also come from the citing profile, ending in ``_from``. The features are
+    symmetric. ``year_difference`` is null where either year is invalid.
     """
     features = [name for name in PAIR_FEATURES if name in profiles.columns]
     compared = {name: PAIR_FEATURES[name].compare(f"{name}_from", f"{name}_to") for name in features}
-    joined = attach_endpoints(pairs, profiles.selectExpr("id", *features), profiles)
+    joined = attach_endpoints(pairs, profiles.selectExpr("id", *features, *of_both), profiles)
     return joined.withColumns(compared).drop(*(f"{name}_{end}" for name in features for end in ("from", "to")))
 
 
-def build_examples(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The complete examples: all five features, and a 0/1 label if the pairs have a label.
+def build_examples(pairs: DataFrame, profiles: DataFrame, of_both: Sequence[str] = ()) -> DataFrame:
+    """The complete examples of ``compare_papers``, with a 0/1 label if the pairs have a label.
 
     Only an invalid year or a null label can leave an example incomplete, so those rows are dropped
     before the joins instead of after them.
     """
     if "label" in pairs.columns:
         pairs = binarize_label(pairs.where("label IS NOT NULL"))
-    return compare_papers(pairs, profiles.where("year_difference IS NOT NULL"))
+    return compare_papers(pairs, profiles.where("year_difference IS NOT NULL"), of_both)
 
 
 def assemble_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """``build_examples`` plus ``features``: the five features, then the cited profile's ``tf_idf``, unscaled."""
-    assembler = VectorAssembler(inputCols=[*PAIR_FEATURES, "tf_idf_to"], outputCol="features")
+    return with_features(build_examples(pairs, profiles), [*PAIR_FEATURES, "tf_idf_to"]).drop("tf_idf_to")
+
+
+def with_features(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add the vector ``features``: the named numbers and vectors, one after the other."""
+    is_vector = {field.name: isinstance(field.dataType, VectorUDT) for field in examples.schema}
     # The assembler names every slot. Keeping only the width spares each task and each file those names.
-    only_width = {"ml_attr": {"num_attrs": len(PAIR_FEATURES) + vectors.width(profiles, "tf_idf")}}
-    return assembler.transform(build_examples(pairs, profiles)).withMetadata("features", only_width).drop("tf_idf_to")
+    width = sum(vectors.width(examples, name) if is_vector[name] else 1 for name in inputs)
+    assembled = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(examples)
+    return assembled.withMetadata("features", {"ml_attr": {"num_attrs": width}})
 
 
 def both_example_sets(train_pairs: DataFrame, test_pairs: DataFrame, citations: DataFrame) -> DataFrame:
@@ -82,7 +90,17 @@ def both_example_sets(train_pairs: DataFrame, test_pairs: DataFrame, citations:
 
 def text_cosine(pairs: DataFrame, prepared: DataFrame) -> DataFrame:
     """Add ``cosine``, the similarity of the two abstracts' weights; 0 if either has no words or no weight."""
+    papers = prepared.withColumns(sides := cosine_sides()).select("id", *sides)
+    return with_cosine(attach_endpoints(pairs, papers)).select(*pairs.columns, "cosine")
+
+
+def cosine_sides() -> dict[str, Column]:
+    """What ``with_cosine`` needs of both papers, from their ``abstract_tokens`` and ``tf_idf``."""
     length = F.when(has_words("abstract_tokens"), vectors.length("tf_idf"))
-    papers = prepared.select("id", vectors.as_map("tf_idf").alias("weights"), length.alias("length"))
-    joined = attach_endpoints(pairs, papers).withColumn("dot", vectors.dot("weights_from", "weights_to"))
-    return joined.selectExpr(*pairs.columns, f"{ratio('dot', 'length_from * length_to')} AS cosine")
+    return {"weights": vectors.as_map("tf_idf"), "length": length}
+
+
+def with_cosine(joined: DataFrame) -> DataFrame:
+    """Add ``cosine`` to pairs that have the ``cosine_sides`` of both ends."""
+    multiplied = joined.withColumn("dot", vectors.dot("weights_from", "weights_to"))
+    return multiplied.withColumn("cosine", F.expr(ratio("dot", "length_from * length_to"))).drop("dot")

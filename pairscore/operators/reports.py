@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.functions.measures import ACCURACY, CONFUSION, MEASURES, confusion_counts
-from pairscore.operators.curves import exact_curve, summarize, with_point_measures
-from pairscore.operators.joins import lookup_join
+from pairscore.operators.curves import exact_curve, summarize, with_places, with_point_measures
+from pairscore.operators.joins import lookup_join, salted_join
 from pairscore.operators.ranking import top_per_group
 
+# What a comparison of models shows of each.
+HEADLINE_MEASURES = ("examples", "positives", *CONFUSION, "f1_pos", "accuracy", "roc_area")
+
 _SIZES = ("tp + fp + tn + fn AS examples", "tp + fn AS positives")
 
 
@@ -75,6 +78,20 @@ def probabilistic_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return best.selectExpr(*by, *_SIZES, "roc_area", "threshold", *CONFUSION, *MEASURES, ACCURACY)
 
 
+def margin_report(decided: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``HEADLINE_MEASURES`` of the 0/1 predictions in each group, with the ROC area of their ``margin``."""
+    areas = summarize(exact_curve(decided.withColumn("score", F.col("margin")), by), by).select(*by, "roc_area")
+    return hard_label_report(decided, by).drop("roc_area").join(areas, list(by)).select(*by, *HEADLINE_MEASURES)
+
+
+def with_shared_places(labeled: DataFrame, measure: str) -> DataFrame:
+    """Add ``place``: 1 plus the number of all rows with a higher ``measure``. No task sorts them all."""
+    keyed = labeled.withColumn("threshold", F.expr(f"{measure} + 0D"))
+    curve = exact_curve(keyed.selectExpr("threshold AS score", "label"), [])
+    places = curve.selectExpr("threshold", "tp - pos + fp - neg + 1 AS place")
+    return salted_join(keyed, places, ["threshold"]).select(*labeled.columns, "place")
+
+
 def best_f1_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The threshold with the highest F1, the highest such threshold on ties, with its precision and recall."""
     best = with_point_measures(summarize(exact_curve(scored, by), by))
@@ -110,3 +127,27 @@ def top_citations(scored: DataFrame, by: Sequence[str], keep: int = 5) -> DataFr
     best = scored.where("src_id != dst_id").groupBy(*by, "src_id", "dst_id").agg(F.expr("max(score) AS score"))
     top = top_per_group(best, [*by, "src_id"], "score", "dst_id", keep)
     return top.select(*by, "src_id", "place", "dst_id", "score")
+
+
+def ranking_report(scored: DataFrame, by: Sequence[str], top: int = 5) -> DataFrame:
+    """Mean ranking measures over the citing papers with a true citation, ranked as in ``top_citations``.
+
+    A pair is a hit if any of its rows has label 1. All other pairs keep their places as misses.
+    """
+    paper = [*by, "src_id"]
+    rows = scored.where("src_id != dst_id").groupBy(*paper, "dst_id")
+    pairs = rows.agg(F.expr("max(score) AS score"), F.expr("max(int(label <=> 1)) AS label"))
+    hits = with_places(pairs, paper, "dst_id").where("label = 1").groupBy(*paper)
+    per_paper = hits.agg(
+        F.expr("count(*) AS hits"),
+        F.expr(f"count_if(place <= {top}) AS top_hits"),
+        F.expr("min(place) AS first_place"),
+        F.expr("avg(tp / place) AS average_precision"),
+    )
+    return per_paper.groupBy(*by).agg(
+        F.expr("count(*) AS citing_papers"),
+        F.expr(f"avg(top_hits / {top}) AS precision_at_{top}"),
+        F.expr(f"avg(top_hits / hits) AS recall_at_{top}"),
+        F.expr("avg(1 / first_place) AS mean_reciprocal_rank"),
+        F.expr("avg(average_precision) AS mean_average_precision"),
+    )

@@ -1,6 +1,6 @@
-"""Repeatable random samples."""
+"""Repeatable random samples, and a row order that makes Spark ML's seeded draws repeatable too."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The settings of the cheap trial run: a tenth of the papers, always the same tenth.
@@ -8,22 +8,46 @@ SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 12345
 
 _DRAWS = 1 << 40
+# The copies of a row are dealt out in lots of this many.
+_COPIES_PER_LOT = 512
 
 
-def sample_rows(rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Keep each row with probability ``fraction``, without a shuffle.
+def is_drawn(fraction: float, seed: int, *columns: Column | str) -> Column:
+    """True with probability ``fraction``, by a hash of the columns and the seed.
 
-    The draw is a hash of the row and the seed. Unlike ``DataFrame.sample`` it does not change with
-    the partitioning, so another cluster or a retried task keeps the same rows. Identical rows share
-    a draw; to draw them apart, pass a column that tells them apart.
+    Unlike ``DataFrame.sample`` that does not change with the partitioning, so another cluster or a retried
+    task draws the same. Rows that agree in the columns share a draw.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"The fraction must lie from 0 to 1, not {fraction}.")
-    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(_DRAWS))
-    return rows.where(draw < int(fraction * _DRAWS))
+    return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(_DRAWS)) < int(fraction * _DRAWS)
+
+
+def sample_rows(rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Sample any table with a draw of its own for every row. Telling copies apart takes a shuffle."""
+    return _unpack(_lots(rows)).where(is_drawn(fraction, seed, *rows.columns, "_copy")).select(*rows.columns)
 
 
 def sample_parquet_rows(scan: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Sample a Parquet scan with a draw of its own for every row, copies included, by its place in its file."""
-    placed = scan.withColumn("_place", F.struct("_metadata.file_name", "_metadata.row_index"))
-    return sample_rows(placed, fraction, seed).drop("_place")
+    """Sample a Parquet scan without a shuffle: copies are told apart by their place in their file."""
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    return scan.where(is_drawn(fraction, seed, *scan.columns, place))
+
+
+def in_fixed_order(rows: DataFrame, partitions: int, together: str | None = None) -> DataFrame:
+    """The rows in a random-looking layout that depends on nothing but their content, with copies spread out.
+
+    Rows with the same value in ``together``, which must have no frequent value, come side by side.
+    """
+    content = F.xxhash64(*rows.columns)
+    dealt = _lots(rows).repartition(partitions, together or content, "_lot")
+    return _unpack(dealt.sortWithinPartitions(together or content, content, "_lot")).select(*rows.columns)
+
+
+def _lots(rows: DataFrame) -> DataFrame:
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return counted.selectExpr("*", f"explode(sequence(0, _copies - 1, {_COPIES_PER_LOT})) AS _lot")
+
+
+def _unpack(lots: DataFrame) -> DataFrame:
+    return lots.selectExpr("*", f"explode(sequence(_lot, least(_lot + {_COPIES_PER_LOT}, _copies) - 1)) AS _copy")

@@ -49,10 +49,10 @@ def count_buckets(cleaned: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     return HashingTF(inputCol="abstract_tokens", outputCol="tf", numFeatures=buckets).transform(cleaned)
 
 
-def document_frequencies(counted: DataFrame) -> DataFrame:
+def document_frequencies(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``df``, the number of papers in each occupied ``bucket`` and in ``EVERY_PAPER``. Works on streams too."""
-    occupied = F.concat(F.array(F.lit(EVERY_PAPER)), vectors.slots("tf"))
-    return counted.select(F.explode(occupied).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("df"))
+    occupied = F.explode(F.concat(F.array(F.lit(EVERY_PAPER)), vectors.slots("tf")))
+    return counted.select(*by, occupied.alias("bucket")).groupBy(*by, "bucket").agg(F.count("*").alias("df"))
 
 
 def bucket_tokens(cleaned: DataFrame, buckets: int = BUCKETS) -> DataFrame:

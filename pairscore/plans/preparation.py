@@ -72,13 +72,13 @@ def store_prepared_papers(papers: DataFrame, stop_words: Sequence[str], output:
 
 @contextmanager
 def weighed_profiles(
-    papers: DataFrame, stop_words: Sequence[str], buckets: int = BUCKETS
+    papers: DataFrame, stop_words: Sequence[str], buckets: int = BUCKETS, keep: Sequence[str] = ()
 ) -> Iterator[tuple[TextWeights, DataFrame]]:
-    """Text weights fitted on the papers, and their profiles with ``tf_idf``.
+    """Text weights fitted on the papers, and their profiles with ``tf_idf`` and the columns to ``keep``.
 
     The fit and both ends of the pairs need the tokens, so they are cached until the ``with`` block ends.
     """
-    counted = profile_papers(count_buckets(clean(papers, stop_words), buckets), keep=["tf"]).persist()
+    counted = profile_papers(count_buckets(clean(papers, stop_words), buckets), keep=["tf", *keep]).persist()
     try:
         weights = TextWeights.fit_counted(counted, stop_words)
         yield weights, weights.weigh(counted)

@@ -4,26 +4,32 @@ from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.concurrency import side_by_side
-from pairscore.learners import DepthSearch, Learner, LinearSvm, ShapeSearch
+from pairscore.learners import DepthSearch, Learner, LinearSvm, ShapeSearch, ValidatedShapeSearch
 from pairscore.learners.base import with_prediction
+from pairscore.learners.linear import LinearModel
 from pairscore.learners.networks import network_scores
-from pairscore.operators.reports import hard_label_report, probabilistic_report
-from pairscore.sources.scratch import Scratch, write_table
+from pairscore.operators import reports
+from pairscore.operators.reports import HEADLINE_MEASURES, hard_label_report, probabilistic_report
+from pairscore.operators.sampling import is_drawn
+from pairscore.sources.scratch import Scratch, materialize, write_table
 from pairscore.sources.tables import PAIR
 
 PREDICTION_COLUMNS = (*PAIR, "label", "score", "prediction")
 
 _DEPTH_COLUMNS = {"max_depth": pa.int32(), "cv_score": pa.float64(), "chosen": pa.bool_()}
 _SHAPE_COLUMNS = {"hidden_layers": pa.string(), "search_order": pa.int32(), "chosen": pa.bool_()}
+_HELD_OUT_COLUMNS = {"held_out_examples": pa.int64(), "held_out_accuracy": pa.float64()}
+_NO_EXAMPLES = {"examples": 0, "positives": 0}
 
 
 class Outcome(NamedTuple):
-    """The written test predictions, with the kind of ``model`` that made them, and the report on them."""
+    """The written test predictions, with the kind of ``model`` and a linear one's ``margin``, and their report."""
 
     predictions: DataFrame
     report: DataFrame
@@ -31,9 +37,17 @@ class Outcome(NamedTuple):
 
 def predict(learner: Learner, train: DataFrame, test: DataFrame) -> DataFrame:
     """Ids, label, ``score`` and ``prediction`` of every test example; no rows if there is nothing to learn from."""
-    if train.isEmpty():
-        return _no_predictions(test)
-    return learner.fit(train).transform(test).select(*PREDICTION_COLUMNS)
+    return _model_output(learner, train, test).select(*PREDICTION_COLUMNS)
+
+
+def rank_by_margin(learner: Learner, train: DataFrame, test: DataFrame) -> DataFrame:
+    """A linear learner's predictions with their ``margin`` and its ``place``; no rows unless both labels occur."""
+    if train.select("label").distinct().count() == 2:
+        scored = learner.fit(train).transform(test)
+    else:
+        scored = LinearModel(np.zeros(1), 0.0).transform(test.limit(0))
+    stored = materialize(scored.select(*PAIR, "label", "margin", "score", "prediction"), "margins")
+    return reports.with_shared_places(stored, "margin")
 
 
 def evaluate(learner: Learner, train: DataFrame, test: DataFrame, predictions_path: str) -> Outcome:
@@ -41,7 +55,7 @@ def evaluate(learner: Learner, train: DataFrame, test: DataFrame, predictions_pa
 
     Margins are not chances, so a support vector machine is measured by its decisions.
     """
-    predictions = _store(predict(learner, train, test), learner, predictions_path)
+    predictions = _store(_model_output(learner, train, test), learner, predictions_path)
     report = hard_label_report if isinstance(learner, LinearSvm) else probabilistic_report
     return Outcome(predictions, report(predictions, ["model"]).drop("model"))
 
@@ -55,8 +69,8 @@ def evaluate_depths(search: DepthSearch, train: DataFrame, test: DataFrame, pred
     predictions = _store(predictions, search.learner, predictions_path)
 
     measured = probabilistic_report(predictions, ["model"]).drop("model").toArrow()
-    measures = (measured.to_pylist() or [{"examples": 0, "positives": 0}])[0]
-    sizes = {name: measures[name] for name in ("examples", "positives")}
+    measures = (measured.to_pylist() or [_NO_EXAMPLES])[0]
+    sizes = {name: measures[name] for name in _NO_EXAMPLES}
     rows = [
         {"max_depth": depth, "cv_score": score, "chosen": depth == chosen, **(measures if depth == chosen else sizes)}
         for depth, score in cv_scores.items()
@@ -64,42 +78,47 @@ def evaluate_depths(search: DepthSearch, train: DataFrame, test: DataFrame, pred
     return Outcome(predictions, _search_report(test.sparkSession, rows, _DEPTH_COLUMNS, measured.schema))
 
 
-def evaluate_shapes(
-    search: ShapeSearch, train: DataFrame, test: DataFrame, predictions_path: str, validation: DataFrame | None = None
-) -> Outcome:
+def evaluate_shapes(search: ShapeSearch, train: DataFrame, test: DataFrame, predictions_path: str) -> Outcome:
     """Fit every shape and keep the predictions of the most accurate one, the earliest on ties.
 
-    The report has a row per shape, measured on ``validation``. By default that is the test set
-    itself, which makes the winner's measures optimistic.
+    The report has a row per shape. The winner is chosen on the test set, which makes its measures optimistic.
     """
-    spark, shapes = test.sparkSession, search.shapes()
-    models = [] if train.isEmpty() else search.fit_all(train)
-    with Scratch(spark, "shape-scores") as scratch:
-        every_score = F.posexplode(network_scores(models)).alias("shape", "score")
-        scored = scratch.materialize((test if validation is None else validation).select("label", every_score))
-        measured = probabilistic_report(scored, ["shape"]).toArrow().sort_by("shape").drop_columns("shape")
-
-    accuracies = measured["accuracy"].to_pylist()
-    winner = accuracies.index(max(accuracies)) if accuracies else None
-    predictions = _no_predictions(test) if winner is None else models[winner].transform(test)
-    rows = [
-        {"hidden_layers": "-".join(map(str, shape)), "search_order": at + 1, "chosen": at == winner, **measures}
-        for at, (shape, measures) in enumerate(zip(shapes, measured.to_pylist()))
-    ]
-    report = _search_report(spark, rows, _SHAPE_COLUMNS, measured.schema)
+    rows, schema, predictions = _judge_shapes(search, train, test, test)
+    report = _search_report(test.sparkSession, rows, _SHAPE_COLUMNS, schema)
     return Outcome(_store(predictions, search.learner, predictions_path), report)
 
 
+def evaluate_validated_shapes(
+    search: ValidatedShapeSearch, train: DataFrame, test: DataFrame, predictions_path: str
+) -> Outcome:
+    """Choose the shape and its threshold on held-out training pairs, and test only that network, not refitted.
+
+    The report has a row per shape, or none if there are no examples to fit, to hold out or to test.
+    """
+    is_held_out = is_drawn(search.held_out, search.seed, *PAIR)
+    judged, schema, predictions = _judge_shapes(search, train.where(~is_held_out), train.where(is_held_out), test)
+    predictions, rows = _store(predictions, search.learner, predictions_path), []
+    for overall in probabilistic_report(predictions, ["model"]).collect():
+        for shape in judged:
+            row = {name: shape[name] for name in (*_SHAPE_COLUMNS, "threshold")}
+            row |= {f"held_out_{name}": shape[name] for name in ("examples", "accuracy")}
+            row |= {name: overall[name] for name in _NO_EXAMPLES}
+            if shape["chosen"]:
+                at_threshold = reports.metrics_at_threshold(predictions, [], shape["threshold"]).first()
+                row |= {"roc_area": overall.roc_area, **at_threshold.asDict()}
+            rows.append(row)
+    return Outcome(predictions, _search_report(test.sparkSession, rows, _SHAPE_COLUMNS | _HELD_OUT_COLUMNS, schema))
+
+
 def compare_learners(learners: Mapping[str, Learner], train: DataFrame, test: DataFrame, output: str) -> DataFrame:
     """Fit the learners side by side on the same examples and rank them by F1, then by name.
 
     Each one's predictions are written to the table of its name in ``output``.
     """
-    measures = ("examples", "positives", "tp", "fp", "tn", "fn", "f1_pos", "accuracy", "roc_area")
 
     def measured(name: str) -> pa.Table:
         report = evaluate(learners[name], train, test, f"{output}/{name}").report
-        return report.select(F.lit(name).alias("learner"), *measures).toArrow()
+        return report.select(F.lit(name).alias("learner"), *HEADLINE_MEASURES).toArrow()
 
     spark = test.sparkSession
     reports = side_by_side(spark, [partial(measured, name) for name in learners])
@@ -108,8 +127,32 @@ def compare_learners(learners: Mapping[str, Learner], train: DataFrame, test: Da
     return spark.createDataFrame(ranked.add_column(1, "place", pa.array(range(1, ranked.num_rows + 1), pa.int32())))
 
 
+def _judge_shapes(
+    search: ShapeSearch, train: DataFrame, judges: DataFrame, test: DataFrame
+) -> tuple[list[dict], pa.Schema, DataFrame]:
+    """A row of measures on ``judges`` for each shape, the schema of those, and the winner's test predictions."""
+    models = [] if train.isEmpty() else search.fit_all(train)
+    with Scratch(test.sparkSession, "shape-scores") as scratch:
+        every_score = F.posexplode(network_scores(models)).alias("shape", "score")
+        scored = scratch.materialize(judges.select("label", every_score))
+        measured = probabilistic_report(scored, ["shape"]).toArrow().sort_by("shape").drop_columns("shape")
+
+    accuracies = measured["accuracy"].to_pylist()
+    winner = accuracies.index(max(accuracies)) if accuracies else None
+    rows = [
+        {"hidden_layers": "-".join(map(str, shape)), "search_order": at + 1, "chosen": at == winner, **measures}
+        for at, (shape, measures) in enumerate(zip(search.shapes(), measured.to_pylist()))
+    ]
+    return rows, measured.schema, _no_predictions(test) if winner is None else models[winner].transform(test)
+
+
+def _model_output(learner: Learner, train: DataFrame, test: DataFrame) -> DataFrame:
+    return _no_predictions(test) if train.isEmpty() else learner.fit(train).transform(test)
+
+
 def _store(predictions: DataFrame, learner: Learner, path: str) -> DataFrame:
-    return write_table(predictions.select(F.lit(type(learner).__name__).alias("model"), *PREDICTION_COLUMNS), path)
+    columns = [*PREDICTION_COLUMNS, *{"margin"}.intersection(predictions.columns)]
+    return write_table(predictions.select(F.lit(type(learner).__name__).alias("model"), *columns), path)
 
 
 def _search_report(spark: SparkSession, rows: list[dict], leading: dict, measures: pa.Schema) -> DataFrame:

@@ -46,14 +46,15 @@ def validate_delivery(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_papers(spark: SparkSession, folder: str) -> DataFrame:
     """The stored papers after merging the delivered ones, each marked inserted, updated or kept."""
     tables = Tables(spark, folder)
-    return deliveries.upsert_papers(tables.read("paper_lines"), new_folder(spark, "graph"), tables.read("papers"))
+    papers = deliveries.merged_papers(spark, new_folder(spark, "graph"))
+    return papers.merge(tables.read("paper_lines"), initial=tables.read("papers"))
 
 
 def merge_citations(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct known citations after adding the delivered ones, with the new ones marked."""
     tables = Tables(spark, folder)
-    stored = tables.read("citation_edges")
-    return deliveries.merge_citations(tables.read("citation_lines"), new_folder(spark, "graph"), stored)
+    citations = deliveries.merged_citations(spark, new_folder(spark, "graph"))
+    return citations.merge(tables.read("citation_lines"), initial=tables.read("citation_edges"))
 
 
 def audit_pair_losses(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,6 +87,11 @@ def top_citations_per_paper(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_citations(reports.valid_scores(_log(spark, folder)), RUN)
 
 
+def ranking_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run as a recommender: how high it ranks the true citations among each citing paper's scored pairs."""
+    return reports.ranking_report(reports.valid_scores(_log(spark, folder)), RUN)
+
+
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).read("model_scores")
 

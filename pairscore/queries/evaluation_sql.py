@@ -124,3 +124,21 @@ SELECT run_name, src_id,
 FROM distinct_pairs
 QUALIFY place <= 5
 """
+
+RANKING_REPORT_SQL = f"""
+WITH {_SCORED}, distinct_pairs AS (
+    SELECT run_name, src_id, dst_id, max(score) AS score, coalesce(bool_or(label = 1), false) AS hit
+    FROM valid WHERE src_id <> dst_id GROUP BY ALL
+), placed AS (
+    SELECT *, row_number() OVER ranking AS place, count(*) FILTER (hit) OVER ranking AS hits_so_far
+    FROM distinct_pairs
+    WINDOW ranking AS (PARTITION BY run_name, src_id ORDER BY score DESC, dst_id)
+), citing AS (
+    SELECT run_name, count(*) AS hits, count(*) FILTER (place <= 5) AS top_hits, min(place) AS first_place,
+           avg(hits_so_far / place) AS average_precision
+    FROM placed WHERE hit GROUP BY run_name, src_id
+)
+SELECT run_name, count(*) AS citing_papers, avg(top_hits / 5) AS precision_at_5, avg(top_hits / hits) AS recall_at_5,
+       avg(1 / first_place) AS mean_reciprocal_rank, avg(average_precision) AS mean_average_precision
+FROM citing GROUP BY run_name
+"""

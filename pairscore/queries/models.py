@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from pairscore.learners import LEARNERS, NaiveBayes, RandomForest
 from pairscore.operators import merges, text
-from pairscore.operators.features import PAIR_FEATURES, assemble_features
-from pairscore.plans import training
+from pairscore.operators.features import PAIR_FEATURES, assemble_features, both_example_sets
+from pairscore.operators.pairs import label_candidates
+from pairscore.plans import backtest, feature_sets, retraining, training
 from pairscore.plans.preparation import weighed_profiles
-from pairscore.plans.scoring import Scorer, score_candidates
+from pairscore.plans.scoring import Scorer, score_candidates, suggest_citations
 from pairscore.queries.features import stored_examples
 from pairscore.sources.lines import CANDIDATE_PAIRS, parse_identified_papers
 from pairscore.sources.scratch import Scratch, new_folder, write_table
@@ -20,6 +21,12 @@ def logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scores(spark, folder, "logistic")
 
 
+def logistic_margin_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Each candidate's place among all by the logistic margin, which still parts pairs whose scores round alike."""
+    examples = stored_examples(Tables(spark, folder))
+    return training.rank_by_margin(LEARNERS["logistic"], examples.train, examples.test)
+
+
 def naive_bayes_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each candidate's chance of being a citation under multinomial naive Bayes."""
     return _scores(spark, folder, "naive_bayes")
@@ -63,6 +70,36 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     return training.compare_learners(LEARNERS, examples.train, examples.test, new_folder(spark, "comparison"))
 
 
+def compare_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a decision tree does on pair features, text weights, both, and both with similarity and neighbours."""
+    tables = Tables(spark, folder)
+    pairs = both_example_sets(*map(tables.read, ("train_pairs", "test_pairs", "citation_edges")))
+    return feature_sets.compare_feature_sets(tables.read_texts("papers"), pairs, tables.stop_words())
+
+
+def backtest_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """For every year, how well naive Bayes would have predicted its pairs from what was known before it."""
+    tables = Tables(spark, folder)
+    return backtest.backtest_by_year(tables.read_texts("papers"), tables.read("train_pairs"), tables.stop_words())
+
+
+def suggest_missing_citations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each paper's five likeliest citations among the unlabeled pairs two steps away, and whether they are true."""
+    tables = Tables(spark, folder)
+    suggested = suggest_citations(tables.read_texts("papers"), tables.read("train_pairs"), tables.stop_words())
+    checked = label_candidates(suggested, tables.read("citation_edges"))
+    return checked.selectExpr(*suggested.columns, "label = 1 AS in_truth")
+
+
+def retrain_on_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored graph's model against one retrained with the delivery, on unseen pairs. The better one is saved."""
+    tables = Tables(spark, folder)
+    pairs = map(tables.read, ("train_pairs", "test_pairs", "citation_edges"))
+    lines = map(tables.read, ("paper_lines", "train_lines", "test_lines", "citation_lines"))
+    stored, delivery = retraining.Graph(tables.read_texts("papers"), *pairs), retraining.Graph(*lines)
+    return retraining.retrain_on_delivery(stored, delivery, tables.stop_words(), new_folder(spark, "retraining"))
+
+
 def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Save a naive Bayes model of the stored graph, then load it to score the delivered candidates."""
     tables = Tables(spark, folder)
@@ -82,9 +119,9 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Tables(spark, folder)
     papers, stop_words = tables.read_texts("papers"), tables.stop_words()
-    with weighed_profiles(papers, stop_words) as (weights, profiles), Scratch(spark, "examples") as scratch:
-        forest = RandomForest().fit(scratch.materialize(assemble_features(tables.read("train_pairs"), profiles)))
-    slots = spark.createDataFrame(forest.importances(len(PAIR_FEATURES) + weights.buckets))
+    with weighed_profiles(papers, stop_words) as (_, profiles), Scratch(spark, "examples") as scratch:
+        train = scratch.materialize(assemble_features(tables.read("train_pairs"), profiles))
+        slots = spark.createDataFrame(RandomForest().importances(train))
 
     bucket = F.col("slot") - len(PAIR_FEATURES)
     feature = F.coalesce(F.get(F.lit(list(PAIR_FEATURES)), "slot"), F.format_string("abstract_bucket_%d", bucket))

@@ -26,6 +26,10 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._hadoop_path(self.child(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in an entry."""
+        return self._files.getContentSummary(self._hadoop_path(self.child(name))).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file."""
         self._files.create(self._hadoop_path(self.child(name)), False).close()

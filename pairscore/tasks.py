@@ -26,12 +26,6 @@ class SparseRows(NamedTuple):
         """The row that each entry belongs to."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
-    def entries_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every entry of the listed rows: the place of its row in the list, and its own index."""
-        lengths = self.lengths[rows]
-        place = np.repeat(np.arange(len(rows)), lengths)
-        return place, np.arange(len(place)) + (np.cumsum(self.lengths)[rows] - np.cumsum(lengths))[place]
-
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""

@@ -1,17 +1,22 @@
 """The whole job and the model queries whose results are not fixed: held-out quality and what must hold anyway."""
 
+import math
+from bisect import bisect_right
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import Row
 
 from pairscore import cli
-from pairscore.learners import LEARNERS, Network, ShapeSearch
-from pairscore.operators.reports import probabilistic_report
+from pairscore.learners import LEARNERS, Network, ValidatedShapeSearch
+from pairscore.operators.reports import metrics_at_threshold, probabilistic_report
 from pairscore.plans.citation_job import run_citation_job
-from pairscore.plans.preparation import examples_from_files
-from pairscore.plans.training import evaluate_shapes
+from pairscore.plans.deliveries import merged_papers
+from pairscore.plans.retraining import Graph, retrain_on_delivery
+from pairscore.plans.scoring import Scorer
 from pairscore.queries import jobs, models
-from pairscore.queries.features_sql import TEST_EXAMPLES_SQL
+from pairscore.queries.discovery_sql import PAIR_GRAPH_FEATURES_SQL
+from pairscore.queries.features_sql import ASSEMBLE_FEATURES_SQL, TEST_EXAMPLES_SQL
 from pairscore.queries.jobs_sql import CITATION_JOB_NAIVE_BAYES_SQL
 from pairscore.sources.tables import PAIR, Tables
 from tests.comparing import assert_rows, assert_same_table, rows_of, run_sql
@@ -42,6 +47,8 @@ def rows_from(run_together, medium_graph):
         jobs.citation_job_boosted_trees,
         jobs.citation_job_sampled,
         models.forest_feature_importance,
+        models.compare_feature_sets,
+        models.logistic_margin_ranking,
     ]
     results = run_together(queries, medium_graph)
     return lambda query: [Row(**fields) for fields in results[query].result().to_pylist()]
@@ -88,12 +95,61 @@ def test_the_shape_search_rates_every_shape_and_picks_the_most_accurate(rows_fro
     assert best.roc_area > 0.75
 
 
-def test_shapes_can_be_chosen_on_a_table_of_their_own(spark, files, tmp_path):
-    examples = examples_from_files(spark, files, str(tmp_path))
-    search = ShapeSearch(Network(max_iterations=4), layer_sizes=(2, 3), max_layers=1)
-    outcome = evaluate_shapes(search, examples.train, examples.test, str(tmp_path / "scored"), examples.train)
-    assert_rows(outcome.report.select("examples"), [(examples.train.count(),)] * 2)
-    assert outcome.predictions.count() == examples.test.count()
+def test_a_validated_shape_is_tested_at_its_own_threshold_and_owes_nothing_to_the_truth(spark, files, tmp_path):
+    search = ValidatedShapeSearch(Network(max_iterations=8), layer_sizes=(2, 3), max_layers=2)
+    predictions, report = run_citation_job(spark, files, str(tmp_path / "run"), search)
+    rows = sorted(report.collect(), key=lambda row: row.search_order)
+    best = max(rows, key=lambda row: row.held_out_accuracy)
+    assert len(rows) == 5 and all(row.chosen == (row is best) == (row.tp is not None) for row in rows)
+    assert 0.1 < best.held_out_examples / best.train_examples < 0.3
+    assert best.asDict().items() >= metrics_at_threshold(predictions, [], best.threshold).first().asDict().items()
+
+    (tmp_path / "no-truth.txt").write_text("")
+    blind = files._replace(truth=str(tmp_path / "no-truth.txt"), test=files.train)
+    choice = ("hidden_layers", "chosen", "held_out_examples", "held_out_accuracy", "threshold")
+    other = run_citation_job(spark, blind, str(tmp_path / "blind"), search).report
+    assert rows_of(other.select(*choice)) == rows_of(report.select(*choice))
+
+
+def test_the_written_margin_of_logistic_regression_gives_its_score(spark, files, tmp_path):
+    predictions = run_citation_job(spark, files, str(tmp_path), "logistic").predictions
+    assert predictions.selectExpr("max(abs(score - 1 / (1 + exp(-margin))))").first()[0] < 1e-12
+
+
+def test_margins_rank_every_candidate_and_equal_ones_share_a_place(rows_from, medium_graph):
+    rows = rows_from(models.logistic_margin_ranking)
+    margins = sorted(row.margin for row in rows)
+    assert len(set(margins)) < len(rows) == run_sql(TEST_EXAMPLES_SQL, medium_graph).num_rows
+    for row in rows:
+        assert row.place == 1 + len(margins) - bisect_right(margins, row.margin)
+        assert row.score == pytest.approx(0.5 + 0.5 * math.tanh(row.margin / 2), abs=1e-12)
+
+
+def test_feature_sets_hold_what_they_name_and_all_but_text_predict_well(rows_from, medium_graph):
+    sets = {row.feature_set: row for row in rows_from(models.compare_feature_sets)}
+    assert [sets[name].slots for name in ("pair", "text", "both", "extended")] == [5, 10_000, 10_005, 10_008]
+    vector_sums = run_sql(ASSEMBLE_FEATURES_SQL, medium_graph).to_pandas().groupby("example_set").value_sum.sum()
+    for side, total in vector_sums.items():
+        sums = {name: row[f"{side}_value_sum"] for name, row in sets.items()}
+        assert sums["both"] == pytest.approx(total) == sums["pair"] + sums["text"]
+
+    examples, shared = (run_sql(sql, medium_graph).to_pandas() for sql in (TEST_EXAMPLES_SQL, PAIR_GRAPH_FEATURES_SQL))
+    neighbours = examples.merge(shared, on=list(PAIR))[["common_neighbours", "weighted_neighbours"]].to_numpy().sum()
+    cosines = sets["extended"].test_value_sum - sets["both"].test_value_sum - neighbours
+    assert 0 < cosines < len(examples)
+    for name, row in sets.items():
+        assert_consistent(row)
+        assert name == "text" or row.roc_area > 0.75
+
+
+def test_retraining_saves_the_model_that_it_chose(spark, awkward_graph, tmp_path):
+    tables = Tables(spark, awkward_graph)
+    stored = Graph(*map(tables.read, ("papers", "train_pairs", "test_pairs", "citation_edges")))
+    lines = Graph(*map(tables.read, ("paper_lines", "train_lines", "test_lines", "citation_lines")))
+    chosen = retrain_on_delivery(stored, lines, (), str(tmp_path)).where("chosen").first().model
+    papers = stored.papers if chosen == "current" else merged_papers(spark, str(tmp_path)).read()
+    assert Scorer.load(spark, f"{tmp_path}/scorer").weights.paper_rows == papers.count()
+    assert spark.read.parquet(f"{tmp_path}/quarantine/train").count() > 0
 
 
 def test_the_trial_run_keeps_about_a_hundredth_of_the_pairs(rows_from, sizes):
@@ -108,7 +164,10 @@ def test_the_trial_run_keeps_about_a_hundredth_of_the_pairs(rows_from, sizes):
         jobs.citation_job_linear_svm,
         jobs.citation_job_tuned_tree,
         jobs.citation_job_mlp_search,
+        jobs.citation_job_mlp_validated,
         models.compare_classifiers,
+        models.compare_feature_sets,
+        models.logistic_margin_ranking,
     ],
 )
 def test_nothing_to_learn_from_gives_an_empty_report(result_on, empty_graph):

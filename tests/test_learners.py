@@ -1,8 +1,9 @@
 """The learners on small examples built here, against brute force and against Spark ML."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
 from pyspark.ml import classification
 from pyspark.ml.linalg import Vectors
 
@@ -17,12 +18,11 @@ from pairscore.learners import (
     RandomForest,
     ShapeSearch,
     SparkMl,
-    blocks,
+    lbfgs,
     load_model,
     networks,
     save_model,
-    splits,
-    tuning,
+    spark_ml,
 )
 from pairscore.learners.lbfgs import minimize
 from pairscore.sources.scratch import materialize
@@ -56,16 +56,17 @@ def scores_of(model, examples):
     return np.array([score for _, score in sorted(model.transform(examples).select("number", "score").collect())])
 
 
-def gini_gain(labels, goes_right):
-    def impurity(side):
-        return len(side) * side.mean() * (1 - side.mean()) if len(side) else 0
-
-    return impurity(labels) - impurity(labels[goes_right]) - impurity(labels[~goes_right])
+def examples_seen(spark, model, path):
+    """How many examples, repeats counted, each tree of an ensemble learned from."""
+    model.fitted.save(str(path))
+    roots = spark.read.parquet(str(path / "data")).where("nodeData.id = 0").select("nodeData.rawCount")
+    return np.array([count for (count,) in roots.collect()])
 
 
 @pytest.fixture(autouse=True)
 def several_tasks(monkeypatch):
-    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(networks, "MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(spark_ml, "EXAMPLES_PER_TASK", 800)
 
 
 @pytest.fixture(scope="module")
@@ -122,35 +123,18 @@ def test_a_tree_decides_as_that_of_spark_ml_does(train, held_out):
     assert ((scores_of(DecisionTree(max_depth=3).fit(train), held_out) > 0.5) == (expected > 0.5)).all()
 
 
-@pytest.mark.parametrize("cells_held", [splits._MAX_CELLS_HELD, 50], ids=["ample memory", "little memory"])
-def test_every_node_of_a_tree_has_the_best_gini_split(monkeypatch, train, data, cells_held):
-    monkeypatch.setattr(splits, "_MAX_CELLS_HELD", cells_held)
-    model = DecisionTree(max_depth=7).fit(train)
-    nodes, scores = model.to_table().to_pylist(), scores_of(model, train)
-    waiting = [(0, np.arange(len(scores)), 0)]
-    while waiting:
-        index, rows, depth = waiting.pop()
-        node, matrix, labels = nodes[index], data[0][rows], data[1][rows]
-        assert (node["weight"], node["total"]) == (len(rows), labels.sum())
-        best = max(gini_gain(labels, column > value) for column in matrix.T for value in np.unique(column))
-        if node["slot"] < 0:
-            assert depth == 7 or best < 1e-9
-            assert (scores[rows] == labels.mean()).all()
-        else:
-            right = matrix[:, node["slot"]] > node["threshold"]
-            assert depth < 7 and gini_gain(labels, right) == pytest.approx(best)
-            waiting += [(node["left"], rows[~right], depth + 1), (node["left"] + 1, rows[right], depth + 1)]
-
-
-def test_a_slot_with_many_values_gets_bins_of_equal_size(spark):
-    values = np.concatenate([np.zeros(500), 1.01 ** np.arange(700)])
-    with splits.tree_grower(make_examples(spark, values[:, None], values > 3), max_bins=8) as grower:
-        assert np.bincount(np.searchsorted(grower.cuts.threshold, values)).tolist() == [500] + [100] * 7
+@pytest.mark.parametrize("learner", [BoostedTrees(), RandomForest()], ids=["boosted_tree", "random_forest"])
+def test_two_examples_with_many_copies_are_both_learned(spark, learner):
+    examples = make_examples(spark, np.repeat([[0.0], [1.0]], 2_000, axis=0), np.repeat([0, 1], 2_000))
+    assert learner.fit(examples).transform(examples).where("prediction != label").count() == 0
 
 
-def test_trees_refuse_negative_features(spark):
-    with pytest.raises(PythonException, match="not negative"):
-        DecisionTree().fit(make_examples(spark, np.array([[1.0], [-1.0]]), [0, 1]))
+def test_samples_keep_their_size_when_one_example_is_a_third_of_all(spark, data, tmp_path):
+    rows = np.append(np.arange(1_500), np.full(750, 5))
+    examples = make_examples(spark, data[0][rows], data[1][rows])
+    for learner, trees, share in ((BoostedTrees(), 2, 0.8), (RandomForest(max_depth=1), 20, 1.0)):
+        seen = examples_seen(spark, learner.fit(examples), tmp_path / str(trees))
+        np.testing.assert_allclose(seen / len(rows), [share] * trees, atol=0.07)
 
 
 def test_a_forest_follows_its_seed_and_not_the_partitioning(train, held_out):
@@ -160,39 +144,39 @@ def test_a_forest_follows_its_seed_and_not_the_partitioning(train, held_out):
     assert (scores_of(RandomForest(trees=6, max_depth=3, seed=1).fit(train), held_out) != scores).any()
 
 
-def test_the_trees_of_a_forest_differ_and_together_find_the_slots_that_matter(train, data):
-    model = RandomForest().fit(train)
-    roots = model.to_table().slice(0, 20).to_pydict()
-    assert len(set(roots["slot"])) > 3 and len(set(roots["weight"])) > 10
-    assert np.mean(roots["weight"]) == pytest.approx(len(data[1]), rel=0.03)
-    importance = model.importances(WIDTH)["importance"].to_numpy()
+def test_a_forest_finds_the_slots_that_matter(train):
+    importance = RandomForest().importances(train)["importance"].to_numpy()
     assert importance.sum() == pytest.approx(1)
     assert set(np.argsort(importance)[-3:]) == {0, 3, 9}
 
 
-def test_the_depth_search_equals_separate_fits_per_fold_and_depth(monkeypatch, train, data):
-    search = DepthSearch(DecisionTree(), depths=(3, 1), folds=2)
-    keys = np.array([key for _, key in sorted(train.select("number", splits.example_key(train)).collect())])
-    fold_of, labels = tuning.fold_of(keys, search.folds, search.seed), data[1]
+def test_the_depth_search_of_a_forest_equals_separate_fits_however_the_work_is_grouped(train):
+    forest = RandomForest(trees=4)
+    search = DepthSearch(forest, depths=(3, 1), folds=2)
 
-    def held_out_score(depth, fold):
-        others = train.where(train.number.isin(np.flatnonzero(fold_of != fold).tolist()))
-        right = (scores_of(DecisionTree(max_depth=depth).fit(others), train) > 0.5) == labels
-        return np.mean([right[(fold_of == fold) & (labels == label)].mean() for label in (0, 1)])
+    def held_out_score(examples, depth, fold):
+        fitted = replace(forest, max_depth=depth).estimator().fit(examples.where(search.fold() != fold))
+        tested = fitted.transform(examples.where(search.fold() == fold)).select("label", "prediction").toPandas()
+        return (tested.prediction == tested.label).groupby(tested.label).mean().mean()
 
-    expected = {depth: np.mean([held_out_score(depth, fold) for fold in range(2)]) for depth in (1, 3)}
+    with spark_ml.solver_input(train) as ordered:
+        expected = {depth: np.mean([held_out_score(ordered, depth, fold) for fold in range(2)]) for depth in (1, 3)}
     best = max(expected, key=expected.get)
-    refitted = DecisionTree(max_depth=best).fit(train).to_table().drop_columns("tree_weight")
-    together, fold_by_fold = tuning.MAX_NODES_AT_ONCE, 1
-    for nodes_at_once in (together, fold_by_fold):
-        monkeypatch.setattr(tuning, "MAX_NODES_AT_ONCE", nodes_at_once)
-        choice = search.search(train)
+    refitted = scores_of(replace(forest, max_depth=best).fit(train), train)
+    for parallelism, stored in ((4, train), (1, train.repartition(3, "number"))):
+        choice = replace(search, parallelism=parallelism).search(stored)
         assert choice.cv_scores == pytest.approx(expected)
         assert choice.max_depth == best
-        assert choice.model.to_table().drop_columns("tree_weight") == refitted
+        assert (scores_of(choice.model, train) == refitted).all()
 
 
-def test_the_smallest_depth_wins_ties_and_the_model_is_cut_back_to_it(spark):
+@pytest.mark.parametrize("count", [1, 3])
+def test_the_depth_search_copes_with_fewer_examples_than_folds(spark, count):
+    examples = make_examples(spark, np.arange(count * 1.0)[:, None], np.arange(count) % 2)
+    assert DepthSearch(DecisionTree(), depths=(1, 2)).search(examples).max_depth == 1
+
+
+def test_the_smallest_depth_wins_ties(spark):
     first, second = np.arange(600) % 2, np.arange(600) // 2 % 2
     labels = np.where((np.arange(600) < 60) & (second == 1), 1 - first, first)
     examples = make_examples(spark, np.column_stack([first, second]) * 1.0, labels)
@@ -209,12 +193,19 @@ def test_lbfgs_finds_the_bottom_of_a_curved_valley():
         while True:
             gradient = np.array([2 * (x - 1) - 400 * x * (y - x**2), 200 * (y - x**2)])
             x, y = fit.send(((1 - x) ** 2 + 100 * (y - x**2) ** 2, gradient))
-    np.testing.assert_allclose(finished.value.value, [1, 1], atol=1e-6)
+    bottom, stalled = finished.value.value
+    np.testing.assert_allclose(bottom, [1, 1], atol=1e-6)
+    assert not stalled
+
+
+def test_a_failed_line_search_is_reported(train, monkeypatch):
+    monkeypatch.setattr(lbfgs, "_MAX_TRIALS", 0)
+    with pytest.warns(UserWarning, match=r"shape \(2,\) stalled"):
+        Network().fit_shapes(train, [(2,)])
 
 
-@pytest.mark.parametrize("fan_in", [networks.FAN_IN, 2], ids=["collected", "summed by tasks first"])
-def test_network_gradients_equal_finite_differences(monkeypatch, train, data, fan_in):
-    monkeypatch.setattr(networks, "FAN_IN", fan_in)
+def test_network_gradients_equal_finite_differences(monkeypatch, train, data):
+    monkeypatch.setattr(networks, "ROWS_PER_SLICE", 25)
     sizes = [(WIDTH, 3, 2), (WIDTH, 2, 4, 3, 2)]
     points = {network: Network()._random_start(layers) for network, layers in enumerate(sizes)}
 
@@ -228,9 +219,9 @@ def test_network_gradients_equal_finite_differences(monkeypatch, train, data, fa
     def loss(layers, parameters):
         return -np.log(abs(1 - data[1] - chances(layers, parameters))).mean()
 
-    with blocks.Blocks(train, networks._pack) as cached:
-        assert cached.partitions > 2
-        answers = networks._losses_and_gradients(cached, sizes, points)
+    examples = networks._by_text(train)
+    assert examples.rdd.getNumPartitions() > 2
+    answers = networks._losses_and_gradients(examples, sizes, points)
     for layers, point, (mean_loss, gradient) in zip(sizes, points.values(), answers.values()):
         steps = 1e-6 * np.eye(len(point))
         slopes = [(loss(layers, point + step) - loss(layers, point - step)) / 2e-6 for step in steps]
@@ -239,10 +230,12 @@ def test_network_gradients_equal_finite_differences(monkeypatch, train, data, fa
         np.testing.assert_allclose(scores_of(networks.NetworkModel(layers, point), train), chances(layers, point))
 
 
-def test_shapes_fitted_together_learn_what_they_learn_alone(train, held_out):
-    learner = Network(hidden_layers=(3, 4), max_iterations=5)
-    together = learner.fit_shapes(train, [(2,), (3, 4)])[1]
-    np.testing.assert_allclose(scores_of(together, held_out), scores_of(learner.fit(train), held_out), atol=1e-3)
+def test_shapes_fitted_together_learn_what_they_learn_alone_and_survive_saving(spark, tmp_path, train, held_out):
+    learner = Network(max_iterations=5)
+    together, alone = learner.fit_shapes(train, [(2,), (3, 4)])[1], learner.fit_shapes(train, [(3, 4)])[0]
+    np.testing.assert_allclose(scores_of(together, held_out), scores_of(alone, held_out), atol=1e-3)
+    save_model(spark, alone, str(tmp_path / "model"))
+    assert (scores_of(load_model(spark, str(tmp_path / "model")), held_out) == scores_of(alone, held_out)).all()
 
 
 def test_the_shape_search_lists_34_shapes_in_order():

@@ -8,10 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pairscore.plans import deliveries
-from pairscore.sources import tables
+from pairscore.sources import tables, versioned
 from pairscore.sources.folders import Folder
 from pairscore.sources.scratch import Scratch, materialize, new_folder
-from pairscore.sources.tables import PAIR, PAPER_COLUMNS, Tables
+from pairscore.sources.tables import Tables
 from pairscore.sources.versioned import VersionedTable
 from tests.comparing import assert_rows, rows_of
 
@@ -25,7 +25,7 @@ def stop_before_commit(monkeypatch, table_name):
     touch = Folder.touch
 
     def fail(folder, name):
-        if folder.path.endswith(f"/{table_name}") and "/quarantine/" not in folder.path:
+        if folder.path.endswith(f"/{table_name}"):
             raise OSError("stopped")
         touch(folder, name)
 
@@ -67,6 +67,18 @@ def test_a_writer_deletes_only_what_it_wrote_itself(spark, tmp_path):
         later_run.replace(spark.range(size))
     assert len(set(tmp_path.iterdir()) - before) == 2
     assert all(path.exists() for path in before)
+    live = Path(later_run.read().inputFiles()[0]).parent.name
+    assert later_run.superseded() == sorted(str(part) for part in tmp_path.glob("0*") if part.name != live)
+
+
+def test_rows_that_are_only_appended_stay_in_place_once_their_part_is_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "SETTLED_BYTES", 10_000)
+    table = VersionedTable(spark, str(tmp_path))
+    table.append(spark.range(10_000))
+    first_files = set(table.read().inputFiles())
+    for _ in range(3):
+        table.append(spark.range(1).coalesce(1))
+    assert first_files < set(table.read().inputFiles()) and table.read().count() == 10_003
 
 
 def test_scratch_tables_go_when_their_block_ends(spark):
@@ -94,27 +106,41 @@ def test_a_table_too_large_for_a_word_list_is_refused(spark, small_graph, monkey
         Tables(spark, small_graph).stop_words()
 
 
-@pytest.mark.parametrize(
-    ("merge", "lines", "stored", "name", "columns"),
+every_merge = pytest.mark.parametrize(
+    ("table_in", "lines", "stored"),
     [
-        (deliveries.upsert_papers, "paper_lines", "papers", "papers", PAPER_COLUMNS),
-        (deliveries.merge_citations, "citation_lines", "citation_edges", "citations", PAIR),
+        (deliveries.merged_papers, "paper_lines", "papers"),
+        (deliveries.merged_citations, "citation_lines", "citation_edges"),
     ],
     ids=["papers", "citations"],
 )
-def test_a_merge_can_stop_and_be_repeated(spark, awkward_graph, tmp_path, merge, lines, stored, name, columns):
+
+
+@every_merge
+def test_a_merge_can_stop_and_be_repeated(spark, awkward_graph, tmp_path, table_in, lines, stored):
     lines, stored = map(Tables(spark, awkward_graph).read, (lines, stored))
-    expected = rows_of(merge(lines, str(tmp_path / "undisturbed"), stored).select(*columns))
-    set_aside = rows_of(deliveries.quarantine_table(spark, str(tmp_path / "undisturbed" / "quarantine" / name)).read())
+    undisturbed = table_in(spark, str(tmp_path / "undisturbed"))
+    expected, set_aside = rows_of(undisturbed.merge(lines, stored)), rows_of(undisturbed.quarantine.read())
     assert set_aside
 
     folder = str(tmp_path / "graph")
-    before = rows_of(merge(lines.limit(0), folder, stored))
+    before = rows_of(table_in(spark, folder).merge(lines.limit(0), stored))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        stop_before_commit(patch, name)
-        merge(lines, folder, stored)
-    assert_rows(VersionedTable(spark, f"{folder}/{name}").read(), before)
+        stop_before_commit(patch, "changes")
+        table_in(spark, folder).merge(lines, stored)
+    assert_rows(table_in(spark, folder).read(), before)
 
     for _ in range(2):
-        assert_rows(merge(lines, folder, stored.limit(0)).select(*columns), expected)
-        assert_rows(deliveries.quarantine_table(spark, f"{folder}/quarantine/{name}").read(), set_aside)
+        assert_rows(table_in(spark, folder).merge(lines, stored.limit(0)), expected)
+        assert_rows(table_in(spark, folder).quarantine.read(), set_aside)
+
+
+@every_merge
+def test_ten_merges_keep_one_copy_of_the_table(spark, awkward_graph, tmp_path, table_in, lines, stored):
+    lines, stored = map(Tables(spark, awkward_graph).read, (lines, stored))
+    table, written = table_in(spark, str(tmp_path / "graph")), set()
+    for delivery in range(10):
+        merged = table.merge(lines.where(f"line_id % 10 = {delivery}"), stored)
+        written |= set(tmp_path.glob("graph/*/initial/*"))
+        assert len(written) == 1 and len(list(tmp_path.glob("graph/*/changes/*"))) <= 4
+    assert_rows(merged, rows_of(table_in(spark, str(tmp_path / "at-once")).merge(lines, stored)))

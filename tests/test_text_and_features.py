@@ -18,6 +18,7 @@ from pairscore.operators.sampling import sample_rows
 from pairscore.operators.text import TextWeights, clean, count_buckets, english_stop_words
 from pairscore.plans.preparation import store_prepared_papers
 from pairscore.queries.text import sample_papers
+from pairscore.sources.lines import read_papers
 from pairscore.sources.tables import PAPER_SCHEMA, Tables
 from tests import graphs
 from tests.comparing import assert_rows, rows_of
@@ -153,3 +154,8 @@ def test_a_sample_follows_the_seed_and_not_the_partitioning(spark):
     assert rows_of(sample_rows(numbers.repartition(7, F.col("id")))) == rows_of(sample_rows(numbers.coalesce(1)))
     assert rows_of(sample_rows(numbers, seed=1)) != rows_of(sample_rows(numbers, seed=2))
     assert (sample_rows(numbers, 0).count(), sample_rows(numbers, 1).count()) == (0, 2_000)
+
+
+def test_identical_lines_of_a_paper_file_are_sampled_one_by_one(spark, tmp_path):
+    (tmp_path / "papers.csv").write_text("1,2020,The same line,,,\n" * 3_000)
+    assert 240 < sample_rows(read_papers(spark, str(tmp_path / "papers.csv"))).count() < 360
