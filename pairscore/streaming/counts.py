@@ -1,9 +1,10 @@
 """Small tables of running counts, kept in Spark's state store and published whole after every batch.
 
 Their state has a row per bucket, or per run and day, so it needs no watermark and late rows always count.
+Spark keeps a state store per shuffle partition; to have only a few, read the stream in a session of its own.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from pairscore.operators.text import BUCKETS, TextWeights, clean, count_buckets,
 from pairscore.sources.versioned import VersionedTable
 from pairscore.streaming import sinks
 
-MAX_STATE_PARTITIONS = 8
 _SECONDS_PER_DAY = 86_400
 
 
@@ -34,7 +34,7 @@ class CurrentWeights:
             self._table.replace(weights.table(frequencies.sparkSession).coalesce(1))
 
         frequencies = document_frequencies(count_buckets(clean(papers, self._stop_words), self._buckets))
-        return _start_counting(frequencies, publish, self._folder, every)
+        return sinks.start(frequencies, publish, self._folder, every, output_mode="complete")
 
     def read(self) -> DataFrame:
         """The latest weights, in the form of ``TextWeights.table``."""
@@ -61,21 +61,8 @@ class DailyConfusion:
         def publish(days: DataFrame, _: int) -> None:
             self._table.replace(days.selectExpr("*", ACCURACY))
 
-        return _start_counting(counts, publish, self._folder, every)
+        return sinks.start(counts, publish, self._folder, every, output_mode="complete")
 
     def read(self) -> DataFrame:
         """One row per ``run_name`` and ``score_day``."""
         return self._table.read()
-
-
-def _start_counting(
-    counts: DataFrame, publish: Callable[[DataFrame, int], None], folder: str, every: str | None
-) -> StreamingQuery:
-    """A stream keeps a state store for every shuffle partition that it starts with. These counts need only a few."""
-    settings, key = counts.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(key)
-    settings.set(key, min(int(usual), MAX_STATE_PARTITIONS))
-    try:
-        return sinks.start(counts, publish, folder, every, output_mode="complete")
-    finally:
-        settings.set(key, usual)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pairscore.operators.pairs import papers_named_by
 from pairscore.plans.scoring import Scorer
+from pairscore.sources.scratch import materialize
 from pairscore.sources.versioned import VersionedTable
 from pairscore.streaming import sinks
 
@@ -20,12 +22,14 @@ class CandidateScores:
     ) -> StreamingQuery:
         """Follow a stream of pairs from where the last run stopped, scoring them against the fixed ``papers``.
 
-        Each batch goes through the batch scorer rather than a stream-static join, so only the papers
-        it names are prepared and a much cited paper is spread over many tasks.
+        The papers are prepared and stored once, before the first batch. Each batch goes through the batch
+        scorer rather than a stream-static join, so only the profiles it names are shuffled and a much cited
+        paper is spread over many tasks.
         """
+        profiles = materialize(scorer.profiles(papers), "profiles")
 
         def write_batch(pairs: DataFrame, number: int) -> None:
-            self._table.append(scorer.score(pairs, papers), number)
+            self._table.append(scorer.score_profiled(pairs, papers_named_by(pairs, profiles)), number)
 
         return sinks.start(candidates, write_batch, self._folder, every)
 

@@ -1,15 +1,19 @@
 """The streaming jobs on rows that arrive shuffled and in instalments, with stops in between."""
 
 import random
+from functools import partial
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pairscore.concurrency import side_by_side
 from pairscore.plans.scoring import Scorer
 from pairscore.queries import streams_sql
 from pairscore.sources.tables import Tables
-from pairscore.streaming import counts, sinks
+from pairscore.sources.versioned import VersionedTable
+from pairscore.streaming import sinks
 from pairscore.streaming.counts import CurrentWeights, DailyConfusion
 from pairscore.streaming.deliveries import CandidateLabels, LatestPapers
 from pairscore.streaming.scoring import CandidateScores
@@ -93,12 +97,33 @@ def test_daily_confusion(spark, tmp_path):
     follow(spark, tmp_path, ["model_scores"], DailyConfusion, inputs, streams_sql.STREAM_DAILY_CONFUSION_SQL)
 
 
-def test_small_counts_get_few_state_stores_and_the_session_keeps_its_setting(spark, tmp_path, small_graph, monkeypatch):
-    monkeypatch.setattr(counts, "MAX_STATE_PARTITIONS", 2)
-    running = DailyConfusion(spark, str(tmp_path)).start(Tables(spark, small_graph).stream("model_scores"))
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
-    running.awaitTermination()
-    assert running.lastProgress.stateOperators[0].numShufflePartitions == 2
+def test_streams_that_start_at_once_leave_the_settings_of_the_session_alone(spark, tmp_path, small_graph, monkeypatch):
+    session, key = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.set(key, "9")
+    start, both_starting, seen = sinks.start, Barrier(2, timeout=60), []
+
+    def observed_start(*arguments, **options):
+        both_starting.wait()
+        seen.append(session.conf.get(key))
+        return start(*arguments, **options)
+
+    def follow_scores(name):
+        scores = Tables(session, small_graph).stream("model_scores")
+        DailyConfusion(session, str(tmp_path / name)).start(scores).awaitTermination()
+
+    monkeypatch.setattr(sinks, "start", observed_start)
+    side_by_side(session, [partial(follow_scores, name) for name in ("one", "other")])
+    assert [*seen, session.conf.get(key)] == ["9"] * 3
+
+
+def test_a_batch_of_candidates_prepares_no_paper(spark, tmp_path, awkward_graph, monkeypatch, capsys):
+    tables = Tables(spark, awkward_graph)
+    scorer = Scorer.fit(tables.read("papers"), tables.read("train_pairs"), graphs.STOP_WORDS)
+    monkeypatch.setattr(VersionedTable, "append", lambda _, rows, number: rows.explain())
+    job = CandidateScores(spark, str(tmp_path))
+    job.start(tables.stream("test_pairs"), tables.read("papers"), scorer).awaitTermination()
+    plan = capsys.readouterr().out
+    assert "tf_idf" in plan and "lower(" not in plan and "abstract#" not in plan
 
 
 def test_candidate_scores(spark, tmp_path):
