@@ -7,7 +7,6 @@ rows is the highest between any two of their rows.
 """
 
 import math
-import warnings
 from collections.abc import Iterator
 from functools import partial
 
@@ -30,8 +29,10 @@ from pairscore.tasks import SparseRows, add_product, list_per_row, run_starts, s
 # One pass of the neighbour search sorts the abstracts this many times, each time by this many picks.
 _ORDERINGS = 8
 _PICKS_PER_ORDERING = 4
+# Blocks double with each pass until their matrix of cosines takes 32 MB. Further passes only sort anew.
 _LARGEST_BLOCK = 2_048
-_MAX_PASSES = 12
+# The search fails once so many passes in a row with the largest blocks have found nothing better.
+_FRUITLESS_PASSES = 8
 # The papers whose true neighbours are computed, to measure how good the search is.
 _PROBES = 128
 # Without its last, noisy digits a cosine is the same for all copies of an abstract, so that they tie.
@@ -76,6 +77,7 @@ def nearest_neighbours(prepared: DataFrame, keep: int = 10, quality: float = 0.9
     ``block`` rows, so no bucket or group of copies is ever too large, and each block is compared
     within itself. Passes with new orderings and larger blocks follow until, on probe papers whose
     true neighbours are known from a full scan, the cosines found add up to ``quality`` times the best.
+    There is no limit on the passes. If they stop gaining short of that, a ``RuntimeError`` is raised.
     """
     with Scratch(prepared.sparkSession, "neighbours") as scratch:
         abstracts = scratch.materialize(_unit_vectors(prepared))
@@ -97,17 +99,25 @@ def _search(abstracts: DataFrame, keep: int, quality: float, block: int, scratch
     is_probe = f"src_id IN ({', '.join(['NULL', *map(sql_string, probes['id'].to_pylist())])})"
 
     def search_once(seed: int, known: DataFrame | None = None) -> DataFrame:
-        offers = _compare_in_blocks(abstracts, keep, min(block << seed, _LARGEST_BLOCK), seed)
-        return scratch.materialize(_best(offers if known is None else offers.union(known.drop("place")), keep))
+        picks = _min_hashes(_ORDERINGS * _PICKS_PER_ORDERING, power=3, seed=seed)
+        # Sorting reads its input twice, first to sample it. The picks are cached so that they are made once.
+        picked = abstracts.withColumn("picks", picks).persist()
+        offers = _compare_in_blocks(picked, keep, min(block << seed, _LARGEST_BLOCK), seed)
+        try:
+            return scratch.materialize(_best(offers if known is None else offers.union(known.drop("place")), keep))
+        finally:
+            picked.unpersist()
 
     true_sum = partial(_cosine_sum, _best(_compare_with_probes(abstracts, probes, keep), keep))
     best_possible, found = side_by_side(abstracts.sparkSession, [true_sum, partial(search_once, 0)])
-    passes = 1
-    while (reached := _cosine_sum(found.where(is_probe))) < quality * best_possible:
-        if passes == _MAX_PASSES:
-            warnings.warn(f"The neighbours reach only {reached / best_possible:.1%} of the best.", stacklevel=1)
-            break
-        found, passes = search_once(passes, found), passes + 1
+    passes, fruitless, reached = 1, 0, _cosine_sum(found.where(is_probe))
+    while reached < quality * best_possible and not math.isclose(reached, best_possible):
+        if fruitless == _FRUITLESS_PASSES:
+            raise RuntimeError(f"After {passes} passes the neighbours reach {reached / best_possible:.1%} of the best.")
+        found, before = search_once(passes, found), reached
+        reached = _cosine_sum(found.where(is_probe))
+        fruitless = fruitless + 1 if math.isclose(reached, before) and block << passes >= _LARGEST_BLOCK else 0
+        passes += 1
     return found
 
 
@@ -122,9 +132,14 @@ def _unit_vectors(prepared: DataFrame) -> DataFrame:
 
 
 def _cosines(pairs: DataFrame, unit_vectors: DataFrame) -> DataFrame:
-    """For stored pairs, the ``cosine`` of each distinct vector of one id with each of the other."""
+    """For stored pairs, the ``cosine`` of each distinct vector of one id with each of the other.
+
+    An id may be in many pairs and have many vectors too, so both joins slice both sides.
+    """
     needed = papers_named_by(pairs, unit_vectors).selectExpr("id", "slots", "values").distinct()
-    joined = attach_endpoints(pairs, needed.selectExpr("id", "map_from_arrays(slots, values) AS weights"))
+    weights = needed.selectExpr("id", "map_from_arrays(slots, values)")
+    with_source = grid_join(pairs, weights.toDF("src_id", "weights_from"), ["src_id"])
+    joined = grid_join(with_source, weights.toDF("dst_id", "weights_to"), ["dst_id"])
     return joined.select(*PAIR, F.round(vectors.dot("weights_from", "weights_to"), _DIGITS).alias("cosine"))
 
 
@@ -161,8 +176,8 @@ def _with_bands(texts: DataFrame, about_as_many: int, threshold: float, recall:
     return picked.selectExpr(*texts.columns, f"{keys} AS bands")
 
 
-def _compare_in_blocks(abstracts: DataFrame, keep: int, block: int, seed: int) -> DataFrame:
-    """Each row's best partners within its block, for each of several orderings."""
+def _compare_in_blocks(picked: DataFrame, keep: int, block: int, seed: int) -> DataFrame:
+    """Each row's best partners within its block, for each of the orderings by its ``picks``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(start, block) for batch in batches for start in range(0, len(batch), block)):
@@ -173,12 +188,11 @@ def _compare_in_blocks(abstracts: DataFrame, keep: int, block: int, seed: int) -
             dense[rows.row_of_entry()[entries], np.cumsum(is_shared)[rows.slots[entries]] - 1] = rows.values[entries]
             yield _best_partners(part["id"], part["id"], dense @ dense.T, keep)
 
-    picked = abstracts.withColumn("picks", _min_hashes(_ORDERINGS * _PICKS_PER_ORDERING, power=3, seed=seed))
     keys = [f"picks[ordering * {_PICKS_PER_ORDERING} + {at}]" for at in range(_PICKS_PER_ORDERING)]
     keys = [f"{keys[0]} * {_ORDERINGS} + ordering", *keys[1:], f"xxhash64({seed}, ordering, id, values)"]
     order = [f"key_{at}" for at in range(len(keys))]
     copies = picked.selectExpr("*", f"explode(sequence(0, {_ORDERINGS - 1})) AS ordering").selectExpr(
-        *abstracts.columns, *(f"{key} AS {name}" for key, name in zip(keys, order))
+        "id", "slots", "values", *(f"{key} AS {name}" for key, name in zip(keys, order))
     )
     ordered = copies.repartitionByRange(shuffle_partitions(abstracts.sparkSession), *order).sortWithinPartitions(*order)
     return ordered.drop(*order).mapInArrow(compare, _COSINE_SCHEMA)

@@ -2,11 +2,13 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pairscore.operators import graph, similarity
+from pairscore.operators import graph, joins, similarity
 from pairscore.queries import discovery
 from pairscore.queries.text import prepared_papers
 from pairscore.sources.tables import PAIR_SCHEMA, Tables
@@ -70,12 +72,38 @@ def test_nearest_papers_come_close_to_brute_force(spark, folder):
     assert share_of_the_best(discovery.nearest_papers(spark, folder), true_cosines(spark, folder)) >= 0.95
 
 
-def test_the_neighbour_search_goes_on_until_it_is_good_enough(spark, small_graph, monkeypatch):
-    prepared, cosines = prepared_papers(Tables(spark, small_graph)), true_cosines(spark, small_graph)
-    assert share_of_the_best(similarity.nearest_neighbours(prepared, block=2), cosines) >= 0.93
-    monkeypatch.setattr(similarity, "_MAX_PASSES", 1)
-    with pytest.warns(UserWarning, match="reach only"):
-        assert share_of_the_best(similarity.nearest_neighbours(prepared, block=2), cosines) < 0.9
+@pytest.fixture(scope="module")
+def unclustered_graph(tmp_path_factory):
+    """Made-up abstracts of independent words, so that no paper has an obvious neighbour."""
+    draw = random.Random(12)
+    abstracts = (" ".join(f"w{draw.randrange(400)}" for _ in range(30)) for _ in range(150))
+    papers = [(str(number), "2020", "", "", "", abstract) for number, abstract in enumerate(abstracts)]
+    return graphs.write_tables(tmp_path_factory.mktemp("unclustered"), {"papers": papers})
+
+
+def test_the_neighbour_search_takes_as_many_passes_as_unclustered_text_needs(spark, unclustered_graph, monkeypatch):
+    compare = Mock(wraps=similarity._compare_in_blocks)
+    monkeypatch.setattr(similarity, "_compare_in_blocks", compare)
+    monkeypatch.setattr(similarity, "_LARGEST_BLOCK", 3)
+    found = similarity.nearest_neighbours(prepared_papers(Tables(spark, unclustered_graph)), block=3)
+    assert share_of_the_best(found, true_cosines(spark, unclustered_graph)) >= 0.93
+    assert compare.call_count > 3
+
+
+def test_a_neighbour_search_that_cannot_reach_its_bound_fails(spark, unclustered_graph, monkeypatch):
+    monkeypatch.setattr(similarity, "_LARGEST_BLOCK", 1)
+    monkeypatch.setattr(similarity, "_FRUITLESS_PASSES", 1)
+    with pytest.raises(RuntimeError, match="of the best"):
+        similarity.nearest_neighbours(prepared_papers(Tables(spark, unclustered_graph)), block=1)
+
+
+def test_the_cosines_of_an_id_with_many_rows_are_spread_over_all_tasks(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 20)
+    vectors = spark.range(400).selectExpr("string(id % 2) AS id", "array(int(id / 2)) AS slots", "array(1D) AS values")
+    cosines = similarity._cosines(spark.createDataFrame([("0", "1")], PAIR_SCHEMA), vectors)
+    per_task = cosines.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("cosine")).collect()
+    _, counts, totals = zip(*per_task)
+    assert (sum(counts), sum(totals)) == (200 * 200, 200) and max(counts) < 0.4 * sum(counts)
 
 
 def test_influence_solves_its_equations_also_through_relays(spark, without_broadcasts, monkeypatch):
