@@ -9,12 +9,12 @@ from zlib import crc32
 
 # HTML elements by what they do to the text in them.
 _CONTAINERS = frozenset("article aside body dialog div footer form header main menu nav section td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset(
     "address blockquote caption center dd details dl dt fieldset figcaption figure legend li ol p pre summary"
     " table th tr ul".split()
 )
-_BLOCKS = _CONTAINERS | _HEADINGS | _PARAGRAPHS
+_BLOCKS = _CONTAINERS | HEADINGS | _PARAGRAPHS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -36,17 +36,19 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _COMMENTS_HEADING = re.compile(r"(\d+ |reader )?(comments|replies|responses)( \(\d+\))?|leave a (comment|reply)")
 _WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
 
-OUTSIDE, IN_MAIN, IN_ARTICLE = range(3)
-
 
 class Block(NamedTuple):
-    """A run of text. ``path`` is a hash of the tags and classes down to its element, ``container`` to its section."""
+    """A run of text. ``path`` is a hash of the tags and classes down to its element.
+
+    ``container`` is the path of the section around it, and ``article`` that of its ``<article>``, or else 0.
+    """
 
     text: str
     tag: str
     path: int
     container: int
-    region: int
+    article: int
+    in_main: bool
     is_furniture: bool
     is_link: bool
 
@@ -64,10 +66,13 @@ class _Element:
     path: int = 0
     container: int = 0
     first_block: int = 0
-    region: int = OUTSIDE
+    article: int = 0
+    in_main: bool = False
+    # In an article's own header only the headings belong to the text.
+    in_header: bool = False
     hidden: bool = False
     furniture: bool = False
-    # Furniture only by its name, or as a form: either may turn out to wrap the article.
+    # Furniture only by its name or its place, which may yet turn out to wrap the article.
     suspect: bool = False
 
 
@@ -130,20 +135,24 @@ class _Reader(HTMLParser):
         while self._open[-1].tag == "p" or (self._open[-1].tag == tag and tag in _CLOSED_BY_SIBLING):
             self._pop()
         parent, role = self._open[-1], values.get("role")
-        region = IN_ARTICLE if "article" in (tag, role) else IN_MAIN if "main" in (tag, role) else OUTSIDE
-        if parent.suspect and (region == IN_MAIN or (tag == "h1" and parent.region == IN_ARTICLE)):
+        is_main, is_article = "main" in (tag, role), "article" in (tag, role)
+        if parent.suspect and (is_main or (tag == "h1" and parent.article)):
             for wrapper in self._open:
                 wrapper.suspect = False
-        own_header = tag == "header" and parent.region == IN_ARTICLE
+        path = crc32(f"{tag}.{values.get('class', '')}".encode(), parent.path)
+        # By the HTML standard, an article inside another is a comment on it.
+        own_header, nested = (bool(parent.article) and test for test in (tag == "header", is_article))
         element = _Element(
             tag=tag,
-            path=crc32(f"{tag}.{values.get('class', '')}".encode(), parent.path),
+            path=path,
             container=parent.path if parent.tag in _CONTAINERS else parent.container,
             first_block=len(self.blocks),
-            region=max(region, parent.region),
+            article=parent.article or path * is_article,
+            in_main=parent.in_main or is_main,
+            in_header=parent.in_header or own_header,
             hidden=parent.hidden or hidden,
             furniture=parent.furniture or role in _FURNITURE_ROLES or (tag in _FURNITURE_TAGS and not own_header),
-            suspect=parent.suspect or named or tag == "form",
+            suspect=parent.suspect or named or nested or tag == "form",
         )
         self._push(element)
 
@@ -163,11 +172,12 @@ class _Reader(HTMLParser):
         if not self._pieces:
             return
         text, element = _WHITE_SPACE.sub(" ", "".join(self._pieces)).strip(), self._open[-1]
-        if element.tag in _HEADINGS and self._opens_comments(text):
+        if element.tag in HEADINGS and self._opens_comments(text):
             element.furniture = self._open[-2].furniture = True
         if text:
-            flags = (element.furniture or element.suspect, 2 * self._link_chars > len(text))
-            self.blocks.append(Block(text, element.tag, element.path, element.container, element.region, *flags))
+            is_furniture = element.furniture or element.suspect or (element.in_header and element.tag not in HEADINGS)
+            place = (element.tag, element.path, element.container, element.article, element.in_main)
+            self.blocks.append(Block(text, *place, is_furniture, is_link=2 * self._link_chars > len(text)))
         self._pieces, self._link_chars = [], 0
 
     def _opens_comments(self, heading: str) -> bool:
@@ -178,6 +188,6 @@ class _Reader(HTMLParser):
 
 def _names_furniture(tag: str, values: dict[str, str]) -> bool:
     """Whether a class or the id has a furniture word. A heading's id only repeats its text, and is ignored."""
-    names = values.get("class", "").split() + ([] if tag in _HEADINGS else values.get("id", "").split())
+    names = values.get("class", "").split() + ([] if tag in HEADINGS else values.get("id", "").split())
     parts = (part.lower() for name in names if not _HARMLESS_NAME.fullmatch(name) for part in _NAME_PART.findall(name))
     return not _FURNITURE_NAMES.isdisjoint(parts)

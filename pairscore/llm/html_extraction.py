@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairscore.llm.arrays import bounds_of, each_group, first_occurrences, owners_of, run_sums, runs
-from pairscore.llm.html_blocks import IN_ARTICLE, OUTSIDE, Block, Page, read_page
+from pairscore.llm.arrays import bounds_of, each_group, first_occurrences, owners_of, runs
+from pairscore.llm.html_blocks import HEADINGS, Block, Page, read_page
 from pairscore.llm.urls import host_of
 from pairscore.llm.words import Words, sliding
 from pairscore.operators.joins import lookup_join, shuffle_partitions
@@ -29,6 +29,9 @@ MIN_SHARD_PAGES = 32
 # many pages and on such a share of them: fewer if it is marked up unlike the article's own paragraphs.
 _TEMPLATE_IF_SET_APART = (3, 0.5)
 _TEMPLATE_IF_PARAGRAPH = (5, 0.8)
+# Text in a container that opens within so many blocks of the headline counts so many times over.
+_NEAR_HEADLINE = 3
+_HEADLINE_BONUS = 8
 
 
 def extract_main_text(pages: DataFrame, min_tokens: int = 6) -> DataFrame:
@@ -43,9 +46,9 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 6) -> DataFrame:
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", F.xxhash64(host_of("url")).alias("host"))
     weight = F.least(F.coalesce(F.octet_length("html"), F.lit(0)) + 256, F.lit(SHARD_BYTES // MIN_SHARD_PAGES))
     large = hosted.groupBy("host").agg(F.ceil(F.sum(weight) / SHARD_BYTES).alias("shards")).where("shards > 1")
-    sharded = lookup_join(hosted, large, ["host"], "left").selectExpr(
-        "page_id", "url", "html", "xxhash64(host, pmod(xxhash64(page_id, url), coalesce(shards, 1))) AS shard"
-    )
+    # The partition number parts identical rows. Unlike a random number, it is the same in a retried task.
+    shard = "xxhash64(host, (pmod(xxhash64(page_id, url), shards) + spark_partition_id()) % shards) AS shard"
+    sharded = lookup_join(hosted, large, ["host"], "left").selectExpr("page_id", "url", "html", shard)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in each_group(batches, "shard"):
@@ -118,34 +121,51 @@ def _summary(page: Page, spreads: list[int], n_pages: int) -> tuple[str, int, in
 def _article(page: Page, spreads: list[int], n_pages: int) -> list[int]:
     """The indexes of the blocks to keep."""
     blocks = {at: block for at, block in enumerate(page.blocks) if not block.is_furniture}
-    region = max((block.region for block in blocks.values() if not block.is_link), default=OUTSIDE)
-    prose = [at for at, block in blocks.items() if block.region == region and not block.is_link]
-    if not prose:
+    claims = {at: (bool(block.article), block.in_main) for at, block in blocks.items() if not block.is_link}
+    strongest = max(claims.values(), default=None)
+    weights = {at: len(blocks[at].text) / spreads[at] ** 2 for at, claim in claims.items() if claim == strongest}
+    if not weights:
         return []
 
-    # The body is the container with the most text of the page's own. If the article was published twice,
-    # its text has a spread of two, and that is what counts as unique on this page.
-    weights = {at: len(blocks[at].text) / spreads[at] ** 2 for at in prose}
-    body = _heaviest({at: blocks[at].container for at in prose}, weights)
-    own_spread = _heaviest({at: spreads[at] for at in prose if blocks[at].container == body}, weights)
-    own_paths = {blocks[at].path for at in prose if spreads[at] <= own_spread}
+    # If the article was published twice, its text has a spread of two, and that is what counts as unique here.
+    inside, is_declared = _body(page, spreads, weights), strongest[0]
+    own_spread = _heaviest({at: spreads[at] for at in weights if at in inside}, weights)
+    own_paths = {blocks[at].path for at in weights if spreads[at] <= own_spread}
 
     def is_template(spread: int, least: tuple[int, float]) -> bool:
         return spread >= max(least[0], least[1] * n_pages)
 
-    def is_kept(at: int, block: Block) -> bool:
-        is_unique = spreads[at] <= own_spread
-        in_body = at in page.extents[body] and not block.is_link
-        is_inside = block.region == IN_ARTICLE if region == IN_ARTICLE else in_body
-        if is_unique or not is_inside:
-            return is_unique and (is_inside or block.tag == "h1")
+    def is_kept(block: Block, spread: int) -> bool:
+        if block.is_link and block.tag not in HEADINGS and not (block.tag == "p" and block.path in own_paths):
+            return False
+        if spread <= own_spread:
+            return True
         if block.tag == "h1" or (block.path in own_paths and block.tag != "div"):
-            return not is_template(spreads[at], _TEMPLATE_IF_PARAGRAPH if region else _TEMPLATE_IF_SET_APART)
-        return region == IN_ARTICLE and not is_template(spreads[at], _TEMPLATE_IF_SET_APART)
+            return not is_template(spread, _TEMPLATE_IF_PARAGRAPH if is_declared else _TEMPLATE_IF_SET_APART)
+        return is_declared and not is_template(spread, _TEMPLATE_IF_SET_APART)
 
-    if region != IN_ARTICLE and is_template(own_spread, _TEMPLATE_IF_PARAGRAPH):
+    if not is_declared and is_template(own_spread, _TEMPLATE_IF_PARAGRAPH):
         return []
-    return [at for at, block in blocks.items() if is_kept(at, block)]
+    return [at for at, block in blocks.items() if at in inside and is_kept(block, spreads[at])]
+
+
+def _body(page: Page, spreads: list[int], weights: dict[int, float]) -> set[int]:
+    """The blocks of the article element, or else of the container, that weighs the most, and of its headline."""
+    blocks = page.blocks
+    titles = [at for at, block in enumerate(blocks) if block.tag == "h1" and not block.is_furniture]
+    headline = min(titles, key=lambda at: (at not in weights, spreads[at]), default=None)
+    if headline is not None and spreads[headline] > _heaviest({at: spreads[at] for at in weights}, weights):
+        headline = None
+
+    def follows_headline(block: Block) -> bool:
+        extent = page.extents[block.container]
+        return headline is not None and extent.start - _NEAR_HEADLINE < headline < extent.stop and block.tag != "h1"
+
+    favoured = {at: weight * (_HEADLINE_BONUS if follows_headline(blocks[at]) else 1) for at, weight in weights.items()}
+    if article := _heaviest({at: blocks[at].article for at in weights}, favoured):
+        return {at for at, block in enumerate(blocks) if block.article == article or at == headline}
+    extent = page.extents[_heaviest({at: blocks[at].container for at in weights}, favoured)]
+    return set(range(extent.start if headline is None else min(extent.start, headline), extent.stop))
 
 
 def _heaviest(values: dict[int, int], weights: dict[int, float]) -> int:

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -51,12 +52,14 @@ def test_suffixes_are_sorted_and_spreads_are_those_of_all_substrings(pages, leas
     assert prefixes == sorted(prefixes) and len(prefixes) == len(tokens)
 
     def spread(text, at):
-        around = (text[start:end] for start in range(at + 1) for end in range(max(at + 1, start + least), len(text) + 1))
+        spans = combinations(range(len(text) + 1), 2)
+        around = (text[start:end] for start, end in spans if start <= at < end and end - start >= least)
         return max((sum(part in other for other in texts) for part in around), default=1)
 
     texts = ["".join(map(str, page)) for page in pages]
     page_of = np.repeat(np.arange(len(pages)), list(map(len, pages)))
-    assert token_spreads(tokens, page_of, least).tolist() == [spread(text, at) for text in texts for at in range(len(text))]
+    expected = [spread(text, at) for text in texts for at in range(len(text))]
+    assert token_spreads(tokens, page_of, least).tolist() == expected
 
 
 def test_articles_come_back_from_marked_up_plain_sharded_and_single_page_sites(spark, monkeypatch):
@@ -87,7 +90,7 @@ def test_the_sample_pages_give_their_articles(spark, sample_folder, sample_rows)
         ("<p>a<b>b</b> &amp;&#233;&eacute; <!-- c --><br>d<li>e<li>f", ["ab &éé", "d", "e", "f"]),
         ("<p>a <span hidden>b<span>c</span>d</span> e<style>f</style>", ["a e"]),
         ("<form><div class='sidebar-layout'><main><p>a</main></div></form>", ["a"]),
-        ("<article><header><h1>a</h1></header><p>b<footer>c</footer></article>", ["a", "b"]),
+        ("<article><header><h1>a</h1><p>by</header><p>b<footer>c</footer></article>", ["a", "b"]),
         ("<div id='comments'><article><p>a</article></div><h2 id='related-work'>b</h2>", ["b"]),
         ("</div></p>a < b<![odd[c]]>" + "<div>" * 5000 + "d", ["a < b", "d"]),
     ],
@@ -97,5 +100,20 @@ def test_markup_is_read_as_a_browser_shows_it(page, content):
     assert [block.text for block in read_page(page).blocks if not block.is_furniture] == content
 
 
+def test_a_lone_page_gives_its_article_whatever_its_layout(spark):
+    talk = "<div class=q><p>a reader goes on for longer than the article</p></div>" * 3
+    layouts = [
+        f"<div class=a><h1>Title</h1><p>First part<p>Second part</div><div class=b>{talk}</div>",
+        f"<div><p>Elsewhere today</div><h1>Title</h1><div class=a><p>First part<p>Second part</div><div>{talk}</div>",
+        "<main><h1><a href=x>Title</a></h1><div class=a><p>First part</div><div class=b><p>Second part</div></main>",
+        "<article><h1>Title</h1>First part<br>Second part<article>Nice</article><ul><li><a>More</a></ul></article>",
+        "<h1>Title</h1><article><p>First part<p><a>Second</a> part</article><div><article><p>A teaser</article></div>",
+        "<table><tr><td><a>Home</a><br><a>News</a><td><h1>Title</h1><p>First part<ul><li>Second part</ul></table>",
+    ]
+    rows = [(at, f"https://site{at}.test/", page) for at, page in enumerate(layouts)]
+    found = extract_main_text(spark.createDataFrame(rows, SCHEMA)).select("page_id", "text")
+    assert_rows(found, [(at, "Title\nFirst part\nSecond part") for at in range(len(layouts))])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).collect() == []
