@@ -43,7 +43,7 @@ CUES = {
 
 # Parts of file paths that say what kind of file it is.
 PLACES = {
-    "settings": frozenset("cfg conf config credentials deploy env ini properties secrets settings toml yaml yml".split()),
+    "settings": frozenset("cfg conf config credentials env ini properties secrets settings toml yaml yml".split()),
     "illustration": frozenset("doc docs example examples fixtures md mock readme rst sample spec test tests".split()),
     "generated": frozenset("dist lock log map min sum svg vendor".split()),
 }

@@ -85,7 +85,9 @@ class SecretScanner:
 
         keyed = documents.drop("n_candidates", "secrets").select(_row_key(path), F.struct("*").alias("row"))
         noted = join_sparse(keyed, materialize(notes, "secrets"), "row_key", "left", keys_of=verdicts)
-        rows = noted.selectExpr("row.*", "ifnull(n_candidates, 0) AS n_candidates", "ifnull(secrets, array()) AS secrets")
+        rows = noted.selectExpr(
+            "row.*", "ifnull(n_candidates, 0) AS n_candidates", "ifnull(secrets, array()) AS secrets"
+        )
         return rows.withColumn("text", _redacted(F.col("text"), F.col("secrets"), marker))
 
 

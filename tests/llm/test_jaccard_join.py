@@ -51,7 +51,7 @@ def test_the_sample_corpus_gets_the_components_of_brute_force(spark, sample_fold
     assert_rows(queries.near_duplicate_components(spark, sample_folder), brute_force(sample_texts, 4, 85))
 
 
-def test_no_link_is_lost_between_small_groups_or_without_a_full_list_of_common_shingles(spark, as_if_large, monkeypatch):
+def test_no_link_is_lost_between_small_groups_or_with_few_common_shingles_listed(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard_join, "GROUP_DOCUMENTS", 8)
     monkeypatch.setattr(shingle_prefixes, "MAX_COMMON_SHINGLES", 230)
     monkeypatch.setattr(shingle_prefixes, "SHINGLES_PER_BUCKET", 10_000)

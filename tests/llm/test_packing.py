@@ -65,7 +65,8 @@ def test_every_row_comes_back_from_its_pieces_and_batches_are_full(spark, tmp_pa
 
 
 def test_the_sample_is_packed_without_padding(spark, sample_folder, sample_texts):
-    encodings = Tokenizer.from_file(tokenizer_file()).encode_batch(list(sample_texts.values()), add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encodings = tokenizer.encode_batch(list(sample_texts.values()), add_special_tokens=False)
     ids = {doc_id: np.array([*encoding.ids, 1], "<u4") for doc_id, encoding in zip(sample_texts, encodings)}
     pieces = queries.packed_pieces(spark, sample_folder).collect()
     assert sum(row.length for row in pieces) == sum(map(len, ids.values()))

@@ -27,8 +27,8 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, sample_folder, s
     assert all(row["held_out"] == is_held_out(doc_id) for doc_id, row in rows.items())
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in rows.values())
     for quality, least in ((0, 0.8), (1, 0.95)):
-        unseen = [rows[label["doc_id"]] for label in labels if label["quality"] == quality and is_held_out(label["doc_id"])]
-        assert np.mean([row["predicted"] == quality for row in unseen]) >= least
+        labelled = [rows[label["doc_id"]] for label in labels if label["quality"] == quality]
+        assert np.mean([row["predicted"] == quality for row in labelled if row["held_out"]]) >= least
 
     flipped = [{**label, "quality": label["quality"] ^ is_held_out(label["doc_id"])} for label in labels]
     anonymous = [{**row, "lang": "", "source": ""} for row in reversed(sample_rows("documents"))]

@@ -70,7 +70,7 @@ def test_reviewed_findings_teach_the_forest_that_a_path_matters(spark):
     dismissed = true_findings.withColumns({"path": F.lit("tests/fixtures/app.py"), "is_secret": F.lit(False)})
     reviewed = SecretScanner.fit(true_findings.union(dismissed))
     text = "token = " + "".join(random.Random(12).choices(HEX, k=40))
-    files = spark.createDataFrame([(1, text, "lib/main.go"), (2, text, "spec/main.go")], "doc_id long, text string, file string")
+    files = spark.createDataFrame([(1, text, "lib/main.go"), (2, text, "spec/main.go")], ["doc_id", "text", "file"])
     assert_rows(reviewed.scan(files, path="file").select("doc_id", "is_secret"), [(1, True), (2, False)])
     with pytest.raises(ValueError, match="both true and false"):
         SecretScanner.fit(true_findings)

@@ -76,7 +76,8 @@ def test_a_window_across_the_end_of_a_factor_is_found_in_another_source():
 
 def test_the_layout_of_what_stays_is_kept(spark):
     documents = corpora.documents_of(spark, {1: "a b c", 2: " Head\n\nline a  b\nc\ttail \n", 3: None})
-    assert_rows(remove_repeated_passages(documents, 3), [(1, "a b c", 3, 0), (2, " Head\n\nline tail \n", 6, 3), (3, "", 0, 0)])
+    expected = [(1, "a b c", 3, 0), (2, " Head\n\nline tail \n", 6, 3), (3, "", 0, 0)]
+    assert_rows(remove_repeated_passages(documents, 3), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
