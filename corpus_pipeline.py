@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 last return the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, use_all_cores(docs), sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a table of documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet table, which gets a partition per sequence length")
+    options = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), options.tables).write.partitionBy("length").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
