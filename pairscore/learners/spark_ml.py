@@ -14,7 +14,9 @@ from pairscore.operators.reports import with_score
 from pairscore.operators.sampling import in_fixed_order
 
 # Spark ML's trees and perceptron expand an example to 40 and 80 kB, which sets the size of a task.
-EXAMPLES_PER_TASK = 4_096
+EXAMPLES_PER_TASK = 8_192
+# Every task sends a histogram of all slots for every node of a tree, so small tables get only a few.
+_FEW_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,8 @@ def solver_input(train: DataFrame) -> Iterator[DataFrame]:
     Spark ML draws its samples row by row, in the order of each partition. That order is fixed here, so the
     same examples and seed give the same model however they were stored.
     """
-    tasks = max(1, math.ceil(train.count() / EXAMPLES_PER_TASK))
+    full_tasks = train.count() / EXAMPLES_PER_TASK
+    tasks = math.ceil(max(full_tasks, min(_FEW_TASKS * full_tasks, _FEW_TASKS), 1))
     examples = in_fixed_order(train.select("label", "features"), tasks).persist()
     try:
         yield examples.withMetadata("label", TWO_LABELS)
