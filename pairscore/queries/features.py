@@ -8,7 +8,7 @@ from pairscore.operators import audits, features, pairs
 from pairscore.operators.text import clean
 from pairscore.plans.preparation import Examples, store_examples
 from pairscore.queries.text import cleaned_papers, prepared_papers
-from pairscore.sources.scratch import new_folder
+from pairscore.sources.scratch import materialize, new_folder
 from pairscore.sources.tables import PAIR, Tables
 
 
@@ -24,7 +24,8 @@ def attach_endpoints(spark: SparkSession, folder: str) -> DataFrame:
         F.concat_ws(" ", "abstract_tokens").alias("abstract"),
         vectors.value_sum("tf_idf").alias("weight_sum"),
     )
-    return pairs.attach_endpoints(tables.read("train_pairs"), papers.drop("weight_sum"), papers)
+    stored = materialize(papers, "papers")
+    return pairs.attach_endpoints(tables.read("train_pairs"), stored.drop("weight_sum"), stored)
 
 
 def label_candidates(spark: SparkSession, folder: str) -> DataFrame:
