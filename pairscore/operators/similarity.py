@@ -137,9 +137,10 @@ def _cosines(pairs: DataFrame, unit_vectors: DataFrame) -> DataFrame:
     An id may be in many pairs and have many vectors too, so both joins slice both sides.
     """
     needed = papers_named_by(pairs, unit_vectors).selectExpr("id", "slots", "values").distinct()
-    weights = needed.selectExpr("id", "map_from_arrays(slots, values)")
-    with_source = grid_join(pairs, weights.toDF("src_id", "weights_from"), ["src_id"])
-    joined = grid_join(with_source, weights.toDF("dst_id", "weights_to"), ["dst_id"])
+    # Rows are dealt into slices by their plain columns, so the vectors of one id need one in which they differ.
+    weights = needed.selectExpr("id", "xxhash64(slots, values)", "map_from_arrays(slots, values)")
+    with_source = grid_join(pairs, weights.toDF("src_id", "text_from", "weights_from"), ["src_id"])
+    joined = grid_join(with_source, weights.toDF("dst_id", "text_to", "weights_to"), ["dst_id"])
     return joined.select(*PAIR, F.round(vectors.dot("weights_from", "weights_to"), _DIGITS).alias("cosine"))
 
 
@@ -194,7 +195,7 @@ def _compare_in_blocks(picked: DataFrame, keep: int, block: int, seed: int) -> D
     copies = picked.selectExpr("*", f"explode(sequence(0, {_ORDERINGS - 1})) AS ordering").selectExpr(
         "id", "slots", "values", *(f"{key} AS {name}" for key, name in zip(keys, order))
     )
-    ordered = copies.repartitionByRange(shuffle_partitions(abstracts.sparkSession), *order).sortWithinPartitions(*order)
+    ordered = copies.repartitionByRange(shuffle_partitions(picked.sparkSession), *order).sortWithinPartitions(*order)
     return ordered.drop(*order).mapInArrow(compare, _COSINE_SCHEMA)
 
 
