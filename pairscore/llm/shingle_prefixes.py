@@ -11,7 +11,7 @@ Shingles that agree in those bits count as one, which can add candidates but nev
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,8 @@ _COMMON_IN_CHUNK = 4
 _FIRST_COMMON_CLASS = 64
 _CHUNK_BYTES = 4 << 20
 _SIEVE_SHIFT = 42
+# Shingles travel as arrays, a run per document, since a row for each would be several times as large.
+_PARCEL = "bucket int, doc_ids array<long>, lengths array<int>, values array<{}>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -108,9 +110,13 @@ class ShingleOrder:
         shingles = described.agg(F.sum("n_shingles")).first()[0] or 0
         buckets = max(math.ceil(shingles / SHINGLES_PER_BUCKET), texts.sparkSession.sparkContext.defaultParallelism)
         tasks = max(buckets // 4, shuffle_partitions(texts.sparkSession))
-        postings = self._postings(texts, buckets).repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
-        shared = postings.mapInArrow(_rank_shared, "doc_id long, ranks array<long>").repartition("doc_id")
-        ranked = shared.groupBy("doc_id").agg(F.expr("sort_array(flatten(collect_list(ranks))) AS shared"))
+
+        def deliver(parcels: DataFrame) -> DataFrame:
+            return parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+
+        by_shingle = deliver(self._postings(texts, buckets))
+        by_document = deliver(by_shingle.mapInArrow(partial(_rank_shared, buckets=buckets), _PARCEL.format("long")))
+        ranked = by_document.mapInArrow(_gather_ranks, "doc_id long, shared array<long>")
 
         rare_prefix = "slice(shared, 1, greatest(size(shared) - rare_beyond_prefix, 0))"
         prefix = F.expr(f"concat(coalesce({rare_prefix}, array()), common_prefix)")
@@ -118,7 +124,7 @@ class ShingleOrder:
         return prefixed.where("size(prefix) > 0").drop("shared", "rare_beyond_prefix", "common_prefix")
 
     def _postings(self, texts: DataFrame, buckets: int) -> DataFrame:
-        """Per chunk and bucket, the low 32 bits of the shingles that are not common, in a run for each document."""
+        """Parcels of the low 32 bits of the shingles that are not common, for the bucket of their high bits."""
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches, max_bytes=_CHUNK_BYTES):
@@ -127,22 +133,10 @@ class ShingleOrder:
                 hashes, row = hashes[is_rare], owners_of(sizes)[is_rare]
                 cells = ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64) * len(chunk) + row
                 starts, lengths = runs(cells)
-                order = np.argsort(cells[starts])
-                starts, lengths = starts[order], lengths[order]
                 bucket, row = np.divmod(cells[starts], len(chunk))
-                first_runs, run_counts = runs(bucket)
-                codes = hashes[ranges(starts, lengths)].astype(np.int32)
-                yield pa.record_batch(
-                    {
-                        "bucket": bucket[first_runs].astype(np.int32),
-                        "doc_ids": list_column(chunk["doc_id"].take(row), run_counts),
-                        "lengths": list_column(lengths.astype(np.int32), run_counts),
-                        "codes": list_column(codes, run_sums(lengths, run_counts)),
-                    }
-                )
+                yield _parcels(bucket, chunk["doc_id"].take(row), lengths, hashes.astype(np.int32))
 
-        schema = "bucket int, doc_ids array<long>, lengths array<int>, codes array<int>"
-        return texts.select("doc_id", "text").mapInArrow(post, schema)
+        return texts.select("doc_id", "text").mapInArrow(post, _PARCEL.format("int"))
 
     def _look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which shingles are common, and the ranks of those."""
@@ -161,10 +155,25 @@ class ShingleOrder:
         return sieve
 
 
-def _rank_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bucket and document, the ranks of its shingles that occur more than once."""
+def _parcels(bucket: np.ndarray, doc_ids: pa.Array, lengths: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, from runs of values that each belong to a bucket and a document."""
+    order = np.argsort(bucket)
+    firsts, counts = runs(bucket[order])
+    values = values[ranges(bounds_of(lengths)[order], lengths[order])]
+    return pa.record_batch(
+        {
+            "bucket": bucket[order[firsts]].astype(np.int32),
+            "doc_ids": list_column(doc_ids.take(order), counts),
+            "lengths": list_column(lengths[order].astype(np.int32), counts),
+            "values": list_column(values, run_sums(lengths[order], counts)),
+        }
+    )
+
+
+def _rank_shared(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Count each bucket, and send the ranks of the shingles that occur more than once back to their documents."""
     for postings in each_group(batches, "bucket"):
-        codes = postings["codes"].flatten().to_numpy().view(np.uint32).astype(np.int64)
+        codes = postings["values"].flatten().to_numpy().view(np.uint32).astype(np.int64)
         ordered = np.sort(codes << 31 | np.arange(len(codes)))
         holders = runs(ordered >> 31)[1]
         classes = np.empty(len(codes), np.int8)
@@ -175,7 +184,18 @@ def _rank_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks |= postings["bucket"][0].as_py() % 2 ** (CLASS_SHIFT - 32) << 32
         counts = run_sums(is_shared, postings["lengths"].flatten().to_numpy())
         doc_ids = postings["doc_ids"].flatten().filter(counts > 0)
-        yield pa.record_batch({"doc_id": doc_ids, "ranks": list_column(ranks, counts[counts > 0])})
+        home = (scramble(doc_ids.to_numpy().view(np.uint64)) % np.uint64(buckets)).view(np.int64)
+        yield _parcels(home, doc_ids, counts[counts > 0], ranks)
+
+
+def _gather_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcels in each_group(batches, "bucket"):
+        doc_ids, lengths, ranks = (parcels[name].flatten().to_numpy() for name in ("doc_ids", "lengths", "values"))
+        order = np.argsort(doc_ids)
+        firsts, counts = runs(doc_ids[order])
+        ranks, totals = ranks[ranges(bounds_of(lengths)[order], lengths[order])], run_sums(lengths[order], counts)
+        sort_runs(ranks, totals)
+        yield pa.record_batch({"doc_id": doc_ids[order[firsts]], "shared": list_column(ranks, totals)})
 
 
 def _class_of(holders: np.ndarray) -> np.ndarray:
