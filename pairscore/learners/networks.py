@@ -30,7 +30,9 @@ from pairscore.operators.sampling import in_fixed_order
 from pairscore.tasks import SparseRows, add_product, broadcast, list_per_row, sparse_matrix
 
 # A task returns the gradients of all networks in every pass, so it is worth starting only for this many examples.
-MIN_TASK_ROWS = 12_000
+MIN_TASK_ROWS = 6_000
+# The expanded examples of one task of the perceptron take 128 MB.
+DENSE_TASK_ROWS = 1_600
 
 _FIRST_TEXT_SLOT = len(PAIR_FEATURES)
 
@@ -74,7 +76,7 @@ class Network:
         """Learn from all the examples."""
         layers = [vectors.width(train, "features"), *self.hidden_layers, 2]
         settings = {"maxIter": self.max_iterations, "tol": self.tolerance, "seed": self.seed}
-        return SparkMl(MultilayerPerceptronClassifier(layers=layers, **settings)).fit(train)
+        return SparkMl(MultilayerPerceptronClassifier(layers=layers, **settings), DENSE_TASK_ROWS).fit(train)
 
     def fit_shapes(self, train: DataFrame, shapes: Sequence[tuple[int, ...]]) -> list[NetworkModel]:
         """Fit one network per list of hidden layer sizes. They share the passes over the data and nothing else.

@@ -13,7 +13,7 @@ from pairscore.learners.base import TWO_LABELS, with_prediction
 from pairscore.operators.reports import with_score
 from pairscore.operators.sampling import in_fixed_order
 
-# Spark ML's trees and perceptron expand an example to 40 and 80 kB, which sets the size of a task.
+# Spark ML's trees expand an example to 40 kB, which sets the size of a task.
 EXAMPLES_PER_TASK = 8_192
 # Every task sends a histogram of all slots for every node of a tree, so small tables get only a few.
 _FEW_TASKS = 4
@@ -36,21 +36,22 @@ class SparkMl:
     """A probabilistic classifier, pipeline or cross-validator of Spark ML that reads ``label`` and ``features``."""
 
     estimator: Estimator
+    examples_per_task: int = EXAMPLES_PER_TASK
 
     def fit(self, train: DataFrame) -> SparkMlModel:
         """Learn from all the examples."""
-        with solver_input(train) as examples:
+        with solver_input(train, self.examples_per_task) as examples:
             return SparkMlModel(self.estimator.fit(examples))
 
 
 @contextmanager
-def solver_input(train: DataFrame) -> Iterator[DataFrame]:
+def solver_input(train: DataFrame, examples_per_task: int = EXAMPLES_PER_TASK) -> Iterator[DataFrame]:
     """Label and features, cached for a ``with`` block.
 
     Spark ML draws its samples row by row, in the order of each partition. That order is fixed here, so the
     same examples and seed give the same model however they were stored.
     """
-    full_tasks = train.count() / EXAMPLES_PER_TASK
+    full_tasks = train.count() / examples_per_task
     tasks = math.ceil(max(full_tasks, min(_FEW_TASKS * full_tasks, _FEW_TASKS), 1))
     examples = in_fixed_order(train.select("label", "features"), tasks).persist()
     try:

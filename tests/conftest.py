@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         # Far from UTC, so that a result which wrongly follows the session's zone shows.
         .config("spark.sql.session.timeZone", "Asia/Tokyo")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

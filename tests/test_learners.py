@@ -66,7 +66,7 @@ def examples_seen(spark, model, path):
 @pytest.fixture(autouse=True)
 def several_tasks(monkeypatch):
     monkeypatch.setattr(networks, "MIN_TASK_ROWS", 100)
-    monkeypatch.setattr(spark_ml, "EXAMPLES_PER_TASK", 3_000)
+    monkeypatch.setattr(spark_ml, "_FEW_TASKS", 8)
 
 
 @pytest.fixture(scope="module")
