@@ -22,6 +22,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("length", "n_words", least=50),
     Rule("repeated_words", "n_repeat_words", per="n_words", most=0.5),
+    Rule("stutter", "n_stutter_words", per="n_words", most=0.25),
     Rule("word_length", "word_chars", per="n_words", least=2.5, most=12),
     Rule("symbols", "n_symbols", per="n_words", most=0.1),
     Rule("capitals", "n_capitals", per="word_chars", most=0.4),
@@ -50,6 +51,7 @@ COUNTS = (
     "n_digits",
     "n_stop_words",
     "n_repeat_words",
+    "n_stutter_words",
     "n_lines",
     "n_dup_lines",
     "n_bullet_lines",
@@ -65,7 +67,8 @@ def apply_quality_rules(
     """Add the ``COUNTS`` of each row's whole ``text``, the names of its ``failed_rules``, and ``kept``.
 
     ``word_chars`` counts the code points in words and ``n_symbols`` the characters ``#*$%&|<>``.
-    ``n_repeat_words`` counts the words in three-word windows that occur more than once in the text.
+    ``n_repeat_words`` counts the words in three-word windows that occur more than once in the text,
+    and ``n_stutter_words`` those that equal the word before them.
     Lines end at line feeds and count only if they hold a word; ``n_dup_lines`` equal an earlier line.
 
     Every row is judged alone and returned, repeated or not. All counts of a null or empty text are 0.
@@ -110,6 +113,7 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
             "n_digits": characters("[0-9]"),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_repeat_words": _repeat_words(words),
+            "n_stutter_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*"-*•"))),

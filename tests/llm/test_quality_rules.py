@@ -42,6 +42,7 @@ def test_each_kind_of_junk_fails_its_own_rule(spark):
         " ".join(words[:49]): ["length"],
         " ".join(words[:74] + words[:26]): ["repeated_words"],
         " ".join(word * 4 if len(word) > 3 else word for word in words): ["word_length"],
+        " ".join(f"{word} {word}" if len(word) > 3 else word for word in words): ["stutter"],
         " # ".join(words): ["symbols"],
         " ".join(words).upper(): ["capitals"],
         " ".join(f"{word} {at:06d}" for at, word in enumerate(words)): ["digits"],
