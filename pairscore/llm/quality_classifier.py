@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pairscore.llm.arrays import text_chunks
 from pairscore.llm.word_vectors import WordVectors
+from pairscore.operators.sampling import is_drawn
 from pairscore.tasks import list_per_row
 
 # One in so many examples is kept from the network, to set its temperature.
@@ -103,7 +104,9 @@ class QualityClassifier:
         vectors = WordVectors.fit(documents, seed=seed)
         by_id = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
         usable = by_id.where("label IN (0, 1)").join(documents.select("doc_id").distinct(), "doc_id")
-        drawn = usable.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+        # Thinning to a few times the sample first keeps every partition from offering a full sample of its own.
+        thinned = usable.where(is_drawn(min(1, (2 * max_examples + 100) / max(usable.count(), 1)), seed, "doc_id"))
+        drawn = thinned.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
         sample = drawn.orderBy("draw", "doc_id").limit(max_examples)
         texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         texts = texts.groupBy("draw", "doc_id", "label").agg(F.max("text").alias("text"))

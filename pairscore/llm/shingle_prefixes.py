@@ -30,6 +30,7 @@ from pairscore.llm.arrays import (
     sort_runs,
     text_chunks,
 )
+from pairscore.llm.counting import most_used
 from pairscore.llm.words import shingle_sets
 from pairscore.operators.joins import shuffle_partitions
 
@@ -67,12 +68,11 @@ class ShingleOrder:
                 hashes = np.sort(shingle_sets(chunk["text"], width)[0])
                 starts, holders = runs(hashes)
                 common = holders >= _COMMON_IN_CHUNK
-                yield pa.record_batch({"shingle": hashes[starts[common]].view(np.int64), "holders": holders[common]})
+                yield pa.record_batch({"shingle": hashes[starts[common]].view(np.int64), "uses": holders[common]})
 
-        counted = texts.select("text").mapInArrow(count, "shingle long, holders long")
-        totals = counted.groupBy("shingle").agg(F.sum("holders").alias("holders"))
-        top = totals.orderBy(F.desc("holders"), "shingle").limit(MAX_COMMON_SHINGLES).toArrow()
-        hashes, holders = top["shingle"].to_numpy(), top["holders"].to_numpy()
+        counted = texts.select("text").mapInArrow(count, "shingle long, uses long")
+        top = most_used(counted, "shingle", MAX_COMMON_SHINGLES)
+        hashes, holders = top["shingle"].to_numpy(), top["uses"].to_numpy()
         ranks = (_FIRST_COMMON_CLASS + _class_of(holders)) << CLASS_SHIFT | hashes & ((1 << CLASS_SHIFT) - 1)
         order = np.argsort(hashes.view(np.uint64))
         return cls(width, percent, hashes[order].view(np.uint64), ranks[order])

@@ -20,6 +20,7 @@ from pairscore.llm.arrays import (
     sort_runs,
     text_chunks,
 )
+from pairscore.llm.counting import most_used
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
@@ -137,5 +138,4 @@ def frequent_words(documents: DataFrame, most: int, pattern: str | None = None)
 
     counted = documents.select("text").mapInArrow(count, "word string, uses long")
     wanted = counted.where(F.col("word").rlike(pattern)) if pattern else counted
-    totals = wanted.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return totals.orderBy(F.desc("uses"), "word").limit(most).toArrow()["word"].to_pylist()
+    return most_used(wanted, "word", most)["word"].to_pylist()
