@@ -16,7 +16,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,10 +76,18 @@ class Network:
     seed: int = 1234
 
     def fit(self, train: DataFrame) -> SparkMlModel:
-        """Learn from all the examples."""
-        layers = [vectors.width(train, "features"), *self.hidden_layers, 2]
-        settings = {"maxIter": self.max_iterations, "tol": self.tolerance, "seed": self.seed}
-        return SparkMl(MultilayerPerceptronClassifier(layers=layers, **settings), DENSE_TASK_ROWS).fit(train)
+        """Learn from all the examples. Slots that are 0 in every one can teach nothing, and get no weights."""
+        is_used = train.select(Summarizer.numNonZeros(F.col("features"))).first()[0].toArray() > 0
+        used = np.flatnonzero(is_used).tolist() or [0]
+        perceptron = MultilayerPerceptronClassifier(
+            featuresCol="used_slots",
+            layers=[len(used), *self.hidden_layers, 2],
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+            seed=self.seed,
+        )
+        stages = [VectorSlicer(inputCol="features", outputCol="used_slots", indices=used), perceptron]
+        return SparkMl(Pipeline(stages=stages), DENSE_TASK_ROWS).fit(train)
 
     def fit_shapes(self, train: DataFrame, shapes: Sequence[tuple[int, ...]]) -> list[NetworkModel]:
         """Fit one network per list of hidden layer sizes. They share the passes over the data and nothing else.

@@ -11,9 +11,9 @@ from tests import graphs
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[8]")
         .appName("pairscore-tests")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -45,7 +45,7 @@ def run_together(spark):
     """Run queries on a folder, a few at a time, and give each one's result as a finished future."""
 
     def run(queries, folder):
-        with ThreadPoolExecutor(4) as pool:
+        with ThreadPoolExecutor(6) as pool:
             return {query: pool.submit(lambda query: query(spark, folder).toArrow(), query) for query in queries}
 
     return run
