@@ -19,7 +19,7 @@ from pairscore.llm.documents import join_numbers
 from pairscore.llm.token_ids import ID_BYTES, Encoder
 from pairscore.sources.scratch import materialize, new_folder, write_table
 
-_ENCODING_BYTES = 4 << 20
+_ENCODING_BYTES = 2 << 20
 _PIECE_SCHEMA = "doc_id long, start long, doc_tokens long, ids binary, run long, place_in_run long, length long"
 
 
@@ -70,6 +70,8 @@ def pack_documents(
                     "length": 1 << bucket,
                 }
             )
+        # The worker process outlives the task, and should not sit on the memory of its batches.
+        pa.default_memory_pool().release_unused()
 
     pieces = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECE_SCHEMA)
     path = path or new_folder(documents.sparkSession, "sequences")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,8 +23,9 @@ DICTIONARY_WORDS = 20_000
 
 _CANDIDATE_SCHEMA = (
     "row_key long, doc_id long, path string, kind string, start long, end long,"
-    " value string, before string, after string"
+    " value string, before string, after string, features array<double>"
 )
+_DESCRIBED = ("value", "before", "after", "path")
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,13 @@ class SecretScanner:
         if labelled.select("is_secret").distinct().count() < 2:
             raise ValueError("A scanner needs both true and false findings to learn from.")
         dictionary = frozenset(word.lower() for word in (*words, *CODE_WORDS))
-        examples = labelled.select(_features(dictionary), F.col("is_secret").cast("double").alias("label")).persist()
+
+        @F.arrow_udf("array<double>")
+        def features(value: pa.Array, before: pa.Array, after: pa.Array, path: pa.Array) -> pa.Array:
+            return _features([value, before, after, path], dictionary)
+
+        label = F.col("is_secret").cast("double").alias("label")
+        examples = labelled.select(array_to_vector(features(*_DESCRIBED)).alias("features"), label).persist()
         try:
             return cls(RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed).fit(examples), dictionary)
         finally:
@@ -67,10 +75,11 @@ class SecretScanner:
         texts = documents.select(
             _row_key(path), F.col("doc_id").cast("long"), _path(path).cast("string").alias("path"), "text"
         )
-        candidates = texts.mapInArrow(_candidates, _CANDIDATE_SCHEMA)
-        scored = self.forest.transform(candidates.select("*", _features(self.dictionary)))
-        score = vector_to_array(F.col("probability"))[1]
-        return scored.select(*candidates.columns, score.alias("score"), (score >= self.threshold).alias("is_secret"))
+        # Finding and describing in one step keeps a task to one Python process.
+        candidates = texts.mapInArrow(partial(_candidates, dictionary=self.dictionary), _CANDIDATE_SCHEMA)
+        scored = self.forest.transform(candidates.withColumn("features", array_to_vector(F.col("features"))))
+        score, fields = vector_to_array(F.col("probability"))[1], candidates.drop("features").columns
+        return scored.select(*fields, score.alias("score"), (score >= self.threshold).alias("is_secret"))
 
     def redact(self, documents: DataFrame, path: str | None = None, marker: str = MARKER) -> DataFrame:
         """Put the marker in place of each secret in ``text``; add or replace ``n_candidates`` and ``secrets``.
@@ -99,23 +108,20 @@ def _row_key(path: str | None) -> Column:
     return F.xxhash64("doc_id", "text", _path(path)).alias("row_key")
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterator[pa.RecordBatch], dictionary: frozenset[str]) -> Iterator[pa.RecordBatch]:
     screened = (batch.filter(pc.match_substring_regex(batch["text"], SCREEN)) for batch in batches)
     for chunk in text_chunks(screened):
         found = [(row, one) for row, text in enumerate(chunk["text"].to_pylist()) for one in find_candidates(text)]
         if found:
             owners = chunk.drop_columns("text").take([row for row, _ in found])
             details = pa.RecordBatch.from_pylist([candidate._asdict() for _, candidate in found])
-            yield pa.record_batch(owners.columns + details.columns, owners.column_names + details.column_names)
-
+            rows = pa.record_batch(owners.columns + details.columns, owners.column_names + details.column_names)
+            yield rows.append_column("features", _features(rows.select(_DESCRIBED).columns, dictionary))
 
-def _features(dictionary: frozenset[str]) -> Column:
-    @F.arrow_udf("array<double>")
-    def features(value: pa.Array, before: pa.Array, after: pa.Array, path: pa.Array) -> pa.Array:
-        rows = zip(*(column.fill_null("").to_pylist() for column in (value, before, after, path)))
-        return pa.array([list(map(float, describe(*row, dictionary))) for row in rows], pa.list_(pa.float64()))
 
-    return array_to_vector(features("value", "before", "after", "path")).alias("features")
+def _features(columns: list[pa.Array], dictionary: frozenset[str]) -> pa.Array:
+    rows = zip(*(column.fill_null("").to_pylist() for column in columns))
+    return pa.array([list(map(float, describe(*row, dictionary))) for row in rows], pa.list_(pa.float64()))
 
 
 def _redacted(text: Column, secrets: Column, marker: str) -> Column:
