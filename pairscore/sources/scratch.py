@@ -41,9 +41,13 @@ class Scratch:
     def __exit__(self, *exception: object) -> None:
         self._shared.delete(self._name)
 
+    def new_path(self) -> str:
+        """A path that nothing has used yet."""
+        return self._shared.child(f"{self._name}/{_unused_name('table')}")
+
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return the written table."""
-        return write_table(rows, self._shared.child(f"{self._name}/{_unused_name('table')}"))
+        return write_table(rows, self.new_path())
 
 
 def _unused_name(purpose: str) -> str:

@@ -24,6 +24,7 @@ from pairscore.learners import (
     save_model,
     spark_ml,
 )
+from pairscore.learners.depths import cut_back
 from pairscore.learners.lbfgs import minimize
 from pairscore.sources.scratch import materialize
 
@@ -170,6 +171,14 @@ def test_the_depth_search_of_a_forest_equals_separate_fits_however_the_work_is_g
         assert (scores_of(choice.model, train) == refitted).all()
 
 
+@pytest.mark.parametrize("learner", [DecisionTree(), RandomForest(trees=4)], ids=["tree", "forest"])
+def test_a_deep_model_cut_back_scores_like_a_plain_fit_of_that_depth(spark, train, held_out, learner):
+    depths = (0, 2, 5, 9)
+    plain = [replace(learner, max_depth=depth).fit(train) for depth in depths]
+    for expected, cut in zip(plain, cut_back(spark, plain[-1].fitted, depths), strict=True):
+        np.testing.assert_allclose(scores_of(spark_ml.SparkMlModel(cut), held_out), scores_of(expected, held_out))
+
+
 @pytest.mark.parametrize("count", [1, 3])
 def test_the_depth_search_copes_with_fewer_examples_than_folds(spark, count):
     examples = make_examples(spark, np.arange(count * 1.0)[:, None], np.arange(count) % 2)
