@@ -39,8 +39,9 @@ def neighbour_features(pairs: DataFrame, citations: DataFrame) -> DataFrame:
 
     fewer = "src_degree <= dst_degree"
     ends = sized.selectExpr(*PAIR, f"if({fewer}, src_id, dst_id) AS id", f"if({fewer}, dst_id, src_id) AS far")
-    wedges = grid_join(ends, neighbours, ["id"]).where("via != far")
-    closed = wedges.join(neighbours.toDF("far", "via"), ["far", "via"], "left_semi").select(*PAIR, "via")
+    wedges = materialize(grid_join(ends, neighbours, ["id"]).where("via != far").drop("id"), "wedges")
+    # All the papers that cite the same two classics ask whether those two are linked.
+    closed = salted_join(wedges, neighbours.toDF("far", "via"), ["far", "via"], "left_semi").select(*PAIR, "via")
     weighed = salted_join(closed, degrees.toDF("via", "degree"), ["via"], keys_of=neighbours)
     shared = weighed.groupBy(*PAIR).agg(
         F.count("*").alias("common_neighbours"), F.sum(1 / F.log("degree")).alias("weighted_neighbours")

@@ -106,6 +106,15 @@ def test_the_cosines_of_an_id_with_many_rows_are_spread_over_all_tasks(spark, wi
     assert (sum(counts), sum(totals)) == (200 * 200, 200) and max(counts) < 0.4 * sum(counts)
 
 
+def test_papers_that_cite_the_same_two_classics_share_one_with_the_other(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 20)
+    papers = [str(number) for number in range(200)]
+    edges = [(paper, classic) for paper in papers for classic in "ab"] + [("a", "b")]
+    pairs = spark.createDataFrame([(paper, "a") for paper in papers], PAIR_SCHEMA)
+    described = graph.neighbour_features(pairs, spark.createDataFrame(edges, PAIR_SCHEMA))
+    assert_rows(described, [(paper, "a", 2, 201, 1, 1 / 202, float(1 / np.log(201))) for paper in papers])
+
+
 def test_influence_solves_its_equations_also_through_relays(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr(graph, "LINKS_PER_RELAY", 7)
     size, damping = 60, 0.5
