@@ -9,9 +9,11 @@ The idea is that of Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarit
    reaches the threshold is opened and compared member by member.
 
 Pairs never leave a task. It reports a number of links per document, and one edge that keeps it connected.
+Where only the components are wanted, groups that are known to be connected do not meet at all.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -32,6 +34,8 @@ from pairscore.tasks import lowest_connected
 # About the most shingles and documents in a group. More are dealt into several groups that visit each other.
 GROUP_SHINGLES = 1 << 18
 GROUP_DOCUMENTS = 1 << 9
+# Up to so many such groups, letting them all meet costs less than first finding out which of them need not.
+FEW_GROUPS = 64
 
 _COLUMNS_AT_ONCE = 4096
 _GROUP_SCHEMA = (
@@ -50,7 +54,9 @@ class _Group(NamedTuple):
     places: np.ndarray
 
 
-def link_documents(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def link_documents(
+    documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose sets share at least ``min_percent`` of their union, and find the connected ones.
 
     A document's set holds the distinct shingles of its whole text, with A-Z lowered; they are compared by
@@ -58,6 +64,9 @@ def link_documents(documents: DataFrame, shingle_words: int = 5, min_percent: in
 
     Returns, for each document of ``one_row_per_id``: ``doc_id``, ``n_shingles``, ``component_id``, the smallest
     id that its links reach, its own included, and ``n_links``, the number of documents it is linked with.
+
+    Counting takes work that is quadratic in the different texts of a cluster of near copies. Without
+    ``count_links`` there is no ``n_links``, the components are the same, and a dense cluster takes linear work.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("A shingle needs at least one word, and min_percent must lie from 1 to 100.")
@@ -67,29 +76,75 @@ def link_documents(documents: DataFrame, shingle_words: int = 5, min_percent: in
         described = scratch.materialize(order.describe(texts))
         sets = scratch.materialize(_distinct_sets(described))
         originals = join_numbers(texts, sets.select("doc_id"), "doc_id", "left_semi")
-        members = _grouped(scratch.materialize(order.shared_prefixes(originals, sets.drop("digest"))))
-        groups = scratch.materialize(_with_unions(texts, members, shingle_words))
-        visits = scratch.materialize(_visits(scratch.materialize(_matrix(members)), min_percent))
-        links = scratch.materialize(_links(groups, visits, min_percent))
+        anchored = _anchored(scratch.materialize(order.shared_prefixes(originals, sets.drop("digest"))))
+        search = _Search(texts, shingle_words, min_percent, scratch)
+        links = search.all_links(anchored) if count_links else search.connecting_links(anchored)
 
-        components = connected_components(links.selectExpr("doc_id AS src_id", "linked_id AS dst_id"))
         degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-        linked = degrees.join(components.selectExpr("id AS doc_id", "component"), "doc_id")
+        linked = degrees.join(_components(links).select("doc_id", "component"), "doc_id")
         related = sets.join(linked, "doc_id", "left").where("copies > 1 OR n_links > 0")
         verdicts = related.selectExpr(
             "digest", "coalesce(component, doc_id) AS component_id", "coalesce(n_links, 0) + copies - 1 AS n_links"
         )
         joined = salted_join(described.select("doc_id", "n_shingles", "digest"), verdicts, ["digest"], "left")
-        columns = ("coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links")
-        return materialize(joined.selectExpr("doc_id", "n_shingles", *columns), "components")
+        columns = ["doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"]
+        if count_links:
+            columns.append("coalesce(n_links, 0) AS n_links")
+        return materialize(joined.selectExpr(*columns), "components")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """The unchanged row of the smallest id in each component of ``link_documents``."""
-    repeats = link_documents(documents, shingle_words, min_percent).where("doc_id != component_id")
+    repeats = link_documents(documents, shingle_words, min_percent, count_links=False).where("doc_id != component_id")
     return join_numbers(one_row_per_id(documents), repeats.select("doc_id"), "doc_id", "left_anti")
 
 
+@dataclass(frozen=True)
+class _Search:
+    """Finds links among documents that have a ``prefix`` and an ``anchor``, as stored rows of ``_LINK_SCHEMA``."""
+
+    texts: DataFrame
+    shingle_words: int
+    percent: int
+    scratch: Scratch
+
+    def all_links(self, anchored: DataFrame) -> DataFrame:
+        """Every link, counted once."""
+        members = _grouped(anchored)
+        return self._compare(members, self._all_visits(members))
+
+    def connecting_links(self, anchored: DataFrame) -> DataFrame:
+        """Enough links to give the components of all links. Their counts mean nothing.
+
+        A first round joins the groups of each crowded anchor along a binary tree, and the trees at their roots.
+        The large clusters that this reveals get groups of their own, which then meet only outsiders.
+        """
+        crowds = _grouped(anchored).where("parts > 1")
+        if crowds.where(f"parts > {FEW_GROUPS}").isEmpty():
+            return self.all_links(anchored)
+        first = self._compare(crowds, self._all_visits(crowds.where("part = 0")).union(_tree_visits(crowds)).distinct())
+
+        large = _components(first).where(f"component_size > {GROUP_DOCUMENTS}")
+        clusters = self.scratch.materialize(large.selectExpr("doc_id", "component AS cluster"))
+        clustered = join_numbers(anchored, clusters, "doc_id", "left")
+        members = _grouped(clustered.withColumn("anchor", F.xxhash64("anchor", "cluster")))
+        cells = self.scratch.materialize(_matrix(members, "cluster"))
+        visits = _visits(self.scratch.materialize(_with_connected(cells)), self.percent)
+        return first.union(self._compare(members, visits))
+
+    def _all_visits(self, members: DataFrame) -> DataFrame:
+        return _visits(self.scratch.materialize(_matrix(members)).withColumn("connected", F.lit(False)), self.percent)
+
+    def _compare(self, members: DataFrame, visits: DataFrame) -> DataFrame:
+        groups = self.scratch.materialize(_with_unions(self.texts, members, self.shingle_words))
+        return self.scratch.materialize(_links(groups, self.scratch.materialize(visits), self.percent))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.selectExpr("doc_id AS src_id", "linked_id AS dst_id")
+    return connected_components(edges).withColumnRenamed("id", "doc_id")
+
+
 def _distinct_sets(described: DataFrame) -> DataFrame:
     """One row per non-empty set, under its smallest id, with its number of ``copies``."""
     same = (F.first(name).alias(name) for name in ("n_shingles", "rare_beyond_prefix", "common_prefix"))
@@ -97,14 +152,19 @@ def _distinct_sets(described: DataFrame) -> DataFrame:
     return by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *same)
 
 
-def _grouped(prefixed: DataFrame) -> DataFrame:
-    """Add ``group_id``, from the first shingle of the commonest class in the prefix, on which near copies agree."""
+def _anchored(prefixed: DataFrame) -> DataFrame:
+    """Add ``anchor``, the first shingle of the commonest class in the prefix, on which near copies tend to agree."""
     in_last_class = f"shiftright(rank, {CLASS_SHIFT}) = shiftright(element_at(prefix, -1), {CLASS_SHIFT})"
-    anchored = prefixed.withColumn("anchor", F.expr(f"filter(prefix, rank -> {in_last_class})[0]"))
+    return prefixed.withColumn("anchor", F.expr(f"filter(prefix, rank -> {in_last_class})[0]"))
+
+
+def _grouped(anchored: DataFrame) -> DataFrame:
+    """Deal the documents of each anchor into ``parts`` groups, and add each one's ``part`` and ``group_id``."""
     parts = F.expr(f"ceil(greatest(sum(n_shingles) / {GROUP_SHINGLES}, count(*) / {GROUP_DOCUMENTS})) AS parts")
     crowded = anchored.groupBy("anchor").agg(parts).where("parts > 1")
-    group_id = F.expr("xxhash64(anchor, pmod(xxhash64(doc_id), coalesce(parts, 1)))")
-    return lookup_join(anchored, crowded, ["anchor"], "left").withColumn("group_id", group_id)
+    dealt = lookup_join(anchored, crowded, ["anchor"], "left").fillna(1, "parts")
+    dealt = dealt.withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
+    return dealt.withColumn("group_id", F.xxhash64("anchor", "part"))
 
 
 def _with_unions(texts: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
@@ -132,21 +192,39 @@ def _with_unions(texts: DataFrame, members: DataFrame, shingle_words: int) -> Da
     return grouped.repartition("group_id").sortWithinPartitions("group_id").mapInArrow(unite, _GROUP_SCHEMA)
 
 
-def _matrix(members: DataFrame) -> DataFrame:
+def _matrix(members: DataFrame, *group_columns: str) -> DataFrame:
     """The cells of the matrix in prefix rows, each with the number and the sizes of the members behind it."""
-    entries = members.select(F.explode("prefix").alias("rank"), "group_id", "n_shingles").groupBy("rank", "group_id")
+    entries = members.withColumn("rank", F.explode("prefix")).groupBy("rank", "group_id", *group_columns)
     return entries.agg(*map(F.expr, ("count(*) AS holders", "min(n_shingles) AS least", "max(n_shingles) AS most")))
 
 
+def _with_connected(matrix: DataFrame) -> DataFrame:
+    """Replace ``cluster`` by ``connected``, which marks in each row the cells of the cluster that has the most."""
+    largest = matrix.where("cluster IS NOT NULL").groupBy("rank").agg(F.mode("cluster", True).alias("largest"))
+    marked = lookup_join(matrix, largest, ["rank"], "left")
+    return marked.selectExpr("* EXCEPT (cluster, largest)", "(cluster = largest) IS TRUE AS connected")
+
+
 def _visits(matrix: DataFrame, percent: int) -> DataFrame:
-    """Which group brings its members as queries to which ``host_id``. The smaller travels; hosts visit themselves."""
-    others = matrix.toDF("rank", "other_id", "other_holders", "other_least", "other_most")
+    """Which group brings its members as queries to which ``host_id``. The smaller travels; hosts visit themselves.
+
+    Two ``connected`` cells of a row are never paired.
+    """
+    others = matrix.withColumnsRenamed({name: f"other_{name}" for name in matrix.columns if name != "rank"})
     sizes_fit = f"100 * most >= {percent} * other_least AND 100 * other_most >= {percent} * least"
-    meetings = grid_join(matrix, others, ["rank"]).where(f"group_id < other_id AND {sizes_fit}")
-    pairs = meetings.groupBy("group_id", "other_id").agg(
-        F.expr("if(sum(holders) >= sum(other_holders), group_id, other_id) AS host_id")
+    meetings = grid_join(matrix.where("NOT connected"), others, ["rank"])
+    meetings = meetings.where(f"(other_connected OR group_id < other_group_id) AND {sizes_fit}")
+    pairs = meetings.groupBy("group_id", "other_group_id").agg(
+        F.expr("if(sum(holders) >= sum(other_holders), group_id, other_group_id) AS host_id")
     )
-    return pairs.selectExpr("host_id", "explode(array(group_id, other_id)) AS group_id").distinct()
+    return pairs.selectExpr("host_id", "explode(array(group_id, other_group_id)) AS group_id").distinct()
+
+
+def _tree_visits(members: DataFrame) -> DataFrame:
+    """Part n of each anchor visits part n div 2, unless the deal left that one empty."""
+    groups = members.selectExpr("group_id", "xxhash64(anchor, part DIV 2) AS host_id").distinct()
+    hosted = groups.join(groups.selectExpr("group_id AS host_id"), "host_id", "left_semi")
+    return hosted.selectExpr("host_id", "explode(array(host_id, group_id)) AS group_id")
 
 
 def _links(groups: DataFrame, visits: DataFrame, percent: int) -> DataFrame:

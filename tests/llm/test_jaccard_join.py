@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from pairscore.llm import jaccard_join, queries, shingle_prefixes
-from pairscore.llm.jaccard_join import link_documents
+from pairscore.llm.jaccard_join import drop_near_duplicates, link_documents
 from tests.comparing import assert_rows
 from tests.llm import corpora
 
@@ -60,6 +60,34 @@ def test_no_link_is_lost_between_small_groups_or_with_few_common_shingles_listed
     assert_rows(link_documents(documents), brute_force(texts, 5, 80))
 
 
+@pytest.mark.parametrize("group_documents", [2, 8])
+def test_the_components_are_the_same_when_links_are_not_counted(spark, as_if_large, monkeypatch, group_documents):
+    monkeypatch.setattr(jaccard_join, "GROUP_DOCUMENTS", group_documents)
+    monkeypatch.setattr(jaccard_join, "FEW_GROUPS", 1)
+    texts = hard_texts()
+    documents = corpora.with_clashing_columns(corpora.documents_of(spark, corpora.with_odd_ids(texts)))
+    assert_rows(link_documents(documents, count_links=False), [row[:3] for row in brute_force(texts, 5, 80)])
+
+
+def test_the_groups_of_a_dense_cluster_make_a_few_visits_each_and_its_outsiders_lose_no_link(spark, monkeypatch):
+    draw, visits, find_links = random.Random(6), [], jaccard_join._links
+    original = corpora.prose(draw, 200)
+    cluster = [[*original, f"ending{number}"] for number in range(800)]
+    # The first outsider is linked with only one text of the cluster, and the second with none.
+    bridge = original + corpora.prose(draw, 40)
+    outsiders = [bridge + corpora.prose(draw, 40), original + corpora.prose(draw, 49)]
+    texts = dict(enumerate(map(" ".join, [*outsiders, *cluster, bridge])))
+
+    def count_visits(groups, planned, percent):
+        visits.append(planned.where("group_id != host_id").count())
+        return find_links(groups, planned, percent)
+
+    monkeypatch.setattr(jaccard_join, "GROUP_DOCUMENTS", 8)
+    monkeypatch.setattr(jaccard_join, "_links", count_visits)
+    assert_rows(drop_near_duplicates(corpora.documents_of(spark, texts)).select("doc_id"), [(0,), (1,)])
+    assert sum(visits) <= 4 * len(cluster) / 8
+
+
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError, match="min_percent"):
         link_documents(spark.range(0), min_percent=0)
