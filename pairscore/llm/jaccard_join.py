@@ -258,20 +258,33 @@ def _open(host: _Group, queries: _Group, percent: int) -> np.ndarray:
     if not len(qualifying):
         return np.empty((3, 0), np.int64)
 
-    shared, overlaps = np.flatnonzero(in_union), np.zeros((len(qualifying), len(host.sizes)), np.int64)
+    shared, overlaps = np.flatnonzero(in_union), np.zeros((len(qualifying), len(host.sizes)), np.int32)
     for first in range(0, len(shared), _COLUMNS_AT_ONCE):
         columns = shared[first : first + _COLUMNS_AT_ONCE]
-        overlaps += (_incidence(queries, columns)[qualifying] @ _incidence(host, place[columns]).T).astype(np.int64)
-    query, member = np.nonzero(100 * overlaps >= percent * (queries.sizes[qualifying, None] + host.sizes - overlaps))
-    query = qualifying[query]
+        overlaps += (_incidence(queries, columns)[qualifying] @ _incidence(host, place[columns]).T).astype(np.int32)
+    # The union of two sets is the sum of their sizes less their overlap.
+    is_link = np.int64(100 + percent) * overlaps - percent * host.sizes >= percent * queries.sizes[qualifying, None]
 
     if within:
-        ends, ids, copies = np.stack([query, member])[:, query < member], host.doc_ids, host.copies
+        is_link[np.arange(len(qualifying)), qualifying] = False
+        ids, rows, n_links = host.doc_ids, qualifying, host.copies[qualifying] @ is_link
     else:
-        ends = np.stack([query + len(host.sizes), member])
-        ids, copies = np.append(host.doc_ids, queries.doc_ids), np.append(host.copies, queries.copies)
-    n_links = np.bincount(ends.ravel(), copies[ends[::-1]].ravel(), len(ids)).astype(np.int64)
-    return np.stack([ids, ids[lowest_connected(ends, len(ids))], n_links])[:, n_links > 0]
+        ids, rows = np.append(host.doc_ids, queries.doc_ids[qualifying]), len(host.sizes) + np.arange(len(qualifying))
+        n_links = np.append(queries.copies[qualifying] @ is_link, is_link @ host.copies)
+    return np.stack([ids, ids[_lowest_linked(is_link, rows, len(ids))], n_links])[:, n_links > 0]
+
+
+def _lowest_linked(is_link: np.ndarray, rows: np.ndarray, nodes: int) -> np.ndarray:
+    """``lowest_connected`` for a matrix of links from the nodes in ``rows`` to the nodes 0, 1, 2, ...
+
+    The first link of each row and column connects a dense matrix. Only links that connect more are listed after those.
+    """
+    linked_rows, linked_columns = np.flatnonzero(is_link.any(axis=1)), np.flatnonzero(is_link.any(axis=0))
+    by_row = [rows[linked_rows], is_link.argmax(axis=1)[linked_rows]]
+    by_column = [rows[is_link.argmax(axis=0)[linked_columns]], linked_columns]
+    lowest = lowest_connected(np.hstack([by_row, by_column]), nodes)
+    row, column = np.nonzero(is_link & (lowest[rows, None] != lowest[: is_link.shape[1]]))
+    return lowest_connected(lowest[np.stack([rows[row], column])], nodes)[lowest]
 
 
 def _incidence(group: _Group, wanted: np.ndarray) -> np.ndarray:

@@ -4,7 +4,10 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pairscore.llm import jaccard_join, queries, shingle_prefixes
 from pairscore.llm.jaccard_join import drop_near_duplicates, link_documents
@@ -47,6 +50,30 @@ def hard_texts():
     return dict(zip(draw.sample(range(-(2**62), 2**62, 2**45), len(texts)), texts))
 
 
+GROUPS = st.lists(st.frozensets(st.integers(0, 7), min_size=1), min_size=1, max_size=8)
+
+
+@given(GROUPS, st.none() | GROUPS, st.integers(1, 100))
+@settings(deadline=None, max_examples=500)
+def test_an_opened_group_counts_all_links_and_keeps_them_connected(hosts, visitors, percent):
+    def group(ids):
+        union, places = np.unique([shingle for at in ids for shingle in sorted(sets[at])], return_inverse=True)
+        return jaccard_join._Group(ids, ids % 3 + 1, np.array([len(sets[at]) for at in ids]), union, places)
+
+    sets = hosts + (visitors or [])
+    lowest, links = list(range(len(sets))), [0] * len(sets)
+    for one, other in combinations(range(len(sets)), 2):
+        compared = not visitors or one < len(hosts) <= other
+        if compared and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]):
+            links[one], links[other] = links[one] + other % 3 + 1, links[other] + one % 3 + 1
+            merged = lowest[one], lowest[other]
+            lowest = [min(merged) if label in merged else label for label in lowest]
+
+    host = group(np.arange(len(hosts)))
+    found = jaccard_join._open(host, group(np.arange(len(hosts), len(sets))) if visitors else host, percent)
+    assert found.T.tolist() == [[at, lowest[at], links[at]] for at in range(len(sets)) if links[at]]
+
+
 def test_the_sample_corpus_gets_the_components_of_brute_force(spark, sample_folder, sample_texts):
     assert_rows(queries.near_duplicate_components(spark, sample_folder), brute_force(sample_texts, 4, 85))
 
