@@ -1,4 +1,4 @@
-"""Repeatable random samples, and a row order that makes Spark ML's seeded draws repeatable too."""
+"""Repeatable random samples, and row layouts that make the work on each partition repeatable too."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ SAMPLE_SEED = 12345
 _DRAWS = 1 << 40
 # The copies of a row are dealt out in lots of this many.
 _COPIES_PER_LOT = 512
+# The bounds of sorted ranges come from a sample of about this many keys for each range.
+_KEYS_PER_RANGE = 64
 
 
 def is_drawn(fraction: float, seed: int, *columns: Column | str) -> Column:
@@ -44,6 +46,25 @@ def in_fixed_order(rows: DataFrame, partitions: int, together: str | None = None
     return _unpack(dealt.sortWithinPartitions(together or content, content, "_lot")).select(*rows.columns)
 
 
+def in_fixed_ranges(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """The rows sorted by a ``key`` of hexadecimal digits, in partitions of about equal size.
+
+    ``repartitionByRange`` samples other bounds in every run; these depend only on the keys. Rows with one
+    key share a partition. The input is read three times.
+    """
+    fraction = min(_KEYS_PER_RANGE * partitions / max(rows.count(), 1), 1)
+    drawn = rows.select(key).where(is_drawn(fraction, SAMPLE_SEED, key)).distinct()
+    sample = sorted(drawn.toArrow()[key].to_pylist()) or [""]
+    bounds = F.split(F.lit(",".join(sample[len(sample) * at // partitions] for at in range(partitions))), ",")
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, place + step) <= F.col(key), place + step).otherwise(place)
+
+    halving_steps = F.lit([1 << power for power in reversed(range(partitions.bit_length()))])
+    ranged = rows.withColumn("_range", F.aggregate(halving_steps, F.lit(0), advance))
+    return ranged.repartitionById(partitions, "_range").sortWithinPartitions(key).drop("_range")
+
+
 def _lots(rows: DataFrame) -> DataFrame:
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     return counted.selectExpr("*", f"explode(sequence(0, _copies - 1, {_COPIES_PER_LOT})) AS _lot")

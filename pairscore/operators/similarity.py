@@ -22,6 +22,7 @@ from pairscore.functions.text import has_words, sql_string
 from pairscore.operators.joins import grid_join, salted_join, shuffle_partitions
 from pairscore.operators.pairs import attach_endpoints, papers_named_by
 from pairscore.operators.ranking import top_per_group
+from pairscore.operators.sampling import in_fixed_ranges
 from pairscore.sources.scratch import Scratch, materialize
 from pairscore.sources.tables import PAIR
 from pairscore.tasks import SparseRows, add_product, list_per_row, run_starts, sparse_matrix, uniform
@@ -78,6 +79,7 @@ def nearest_neighbours(prepared: DataFrame, keep: int = 10, quality: float = 0.9
     within itself. Passes with new orderings and larger blocks follow until, on probe papers whose
     true neighbours are known from a full scan, the cosines found add up to ``quality`` times the best.
     There is no limit on the passes. If they stop gaining short of that, a ``RuntimeError`` is raised.
+    The same papers and number of shuffle partitions give the same neighbours in every run.
     """
     with Scratch(prepared.sparkSession, "neighbours") as scratch:
         abstracts = scratch.materialize(_unit_vectors(prepared))
@@ -100,7 +102,7 @@ def _search(abstracts: DataFrame, keep: int, quality: float, block: int, scratch
 
     def search_once(seed: int, known: DataFrame | None = None) -> DataFrame:
         picks = _min_hashes(_ORDERINGS * _PICKS_PER_ORDERING, power=3, seed=seed)
-        # Sorting reads its input twice, first to sample it. The picks are cached so that they are made once.
+        # Sorting counts and samples its input first. The picks are cached so that they are made once.
         picked = abstracts.withColumn("picks", picks).persist()
         offers = _compare_in_blocks(picked, keep, min(block << seed, _LARGEST_BLOCK), seed)
         try:
@@ -189,14 +191,13 @@ def _compare_in_blocks(picked: DataFrame, keep: int, block: int, seed: int) -> D
             dense[rows.row_of_entry()[entries], np.cumsum(is_shared)[rows.slots[entries]] - 1] = rows.values[entries]
             yield _best_partners(part["id"], part["id"], dense @ dense.T, keep)
 
-    keys = [f"picks[ordering * {_PICKS_PER_ORDERING} + {at}]" for at in range(_PICKS_PER_ORDERING)]
-    keys = [f"{keys[0]} * {_ORDERINGS} + ordering", *keys[1:], f"xxhash64({seed}, ordering, id, values)"]
-    order = [f"key_{at}" for at in range(len(keys))]
-    copies = picked.selectExpr("*", f"explode(sequence(0, {_ORDERINGS - 1})) AS ordering").selectExpr(
-        "id", "slots", "values", *(f"{key} AS {name}" for key, name in zip(keys, order))
-    )
-    ordered = copies.repartitionByRange(shuffle_partitions(picked.sparkSession), *order).sortWithinPartitions(*order)
-    return ordered.drop(*order).mapInArrow(compare, _COSINE_SCHEMA)
+    picks = (f"picks[ordering * {_PICKS_PER_ORDERING} + {at}]" for at in range(_PICKS_PER_ORDERING))
+    leading = (f"lpad(hex({number}), 8, '0')" for number in (f"{next(picks)} * {_ORDERINGS} + ordering", *picks))
+    key = f"concat({', '.join(leading)}, hex(xxhash64({seed}, ordering, id, values))) AS key"
+    copies = picked.selectExpr("*", f"explode(sequence(0, {_ORDERINGS - 1})) AS ordering")
+    keyed = copies.selectExpr("id", "slots", "values", key)
+    ordered = in_fixed_ranges(keyed, "key", shuffle_partitions(picked.sparkSession))
+    return ordered.drop("key").mapInArrow(compare, _COSINE_SCHEMA)
 
 
 def _compare_with_probes(abstracts: DataFrame, probes: pa.Table, keep: int) -> DataFrame:

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairscore.operators import graph, joins, similarity
+from pairscore.operators.sampling import in_fixed_ranges
 from pairscore.queries import discovery
 from pairscore.queries.text import prepared_papers
 from pairscore.sources.tables import PAIR_SCHEMA, Tables
 from tests import graphs
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same_table
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +91,20 @@ def test_the_neighbour_search_takes_as_many_passes_as_unclustered_text_needs(spa
     assert compare.call_count > 3
 
 
+def test_the_neighbours_do_not_depend_on_the_run_or_on_how_the_papers_are_stored(spark, unclustered_graph):
+    prepared = prepared_papers(Tables(spark, unclustered_graph))
+    layouts = (prepared, prepared.repartition(3, "id"))
+    assert_same_table(*(similarity.nearest_neighbours(papers, quality=0, block=4) for papers in layouts))
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 8])
+def test_fixed_ranges_are_sorted_and_of_about_equal_size(spark, partitions):
+    ranged = in_fixed_ranges(spark.range(5_000).selectExpr("hex(id * id) AS key"), "key", partitions)
+    keys, places = zip(*ranged.select("key", F.spark_partition_id()).collect())
+    assert list(keys) == sorted(f"{number**2:X}" for number in range(5_000))
+    assert np.bincount(places) == pytest.approx([5_000 / partitions] * partitions, rel=0.5)
+
+
 def test_a_neighbour_search_that_cannot_reach_its_bound_fails(spark, unclustered_graph, monkeypatch):
     monkeypatch.setattr(similarity, "_LARGEST_BLOCK", 1)
     monkeypatch.setattr(similarity, "_FRUITLESS_PASSES", 1)
