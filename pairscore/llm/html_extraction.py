@@ -4,8 +4,11 @@ The token streams of a host's pages are concatenated and their suffixes sorted.
 a long common prefix are a repeated substring, and the number of distinct pages they come from is its spread.
 Blocks covered by substrings that spread further than the page's article are boilerplate; unique runs stay.
 Markup settles what repetition cannot, such as reader comments and the menu of a host's only page.
+A large host has a suffix array per shard, and the spreads are summed over all its shards.
 """
 
+import json
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -15,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.llm.arrays import bounds_of, each_group, first_occurrences, owners_of, runs
+from pairscore.llm.host_counts import EVERY_PAGE, host_totals, pack_stream, read_streams, totals_of
 from pairscore.llm.html_blocks import HEADINGS, Block, Page, read_page
 from pairscore.llm.urls import host_of
-from pairscore.llm.words import Words, sliding
+from pairscore.llm.words import sliding, window_hashes
 from pairscore.operators.joins import lookup_join, shuffle_partitions
+from pairscore.sources.scratch import materialize_and_release
+from pairscore.sources.tables import use_all_cores
 
-# A host with more markup than this is dealt at random into shards, each of which shows its template.
+# A host with more markup than this is dealt at random into shards. That bounds a task's memory and changes no result.
 SHARD_BYTES = 1 << 20
 # However large its pages are, a shard has about this many at least.
 MIN_SHARD_PAGES = 32
@@ -48,18 +54,29 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 6) -> DataFrame:
     large = hosted.groupBy("host").agg(F.ceil(F.sum(weight) / SHARD_BYTES).alias("shards")).where("shards > 1")
     # The partition number parts identical rows. Unlike a random number, it is the same in a retried task.
     shard = "xxhash64(host, (pmod(xxhash64(page_id, url), shards) + spark_partition_id()) % shards) AS shard"
-    sharded = lookup_join(hosted, large, ["host"], "left").selectExpr("page_id", "url", "html", shard)
+    sharded = lookup_join(use_all_cores(hosted), large, ["host"], "left").selectExpr("*", shard)
+
+    def by_shard(rows: DataFrame) -> DataFrame:
+        return rows.repartition(shuffle_partitions(pages.sparkSession), "shard").sortWithinPartitions("shard")
+
+    packed = "page_id long, url string, host long, shards long, shard long, stream binary, layout binary"
+    parsed = by_shard(sharded.mapInArrow(_parse, packed))
+    parsed = parsed.selectExpr("*", "xxhash64(stream) AS visible", "monotonically_increasing_id() AS row")
+    parsed = materialize_and_release(parsed, "parsed-pages")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in each_group(batches, "shard"):
-            parsed = [read_page(html.as_py()) for html in shard["html"]]
-            rows = [_summary(page, spreads, n_pages) for page, spreads, n_pages in _with_spreads(parsed, min_tokens)]
+        for group in each_group(batches, "shard"):
+            shard, totals = group.filter(group["stream"].is_valid()), group.filter(group["stream"].is_null())
+            streams, layouts = shard["stream"].to_pylist(), shard["layout"].to_pylist()
+            spreads, n_pages = _block_spreads(streams, totals, min_tokens)
+            rows = [_summary(_unpack(*page), spreads[page[0]], n_pages) for page in zip(streams, layouts)]
             yield pa.record_batch([shard["page_id"], shard["url"], *map(pa.array, zip(*rows))], names)
 
     names = ["page_id", "url", "text", "n_chars", "n_blocks", "n_repeated_blocks"]
     schema = "page_id long, url string, text string, n_chars long, n_blocks long, n_repeated_blocks long"
-    ordered = sharded.repartition(shuffle_partitions(pages.sparkSession), "shard").sortWithinPartitions("shard")
-    return ordered.mapInArrow(extract, schema)
+    contents = parsed.select("shard", "page_id", "url", "stream", "layout")
+    with_totals = contents.unionByName(host_totals(parsed, min_tokens), allowMissingColumns=True)
+    return by_shard(with_totals).mapInArrow(extract, schema)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,10 +97,13 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = ordered_ranks
 
 
-def token_spreads(tokens: np.ndarray, page_of: np.ndarray, min_tokens: int) -> np.ndarray:
+def token_spreads(
+    tokens: np.ndarray, page_of: np.ndarray, min_tokens: int, totals: np.ndarray | None = None
+) -> np.ndarray:
     """For each token, the most pages that any substring of at least ``min_tokens`` around it is on; at least 1.
 
     A longer substring is on no more pages than its parts, so those of exactly that length decide.
+    ``totals`` gives, by their starts, the spreads of those that are also on pages other than these.
     """
     order, ranks = suffix_array(tokens, min_tokens)
     within_page = page_of[order] == np.append(page_of, np.full(min_tokens, -1))[order + min_tokens - 1]
@@ -92,23 +112,45 @@ def token_spreads(tokens: np.ndarray, page_of: np.ndarray, min_tokens: int) -> n
     pages_by_rank = np.bincount(sightings[runs(sightings)[0]] >> 32)
 
     by_start = np.ones(min_tokens - 1 + len(tokens), np.int64)
-    by_start[order + min_tokens - 1] = pages_by_rank[ranks]
+    by_start[order + min_tokens - 1] = np.maximum(pages_by_rank[ranks], 0 if totals is None else totals[order])
     return sliding(by_start, min_tokens, np.maximum)
 
 
-def _with_spreads(pages: Sequence[Page], min_tokens: int) -> Iterator[tuple[Page, list[int], int]]:
-    """Each page with its blocks' spreads, the medians over their words, and the number of distinct pages."""
-    streams = [tuple(f"<{block.container} <{block.path} {block.text}" for block in page.blocks) for page in pages]
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        streams, layouts = zip(*(_pack(read_page(html.as_py())) for html in batch["html"]))
+        keys = batch.select(["page_id", "url", "host", "shards", "shard"])
+        yield keys.append_column("stream", pa.array(streams)).append_column("layout", pa.array(layouts))
+
+
+def _pack(page: Page) -> tuple[bytes, bytes]:
+    """The page's stream of tokens, and its layout: all but the texts."""
+    stream = pack_stream([f"<{block.container} <{block.path} {block.text}" for block in page.blocks])
+    extents = [(container, extent.start, extent.stop) for container, extent in page.extents.items()]
+    return stream, json.dumps([[block[1:] for block in page.blocks], extents]).encode()
+
+
+def _unpack(stream: bytes, layout: bytes) -> Page:
+    texts = (line.split(b" ", 2)[2].decode() for line in zlib.decompress(stream).splitlines())
+    markups, extents = json.loads(layout)
+    blocks = [Block(text, *markup) for text, markup in zip(texts, markups, strict=True)]
+    return Page(blocks, {container: range(start, stop) for container, start, stop in extents})
+
+
+def _block_spreads(
+    streams: Sequence[bytes], totals: pa.RecordBatch, min_tokens: int
+) -> tuple[dict[bytes, list[int]], int]:
+    """The spreads of each stream's blocks, the medians over their words, and the host's number of distinct pages."""
     distinct = list(dict.fromkeys(streams))
-    words = Words.of(pa.array([block for stream in distinct for block in stream], pa.large_string()))
-    block_of, blocks_per_page = owners_of(words.counts), np.array([len(stream) for stream in distinct])
+    words, blocks_per_page = read_streams(distinct)
+    block_of, hashes = owners_of(words.counts), words.hashes()
 
-    spreads = token_spreads(first_occurrences(words.hashes()), owners_of(blocks_per_page)[block_of], min_tokens)
+    in_host = totals_of(window_hashes(hashes, min_tokens), totals)
+    spreads = token_spreads(first_occurrences(hashes), owners_of(blocks_per_page)[block_of], min_tokens, in_host)
     spreads[words.firsts()] = spreads[words.firsts() + 1] = 0
     medians = np.sort(block_of << 32 | spreads)[words.firsts() + (words.counts + 1) // 2] & 0xFFFFFFFF
-    by_stream = dict(zip(distinct, np.split(medians, bounds_of(blocks_per_page)[1:-1])))
-    for page, stream in zip(pages, streams):
-        yield page, by_stream[stream].tolist(), np.count_nonzero(blocks_per_page)
+    by_page = (part.tolist() for part in np.split(medians, bounds_of(blocks_per_page)[1:-1]))
+    return dict(zip(distinct, by_page)), int(max(np.count_nonzero(blocks_per_page), *totals_of(EVERY_PAGE, totals)))
 
 
 def _summary(page: Page, spreads: list[int], n_pages: int) -> tuple[str, int, int, int]:

@@ -28,6 +28,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+def materialize_and_release(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but Spark drops the shuffles behind the rows at once, not at a later garbage collection."""
+    spark, computed = rows.sparkSession, rows._jdf.rdd()
+    stored = materialize(DataFrame(spark._jsparkSession.createDataFrame(computed, rows._jdf.schema()), spark), purpose)
+    computed.cleanShuffleDependencies(True)
+    return stored
+
+
 class Scratch:
     """Tables that are needed only inside a ``with`` block and are deleted when it ends."""
 

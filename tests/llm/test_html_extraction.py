@@ -75,6 +75,25 @@ def test_articles_come_back_from_marked_up_plain_sharded_and_single_page_sites(s
     assert_rows(found, [(at % 170 or None, url, text, len(text)) for at, (url, _, text) in enumerate(pages)])
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_dealing_a_host_into_shards_changes_no_result(spark, monkeypatch, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
+    draw, notice = random.Random(15), "<div>Our offices stay closed for the whole of next week</div>"
+    pages = list(site(PLAIN_SITE, "large.test", 60, draw)) + list(site(SEMANTIC_SITE, "other.test", 30, draw))
+    for at in (7, 41):
+        url, page, text = pages[at]
+        pages[at] = (url, page.replace('<div class="e">', notice + '<div class="e">'), text)
+    pages += [pages[7]] * 70 + [("https://large.test/", None, ""), ("https://large.test/", "<p>Hi", "Hi")] * 9
+    table = spark.createDataFrame([(at, url, page) for at, (url, page, _) in enumerate(pages)], SCHEMA)
+    unsplit = sorted(extract_main_text(table).collect())
+    monkeypatch.setattr(html_extraction, "SHARD_BYTES", 4_000)
+    monkeypatch.setattr(html_extraction, "MIN_SHARD_PAGES", 1)
+    split = sorted(extract_main_text(table).collect())
+    assert [row.text for row in split] == [text for _, _, text in pages]
+    assert split == unsplit
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_folder, sample_rows):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
