@@ -15,6 +15,7 @@ _PARAGRAPHS = frozenset(
     " table th tr ul".split()
 )
 _BLOCKS = _CONTAINERS | HEADINGS | _PARAGRAPHS
+_STRUCTURE = HEADINGS | frozenset("blockquote dl li pre table".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -41,6 +42,7 @@ class Block(NamedTuple):
     """A run of text. ``path`` is a hash of the tags and classes down to its element.
 
     ``container`` is the path of the section around it, and ``article`` that of its ``<article>``, or else 0.
+    ``in_structure`` says that it is part of a heading, quotation, list, table or code sample within that article.
     """
 
     text: str
@@ -49,6 +51,7 @@ class Block(NamedTuple):
     container: int
     article: int
     in_main: bool
+    in_structure: bool
     is_furniture: bool
     is_link: bool
 
@@ -68,6 +71,7 @@ class _Element:
     first_block: int = 0
     article: int = 0
     in_main: bool = False
+    in_structure: bool = False
     # In an article's own header only the headings belong to the text.
     in_header: bool = False
     hidden: bool = False
@@ -149,6 +153,7 @@ class _Reader(HTMLParser):
             first_block=len(self.blocks),
             article=parent.article or path * is_article,
             in_main=parent.in_main or is_main,
+            in_structure=parent.in_structure or (bool(parent.article) and tag in _STRUCTURE),
             in_header=parent.in_header or own_header,
             hidden=parent.hidden or hidden,
             furniture=parent.furniture or role in _FURNITURE_ROLES or (tag in _FURNITURE_TAGS and not own_header),
@@ -177,7 +182,8 @@ class _Reader(HTMLParser):
         if text:
             is_furniture = element.furniture or element.suspect or (element.in_header and element.tag not in HEADINGS)
             place = (element.tag, element.path, element.container, element.article, element.in_main)
-            self.blocks.append(Block(text, *place, is_furniture, is_link=2 * self._link_chars > len(text)))
+            is_link = 2 * self._link_chars > len(text)
+            self.blocks.append(Block(text, *place, element.in_structure, is_furniture, is_link))
         self._pieces, self._link_chars = [], 0
 
     def _opens_comments(self, heading: str) -> bool:

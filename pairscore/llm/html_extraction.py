@@ -31,7 +31,10 @@ SHARD_BYTES = 1 << 20
 # However large its pages are, a shard has about this many at least.
 MIN_SHARD_PAGES = 32
 
-# Articles quote each other and share stock lines. So text inside an article is boilerplate only if it is on so
+# A block that is marked up unlike the article's paragraphs is an insert once it is on so many pages of a host.
+# Subheadings, quotations, lists, tables and code differ from paragraphs without being inserts.
+_INSERT_PAGES = 3
+# Articles quote each other and share stock lines. So their other text is boilerplate only if it is on so
 # many pages and on such a share of them: fewer if it is marked up unlike the article's own paragraphs.
 _TEMPLATE_IF_SET_APART = (3, 0.5)
 _TEMPLATE_IF_PARAGRAPH = (5, 0.8)
@@ -173,6 +176,11 @@ def _article(page: Page, spreads: list[int], n_pages: int) -> list[int]:
     inside, is_declared = _body(page, spreads, weights), strongest[0]
     own_spread = _heaviest({at: spreads[at] for at in weights if at in inside}, weights)
     own_paths = {blocks[at].path for at in weights if spreads[at] <= own_spread}
+    # Even if a few other pages carry the same article, its paragraphs are no inserts.
+    prose = [at for at in weights if at in inside and not blocks[at].in_structure]
+    prose = [at for at in prose if blocks[at].tag == "p"] or prose
+    lengths = {at: len(blocks[at].text) for at in prose}
+    paragraph_paths = own_paths | ({_heaviest({at: blocks[at].path for at in prose}, lengths)} if prose else set())
 
     def is_template(spread: int, least: tuple[int, float]) -> bool:
         return spread >= max(least[0], least[1] * n_pages)
@@ -184,6 +192,8 @@ def _article(page: Page, spreads: list[int], n_pages: int) -> list[int]:
             return True
         if block.tag == "h1" or (block.path in own_paths and block.tag != "div"):
             return not is_template(spread, _TEMPLATE_IF_PARAGRAPH if is_declared else _TEMPLATE_IF_SET_APART)
+        if spread >= _INSERT_PAGES and block.path not in paragraph_paths and not block.in_structure:
+            return False
         return is_declared and not is_template(spread, _TEMPLATE_IF_SET_APART)
 
     if not is_declared and is_template(own_spread, _TEMPLATE_IF_PARAGRAPH):

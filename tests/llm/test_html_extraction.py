@@ -94,6 +94,20 @@ def test_dealing_a_host_into_shards_changes_no_result(spark, monkeypatch, reques
     assert split == unsplit
 
 
+def test_an_insert_on_three_pages_goes_while_shared_paragraphs_and_quotations_stay(spark):
+    pages = list(site(SEMANTIC_SITE, "a.test", 30, random.Random(16)))
+    quotation = "We shall have more to say about this in due course"
+    extra = f"<blockquote><p>{quotation}</p></blockquote><div>Order two pairs of boots and pay for only one</div>"
+    for at in (5, 10, 20):
+        url, page, text = pages[at]
+        pages[at] = (url, page.replace('<div class="x7">', extra + '<div class="x7">'), f"{text}\n{quotation}")
+    shared = " ".join(corpora.prose(random.Random(17), 12))
+    titles = [" ".join(corpora.prose(random.Random(seed), 9)) for seed in range(18, 23)]
+    pages += [("//a.test", f"<article><h1>{title}</h1><p>{shared}", f"{title}\n{shared}") for title in titles]
+    table = spark.createDataFrame([(at, url, page) for at, (url, page, _) in enumerate(pages)], SCHEMA)
+    assert_rows(extract_main_text(table).select("page_id", "text"), [(at, page[2]) for at, page in enumerate(pages)])
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_folder, sample_rows):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
