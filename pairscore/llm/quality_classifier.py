@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairscore.llm.arrays import text_chunks
-from pairscore.llm.word_vectors import WordVectors
+from pairscore.llm.word_vectors import HASHED_ROWS, OWN_ROWS, WordVectors
 from pairscore.operators.sampling import is_drawn
 from pairscore.tasks import list_per_row
 
@@ -93,15 +93,23 @@ class QualityClassifier:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, labels: DataFrame, max_examples: int = 30_000, units: int = 32, seed: int = 0
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        max_examples: int = 30_000,
+        units: int = 32,
+        seed: int = 0,
+        words: int = OWN_ROWS,
+        hashed_rows: int = HASHED_ROWS,
     ) -> "QualityClassifier":
         """Learn the vectors from all texts, and the network from at most ``max_examples`` labelled documents.
 
         ``labels`` has ``doc_id`` and ``label``. The examples are chosen by a hash of the id, and only their pooled
         vectors are collected. Labels other than 0 and 1, and ids that have both or have no document, are
         ignored. Of rows that share an id, the greatest text is the example. With no examples, every score is 1/2.
+        The ``words`` most frequent words have a vector each, and all others are hashed into ``hashed_rows`` more.
         """
-        vectors = WordVectors.fit(documents, seed=seed)
+        vectors = WordVectors.fit(documents, words, seed=seed, hashed_rows=hashed_rows)
         by_id = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
         usable = by_id.where("label IN (0, 1)").join(documents.select("doc_id").distinct(), "doc_id")
         # Thinning to a few times the sample first keeps every partition from offering a full sample of its own.

@@ -4,9 +4,11 @@ Every word has a sparse random index vector, and its meaning is the sum of the i
 seen next to it. Those sums are integers, so they come out the same however the corpus is partitioned.
 """
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,61 +17,90 @@ from pyspark.sql import DataFrame
 
 from pairscore.llm.arrays import GOLDEN, bounds_of, first_occurrences, owners_of, run_sums, text_chunks
 from pairscore.llm.words import Words, frequent_words, window_hashes
-from pairscore.tasks import list_per_row
 
-# A word outside the vocabulary stands for all such words that end in the same byte.
-_UNKNOWN_ROWS = 256
+# So many of the most frequent words have a row to themselves. All others are hashed into so many further rows.
+OWN_ROWS = 30_000
+HASHED_ROWS = 1 << 18
+
 # Entries of +1 or -1 in an index vector. A word has one such vector for either side that it is seen on.
 _NONZEROS = 3
 _ROWS_PER_BAND = 128
 _WORDS_AT_ONCE = 4096
 _LONGEST_WORD = 64
+# A task hands over its 32-bit sums after this many words, before they can overflow.
+_WORDS_PER_SUM = 1 << 27
 
 
 @dataclass(frozen=True, eq=False)
 class WordVectors:
-    """The vocabulary, and a unit vector for each of its words and then for each kind of unknown word."""
+    """The vocabulary, and the packed sums of its words and then of the rows that the others are hashed into."""
 
     vocabulary: pa.Array
-    vectors: np.ndarray
+    hashed_rows: int
+    dimensions: int
+    sums: pa.Table
 
     @classmethod
-    def fit(cls, documents: DataFrame, words: int = 30_000, dimensions: int = 64, seed: int = 0) -> "WordVectors":
-        """Learn from the whole ``text`` of every row. The result has ``words`` times ``dimensions`` numbers at most."""
+    def fit(
+        cls,
+        documents: DataFrame,
+        words: int = OWN_ROWS,
+        dimensions: int = 64,
+        seed: int = 0,
+        hashed_rows: int = HASHED_ROWS,
+    ) -> "WordVectors":
+        """Learn from the whole ``text`` of every row. The result has ``words + hashed_rows`` vectors at most.
+
+        The ``words`` most frequent words get a vector each. Every other word learns in one of ``hashed_rows``,
+        chosen by a hash of its whole spelling, and shares it with the words that fall into the same row.
+        """
+        if hashed_rows < 1:
+            raise ValueError("Words outside the vocabulary need at least one row.")
         frequent = frequent_words(documents, words, f"(?s)^.{{1,{_LONGEST_WORD}}}$")
         vocabulary = pa.array(frequent, pa.string()).cast(pa.large_binary())
-        bands = -(-(len(vocabulary) + _UNKNOWN_ROWS) // _ROWS_PER_BAND)
+        bands = -(-(len(vocabulary) + hashed_rows) // _ROWS_PER_BAND)
         rows = bands * _ROWS_PER_BAND
 
         def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             draws = np.random.default_rng(seed).integers(2 * dimensions, size=(2, _NONZEROS, rows), dtype=np.int32)
-            places, signs = draws // 2, (draws % 2 * 2 - 1).astype(np.int64)
-            sums = np.zeros(rows * dimensions, np.int64)
+            places, signs = draws // 2, draws % 2 * 2 - 1
+            sums, summed = np.zeros(rows * dimensions, np.int32), 0
             for chunk in text_chunks(batches):
                 split = Words.of(chunk["text"])
-                row, text = _rows_of(split, vocabulary), owners_of(split.counts)
+                row, text = _rows_of(split, split.hashes(), vocabulary, hashed_rows), owners_of(split.counts)
                 left, right = row[:-1][text[:-1] == text[1:]], row[1:][text[:-1] == text[1:]]
                 for side, (word, neighbour) in enumerate([(left, right), (right, left)]):
                     for place, sign in zip(places[side], signs[side]):
                         np.add.at(sums, word * dimensions + place[neighbour], sign[neighbour])
-            sums = sums.reshape(bands, -1)
-            used = np.flatnonzero(sums.any(axis=1))
-            yield pa.record_batch({"band": used, "sums": list_per_row(sums[used])})
+                if (summed := summed + len(row)) >= _WORDS_PER_SUM:
+                    yield from _pack_bands(enumerate(sums.reshape(bands, -1)))
+                    sums[:] = summed = 0
+            yield from _pack_bands(enumerate(sums.reshape(bands, -1)))
 
-        schema = "band long, sums array<long>"
+        schema = "band long, dtype string, sums binary"
         partial = documents.select("text").mapInArrow(accumulate, schema)
-        totals = partial.repartition("band").mapInArrow(_add_bands, schema).toArrow()
-        sums = np.zeros((bands, _ROWS_PER_BAND * dimensions))
-        sums[totals["band"].to_numpy()] = pc.list_flatten(totals["sums"]).to_numpy().reshape(-1, sums.shape[1])
-
-        # The square root keeps the few commonest neighbours from deciding every direction.
-        damped = (np.sign(sums) * np.sqrt(np.abs(sums))).reshape(rows, dimensions)
-        return cls(vocabulary, (damped / np.linalg.norm(damped, axis=1, keepdims=True).clip(1)).astype(np.float32))
+        totals = partial.repartition("band").sortWithinPartitions("band").mapInArrow(_add_bands, schema).toArrow()
+        return cls(vocabulary, hashed_rows, dimensions, totals)
+
+    def __reduce__(self) -> tuple:
+        """Only the packed sums travel to the tasks, as they are many times smaller than the vectors."""
+        return type(self), (self.vocabulary, self.hashed_rows, self.dimensions, self.sums)
+
+    @cached_property
+    def vectors(self) -> np.ndarray:
+        """A unit vector for each row; zeros for one that has seen no neighbour."""
+        rows = len(self.vocabulary) + self.hashed_rows
+        vectors = np.zeros((-(-rows // _ROWS_PER_BAND), _ROWS_PER_BAND, self.dimensions), np.float32)
+        for band, sums in _unpack_bands(self.sums.to_batches()):
+            # The square root keeps the few commonest neighbours from deciding every direction.
+            damped = (np.sign(sums) * np.sqrt(np.abs(sums))).reshape(-1, self.dimensions)
+            vectors[band] = damped / np.linalg.norm(damped, axis=1, keepdims=True).clip(1)
+        return vectors.reshape(-1, self.dimensions)[:rows]
 
     @property
     def pooled_width(self) -> int:
         """The length of a row of ``pool``."""
-        return 2 * self.vectors.shape[1] + 2
+        return 2 * self.dimensions + 2
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """A row per text: the mean word vector, split in two, then the share that repeats and the log length.
@@ -78,13 +109,14 @@ class WordVectors:
         a pair it has had before. A text that loops therefore differs from prose with the same words.
         """
         split = Words.of(texts)
-        text = owners_of(split.counts)
-        pairs = window_hashes(split.hashes() + text.view(np.uint64) * GOLDEN, 2)
+        text, hashes = owners_of(split.counts), split.hashes()
+        pairs = window_hashes(hashes + text.view(np.uint64) * GOLDEN, 2)
         repeats = np.zeros(len(text), bool)
         repeats[: len(pairs)] = first_occurrences(pairs) < np.arange(len(pairs))
 
-        rows, choice = _rows_of(split, self.vocabulary), np.stack([~repeats, repeats]).astype(np.float32)
-        sums = np.zeros((len(texts), 2, self.vectors.shape[1]))
+        rows = _rows_of(split, hashes, self.vocabulary, self.hashed_rows)
+        choice = np.stack([~repeats, repeats]).astype(np.float32)
+        sums = np.zeros((len(texts), 2, self.dimensions))
         for total, (first, last) in zip(sums, pairwise(bounds_of(split.counts).tolist())):
             for start in range(first, last, _WORDS_AT_ONCE):
                 part = slice(start, min(start + _WORDS_AT_ONCE, last))
@@ -93,16 +125,28 @@ class WordVectors:
         return np.column_stack([totals / split.counts.clip(1)[:, None], np.log1p(split.counts)])
 
 
-def _rows_of(words: Words, vocabulary: pa.Array) -> np.ndarray:
+def _rows_of(words: Words, hashes: np.ndarray, vocabulary: pa.Array, hashed_rows: int) -> np.ndarray:
     known = pc.index_in(words.spellings(), vocabulary).fill_null(-1).to_numpy()
-    return np.where(known >= 0, known, len(vocabulary) + words.data[words.ends - 1].astype(np.int64))
+    return np.where(known >= 0, known, len(vocabulary) + (hashes % hashed_rows).astype(np.int64))
 
 
 def _add_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the partial sums as they stream by; a task holds one total for each of its bands."""
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for band, sums in zip(batch["band"].to_pylist(), batch["sums"]):
-            totals[band] = totals.get(band, 0) + sums.values.to_numpy()
-    if totals:
-        yield pa.record_batch({"band": list(totals), "sums": list_per_row(np.stack(list(totals.values())))})
+    """Add up the partial sums as they stream by, in the order of their bands."""
+    by_band = groupby(_unpack_bands(batches), key=lambda part: part[0])
+    return _pack_bands((band, sum(sums for _, sums in parts)) for band, parts in by_band)
+
+
+def _pack_bands(bands: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """The bands in use, compressed in the narrowest type that holds them: rare words have small, sparse sums."""
+    rows = []
+    for band, sums in bands:
+        if sums.any():
+            narrow = sums.astype(np.min_scalar_type(-int(np.abs(sums).max()) - 1))
+            rows.append({"band": band, "dtype": narrow.dtype.str, "sums": zlib.compress(narrow.tobytes(), 1)})
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _unpack_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        yield row["band"], np.frombuffer(zlib.decompress(row["sums"]), row["dtype"]).astype(np.int64)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pairscore.llm import queries
+from pairscore.llm import queries, word_vectors
 from pairscore.llm.quality_classifier import Network, QualityClassifier
 from pairscore.llm.word_vectors import WordVectors
 from tests.comparing import rows_of
@@ -45,6 +45,22 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     assert abs(vector["cat"] @ vector["pills"]) < 0.4 and abs(vector["cat"] @ vector["owl"]) < 0.4
 
 
+def test_rare_words_are_told_apart_by_their_neighbours_and_not_by_their_last_letter(spark):
+    texts = ["the cat sleeps", "the dog sleeps", "buy zqxt now", *["the sleeps buy now"] * 3]
+    fitted = WordVectors.fit(corpora.documents_of(spark, dict(enumerate(texts))), words=4)
+    cat, dog, gibberish = fitted.pool(pa.array(["cat", "dog", "zqxt"]))[:, :64]
+    assert cat @ dog == pytest.approx(1) and abs(cat @ gibberish) < 0.4
+
+
+def test_the_table_has_the_size_asked_for_and_early_hand_overs_lose_nothing(spark, monkeypatch):
+    documents = corpora.documents_of(spark, {1: "a b " * 40_000, 2: "a b c d e"})
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    fitted = QualityClassifier.fit(documents, labels, words=2, hashed_rows=500).vectors
+    assert (len(fitted.vocabulary), len(fitted.vectors)) == (2, 502)
+    monkeypatch.setattr(word_vectors, "_WORDS_PER_SUM", 1)
+    assert (WordVectors.fit(documents, words=2, hashed_rows=500).vectors == fitted.vectors).all()
+
+
 def test_the_network_learns_what_no_line_separates_and_temperature_undoes_overconfidence():
     draw = np.random.default_rng(13)
     features = draw.normal(size=(12_000, 2))
