@@ -24,6 +24,12 @@ _CANDIDATE = re.compile(
     r"|(?<![A-Za-z0-9_+/-])(?P<opaque>[A-Za-z0-9_+/-]{20,}(?:\.[A-Za-z0-9_-]{16,}){0,2}={0,2})",
     re.ASCII,
 )
+# A quoted value runs to the matching quote on its line. Looking ahead keeps a stray quote from hiding the next value.
+_QUOTED = re.compile(
+    rf"""{_ASSIGNMENT}(?<=(?P<quote>["']))(?=(?:Bearer |Basic )?"""
+    r"(?P<assigned>(?:\\.|(?!(?P=quote))[^\\\n]){6,}|(?:(?!(?P=quote)).){6,})(?P=quote))",
+    re.ASCII,
+)
 
 # How the tokens of widely used services, JSON web tokens and DER-encoded keys begin.
 TOKEN_PREFIXES = ("AKIA", "AIza", "ghp_", "gho_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-", "eyJ", "MII")
@@ -65,10 +71,14 @@ class Candidate(NamedTuple):
 
 
 def find_candidates(text: str) -> Iterator[Candidate]:
-    """The candidates of a whole text, in order and without overlaps. A long plain word is none."""
-    for match in _CANDIDATE.finditer(text):
-        kind = match.lastgroup
-        value, (start, end) = match[kind], match.span(kind)
+    """The candidates of a whole text, in order. A long plain word is none.
+
+    A quoted value is one as a whole. Those within it are candidates too, so that harmless words cannot hide a token.
+    """
+    matches = (match for pattern in (_QUOTED, _CANDIDATE) for match in pattern.finditer(text))
+    kinds = {match.span(match.lastgroup): match.lastgroup for match in matches}
+    for (start, end), kind in sorted(kinds.items()):
+        value = text[start:end]
         if kind != "opaque" or not (value.isalpha() and value[1:].islower()):
             yield Candidate(kind, start, end, value, text[max(start - CONTEXT, 0) : start], text[end : end + CONTEXT])
 

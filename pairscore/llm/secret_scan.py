@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairscore.llm.arrays import text_chunks
@@ -90,7 +90,8 @@ class SecretScanner:
         verdicts = self.scan(documents, path).select("row_key", "start", "end", "kind", "score", "is_secret")
         verdicts = materialize(verdicts, "secret-verdicts")
         secrets = "sort_array(collect_list(struct(start, end, kind, score)) FILTER (WHERE is_secret)) AS secrets"
-        notes = verdicts.distinct().groupBy("row_key").agg(F.count("*").alias("n_candidates"), F.expr(secrets))
+        spans = _without_overlaps(verdicts.distinct())
+        notes = spans.groupBy("row_key").agg(F.count("*").alias("n_candidates"), F.expr(secrets))
 
         keyed = documents.drop("n_candidates", "secrets").select(_row_key(path), F.struct("*").alias("row"))
         noted = join_sparse(keyed, materialize(notes, "secrets"), "row_key", "left", keys_of=verdicts)
@@ -124,6 +125,16 @@ def _features(columns: list[pa.Array], dictionary: frozenset[str]) -> pa.Array:
     return pa.array([list(map(float, describe(*row, dictionary))) for row in rows], pa.list_(pa.float64()))
 
 
+def _without_overlaps(verdicts: DataFrame) -> DataFrame:
+    """A value that begins with a secret is one to its end, and what an earlier secret covers is no further one."""
+    by_start = Window.partitionBy("row_key").orderBy("start")
+    whole = verdicts.withColumn("end", F.max("end").over(by_start.rangeBetween(0, 0)))
+    earlier = Window.partitionBy("row_key").orderBy("start", F.desc("score"), "kind")
+    reach = F.max(F.expr("if(is_secret, end, 0)")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    uncovered = whole.withColumn("start", F.greatest("start", reach))
+    return uncovered.withColumn("is_secret", F.expr("is_secret AND start < end"))
+
+
 def _redacted(text: Column, secrets: Column, marker: str) -> Column:
     starts, ends = F.array_prepend(secrets["end"], 0), F.array_append(secrets["start"], F.length(text).cast("long"))
     between = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))

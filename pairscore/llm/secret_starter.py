@@ -29,6 +29,7 @@ _BASE62 = string.ascii_letters + string.digits
 _CREDENTIAL_NAMES = "password passwd secret token api_key apiKey access_token client_secret auth_token key".split()
 _IDENTIFIER_NAMES = "commit sha256 md5 checksum etag request_id uuid digest revision build_id cache_key".split()
 _LAYOUTS = ('{} = "|"', "{}='|'", "{}=|", "{}: |", '"{}": "|",', "export {}=|", "{} |", "the {} is |")
+_QUOTED_LAYOUTS = ('{} = "|"', "{}='|'", '"{}": "|",')
 _PATHS = (None, None, None, "src/client.py", "config/settings.yml", ".env", "docs/setup.md", "tests/test_login.py")
 
 
@@ -50,11 +51,13 @@ class _Maker:
         prefix = pick(TOKEN_PREFIXES)
         issued = prefix + (self._drawn(_BASE62[26:], 16, 16) if prefix == "AKIA" else self._drawn(_BASE62, 24, 80))
         password = self._drawn(_BASE62 + "!#$%*", 10, 24)
+        parted = pick(" ,;&").join(self._drawn(_BASE62 + "!#$%*,;&", 3, 9) for _ in range(self._random.randint(2, 4)))
         cases = (
             (issued, pick(["|", self._layout(_CREDENTIAL_NAMES)])),
             (self._opaque(), self._layout(_CREDENTIAL_NAMES)),
             (self._opaque(), self._layout(_CREDENTIAL_NAMES)),
             (password, self._layout(_CREDENTIAL_NAMES)),
+            (parted, self._layout(_CREDENTIAL_NAMES, _QUOTED_LAYOUTS)),
             (password, f"https://{pick(CODE_WORDS)}:|@{pick(CODE_WORDS)}.test"),
             (pick([issued, self._opaque()]), "Authorization: Bearer |"),
             (self._drawn(_BASE62 + "+/\n", 64, 1600), "BEGIN PRIVATE KEY-----\n|\n-----END PRIVATE KEY"),
@@ -68,12 +71,14 @@ class _Maker:
         names = [name, name.upper(), f"{name}-{self._random.randint(1, 2030)}", "".join(map(str.title, parts))]
         references = [f"${{{short.upper()}}}", f"<{short}>", f"os.environ[{short}]", f"settings.{short}", f"{short}()"]
         fillers = [f"your_{short}_here", pick(parts), pick("x*0X") * self._random.randint(8, 40), "1234567890" * 2]
+        phrases = [pick([" ", ", ", ";", "&"]).join(parts), " ".join(parts).capitalize(), f" + {short} + "]
         cases = (
             (self._opaque(), self._layout(_IDENTIFIER_NAMES)),
             (self._opaque(), pick(["|", '"|"', "https://files.test/|", "data:image/png;base64,|"])),
             (pick([*names, "".join(parts).upper(), self._drawn(string.digits, 20, 30)]), "|"),
             (pick(names + references), self._layout(_CREDENTIAL_NAMES + _IDENTIFIER_NAMES)),
             (pick(references + fillers), self._layout(_CREDENTIAL_NAMES)),
+            (pick(phrases), self._layout(_CREDENTIAL_NAMES, _QUOTED_LAYOUTS)),
             (pick(references + fillers), f"https://{pick(CODE_WORDS)}:|@{pick(CODE_WORDS)}.test"),
             (pick(TOKEN_PREFIXES) + pick(fillers), pick(["|", self._layout(_CREDENTIAL_NAMES)])),
         )
@@ -89,9 +94,9 @@ class _Maker:
         kinds = [hexadecimal, hexadecimal, hexadecimal.upper(), self._drawn(_BASE62, 20, 64), base64, random_uuid]
         return self._random.choice(kinds)
 
-    def _layout(self, names: Sequence[str]) -> str:
+    def _layout(self, names: Sequence[str], layouts: Sequence[str] = _LAYOUTS) -> str:
         name = self._random.choice(names)
-        return self._random.choice(_LAYOUTS).format(self._random.choice([name, name, name.upper()]))
+        return self._random.choice(layouts).format(self._random.choice([name, name, name.upper()]))
 
     def _finding(self, value: str, layout: str, path: str | None, is_secret: bool) -> dict:
         lead, trail = layout.split("|")

@@ -65,6 +65,21 @@ def test_only_the_secrets_change_in_odd_long_and_repeated_rows(spark, scanner, a
     assert_rows(redacted.select("doc_id", "text"), expected)
 
 
+def test_a_quoted_value_is_redacted_up_to_its_closing_quote(spark, scanner):
+    # These passwords and the token are made up for the test.
+    passwords = ["Xk29fLq&8ZtP4w", "Xk2&9fLq8ZtP", "r7T 4mQz9 Lp2W", "b3,Vn8;Kd5Rw1q", "Xk29fLq8ZtP4w then some words"]
+    leaks = [(line, value) for line in ('password = "{}" next', "{{'secret': '{}', 'a': 'b'}}") for value in passwords]
+    leaks += [('password = "{}"', r"Xk2\"9f'Lq8ZtP"), ('password = "{} is\nnot "closed"', "Xk29fLq8ZtP4w")]
+    leaks += [('ask("password: "); secret = "{}"', "Xk2&9fLq8ZtP"), ('password = "{}enter your password here"', "")]
+    texts = [line.format(value) for line, value in leaks]
+    token = "ghp_" + "".join(random.Random(13).choices(BASE62, k=36))
+    texts.append(f'key = "use the value {token} {"for every request to the server " * 4}"')
+    redacted = scanner.redact(corpora.documents_of(spark, dict(enumerate(texts))))
+    *found, wordy = (row.text for row in redacted.orderBy("doc_id").collect())
+    assert found == [line.format(value and MARKER) for line, value in leaks]
+    assert token not in wordy and wordy.count(MARKER) == 1
+
+
 def test_reviewed_findings_teach_the_forest_that_a_path_matters(spark):
     true_findings = starter_findings(spark, rows=400).where("is_secret").withColumn("path", F.lit("src/app.py"))
     dismissed = true_findings.withColumns({"path": F.lit("tests/fixtures/app.py"), "is_secret": F.lit(False)})
