@@ -82,3 +82,20 @@ def test_the_layout_of_what_stays_is_kept(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(corpora.documents_of(spark, {})).collect() == []
+
+
+def test_the_windows_around_a_very_frequent_phrase_are_not_stored_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "PASSAGES_PER_BLOCK", 20)
+    sizes, store = [], substring_dedup.Scratch.materialize
+
+    def measured(scratch, rows):
+        sizes.append((stored := store(scratch, rows)).toArrow().nbytes)
+        return stored
+
+    monkeypatch.setattr(substring_dedup.Scratch, "materialize", measured)
+    draw = random.Random(1)
+    phrase = corpora.prose(draw, 45)
+    texts = {n: " ".join([f"a{n}", *phrase, f"b{n % 150}", *phrase, f"c{n}", *phrase]) for n in range(200)}
+    rows = remove_repeated_passages(corpora.documents_of(spark, texts)).collect()
+    assert {row.doc_id: corpora.words(row.text) for row in rows} == kept_words(texts, 50)
+    assert max(sizes) < 5 * sum(map(len, texts.values()))
