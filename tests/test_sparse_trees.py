@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 
-from pairscore.learners import BoostedTrees, DecisionTree, RandomForest, SparkMl, growing
+from pairscore.learners import BoostedTrees, DecisionTree, RandomForest, SparkMl, growing, load_model, save_model
 from tests.test_learners import make_data, make_examples, scores_of
 
 
@@ -42,3 +42,9 @@ def test_subtrees_finished_by_one_task_equal_those_grown_level_by_level(spark, m
         monkeypatch.setattr(growing, "SUBTREE_ROWS", rows)
         scores.append(scores_of(DecisionTree(max_depth=8).fit(examples), examples))
     assert (scores[0] == scores[1]).all()
+
+
+def test_a_forest_with_its_own_number_of_trees_survives_saving(spark, tmp_path):
+    examples = make_examples(spark, *make_data(50, seed=5))
+    save_model(spark, RandomForest(trees=3, max_depth=1).fit(examples), str(tmp_path / "model"))
+    assert load_model(spark, str(tmp_path / "model")).fitted.getNumTrees == 3
