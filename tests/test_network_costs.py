@@ -4,7 +4,9 @@ import tracemalloc
 
 import numpy as np
 
+from pairscore.learners import networks
 from pairscore.learners.lbfgs import minimize
+from tests.test_learners import make_data, make_examples
 
 
 def test_a_waiting_fit_does_not_hold_its_past_steps_in_memory():
@@ -19,3 +21,9 @@ def test_a_waiting_fit_does_not_hold_its_past_steps_in_memory():
     finally:
         tracemalloc.stop()
     assert held < 8 * point.nbytes
+
+
+def test_a_text_is_cached_once_however_many_examples_carry_it(spark):
+    matrix, labels = make_data(600, seed=1)
+    blocks = networks._by_text(make_examples(spark, matrix, labels))
+    assert blocks.selectExpr("sum(size(slots))").first()[0] == np.count_nonzero(np.unique(matrix[:, 5:], axis=0))
