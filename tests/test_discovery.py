@@ -150,3 +150,21 @@ def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
     star = spark.range(5_000).selectExpr("concat('s', id)", "'star'")
     components = graph.connected_components(chain.union(star)).groupBy("component", "component_size").count()
     assert_rows(components, [("c0", 3_001, 3_001), ("s0", 5_001, 5_001)])
+
+
+def test_a_closed_circle_of_citations_settles_without_the_rest_of_the_graph(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MIN_NODES_TO_NARROW", 20)
+    monkeypatch.setattr(graph, "LINKS_PER_RELAY", 2)
+    steps, pass_on = [], graph._pass_on
+    monkeypatch.setattr(graph, "_pass_on", lambda masses, flows: steps.append(flows) or pass_on(masses, flows))
+    size, damping = 40, 0.4
+    edges = {(citing, citing // 3) for citing in range(3, size)} | {(0, 1), (1, 0), (1, 2), (2, 0), (1, 3)}
+    passes_to = np.zeros((size, size))
+    passes_to[tuple(zip(*edges))] = 1
+    passes_to /= passes_to.sum(axis=1, keepdims=True)
+    exact = np.linalg.solve(np.eye(size) - damping * passes_to.T, np.full(size, (1 - damping) / size))
+
+    citations = spark.createDataFrame([(str(citing), str(cited)) for citing, cited in edges], PAIR_SCHEMA)
+    ranks = graph.citation_rank(citations, damping).select("id", "influence")
+    assert_rows(ranks, [(str(paper), float(influence)) for paper, influence in enumerate(exact)])
+    assert sum(flows is steps[0] for flows in steps) == 9
