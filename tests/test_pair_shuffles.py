@@ -1,11 +1,13 @@
 """Comparing papers moves each of them once, and per pair little more than what the two share."""
 
-from pairscore.functions.bags import possibly_shared, sketch
+from pairscore.functions.bags import pack, possibly_shared, sketch, unpack
 from pairscore.operators.features import assemble_features
 from pairscore.operators.pairs import attach_endpoints, attach_for_comparison
+from pairscore.operators.text import clean
 from pairscore.plans.preparation import weighed_profiles
 from pairscore.sources.tables import PAIR, PAIR_SCHEMA, PAPER_SCHEMA
 from tests.comparing import assert_same_table
+from tests.costs import bytes_moved, made_up_graph
 
 
 def test_a_sketch_lets_all_shared_items_pass_and_few_others(spark):
@@ -33,3 +35,19 @@ def test_all_joins_behind_the_vectors_share_one_shuffle_of_the_papers(spark, wit
         assert [row.common_abstract_words for row in examples.collect()] == [1, 1]
         examples.explain()
     assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("FileScan parquet") == 1
+
+
+def test_packed_bags_come_back_unchanged(spark):
+    bags = [None, [], [""], ["", ""], ["a,", ",b", ",", "a,, 1"], ["\tC. Wu ", "\t", "\n", "é𝄞"]]
+    rows = spark.createDataFrame([(bag,) for bag in bags], "bag array<string>")
+    assert [bag for (bag,) in rows.select(pack("bag").alias("packed")).select(unpack("packed")).collect()] == bags
+
+
+def test_comparing_papers_shuffles_less_than_their_word_arrays_take(spark, without_broadcasts):
+    papers, pairs = made_up_graph(spark)
+    bags = clean(papers).selectExpr("id", "abstract_tokens AS bag")
+    with bytes_moved(spark) as arrays:
+        bags.repartition("id").collect()
+    with bytes_moved(spark) as compared:
+        assert len(attach_for_comparison(pairs.where("label = 1"), bags, ["bag"], ["bag"]).collect()) == 500
+    assert compared["shuffled"] < arrays["shuffled"]
