@@ -1,7 +1,10 @@
 """Comparing papers moves each of them once, and per pair little more than what the two share."""
 
+from pyspark.sql import functions as F
+
+from pairscore.functions import vectors
 from pairscore.functions.bags import pack, possibly_shared, sketch, unpack
-from pairscore.operators.features import assemble_features
+from pairscore.operators.features import assemble_features, build_examples
 from pairscore.operators.pairs import attach_endpoints, attach_for_comparison
 from pairscore.operators.text import clean
 from pairscore.plans.preparation import weighed_profiles
@@ -51,3 +54,14 @@ def test_comparing_papers_shuffles_less_than_their_word_arrays_take(spark, witho
     with bytes_moved(spark) as compared:
         assert len(attach_for_comparison(pairs.where("label = 1"), bags, ["bag"], ["bag"]).collect()) == 500
     assert compared["shuffled"] < arrays["shuffled"]
+
+
+def test_thinned_weights_give_the_same_products_from_few_entries(spark, without_broadcasts):
+    papers, pairs = made_up_graph(spark, papers=50, words=110)
+    with weighed_profiles(papers.union(papers.where("id = '1'")), ()) as (_, profiles):
+        weighed = profiles.withColumn("weights", vectors.as_map("tf_idf"))
+        columns = *PAIR, vectors.dot("weights_from", "weights_to"), F.size("weights_from")
+        built = (build_examples(pairs, weighed, ["weights"], maps) for maps in (["weights"], []))
+        thinned, whole = (sorted(examples.select(*columns).collect()) for examples in built)
+    assert [row[:3] for row in thinned] == [row[:3] for row in whole]
+    assert sum(row[3] for row in thinned) < sum(row[3] for row in whole) / 4
