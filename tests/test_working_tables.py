@@ -1,5 +1,6 @@
 """The large tables that a query keeps while it works are stored compactly."""
 
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -23,3 +24,9 @@ def test_a_forest_is_explained_from_compactly_stored_examples(spark, small_graph
     monkeypatch.setattr(RandomForest, "importances", watched)
     models.forest_feature_importance(spark, small_graph)
     assert codecs == {"ZSTD"}
+
+
+def test_a_saved_model_scores_against_compactly_stored_papers(spark, small_graph, monkeypatch):
+    monkeypatch.setattr(models, "Scorer", Mock())
+    monkeypatch.setattr(models, "score_candidates", lambda candidates, papers, *folders: codecs_of(papers))
+    assert models.score_with_saved_model(spark, small_graph) == {"ZSTD"}
