@@ -6,7 +6,8 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 
 from pairscore.learners import RandomForest
-from pairscore.queries import models
+from pairscore.queries import models, streams
+from pairscore.streaming import scoring
 
 
 def codecs_of(table):
@@ -30,3 +31,10 @@ def test_a_saved_model_scores_against_compactly_stored_papers(spark, small_graph
     monkeypatch.setattr(models, "Scorer", Mock())
     monkeypatch.setattr(models, "score_candidates", lambda candidates, papers, *folders: codecs_of(papers))
     assert models.score_with_saved_model(spark, small_graph) == {"ZSTD"}
+
+
+def test_a_stream_is_scored_against_compactly_stored_profiles(spark, small_graph, monkeypatch):
+    narrow = Mock(wraps=scoring.papers_named_by)
+    monkeypatch.setattr(scoring, "papers_named_by", narrow)
+    streams.stream_score_candidates(spark, small_graph)
+    assert codecs_of(narrow.call_args.args[1]) == {"ZSTD"}
