@@ -6,7 +6,7 @@ from pairscore.functions import vectors
 from pairscore.functions.bags import pack, possibly_shared, sketch, unpack
 from pairscore.operators.features import assemble_features, build_examples
 from pairscore.operators.pairs import attach_endpoints, attach_for_comparison
-from pairscore.operators.text import clean
+from pairscore.operators.text import TEXT_FIELDS, clean
 from pairscore.plans.preparation import weighed_profiles
 from pairscore.sources.tables import PAIR, PAIR_SCHEMA, PAPER_SCHEMA
 from tests.comparing import assert_same_table
@@ -65,3 +65,16 @@ def test_thinned_weights_give_the_same_products_from_few_entries(spark, without_
         thinned, whole = (sorted(examples.select(*columns).collect()) for examples in built)
     assert [row[:3] for row in thinned] == [row[:3] for row in whole]
     assert sum(row[3] for row in thinned) < sum(row[3] for row in whole) / 4
+
+
+def test_texts_that_travel_compressed_arrive_unchanged_in_fewer_bytes(spark, without_broadcasts):
+    papers, pairs = made_up_graph(spark)
+    odd = [("1", None, None, "é𝄞\0", "", None), ("2", "", "", None, None, "b"), (None, "", "a", "", "", "")]
+    papers = papers.union(spark.createDataFrame(odd, PAPER_SCHEMA))
+    pairs = pairs.select(*PAIR).union(spark.createDataFrame([("unknown", "1"), (None, "2")], PAIR_SCHEMA))
+    with bytes_moved(spark) as plain:
+        expected = attach_endpoints(pairs, papers, papers.select("id", "year"), "left").toArrow()
+    with bytes_moved(spark) as compressed:
+        found = attach_endpoints(pairs, papers, papers.select("id", "year"), "left", TEXT_FIELDS).toArrow()
+    assert_same_table(found, expected)
+    assert compressed["shuffled"] < 0.8 * plain["shuffled"]
