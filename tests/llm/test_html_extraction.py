@@ -10,10 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pairscore.llm import html_extraction, queries
+from pairscore.llm import host_counts, html_extraction, queries
 from pairscore.llm.html_blocks import read_page
 from pairscore.llm.html_extraction import extract_main_text, suffix_array, token_spreads
 from tests.comparing import assert_rows
+from tests.costs import bytes_moved
 from tests.llm import corpora
 
 SCHEMA = "page_id long, url string, html string"
@@ -94,6 +95,21 @@ def test_dealing_a_host_into_shards_changes_no_result(spark, monkeypatch, reques
     assert split == unsplit
 
 
+def test_a_split_host_shuffles_little_more_and_chance_matches_of_hashes_change_nothing(spark, monkeypatch):
+    pages = site(SEMANTIC_SITE, "large.test", 200, random.Random(19))
+    draw, tables, costs = random.Random(20), [], []
+    rows = [(at, url, f"{page}<p>{' '.join(corpora.prose(draw, 1_000))}") for at, (url, page, _) in enumerate(pages)]
+    for shard_bytes, bits in [(1 << 30, 21), (400_000, 21), (400_000, 2)]:
+        monkeypatch.setattr(html_extraction, "SHARD_BYTES", shard_bytes)
+        monkeypatch.setattr(host_counts, "_LEADING_BITS", bits)
+        with bytes_moved(spark) as moved:
+            tables.append(sorted(extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()))
+        costs.append(moved["shuffled"])
+    assert tables[0] == tables[1] == tables[2]
+    assert costs[1] - costs[0] < 3 * sum(len(page.split()) for _, _, page in rows)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_an_insert_on_three_pages_goes_while_shared_paragraphs_and_quotations_stay(spark):
     pages = list(site(SEMANTIC_SITE, "a.test", 30, random.Random(16)))
     quotation = "We shall have more to say about this in due course"
