@@ -6,9 +6,19 @@ import numpy as np
 
 from pairscore.learners import networks
 from pairscore.learners.lbfgs import minimize
+from pairscore.tasks import add_product, sparse_matrix
 from tests.test_learners import make_data, make_examples
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_waiting_fit_does_not_hold_its_past_steps_in_memory():
     curvature = np.linspace(1, 1_000, 100_000)
     tracemalloc.start()
@@ -27,3 +37,11 @@ def test_a_text_is_cached_once_however_many_examples_carry_it(spark):
     matrix, labels = make_data(600, seed=1)
     blocks = networks._by_text(make_examples(spark, matrix, labels))
     assert blocks.selectExpr("sum(size(slots))").first()[0] == np.count_nonzero(np.unique(matrix[:, 5:], axis=0))
+
+
+def test_a_sparse_product_gathers_few_dense_rows_at_a_time():
+    rows, columns = np.indices((500, 50)).reshape(2, -1)
+    sparse, dense = sparse_matrix(rows, columns, rows * 1.0), np.arange(50 * 100.0).reshape(50, 100)
+    product = np.zeros((500, 100))
+    assert peak_bytes(lambda: add_product(product, sparse, dense)) < 2_000_000
+    assert np.array_equal(product, np.outer(np.arange(500), dense.sum(axis=0)))
