@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from pairscore.functions import vectors
-from pairscore.functions.bags import pack, possibly_shared, sketch, unpack
+from pairscore.functions.bags import pack, possibly_shared, shared_items, sketch, unpack
 from pairscore.operators.features import assemble_features, build_examples
 from pairscore.operators.pairs import attach_endpoints, attach_for_comparison
 from pairscore.operators.text import TEXT_FIELDS, clean
@@ -78,3 +78,20 @@ def test_texts_that_travel_compressed_arrive_unchanged_in_fewer_bytes(spark, wit
         found = attach_endpoints(pairs, papers, papers.select("id", "year"), "left", TEXT_FIELDS).toArrow()
     assert_same_table(found, expected)
     assert compressed["shuffled"] < 0.8 * plain["shuffled"]
+
+
+def test_packed_bags_are_thinned_and_compared_exactly(spark):
+    bags = [None, [], [""], ["", "a"], ["a,", ",b", ",", "a"], ["\tC. Wu ", "\t", "a", "é𝄞"], ["\t", "", "x" * 99]]
+    cases = [(one, other) for one in bags for other in bags]
+    rows = spark.createDataFrame(cases, "one array<string>, other array<string>").coalesce(1)
+    packed = rows.select(pack("one").alias("one"), pack("other").alias("other"), sketch("other").alias("bits"))
+    thinned = packed.withColumn("few", possibly_shared("one", "bits", packed=True))
+    counts = thinned.select(shared_items("one", "other"), shared_items("few", "other")).collect()
+    assert counts == [(len({*(one or ())} & {*(other or ())}),) * 2 for one, other in cases]
+
+
+def test_no_bag_is_split_again_for_each_of_its_pairs(spark, without_broadcasts, capsys):
+    papers, pairs = made_up_graph(spark, papers=10)
+    with weighed_profiles(papers, ()) as (_, profiles):
+        build_examples(pairs, profiles).explain()
+    assert "split(" not in capsys.readouterr().out
