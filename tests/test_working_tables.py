@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
+from pairscore.functions import text
 from pairscore.learners import RandomForest
 from pairscore.queries import models, streams
 from pairscore.streaming import scoring
@@ -38,3 +39,10 @@ def test_a_stream_is_scored_against_compactly_stored_profiles(spark, small_graph
     monkeypatch.setattr(scoring, "papers_named_by", narrow)
     streams.stream_score_candidates(spark, small_graph)
     assert codecs_of(narrow.call_args.args[1]) == {"ZSTD"}
+
+
+def test_a_stream_is_scored_against_the_profiles_of_its_fit(spark, small_graph, monkeypatch):
+    tokens = Mock(wraps=text.tokens)
+    monkeypatch.setattr(text, "tokens", tokens)
+    assert not streams.stream_score_candidates(spark, small_graph).isEmpty()
+    assert [call.args[0] for call in tokens.call_args_list] == ["title", "abstract"]
