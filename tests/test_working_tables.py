@@ -4,9 +4,11 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+from pyspark.ml.linalg import Vectors
 
 from pairscore.functions import text
-from pairscore.learners import RandomForest
+from pairscore.learners import Logistic, RandomForest
+from pairscore.plans import training
 from pairscore.queries import models, streams
 from pairscore.streaming import scoring
 
@@ -46,3 +48,9 @@ def test_a_stream_is_scored_against_the_profiles_of_its_fit(spark, small_graph,
     monkeypatch.setattr(text, "tokens", tokens)
     assert not streams.stream_score_candidates(spark, small_graph).isEmpty()
     assert [call.args[0] for call in tokens.call_args_list] == ["title", "abstract"]
+
+
+def test_pairs_are_ranked_from_compactly_stored_margins(spark):
+    rows = [(str(n), "0", float(n % 2), Vectors.dense(n)) for n in range(4)]
+    examples = spark.createDataFrame(rows, ["src_id", "dst_id", "label", "features"])
+    assert codecs_of(training.rank_by_margin(Logistic(), examples, examples)) == {"ZSTD"}
