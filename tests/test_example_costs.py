@@ -1,7 +1,9 @@
 """What it takes in shuffled and written bytes to build examples and to learn from them."""
 
+from pyspark.sql import functions as F
+
 from pairscore.operators.features import assemble_features
-from pairscore.plans.preparation import store_profiles
+from pairscore.plans.preparation import store_examples, store_profiles
 from tests.costs import bytes_moved, made_up_graph
 
 
@@ -13,3 +15,11 @@ def test_counts_weighed_after_the_joins_give_the_same_vectors_from_fewer_bytes(s
     with bytes_moved(spark) as late:
         assert sorted(assemble_features(pairs, profiles, weights).collect()) == expected
     assert late["shuffled"] < 0.9 * early["shuffled"]
+
+
+def test_the_pairs_behind_stored_examples_are_computed_once(spark, without_broadcasts, tmp_path):
+    papers, pairs = made_up_graph(spark, papers=20)
+    calls = spark.sparkContext.accumulator(0)
+    watched = pairs.withColumn("src_id", F.udf(lambda key: calls.add(1) or key)("src_id"))
+    examples = store_examples(papers, watched.withColumn("example_set", F.lit("train")), (), f"{tmp_path}/examples")
+    assert examples.train.count() == calls.value == 20
