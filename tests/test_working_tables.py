@@ -8,9 +8,10 @@ from pyspark.ml.linalg import Vectors
 
 from pairscore.functions import text
 from pairscore.learners import Logistic, RandomForest
-from pairscore.plans import training
+from pairscore.plans import backtest, training
 from pairscore.queries import models, streams
 from pairscore.streaming import scoring
+from tests.costs import made_up_graph
 
 
 def codecs_of(table):
@@ -54,3 +55,15 @@ def test_pairs_are_ranked_from_compactly_stored_margins(spark):
     rows = [(str(n), "0", float(n % 2), Vectors.dense(n)) for n in range(4)]
     examples = spark.createDataFrame(rows, ["src_id", "dst_id", "label", "features"])
     assert codecs_of(training.rank_by_margin(Logistic(), examples, examples)) == {"ZSTD"}
+
+
+def test_a_backtest_learns_from_compactly_stored_examples_and_profiles(spark, monkeypatch):
+    codecs, yearly_models = set(), backtest._yearly_models
+
+    def watched(examples, profiles, years):
+        codecs.update(codecs_of(examples), codecs_of(profiles))
+        return yearly_models(examples, profiles, years)
+
+    monkeypatch.setattr(backtest, "_yearly_models", watched)
+    backtest.backtest_by_year(*made_up_graph(spark, papers=10), ())
+    assert codecs == {"ZSTD"}
