@@ -67,3 +67,10 @@ def test_a_backtest_learns_from_compactly_stored_examples_and_profiles(spark, mo
     monkeypatch.setattr(backtest, "_yearly_models", watched)
     backtest.backtest_by_year(*made_up_graph(spark, papers=10), ())
     assert codecs == {"ZSTD"}
+
+
+def test_naive_bayes_parameters_come_from_profiles_that_travel_as_counts(spark, small_graph, monkeypatch):
+    assemble = Mock(wraps=models.assemble_features)
+    monkeypatch.setattr(models, "assemble_features", assemble)
+    assert models.naive_bayes_model(spark, small_graph).count() == 20_010
+    assert {"tf", "tf_idf"}.intersection(assemble.call_args.args[1].columns) == {"tf"}
