@@ -95,3 +95,14 @@ def test_no_bag_is_split_again_for_each_of_its_pairs(spark, without_broadcasts,
     with weighed_profiles(papers, ()) as (_, profiles):
         build_examples(pairs, profiles).explain()
     assert "split(" not in capsys.readouterr().out
+
+
+def test_pairs_that_cite_an_unknown_paper_take_no_words_along(spark, without_broadcasts):
+    papers, pairs = made_up_graph(spark)
+    bags, shuffled = clean(papers).selectExpr("id", "abstract_tokens AS bag"), {}
+    for known in (10, 1_000):
+        asked = pairs.withColumn("dst_id", F.expr(f"if(int(dst_id) < {known}, dst_id, concat('?', dst_id))"))
+        with bytes_moved(spark) as moved:
+            assert len(attach_for_comparison(asked, bags, ["bag"], ["bag"]).collect()) == known
+        shuffled[known] = moved["shuffled"]
+    assert shuffled[10] < shuffled[1_000]
