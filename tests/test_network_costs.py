@@ -4,7 +4,7 @@ import tracemalloc
 
 import numpy as np
 
-from pairscore.learners import networks
+from pairscore.learners import ShapeSearch, networks
 from pairscore.learners.lbfgs import minimize
 from pairscore.tasks import add_product, sparse_matrix
 from tests.test_learners import make_data, make_examples
@@ -39,9 +39,25 @@ def test_a_text_is_cached_once_however_many_examples_carry_it(spark):
     assert blocks.selectExpr("sum(size(slots))").first()[0] == np.count_nonzero(np.unique(matrix[:, 5:], axis=0))
 
 
+def test_the_gradients_of_a_pass_are_not_held_twice(spark):
+    blocks = networks._by_text(make_examples(spark, *make_data(60, seed=1)))
+    sizes = [(10_005, *hidden, 2) for hidden in ShapeSearch().shapes()]
+    points = dict(enumerate(map(networks.Network()._random_start, sizes)))
+    peak = peak_bytes(lambda: networks._losses_and_gradients(blocks, sizes, points))
+    assert peak < 2 * sum(point.nbytes for point in points.values())
+
+
 def test_a_sparse_product_gathers_few_dense_rows_at_a_time():
     rows, columns = np.indices((500, 50)).reshape(2, -1)
     sparse, dense = sparse_matrix(rows, columns, rows * 1.0), np.arange(50 * 100.0).reshape(50, 100)
     product = np.zeros((500, 100))
     assert peak_bytes(lambda: add_product(product, sparse, dense)) < 2_000_000
     assert np.array_equal(product, np.outer(np.arange(500), dense.sum(axis=0)))
+
+
+def test_a_pass_leaves_no_shuffle_behind(spark):
+    blocks = networks._by_text(make_examples(spark, *make_data(60, seed=1))).localCheckpoint()
+    sizes, shuffles = (10_005, 4, 2), spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses().keys()
+    earlier = set(shuffles.mkString(" ").split())
+    networks._losses_and_gradients(blocks, [sizes], {0: networks.Network()._random_start(sizes)})
+    assert set(shuffles.mkString(" ").split()) <= earlier
