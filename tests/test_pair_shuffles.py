@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pairscore.functions import vectors
 from pairscore.functions.bags import pack, possibly_shared, shared_items, sketch, unpack
-from pairscore.operators.features import assemble_features, build_examples
+from pairscore.operators.features import assemble_features, build_examples, profile_papers
 from pairscore.operators.pairs import attach_endpoints, attach_for_comparison
 from pairscore.operators.text import TEXT_FIELDS, clean
 from pairscore.plans.preparation import weighed_profiles
@@ -86,7 +86,7 @@ def test_packed_bags_are_thinned_and_compared_exactly(spark):
     rows = spark.createDataFrame(cases, "one array<string>, other array<string>").coalesce(1)
     packed = rows.select(pack("one").alias("one"), pack("other").alias("other"), sketch("other").alias("bits"))
     thinned = packed.withColumn("few", possibly_shared("one", "bits", packed=True))
-    counts = thinned.select(shared_items("one", "other"), shared_items("few", "other")).collect()
+    counts = thinned.select(*(shared_items(bag, "other", packed=True) for bag in ("one", "few"))).collect()
     assert counts == [(len({*(one or ())} & {*(other or ())}),) * 2 for one, other in cases]
 
 
@@ -106,3 +106,8 @@ def test_pairs_that_cite_an_unknown_paper_take_no_words_along(spark, without_bro
             assert len(attach_for_comparison(asked, bags, ["bag"], ["bag"]).collect()) == known
         shuffled[known] = moved["shuffled"]
     assert shuffled[10] < shuffled[1_000]
+
+
+def test_one_feature_can_be_read_without_the_others(spark):
+    papers, pairs = made_up_graph(spark, papers=10)
+    assert build_examples(pairs, profile_papers(clean(papers))).select("common_authors").collect() == [(1,)] * 10
