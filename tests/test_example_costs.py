@@ -23,3 +23,15 @@ def test_the_pairs_behind_stored_examples_are_computed_once(spark, without_broad
     watched = pairs.withColumn("src_id", F.udf(lambda key: calls.add(1) or key)("src_id"))
     examples = store_examples(papers, watched.withColumn("example_set", F.lit("train")), (), f"{tmp_path}/examples")
     assert examples.train.count() == calls.value == 20
+
+
+def test_a_vector_that_both_sets_have_takes_room_only_once(spark, without_broadcasts, tmp_path):
+    papers, pairs = made_up_graph(spark)
+    sizes = []
+    for sets in (["train"], ["train", "test"]):
+        path = tmp_path / "-".join(sets)
+        examples = store_examples(papers, pairs.withColumn("example_set", F.explode(F.lit(sets))), (), str(path))
+        sizes.append(sum(file.stat().st_size for file in path.rglob("*.parquet")))
+    assert examples.train.count() == 1_000
+    assert sorted(examples.train.collect()) == sorted(examples.test.collect())
+    assert sizes[1] < 1.3 * sizes[0]
