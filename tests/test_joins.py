@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 
 from pairscore.operators import joins, pairs
 from pairscore.operators.joins import grid_join, lookup_join, salted_join
+from pairscore.sources.tables import PAIR_SCHEMA
 from tests.comparing import assert_rows, assert_same_table
+from tests.costs import bytes_moved
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +82,15 @@ def test_papers_are_narrowed_down_for_few_pairs_only(spark, monkeypatch):
     assert_rows(pairs.papers_named_by(named, papers), [("a",), ("b",), ("b",)])
     monkeypatch.setattr(pairs, "MAX_BROADCAST_PAIRS", 1)
     assert pairs.papers_named_by(named, papers).count() == 4
+
+
+def test_labeling_shuffles_the_known_citations_once(spark, without_broadcasts):
+    edges = spark.range(40_000).selectExpr("md5(string(id)) AS src_id", "string(id) AS dst_id")
+    citations = edges.union(spark.createDataFrame([("a", "b")] * 3 + [(None, "b")], PAIR_SCHEMA))
+    candidates = spark.createDataFrame([("a", "b")] * 2_500 + [("b", "a"), (None, "b")], PAIR_SCHEMA)
+    with bytes_moved(spark) as once:
+        citations.distinct().toArrow()
+    with bytes_moved(spark) as labeling:
+        labeled = pairs.label_candidates(candidates, citations).toArrow()
+    assert_rows(labeled, [("a", "b", 1)] * 2_500 + [("b", "a", 0), (None, "b", 0)])
+    assert labeling["shuffled"] < 1.3 * once["shuffled"]
