@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The cost tests read their stages' metrics, and Spark starts to forget stages after a thousand.
+        .config("spark.ui.retainedStages", "100000")
         # On tiny tables, building plans and compiling them is most of the work.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
